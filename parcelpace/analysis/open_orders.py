@@ -11,10 +11,9 @@ from parcelpace.functions.columns import holds, one_row_each, present
 from parcelpace.functions.times import calendar_date, hours_between, parse_time
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.timestamps import coerce_times
-from parcelpace.plans.lead_times import DELIVERED_STATUS
+from parcelpace.plans.lead_times import DELIVERED_STATUS, open_orders
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 
-OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 ABANDONED_STATUSES = ("canceled", "unavailable")
 WARNING_HOURS = 48
 
@@ -82,8 +81,7 @@ def delay_alert_candidates(
     """
     now = _latest_purchase(orders) if as_of is None else F.lit(str(as_of)).cast("timestamp_ntz")
     return (
-        coerce_times(orders, (HANDED_OVER, DELIVERED, PROMISED))
-        .where(F.col("order_status").isin(*OPEN_STATUSES) & F.col(DELIVERED).isNull())
+        open_orders(orders)
         .withColumn("hours_left", hours_between(now, PROMISED))
         .where(F.col("hours_left") <= warning_hours)
         .select(

@@ -17,6 +17,7 @@ from parcelpace.sources.schemas import PURCHASED
 
 # A seller, or a seller's quarter, is rated from this many rows.
 MIN_SELLER_ROWS = 10
+SELLER_PLACE = ("seller_state", "seller_city")
 
 
 def seller_scorecard(
@@ -26,7 +27,7 @@ def seller_scorecard(
 
     The seller's state and city are shown if the rows have them.
     """
-    place = [name for name in ("seller_state", "seller_city") if name in fact.columns]
+    place = [name for name in SELLER_PLACE if name in fact.columns]
     return (
         fact.where(present("seller_id"))
         .groupBy("seller_id", *place)

@@ -18,7 +18,7 @@ from parcelpace.operators.imputation import fill_with, overall_medians
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
 from parcelpace.plans.dashboard import aggregated_summary
-from parcelpace.plans.lookups import zip_centroids
+from parcelpace.plans.lookups import Lookup, attach, zip_centroids
 from parcelpace.plans.updates import latest_updates
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
@@ -159,7 +159,7 @@ class StoredFact:
     ) -> DataFrame:
         centroids = self._lookups.scan("zip_centroids", schemas.GEOLOCATION)
         rows = cleaning.items_from_sources(orders, items, reviews)
-        return cleaning.attach_lookups(rows, sources, centroids).select(*self._items.schema.names)
+        return attach(rows, sources, Lookup.ALL, centroids).select(*self._items.schema.names)
 
     def _republish(self, touched: DataFrame) -> RefreshReport:
         items = self._items.read()
@@ -234,5 +234,18 @@ class StoredSummary:
         return boundary
 
 
+def apply_feed(sources: Sources, folder: str) -> RefreshReport:
+    """Bring the stored orders, cleaned table and summary up to date, loading them the first time."""
+    fact, summary = StoredFact(sources.spark, folder), StoredSummary(sources.spark, folder)
+    updates = sources["order_updates"]
+    if not fact.exists():
+        fact.load(sources)
+    if not summary.exists():
+        summary.load(fact.read())
+    report = fact.refresh(sources, updates)
+    summary.refresh(fact.read())
+    return report
+
+
 def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return rows.join(orders, "order_id", "left_semi")

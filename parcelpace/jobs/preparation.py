@@ -13,7 +13,7 @@ from parcelpace.functions.numbers import sum_or_zero
 from parcelpace.operators.timestamps import fail_on_findings, malformed_times, rejected_rows
 from parcelpace.plans import cleaning
 from parcelpace.plans.cleaning import IMPUTED, LENIENT, STANDARD, CleaningRules
-from parcelpace.plans.lookups import stored_centroids
+from parcelpace.plans.lookups import attach, stored_centroids
 from parcelpace.plans.merge import merged_orders
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
@@ -130,12 +130,10 @@ def clean_directly(
     sources: Sources, target: Warehouse, rules: CleaningRules = LENIENT
 ) -> DirectCleaningReport:
     """Store only the cleaned table, by default the lenient one, without building a merged stage."""
-    sources.require(rules.source_tables)
-    items = cleaning.items_from_sources(
-        sources["shop_orders"], sources["order_items"], sources["order_reviews"], rules
-    )
-    items = cleaning.attach_lookups(items, sources, stored_centroids(sources), rules)
-    rows, cutoff = cleaning.fill_and_trim(materialize(items, "items"), rules)
+    sources.require([*schemas.ORDER_TABLES, *rules.lookups.tables])
+    items = cleaning.items_from_sources(*(sources[name] for name in schemas.ORDER_TABLES), rules)
+    items = materialize(attach(items, sources, rules.lookups), "items")
+    rows, cutoff = cleaning.fill_and_trim(items, rules)
     fact = target.write(FACT_TABLE, rows)
     report = DirectCleaningReport(fact.count(), len(fact.columns), cutoff)
     log.info("%s", report)

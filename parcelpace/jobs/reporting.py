@@ -2,45 +2,106 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from parcelpace.analysis import geography, headlines, reviews, sellers, significance, trends
+from parcelpace.analysis import (
+    concentration,
+    customers,
+    dispatch,
+    geography,
+    headlines,
+    products,
+    promises,
+    reviews,
+    sellers,
+    significance,
+    trends,
+)
 from parcelpace.jobs.preparation import read_fact
+from parcelpace.models import bootstrap, clusters, hubs, regressions, seller_effects
+from parcelpace.plans import dashboard
 from parcelpace.session import concurrently
 from parcelpace.sources.warehouse import Warehouse
 
 Report = Callable[[DataFrame], DataFrame]
 
-FACT_REPORTS: dict[str, Report] = {
-    "yearly_performance": trends.yearly_performance,
-    "quarterly_performance": trends.quarterly_performance,
-    "rolling_delay": trends.rolling_delay,
-    "state_performance": geography.state_performance,
-    "route_performance": geography.route_performance,
-    "city_performance": geography.city_performance,
-    "seller_scorecard": sellers.seller_scorecard,
-    "bad_reviews_by_year": reviews.bad_reviews_by_year,
-    "reviews_by_lateness": reviews.reviews_by_lateness,
-    "one_star_by_state": reviews.one_star_by_state,
-    "delay_review_scatter": reviews.delay_review_scatter,
-}
-SCORECARD_REPORTS: dict[str, Report] = {
-    "worst_sellers": sellers.worst_sellers,
-    "seller_scatter": sellers.seller_scatter,
-}
+
+def _by_name(*reports: Report) -> dict[str, Report]:
+    return {report.__name__: report for report in reports}
+
+
+EXPLORATION = _by_name(
+    trends.yearly_performance,
+    trends.quarterly_performance,
+    trends.rolling_delay,
+    geography.state_performance,
+    geography.route_performance,
+    geography.city_performance,
+    sellers.seller_scorecard,
+    reviews.bad_reviews_by_year,
+    reviews.reviews_by_lateness,
+    reviews.one_star_by_state,
+    reviews.delay_review_scatter,
+)
+FROM_SCORECARD = _by_name(sellers.worst_sellers, sellers.seller_scatter)
+REPORTS = EXPLORATION | _by_name(
+    trends.late_rate_trend,
+    trends.seasonal_spike,
+    trends.order_level_performance,
+    geography.destination_hotspots,
+    geography.route_scope,
+    geography.distance_band_performance,
+    geography.delivery_map_cells,
+    sellers.seller_risk_streaks,
+    concentration.state_pareto,
+    concentration.route_pareto,
+    concentration.seller_pareto,
+    concentration.seller_pareto_curve,
+    dispatch.dispatch_latency,
+    dispatch.dispatch_sla,
+    dispatch.lead_time_breakdown,
+    products.product_sensitivity,
+    reviews.score_by_delay,
+    reviews.complaint_share,
+    customers.customer_late_experience,
+    customers.retention_by_experience,
+    customers.ltv_at_risk,
+    customers.churn_rate,
+    customers.approx_affected_customers,
+    promises.eta_accuracy,
+    promises.route_eta_buffers,
+    significance.one_star_contingency,
+    significance.pairwise_states,
+    significance.late_rate_homogeneity,
+    significance.pearson_tests,
+    dashboard.kpi_slices,
+    bootstrap.satisfaction_gap_interval,
+    regressions.delay_regressions,
+    regressions.bad_review_odds,
+    seller_effects.seller_adjusted_delay,
+    hubs.state_hub_locations,
+    clusters.late_delivery_clusters,
+)
 
 
 def explore(cleaned: Warehouse, target: Warehouse) -> DataFrame:
     """Publish the tables behind the four dashboards and return the headline figures."""
     fact = read_fact(cleaned)
-    scorecard = _publish(FACT_REPORTS, fact, target)["seller_scorecard"]
-    _publish(SCORECARD_REPORTS, scorecard, target)
+    scorecard = _publish(EXPLORATION, fact, target)["seller_scorecard"]
+    _publish(FROM_SCORECARD, scorecard, target)
     return headlines.network_overview(fact, scorecard)
 
 
+def publish_reports(
+    cleaned: Warehouse, target: Warehouse, names: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Publish the named ``REPORTS``, each as a table of its name."""
+    return _publish({name: REPORTS[name] for name in names}, read_fact(cleaned), target)
+
+
 def measure_impact(cleaned: Warehouse) -> DataFrame:
     """What late deliveries cost and how concentrated they are, in one row."""
     return headlines.delay_impact(read_fact(cleaned))

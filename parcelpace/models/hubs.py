@@ -8,14 +8,12 @@ point that pulls hardest, for when the median is one of the points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.errors import FitError
-from parcelpace.functions.columns import present
 from parcelpace.functions.geo import EARTH_RADIUS_KM
 from parcelpace.functions.measures import row_count
-from parcelpace.functions.numbers import ratio
 from parcelpace.operators.grouping import latest_per_key, summarize
 from parcelpace.sources.scratch import materialize
 
@@ -37,7 +35,7 @@ def state_hub_locations(fact: DataFrame) -> DataFrame:
     points = materialize(summarize(fact.where("is_late"), keys, weight=row_count()), "points")
     hubs = materialize(_best_sites(points, _starting_sites(points)), "hubs")
     for _ in range(MAX_PASSES):
-        unsettled = hubs.where(~F.col("is_settled"))
+        unsettled = hubs.where("NOT is_settled")
         if unsettled.isEmpty():
             return hubs.select(_STATE, "late_orders", "hub_lat", "hub_lng", "mean_distance_km")
         improved = _best_sites(points, _next_sites(unsettled))
@@ -46,105 +44,117 @@ def state_hub_locations(fact: DataFrame) -> DataFrame:
 
 
 def _starting_sites(points: DataFrame) -> DataFrame:
-    """Each state's centre of mass and, as stray coordinates can form a rival cluster far away,
-    its heaviest point in every part of the globe."""
-    lat, lng, weight = F.radians("lat"), F.radians("lng"), F.col("weight")
-    x, y = (F.sum(weight * F.cos(lat) * turn(lng)) for turn in (F.cos, F.sin))
-    z = F.sum(weight * F.sin(lat))
-    centre = _site(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
-    cell = {f"{axis}_cell": F.floor(F.col(axis) / _START_CELL_DEGREES) for axis in ("lat", "lng")}
-    heaviest = F.max_by(_site(F.col("lat"), F.col("lng")), F.struct(weight, "lat", "lng"))
-    return (
-        summarize(points, {_STATE: _STATE, **cell}, site=heaviest)
-        .select(_STATE, F.lit(0).alias("attempt"), "site.*")
-        .union(summarize(points, [_STATE], site=centre).select(_STATE, F.lit(1), "site.*"))
+    """Each state's centre of mass, and its heaviest point in every part of the globe.
+
+    The latter matter where stray coordinates form a rival cluster far from the rest.
+    """
+    centres = summarize(
+        points,
+        [_STATE],
+        x=F.expr("sum(weight * cos(radians(lat)) * cos(radians(lng)))"),
+        y=F.expr("sum(weight * cos(radians(lat)) * sin(radians(lng)))"),
+        z=F.expr("sum(weight * sin(radians(lat)))"),
+    ).selectExpr(
+        _STATE,
+        "1 AS attempt",
+        "degrees(atan2(z, hypot(x, y))) AS hub_lat",
+        "degrees(atan2(y, x)) AS hub_lng",
     )
+    cell = {f"{axis}_cell": F.floor(F.col(axis) / _START_CELL_DEGREES) for axis in ("lat", "lng")}
+    by_weight = F.struct("weight", "lat", "lng")
+    heaviest = summarize(points, {_STATE: _STATE, **cell}, point=F.max(by_weight))
+    return centres.union(heaviest.selectExpr(_STATE, "0", "point.lat", "point.lng"))
 
 
 def _best_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Per state, the site with the least mean distance, and the slope and curvature there."""
-    hub_lat, lat = F.radians("hub_lat"), F.radians("lat")
-    turn = F.radians(F.col("lng") - F.col("hub_lng"))
-    seen_from_site = {
-        "east": F.cos(lat) * F.sin(turn),
-        "north": F.cos(hub_lat) * F.sin(lat) - F.sin(hub_lat) * F.cos(lat) * F.cos(turn),
-        "up": F.sin(hub_lat) * F.sin(lat) + F.cos(hub_lat) * F.cos(lat) * F.cos(turn),
-    }
-    east, north, weight, arc, reach = map(F.col, ("east", "north", "weight", "arc", "reach"))
-    pairs = (
+    seen_from_site = (
         points.join(sites, _STATE)
-        .withColumns(seen_from_site)
-        .withColumn("reach", F.hypot(east, north))
-        .withColumn("arc", F.atan2(reach, F.col("up")))
+        .selectExpr("*", "radians(hub_lat) AS here", "radians(lat) AS there")
+        .selectExpr("*", "radians(lng - hub_lng) AS turn")
+        .selectExpr(
+            "*",
+            "cos(there) * sin(turn) AS east",
+            "cos(here) * sin(there) - sin(here) * cos(there) * cos(turn) AS north",
+            "sin(here) * sin(there) + cos(here) * cos(there) * cos(turn) AS up",
+        )
+        .selectExpr("*", "hypot(east, north) AS reach", "atan2(hypot(east, north), up) AS arc")
+        .selectExpr("*", f"if(arc * {EARTH_RADIUS_KM} > {_ON_SITE_KM}, weight, NULL) AS away")
+        .selectExpr("*", "try_divide(away, reach) AS pull")
+        .selectExpr("*", "try_divide(pull * up, reach * reach) AS bend")
     )
-    is_away = arc * EARTH_RADIUS_KM > _ON_SITE_KM
-
-    def weighted_sum(term: Column) -> Column:
-        return F.coalesce(F.sum(F.when(is_away, weight * term)), F.lit(0.0))
-
-    bend = ratio("up", reach**3)
-    attraction = F.when(is_away, F.struct((weight / arc).cast("float"), "lat", "lng"))
     tried = summarize(
-        pairs,
+        seen_from_site,
         [_STATE, "attempt", "hub_lat", "hub_lng"],
-        late_orders=F.sum(weight),
-        mean_distance_km=F.sum(weight * arc) / F.sum(weight) * EARTH_RADIUS_KM,
-        on_site=F.sum(F.when(is_away, 0).otherwise(weight)),
-        pull_east=weighted_sum(ratio(east, reach)),
-        pull_north=weighted_sum(ratio(north, reach)),
-        closeness=weighted_sum(1 / arc),
-        bend_east=weighted_sum(bend * north * north),
-        bend_north=weighted_sum(bend * east * east),
-        bend_mixed=weighted_sum(-bend * east * north),
-        magnet=F.max_by(_site(F.col("lat"), F.col("lng")), attraction),
+        late_orders=F.expr("sum(weight)"),
+        mean_distance_km=F.expr(f"sum(weight * arc) / sum(weight) * {EARTH_RADIUS_KM}"),
+        on_site=F.expr("sum(if(away IS NULL, weight, 0))"),
+        pull_east=F.expr("sum(pull * east)"),
+        pull_north=F.expr("sum(pull * north)"),
+        closeness=F.expr("sum(try_divide(away, arc))"),
+        bend_east=F.expr("sum(bend * north * north)"),
+        bend_north=F.expr("sum(bend * east * east)"),
+        bend_mixed=F.expr("-sum(bend * east * north)"),
+        magnet=F.expr("max(struct(float(try_divide(away, arc)), lat, lng))"),
     )
     # Rounding keeps the order of a floating-point sum from deciding between equally good sites.
-    merit = [-F.round("mean_distance_km", 8), -F.col("attempt"), "hub_lat", "hub_lng"]
-    net_pull = F.greatest(F.hypot("pull_east", "pull_north") - F.col("on_site"), F.lit(0.0))
+    merit = [F.expr("-round(mean_distance_km, 8)"), F.expr("-attempt"), "hub_lat", "hub_lng"]
     # The optimum lies within twice the mean distance, and the way there is no steeper than here.
-    distance = F.col("mean_distance_km")
-    possible_gain = net_pull / F.col("late_orders") * 2 * distance
-    is_settled = possible_gain <= F.greatest(distance * TOLERANCE_SHARE, F.lit(TOLERANCE_KM))
-    return latest_per_key(tried, [_STATE], merit).withColumns(
-        {"net_pull": net_pull, "is_settled": is_settled}
+    possible_gain = "2 * mean_distance_km * net_pull / late_orders"
+    tolerance = f"greatest(mean_distance_km * {TOLERANCE_SHARE}, {TOLERANCE_KM})"
+    return (
+        latest_per_key(tried, [_STATE], merit)
+        .drop("attempt")
+        .selectExpr("*", "greatest(hypot(pull_east, pull_north) - on_site, 0) AS net_pull")
+        .selectExpr("*", f"{possible_gain} <= {tolerance} AS is_settled")
     )
 
 
 def _next_sites(hubs: DataFrame) -> DataFrame:
-    east, north = F.col("pull_east"), F.col("pull_north")
-    bend_east, bend_north, mixed = map(F.col, ("bend_east", "bend_north", "bend_mixed"))
-    determinant = bend_east * bend_north - mixed * mixed
-    damping = ratio("net_pull", F.hypot(east, north) * F.col("closeness"))
-    steps = {
-        _NEWTON_LENGTHS: (
-            ratio(bend_north * east - mixed * north, determinant),
-            ratio(bend_east * north - mixed * east, determinant),
-        ),
-        _WEISZFELD_LENGTHS: (east * damping, north * damping),
-    }
-    moves = (_sites_along(*step, lengths) for lengths, step in steps.items())
-    attempts = F.posexplode(F.concat(F.array("magnet"), *moves)).alias("attempt", "site")
-    sites = hubs.select(_STATE, attempts).select(_STATE, "attempt", "site.*")
-    return sites.where(present("hub_lat", "hub_lng"))
-
-
-def _sites_along(east: Column, north: Column, lengths: tuple[float, ...]) -> Column:
-    """The sites that multiples of a step, given in radians, reach from the hub."""
-    lat, bearing = F.radians("hub_lat"), F.atan2(east, north)
-
-    def site_at(length: Column) -> Column:
-        arc = length * F.hypot(east, north)
-        northwards, eastwards = F.sin(arc) * F.cos(bearing), F.sin(arc) * F.sin(bearing)
-        outwards = F.cos(lat) * F.cos(arc) - F.sin(lat) * northwards
-        polewards = F.sin(lat) * F.cos(arc) + F.cos(lat) * northwards
-        lng = F.col("hub_lng") + F.degrees(F.atan2(eastwards, outwards))
-        return _site(
-            F.degrees(F.atan2(polewards, F.hypot(outwards, eastwards))),
-            F.pmod(lng + 180, F.lit(360.0)) - 180,
+    """The point that pulls hardest, and the sites that multiples of both steps reach."""
+    multiples = [
+        f"named_struct('east', {step}_east * {length}, 'north', {step}_north * {length})"
+        for step, lengths in (("newton", _NEWTON_LENGTHS), ("weiszfeld", _WEISZFELD_LENGTHS))
+        for length in lengths
+    ]
+    steps = (
+        hubs.selectExpr(
+            "*",
+            "try_divide(1, bend_east * bend_north - bend_mixed * bend_mixed) AS inverse",
+            "try_divide(net_pull, hypot(pull_east, pull_north) * closeness) AS damping",
         )
-
-    return F.transform(F.lit(list(lengths)), site_at)
+        .selectExpr(
+            "*",
+            "(bend_north * pull_east - bend_mixed * pull_north) * inverse AS newton_east",
+            "(bend_east * pull_north - bend_mixed * pull_east) * inverse AS newton_north",
+            "pull_east * damping AS weiszfeld_east",
+            "pull_north * damping AS weiszfeld_north",
+        )
+        .selectExpr("*", f"posexplode(array({', '.join(multiples)})) AS (attempt, step)")
+    )
+    return _moved(steps).union(hubs.selectExpr(_STATE, "-1", "magnet.lat", "magnet.lng"))
 
 
-def _site(lat: Column, lng: Column) -> Column:
-    return F.struct(lat.alias("hub_lat"), lng.alias("hub_lng"))
+def _moved(steps: DataFrame) -> DataFrame:
+    """Follow each ``step``, in radians east and north, along its great circle from the hub."""
+    return (
+        steps.where("step.east IS NOT NULL")
+        .selectExpr(
+            "*",
+            "radians(hub_lat) AS here",
+            "hypot(step.east, step.north) AS arc",
+            "atan2(step.east, step.north) AS bearing",
+        )
+        .selectExpr(
+            "*",
+            "cos(here) * cos(arc) - sin(here) * sin(arc) * cos(bearing) AS x",
+            "sin(arc) * sin(bearing) AS y",
+            "sin(here) * cos(arc) + cos(here) * sin(arc) * cos(bearing) AS z",
+        )
+        .selectExpr(
+            _STATE,
+            "attempt",
+            "degrees(atan2(z, hypot(x, y))) AS hub_lat",
+            "pmod(hub_lng + degrees(atan2(y, x)) + 180, 360) - 180 AS hub_lng",
+        )
+    )

@@ -45,18 +45,29 @@ def fill_with_median(
     return fill_with(rows, overall_medians(rows, columns, weight))
 
 
-def fill_with_group_median(
+def group_medians(
     rows: DataFrame, key: str, columns: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Fill nulls with the median of the row's group. A null key or an empty group fills nothing.
+    """The medians per non-null key, written out.
 
-    The medians are written out first. Spark thus knows their size and, if they are few, joins
-    them without moving the rows, of which one group may hold most.
+    Spark thus knows their size and, if they are few, joins them back without moving the rows, of
+    which one group may hold most.
     """
-    fills = {name: f"_median_{name}" for name in columns}
-    by_group = medians(rows, columns, [key], weight).withColumnsRenamed(fills)
+    return materialize(medians(rows, columns, [key], weight), "medians")
+
+
+def fill_by_group(rows: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """Fill nulls from the columns of the same name in a table with one row per key."""
+    fills = {name: f"_fill_{name}" for name in values.columns if name != key}
     return (
-        rows.join(materialize(by_group, "medians"), key, "left")
+        rows.join(values.withColumnsRenamed(fills), key, "left")
         .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
         .select(*rows.columns)
     )
+
+
+def fill_with_group_median(
+    rows: DataFrame, key: str, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Fill nulls with the median of the row's group. A null key or an empty group fills nothing."""
+    return fill_by_group(rows, key, group_medians(rows, key, columns, weight))

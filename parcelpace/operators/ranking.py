@@ -46,6 +46,9 @@ def running_totals(
         )
 
     blocks = materialize(in_ordered_blocks(rows, [*keys, *order]), "blocks")
+    if len(blocks.inputFiles()) <= 1:
+        # Everything fitted into one block, so there is nothing to offset.
+        return running_totals(blocks, order, amounts, [*keys, BLOCK], bounded=True).drop(BLOCK)
     block_sums = blocks.groupBy(*keys, BLOCK).agg(
         *(F.sum(amount).alias(f"_{name}_in_block") for name, amount in amounts.items())
     )

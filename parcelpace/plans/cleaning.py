@@ -9,6 +9,7 @@ or, without ever multiplying items by reviews, straight from the sources.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from parcelpace.functions.labels import is_bad_review
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.times import dashboard_quarter_label
 from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.imputation import fill_with_group_median, fill_with_median
+from parcelpace.operators.imputation import fill_by_group, fill_with_median, group_medians
 from parcelpace.operators.joins import hot_keys, join_children
 from parcelpace.operators.profiling import without_nan
-from parcelpace.operators.quantiles import Trimmed, trim_upper_quantile
+from parcelpace.operators.quantiles import Trimmed, trim_above, trim_upper_quantile
 from parcelpace.operators.timestamps import accepted_rows, coerce_times, has_malformed_time
 from parcelpace.plans.lead_times import (
     DELIVERED_STATUS,
@@ -30,9 +31,9 @@ from parcelpace.plans.lead_times import (
     with_lead_times,
     with_status,
 )
-from parcelpace.plans.lookups import ROLES, attach_places, attach_products
+from parcelpace.plans.lookups import ROLES, Lookup
+from parcelpace.session import concurrently
 from parcelpace.sources import schemas
-from parcelpace.sources.raw import Sources
 
 WEIGHT = "merged_rows"
 TRIMMED_COLUMN = "actual_delivery_days"
@@ -60,13 +61,10 @@ class CleaningRules:
     trim_quantile: float = 0.995
 
     @property
-    def has_products(self) -> bool:
-        return any(name in self.schema.names for name in schemas.PRODUCT_ATTRIBUTES)
-
-    @property
-    def source_tables(self) -> list[str]:
-        unused = () if self.has_products else ("products", "category_translation")
-        return [table for table in schemas.EXPORT_SCHEMAS if table not in unused]
+    def lookups(self) -> Lookup:
+        """What this variant joins to the items."""
+        has_products = any(name in self.schema.names for name in schemas.PRODUCT_ATTRIBUTES)
+        return Lookup.ALL if has_products else Lookup.JOURNEY
 
     def times_in(self, rows: DataFrame) -> list[str]:
         """The columns of these rows that are to be parsed."""
@@ -112,25 +110,18 @@ def items_from_sources(
     latest_reviews = latest_per_key(
         reviews, ["order_id"], ["_counts", *review_recency()], _review_rows=F.sum("_counts")
     )
-    lines = without_nan(items).groupBy(*items.columns).count()
-    lines = _counted(lines, rules, "_item_rows", F.col("count"))
+    hot = hot_keys([items], "order_id")
+    # Without a hot order, one shuffle of the items serves both finding repeats and the join.
+    lines = without_nan(items if any(hot) else items.repartition("order_id"))
+    lines = _counted(lines.groupBy(*items.columns).count(), rules, "_item_rows", F.col("count"))
 
     rows = _parsed(with_status(orders, rules.status), rules).join(latest_reviews, "order_id", "left")
-    rows = join_children(rows, [lines], "order_id", hot_keys([items], "order_id"))
+    rows = join_children(rows, [lines], "order_id", hot)
     weight = F.coalesce("_item_rows", F.lit(1)) * F.coalesce("_review_rows", F.lit(1))
     rows = rows.withColumn(WEIGHT, weight).where(F.col(WEIGHT) > 0)
     return with_lead_times(rows.drop("_counts", "_item_rows", "_review_rows"))
 
 
-def attach_lookups(
-    items: DataFrame, sources: Sources, centroids: DataFrame, rules: CleaningRules = STANDARD
-) -> DataFrame:
-    """Complete the result of ``items_from_sources`` to that of ``items_from_merged``."""
-    if rules.has_products:
-        items = attach_products(items, sources)
-    return attach_places(items, sources, centroids)
-
-
 def fill_product_measures(items: DataFrame) -> DataFrame:
     """Fill missing weights and sizes with their medians over all that was delivered."""
     return fill_with_median(items, schemas.PRODUCT_MEASURES, WEIGHT)
@@ -138,14 +129,16 @@ def fill_product_measures(items: DataFrame) -> DataFrame:
 
 def fill_and_trim(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
     """The cleaned rows and their cut-off. The items are read several times, so store them first."""
-    if rules.has_products:
-        items = fill_product_measures(items)
-    if rules.fill_coordinates:
-        for role in ROLES:
-            coordinates = (f"{role}_lat", f"{role}_lng")
-            items = fill_with_group_median(items, f"{role}_state", coordinates, WEIGHT)
-    kept, cutoff = trim_slowest(items, rules)
-    return Trimmed(published(kept, rules), cutoff)
+    roles = ROLES if rules.fill_coordinates else ()
+    passes = [
+        lambda: trim_slowest(items, rules).cutoff,
+        lambda: fill_product_measures(items) if Lookup.PRODUCT in rules.lookups else items,
+        *(partial(_typical_coordinates, items, role) for role in roles),
+    ]
+    cutoff, rows, *typical = concurrently(items.sparkSession, passes)
+    for role, coordinates in zip(roles, typical):
+        rows = fill_by_group(rows, f"{role}_state", coordinates)
+    return trim_above(published(rows, rules), TRIMMED_COLUMN, cutoff)
 
 
 def trim_slowest(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
@@ -160,11 +153,17 @@ def published(items: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
 
 
 def with_journey(rows: DataFrame, separator: str = ROUTE_SEPARATOR) -> DataFrame:
-    """Add the distance and the route from seller to customer."""
-    distance = haversine_km(("seller_lat", "seller_lng"), ("customer_lat", "customer_lng"))
-    return rows.withColumns(
-        {"haversine_distance_km": distance, "shipping_route": shipping_route(separator)}
-    )
+    """Add the route and the distance from seller to customer, as far as the columns tell them."""
+    if {"seller_state", "customer_state"} <= set(rows.columns):
+        rows = rows.withColumn("shipping_route", shipping_route(separator))
+    if {"seller_lat", "customer_lat"} <= set(rows.columns):
+        distance = haversine_km(("seller_lat", "seller_lng"), ("customer_lat", "customer_lng"))
+        rows = rows.withColumn("haversine_distance_km", distance)
+    return rows
+
+
+def _typical_coordinates(items: DataFrame, role: str) -> DataFrame:
+    return group_medians(items, f"{role}_state", (f"{role}_lat", f"{role}_lng"), WEIGHT)
 
 
 def _parsed(rows: DataFrame, rules: CleaningRules) -> DataFrame:

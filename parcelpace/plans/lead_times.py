@@ -13,6 +13,7 @@ from parcelpace.operators.timestamps import coerce_times, malformed_columns
 from parcelpace.sources.schemas import DELIVERED, ORDER_TIMES, PROMISED, PURCHASED
 
 DELIVERED_STATUS = "delivered"
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 
 
 def with_status(orders: DataFrame, status: str = DELIVERED_STATUS) -> DataFrame:
@@ -20,6 +21,12 @@ def with_status(orders: DataFrame, status: str = DELIVERED_STATUS) -> DataFrame:
     return orders.where(F.col("order_status") == status)
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """The raw orders that are still to be delivered, with leniently parsed times."""
+    under_way = orders.where(F.col("order_status").isin(*OPEN_STATUSES))
+    return coerce_times(under_way, ORDER_TIMES).where(F.isnull(DELIVERED))
+
+
 def with_lead_times(rows: DataFrame) -> DataFrame:
     """Add the actual and promised days from purchase, their difference and ``is_late``.
 

@@ -7,6 +7,8 @@ joined to the rows one by one, not to each other, as Spark cannot tell the size
 
 from __future__ import annotations
 
+from enum import Flag, auto
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,50 @@ from parcelpace.sources.schemas import PRODUCT_MEASURES
 from parcelpace.sources.scratch import materialize
 
 ROLES = ("customer", "seller")
-_PARTY_TABLES = {"customer": "shop_customers", "seller": "sellers"}
+
+
+class Lookup(Flag):
+    """What can be joined to an item. Spark runs a left join even if nothing uses its columns."""
+
+    SELLER = auto()
+    CUSTOMER = auto()
+    COORDINATES = auto()
+    PRODUCT = auto()
+    ROUTE = SELLER | CUSTOMER
+    ORIGIN = SELLER | COORDINATES
+    DESTINATION = CUSTOMER | COORDINATES
+    JOURNEY = ROUTE | COORDINATES
+    ALL = JOURNEY | PRODUCT
+
+    @property
+    def tables(self) -> list[str]:
+        """The source tables that these lookups read."""
+        return [table for lookup, tables in _TABLES.items() if lookup in self for table in tables]
+
+
+_TABLES = {
+    Lookup.SELLER: ["sellers"],
+    Lookup.CUSTOMER: ["shop_customers"],
+    Lookup.COORDINATES: ["geolocation"],
+    Lookup.PRODUCT: ["products", "category_translation"],
+}
+
+
+def attach(
+    rows: DataFrame, sources: Sources, lookups: Lookup, centroids: DataFrame | None = None
+) -> DataFrame:
+    """Left-join the lookups. Coordinates come from ``centroids``, by default computed now."""
+    if Lookup.COORDINATES in lookups and centroids is None:
+        centroids = stored_centroids(sources)
+    if Lookup.PRODUCT in lookups:
+        rows = rows.join(sources["products"], "product_id", "left")
+        rows = translate_categories(rows, sources["category_translation"])
+    for party, role in ((Lookup.SELLER, "seller"), (Lookup.CUSTOMER, "customer")):
+        if party in lookups:
+            rows = rows.join(sources[party.tables[0]], f"{role}_id", "left")
+            if Lookup.COORDINATES in lookups:
+                rows = attach_coordinates(rows, centroids, role)
+    return rows
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
@@ -49,23 +94,6 @@ def attach_coordinates(rows: DataFrame, centroids: DataFrame, role: str) -> Data
     return rows.join(coordinates, prefix, "left")
 
 
-def attach_party(
-    rows: DataFrame, sources: Sources, role: str, centroids: DataFrame | None = None
-) -> DataFrame:
-    """Add the address of the customer or seller and, given centroids, its coordinates."""
-    rows = rows.join(sources[_PARTY_TABLES[role]], f"{role}_id", "left")
-    return rows if centroids is None else attach_coordinates(rows, centroids, role)
-
-
-def attach_places(
-    rows: DataFrame, sources: Sources, centroids: DataFrame | None = None
-) -> DataFrame:
-    """``attach_party`` for both ends of a parcel."""
-    for role in reversed(ROLES):
-        rows = attach_party(rows, sources, role, centroids)
-    return rows
-
-
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """The products with English category names where there is one, and null in place of NaN."""
     category = F.coalesce("product_category_name_english", "product_category_name")
@@ -77,12 +105,6 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
     )
 
 
-def attach_products(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add the English category, weight and size of each item's product."""
-    rows = rows.join(sources["products"], "product_id", "left")
-    return translate_categories(rows, sources["category_translation"])
-
-
 def complete_catalogue(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Translated products whose missing measures are the category's median, else the overall one.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from parcelpace.operators.joins import hot_keys, join_children
 from parcelpace.operators.profiling import without_nan
-from parcelpace.plans.lookups import attach_party, attach_products
+from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ITEM_KEY, MERGED
 
@@ -21,8 +21,8 @@ def merged_orders(sources: Sources, centroids: DataFrame) -> DataFrame:
     """
     items, reviews = sources["order_items"], sources["order_reviews"]
     hot = hot_keys([items, reviews], "order_id")
-    orders = attach_party(sources["shop_orders"], sources, "customer", centroids)
-    items = attach_party(attach_products(without_nan(items), sources), sources, "seller", centroids)
+    orders = attach(sources["shop_orders"], sources, Lookup.DESTINATION, centroids)
+    items = attach(without_nan(items), sources, Lookup.ORIGIN | Lookup.PRODUCT, centroids)
     return join_children(orders, [items, reviews], "order_id", hot).select(*MERGED.names)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.jobs.incremental import StoredFact, StoredOrders, StoredSummary
 from parcelpace.plans import cleaning
-from parcelpace.plans.lookups import attach_places, stored_centroids
+from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.plans.updates import updated_orders
 from parcelpace.queries.inputs import fact_rows
 from parcelpace.sources.raw import Sources
@@ -38,12 +38,12 @@ def summary_quarter_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored summary after rebuilding its open quarters from the changed orders."""
     sources = Sources(spark, source_dir)
     summary = StoredSummary(spark, scratch_path(spark, "summary"))
-    summary.load(fact_rows(spark, source_dir))
+    summary.load(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
     orders = updated_orders(sources["shop_orders"], sources["order_updates"])
     items = cleaning.items_from_sources(orders, sources["order_items"], sources["order_reviews"])
     kept = cleaning.trim_slowest(materialize(items, "items")).rows
-    summary.refresh(cleaning.with_journey(attach_places(kept, sources, stored_centroids(sources))))
+    summary.refresh(cleaning.with_journey(attach(kept, sources, Lookup.JOURNEY)))
     return summary.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.jobs import exports, reporting
 from parcelpace.plans import dashboard
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import cleaned_stage, fact_rows, fresh_warehouse
 
 
@@ -43,4 +44,4 @@ def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The KPIs under every combination of the five dashboard filters."""
-    return dashboard.kpi_slices(fact_rows(spark, source_dir))
+    return dashboard.kpi_slices(fact_rows(spark, source_dir, Lookup.ROUTE | Lookup.PRODUCT))

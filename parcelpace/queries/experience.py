@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import customers, reviews
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows
 from parcelpace.sources.raw import Sources
 
@@ -26,7 +27,7 @@ def reviews_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def one_star_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller states ranked by their one-star reviews."""
-    return reviews.one_star_by_state(fact_rows(spark, source_dir))
+    return reviews.one_star_by_state(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
 def top_one_star_states(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 In production the cleaning job runs once and reports read its table. Queries on a raw folder get
 the same: a stage is written to the application's scratch folder and serves every later query of
-that application. A change to any file of the sources leads to new stages.
+that application. A stage is built anew once any file of its sources has changed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from parcelpace.jobs.preparation import FACT_TABLE
 from parcelpace.jobs.refresh import extract_once
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
-from parcelpace.plans.lookups import attach_places, attach_products, stored_centroids
+from parcelpace.plans.lookups import Lookup, attach, stored_centroids
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
@@ -34,7 +34,7 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
 def merged_stage(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse that holds the merged stage of the sources."""
     sources = Sources(spark, source_dir)
-    stage = _stage_for(spark, sources.fingerprint(schemas.EXPORT_SCHEMAS))
+    stage = _stage_of(sources)
     with _merged_lock:
         extract_once(sources, stage)
     return stage
@@ -43,42 +43,56 @@ def merged_stage(spark: SparkSession, source_dir: str) -> Warehouse:
 def cleaned_stage(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse that holds the cleaned table of the sources."""
     sources = Sources(spark, source_dir)
-    version = sources.fingerprint(schemas.EXPORT_SCHEMAS)
-    stage = _stage_for(spark, version)
+    stage = _stage_of(sources)
 
     def build() -> Figures:
-        sources.require(schemas.EXPORT_SCHEMAS)
-        parts = [lambda: _staged_items(sources), lambda: stored_centroids(sources)]
-        (items, cutoff), centroids = concurrently(spark, parts)
-        items = cleaning.fill_product_measures(attach_products(items, sources))
-        rows = attach_places(_trimmed(items, cutoff), sources, centroids)
-        stage.write(FACT_TABLE, cleaning.published(rows))
-        return {"cutoff_days": cutoff}
+        stage.write(FACT_TABLE, _derived_rows(sources, Lookup.ALL).select(*schemas.FACT.names))
+        return {}
 
     with _fact_lock:
-        stage.run_once([FACT_TABLE], version, build)
+        stage.run_once([FACT_TABLE], sources.fingerprint(schemas.EXPORT_SCHEMAS), build)
     return stage
 
 
-def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of the cleaned table, with all its columns."""
-    return cleaned_stage(spark, source_dir).scan(FACT_TABLE, schemas.FACT)
+def fact_rows(spark: SparkSession, source_dir: str, lookups: Lookup = Lookup.ALL) -> DataFrame:
+    """The rows of the cleaned table, with at least the columns that these lookups give.
+
+    They come from the stored cleaned table if a job has already needed one. Otherwise only the
+    named lookups are joined, which is far cheaper than storing the table for a single report.
+    """
+    sources = Sources(spark, source_dir)
+    if _stage_of(sources).location(FACT_TABLE).exists():
+        return cleaned_stage(spark, source_dir).scan(FACT_TABLE, schemas.FACT)
+    return _derived_rows(sources, lookups)
 
 
 def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of the cleaned table without places and products, which spares five sources."""
+    """The rows of the cleaned table with what orders, items and reviews alone tell."""
     return _trimmed(*_staged_items(Sources(spark, source_dir)))
 
 
-def untrimmed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``order_rows`` before the slowest deliveries are left out."""
-    items, _ = _staged_items(Sources(spark, source_dir))
-    return items
+def untrimmed_rows(spark: SparkSession, source_dir: str, lookups: Lookup) -> DataFrame:
+    """The delivered items with these lookups, before anything is filled in or trimmed."""
+    sources = Sources(spark, source_dir)
+    items, _ = _staged_items(sources)
+    return attach(items, sources, lookups)
+
+
+def _derived_rows(sources: Sources, lookups: Lookup) -> DataFrame:
+    inputs = [
+        lambda: sources.require(lookups.tables),
+        lambda: _staged_items(sources),
+        lambda: stored_centroids(sources) if Lookup.COORDINATES in lookups else None,
+    ]
+    _, (items, cutoff), centroids = concurrently(sources.spark, inputs)
+    if Lookup.PRODUCT in lookups:
+        items = cleaning.fill_product_measures(attach(items, sources, Lookup.PRODUCT))
+    rows = attach(_trimmed(items, cutoff), sources, lookups & ~Lookup.PRODUCT, centroids)
+    return cleaning.with_journey(rows)
 
 
 def _staged_items(sources: Sources) -> tuple[DataFrame, float | None]:
-    version = sources.fingerprint(schemas.ORDER_TABLES)
-    stage = _stage_for(sources.spark, version)
+    stage = _stage_of(sources)
 
     def build() -> Figures:
         rows = cleaning.items_from_sources(*sources.require(schemas.ORDER_TABLES).values())
@@ -86,7 +100,7 @@ def _staged_items(sources: Sources) -> tuple[DataFrame, float | None]:
         return {"cutoff_days": cleaning.trim_slowest(items).cutoff}
 
     with _items_lock:
-        figures = stage.run_once([_ITEMS_TABLE], version, build)
+        figures = stage.run_once([_ITEMS_TABLE], stage.folder.path, build)
     return stage.scan(_ITEMS_TABLE, schemas.DELIVERED_ITEMS), figures["cutoff_days"]
 
 
@@ -94,5 +108,7 @@ def _trimmed(items: DataFrame, cutoff: float | None) -> DataFrame:
     return trim_above(items, cleaning.TRIMMED_COLUMN, cutoff).rows
 
 
-def _stage_for(spark: SparkSession, version: str) -> Warehouse:
-    return Warehouse(spark, f"{application_folder(spark)}/stage-{version}")
+def _stage_of(sources: Sources) -> Warehouse:
+    """The folder is named after the present version of the orders, items and reviews."""
+    version = sources.fingerprint(schemas.ORDER_TABLES)
+    return Warehouse(sources.spark, f"{application_folder(sources.spark)}/stage-{version}")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpace.analysis import concentration, geography, regions
 from parcelpace.analysis.significance import BUSIEST_STATES
 from parcelpace.operators.ranking import top_values
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows
 from parcelpace.sources.raw import Sources
 
 
 def state_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller states ranked by mean delay."""
-    return geography.state_performance(fact_rows(spark, source_dir))
+    return geography.state_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def worst_states(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,12 +24,12 @@ def worst_states(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def busiest_seller_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five seller states that ship the most items."""
-    return top_values(fact_rows(spark, source_dir), "seller_state", BUSIEST_STATES)
+    return top_values(fact_rows(spark, source_dir, Lookup.SELLER), "seller_state", BUSIEST_STATES)
 
 
 def route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """State-to-state routes ranked by their late deliveries."""
-    return geography.route_performance(fact_rows(spark, source_dir))
+    return geography.route_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def worst_routes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def worst_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller cities of at least 50 rows ranked by mean delay."""
-    return geography.city_performance(fact_rows(spark, source_dir))
+    return geography.city_performance(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
 def worst_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,47 +49,47 @@ def worst_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def destination_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destination states, cities and routes, marking those over 25% late."""
-    return geography.destination_hotspots(fact_rows(spark, source_dir))
+    return geography.destination_hotspots(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
 def route_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries within a state against deliveries between states."""
-    return geography.route_scope(fact_rows(spark, source_dir))
+    return geography.route_scope(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def distance_band_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery time and delay per 250 km of distance."""
-    return geography.distance_band_performance(fact_rows(spark, source_dir))
+    return geography.distance_band_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def delivery_map_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lateness at origins and destinations per half-degree map cell."""
-    return geography.delivery_map_cells(fact_rows(spark, source_dir))
+    return geography.delivery_map_cells(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def state_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late deliveries concentrate in seller states."""
-    return concentration.state_pareto(fact_rows(spark, source_dir))
+    return concentration.state_pareto(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
 def route_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late deliveries concentrate on routes."""
-    return concentration.route_pareto(fact_rows(spark, source_dir))
+    return concentration.route_pareto(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
 def eta_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     """The error of the delivery promise per destination region."""
-    lookup = Sources(spark, source_dir)["state_regions"]
-    return regions.eta_bias(fact_rows(spark, source_dir), lookup)
+    state_regions = Sources(spark, source_dir)["state_regions"]
+    return regions.eta_bias(fact_rows(spark, source_dir, Lookup.CUSTOMER), state_regions)
 
 
 def buffered_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late rates with three days added to the promises for the North and Northeast."""
-    lookup = Sources(spark, source_dir)["state_regions"]
-    return regions.buffered_late_rate(fact_rows(spark, source_dir), lookup)
+    state_regions = Sources(spark, source_dir)["state_regions"]
+    return regions.buffered_late_rate(fact_rows(spark, source_dir, Lookup.CUSTOMER), state_regions)
 
 
 def regional_risk_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's delivery risk as one index, where 100 is the whole network."""
-    lookup = Sources(spark, source_dir)["state_regions"]
-    return regions.regional_risk_index(fact_rows(spark, source_dir), lookup)
+    state_regions = Sources(spark, source_dir)["state_regions"]
+    return regions.regional_risk_index(fact_rows(spark, source_dir, Lookup.ROUTE), state_regions)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import significance
 from parcelpace.jobs.reporting import check_hypotheses
+from parcelpace.jobs.scoring import score_late_risk
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import cleaned_stage, fact_rows, order_rows
+from parcelpace.sources.raw import Sources
 from parcelpace.sources.scratch import scratch_path
 
 
@@ -38,22 +41,22 @@ def chi_square_test(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def one_way_anova(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the mean delay differs among the five busiest seller states."""
-    return significance.state_delay_test(fact_rows(spark, source_dir))
+    return significance.state_delay_test(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
 def pairwise_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The difference in mean delay for each pair of the five busiest seller states."""
-    return significance.pairwise_states(fact_rows(spark, source_dir))
+    return significance.pairwise_states(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
 def late_rate_homogeneity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether lateness is spread evenly over routes, destination states and sellers."""
-    return significance.late_rate_homogeneity(fact_rows(spark, source_dir))
+    return significance.late_rate_homogeneity(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
 def pearson_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The correlations among distance, delay, late rate and review score."""
-    return significance.pearson_tests(fact_rows(spark, source_dir))
+    return significance.pearson_tests(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def satisfaction_gap_interval(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,17 +76,17 @@ def bad_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_adjusted_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's delay net of the delay that comes with their destinations."""
-    return seller_effects.seller_adjusted_delay(fact_rows(spark, source_dir))
+    return seller_effects.seller_adjusted_delay(fact_rows(spark, source_dir, Lookup.CUSTOMER))
 
 
 def state_hub_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The site in each state that is nearest to its late deliveries."""
-    return hubs.state_hub_locations(fact_rows(spark, source_dir))
+    return hubs.state_hub_locations(fact_rows(spark, source_dir, Lookup.DESTINATION))
 
 
 def late_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight geographic hotspots of late deliveries."""
-    return clusters.late_delivery_clusters(fact_rows(spark, source_dir))
+    return clusters.late_delivery_clusters(fact_rows(spark, source_dir, Lookup.DESTINATION))
 
 
 def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,3 +97,10 @@ def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def eta_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """A promise that 95% of recent items meet, learned from earlier ones."""
     return forecasts.backtest_eta(fact_rows(spark, source_dir), scratch_path(spark, "model"))
+
+
+def open_item_late_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of arriving late for every item now with the carrier, from a saved model."""
+    model_path = scratch_path(spark, "model")
+    forecasts.train_late_risk(fact_rows(spark, source_dir), model_path)
+    return score_late_risk(Sources(spark, source_dir), model_path)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import concentration, dispatch, products, sellers
+from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.queries.inputs import fact_rows, order_rows
+from parcelpace.sources.raw import Sources
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lateness and reviews of every seller with at least ten rows."""
-    return sellers.seller_scorecard(fact_rows(spark, source_dir))
+    scores = sellers.seller_scorecard(order_rows(spark, source_dir))
+    placed = attach(scores, Sources(spark, source_dir), Lookup.SELLER)
+    return placed.select("seller_id", *sellers.SELLER_PLACE, *scores.columns[1:])
 
 
 def risky_seller_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,4 +64,4 @@ def lead_time_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The late rate per product category and weight band."""
-    return products.product_sensitivity(fact_rows(spark, source_dir))
+    return products.product_sensitivity(fact_rows(spark, source_dir, Lookup.PRODUCT))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import open_orders, promises, trends
-from parcelpace.plans.lookups import attach_places
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows, untrimmed_rows
 from parcelpace.sources.raw import Sources
 
 
 def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows, years, distances and routes that the cleaned table covers."""
-    return trends.fact_profile(fact_rows(spark, source_dir))
+    return trends.fact_profile(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
 def overall_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,13 +62,12 @@ def eta_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_eta_buffers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days that each route's promises need for a late rate under 5%."""
-    return promises.route_eta_buffers(fact_rows(spark, source_dir))
+    return promises.route_eta_buffers(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
 def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated percentiles of the untrimmed delivery time, per route and overall."""
-    items = attach_places(untrimmed_rows(spark, source_dir), Sources(spark, source_dir))
-    return promises.approx_delivery_percentiles(items)
+    return promises.approx_delivery_percentiles(untrimmed_rows(spark, source_dir, Lookup.ROUTE))
 
 
 def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -91,6 +93,20 @@ def assert_same_rows(
         assert same, f"{ours} != {theirs}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join pairs every row with every other, and no row passes through Python."""
+    plan = plan_of(rows)
+    found = [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    assert not found, f"The plan has {found}"
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple[Any, ...]]:
     def order(row: tuple[Any, ...]) -> list[tuple[bool, Any]]:
         return [(v is not None, round(v, 4) if isinstance(v, float) else v) for v in row]
