@@ -7,11 +7,13 @@ count. Quantiles interpolate linearly between neighbouring values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from parcelpace.functions.columns import ColumnOrName, as_column, present
 from parcelpace.operators.ranking import running_totals
@@ -100,4 +102,7 @@ def trim_upper_quantile(rows: DataFrame, column: str, q: float, bounded: bool =
 
 def trim_above(rows: DataFrame, column: str, cutoff: float | None) -> Trimmed:
     """Apply a cut-off that is already known."""
-    return Trimmed(rows.where(F.col(column) <= F.lit(cutoff).cast("double")), cutoff)
+    # Parquet can skip data only by a bound of the column's own type.
+    is_whole = cutoff is not None and isinstance(rows.schema[column].dataType, IntegralType)
+    bound = math.floor(cutoff) if is_whole else cutoff
+    return Trimmed(rows.where(F.col(column) <= F.lit(bound)), cutoff)

@@ -10,8 +10,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_A_CUT = ("ChecksumException", "EOFException")
+
 
 class DataFile(NamedTuple):
     """A file as a listing describes it."""
@@ -73,12 +76,15 @@ class Location:
         """The object in this small file; ``None`` if the file is missing or was cut off."""
         if not self.exists():
             return None
-        with closing(self._file_system.open(self._hadoop_path)) as stream:
-            content = stream.readAllBytes()
         try:
-            return json.loads(content)
+            with closing(self._file_system.open(self._hadoop_path)) as stream:
+                return json.loads(stream.readAllBytes())
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _SIGNS_OF_A_CUT:
+                return None
+            raise
 
     def write_json(self, content: dict[str, Any]) -> None:
         with closing(self._file_system.create(self._hadoop_path)) as stream:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -32,6 +33,15 @@ _SPARK_TYPE_OF = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: Any) -> None:
+    """Takes the place of the step at which a job is to be killed."""
+    raise Stopped
+
+
 def table_of(spark: SparkSession, records: Iterable[Record], schema: StructType) -> DataFrame:
     """A table in which every column that a record leaves out is null."""
     return small_table(spark, ([r.get(name) for name in schema.names] for r in records), schema)
@@ -65,6 +75,32 @@ def write_sources(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def as_loaded(value: Any) -> Any:
+    """What a value is after a trip through CSV, where empty text and NaN become null."""
+    return None if value == "" or (isinstance(value, float) and math.isnan(value)) else value
+
+
+def write_csv_export(folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
+    """Write a source folder of single CSV files, as a tool other than Spark would."""
+    folder.mkdir()
+    for table, records in tables.items():
+        with (folder / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, sorted(SOURCE_SCHEMAS[table].names))
+            writer.writeheader()
+            writer.writerows({name: as_loaded(v) for name, v in r.items()} for r in records)
+    return str(folder)
+
+
+def csv_rows(folder: str | Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of a folder of CSV files, as Python's own reader sees them."""
+    header, rows = [], []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *body = csv.reader(file)
+        rows += body
+    return header, rows
+
+
 def duckdb_over(source_dir: str) -> Any:
     """An in-memory DuckDB with a view of every source table."""
     connection = duckdb.connect()
