@@ -9,7 +9,7 @@ from parcelpace.functions.columns import present
 from parcelpace.functions.labels import delivery_status
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.numbers import percent, ratio
-from parcelpace.functions.times import month_label
+from parcelpace.functions.times import month_label, period_start
 from parcelpace.operators.grouping import summarize, summarize_each
 from parcelpace.sources.schemas import PURCHASED
 
@@ -117,14 +117,14 @@ def approx_affected_customers(fact: DataFrame, sketch_bits: int = SKETCH_BITS) -
     customer = F.xxhash64("customer_id")
     months = summarize(
         fact.where(present("customer_id")),
-        {"order_month": month_label(PURCHASED)},
+        {"month": period_start(PURCHASED, "month")},
         total_orders=row_count(),
         served=F.hll_sketch_agg(customer, sketch_bits),
         affected=F.hll_sketch_agg(F.when(F.col("is_late"), customer), sketch_bits),
     )
-    so_far = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.select(
-        "order_month",
+        month_label("month").alias("order_month"),
         "total_orders",
         F.hll_sketch_estimate("served").alias("customers"),
         F.hll_sketch_estimate("affected").alias("affected_customers"),

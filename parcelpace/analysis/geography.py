@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.functions.columns import one_row_each, present
+from parcelpace.functions.columns import one_row_each
 from parcelpace.functions.measures import (
     late_count,
     late_pct,
@@ -75,7 +75,9 @@ def destination_hotspots(
 ) -> DataFrame:
     """Late rates of destination states, cities and routes, marking those above ``hotspot_pct``."""
     levels = {"state": "customer_state", "city": "customer_city", "route": "shipping_route"}
-    finest = fact.groupBy(*levels.values()).agg(row_count().alias("rows"), late_count().alias("late"))
+    finest = fact.groupBy(*levels.values()).agg(
+        row_count().alias("rows"), late_count().alias("late")
+    )
     at_each_level = one_row_each(
         *({"place_level": F.lit(level), "place": F.col(key)} for level, key in levels.items())
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions.columns import holds, one_row_each, present
 from parcelpace.functions.times import calendar_date, hours_between, parse_time
 from parcelpace.operators.grouping import summarize
-from parcelpace.operators.timestamps import coerce_times
+from parcelpace.operators.joins import join_lookup
 from parcelpace.plans.lead_times import DELIVERED_STATUS, open_orders
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 
@@ -25,20 +25,19 @@ def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     overdue and takes that back on the day it arrives; running sums of the daily changes give
     the levels, which hold until the next change.
     """
-    status = F.col("order_status")
-    never_arrives = status.isin(*ABANDONED_STATUSES)
-    arrived_unrecorded = (status == DELIVERED_STATUS) & F.col(DELIVERED).isNull()
-    opens, closes, due = (calendar_date(time) for time in (PURCHASED, DELIVERED, PROMISED))
-    spans = (
-        coerce_times(orders, (PURCHASED, DELIVERED, PROMISED))
-        .where(present(PURCHASED) & ~holds(never_arrives | arrived_unrecorded | (closes <= opens)))
-        .select(
-            "customer_id",
-            opens.alias("opens"),
-            closes.alias("closes"),
-            F.when(present(due) & ~holds(closes <= due), F.greatest(opens, due)).alias("lapses"),
-        )
-        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    times = (PURCHASED, DELIVERED, PROMISED)
+    status, opens, closes, due = map(F.col, ("order_status", *times))
+    dated = orders.where(~holds(status.isin(*ABANDONED_STATUSES))).withColumns(
+        {time: calendar_date(parse_time(time)) for time in times}
+    )
+    states = customers.select("customer_id", "customer_state")
+    arrived_unrecorded = (status == DELIVERED_STATUS) & closes.isNull()
+    is_ever_open = present(opens) & ~holds(arrived_unrecorded | (closes <= opens))
+    spans = join_lookup(dated, states, "customer_id", ["order_id"]).select(
+        F.when(is_ever_open, F.col("customer_state")).alias("customer_state"),
+        opens.alias("opens"),
+        closes.alias("closes"),
+        F.when(present(due) & ~holds(closes <= due), F.greatest(opens, due)).alias("lapses"),
     )
     events = one_row_each(
         {"day": F.col("opens"), "open": F.lit(1), "overdue": F.lit(0)},

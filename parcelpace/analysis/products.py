@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelpace.functions.columns import present
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, row_count
-from parcelpace.functions.numbers import ratio
-from parcelpace.operators.grouping import summarize
+from parcelpace.functions.numbers import percent, ratio
 
 # Each band with the weight in grams below which it ends, lightest first.
 WEIGHT_BANDS = {"light": 1000.0, "medium": 5000.0, "heavy": None}
@@ -26,13 +26,18 @@ def product_sensitivity(
             for name, limit in bands.items()
         )
     )
-    groups = summarize(
-        fact,
-        {"product_category_name": "product_category_name", "weight_band": band},
-        total_orders=row_count(),
-        late_orders=late_count(),
-        late_rate_pct=late_pct(),
-        avg_delay=mean_delay(),
+    keys = ("product_category_name", "weight_band")
+    groups = (
+        fact.withColumn("weight_band", band)
+        .groupBy(*keys)
+        .agg(
+            row_count().alias("total_orders"),
+            late_count().alias("late_orders"),
+            late_pct().alias("late_rate_pct"),
+            mean_delay().alias("avg_delay"),
+        )
     )
-    relative_risk = ratio("late_rate_pct", fact.agg(late_pct()).scalar())
-    return groups.select(*groups.columns[:-1], relative_risk.alias("relative_risk"), "avg_delay")
+    all_groups = Window.partitionBy()
+    overall = percent(F.sum("late_orders").over(all_groups), F.sum("total_orders").over(all_groups))
+    relative_risk = ratio("late_rate_pct", overall).alias("relative_risk")
+    return groups.select(*groups.columns[:-1], relative_risk, "avg_delay").where(present(*keys))

@@ -1,4 +1,4 @@
-"""Reports per region. Rows are summed per state first, so only those sums meet the region lookup."""
+"""Reports per region. Rows are summed per state first, so only sums meet the region lookup."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.analysis.dispatch import SLA_HOURS, dispatch_hours
-from parcelpace.functions.columns import present
+from parcelpace.functions.columns import one_row_each, present
 from parcelpace.functions.labels import is_bad_review
 from parcelpace.functions.measures import late_count, row_count
 from parcelpace.functions.numbers import percent, ratio, sum_or_zero
@@ -41,16 +41,14 @@ PRIOR_ROWS = 20
 def eta_bias(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """The error of the promise per destination region; positive where it is too optimistic."""
     delay = F.col("delivery_delay")
-    sums = _regional_sums(
-        fact.where(present(delay)),
-        regions,
-        "customer_state",
-        total_orders=row_count(),
-        late_orders=late_count(),
-        error=F.sum(delay),
-        absolute_error=F.sum(F.abs(delay)),
-        days_late=_days_late(),
-    )
+    measures = {
+        "total_orders": row_count(),
+        "late_orders": late_count(),
+        "error": F.sum(delay),
+        "absolute_error": F.sum(F.abs(delay)),
+        "days_late": _days_late(),
+    }
+    sums = _regional_sums(fact.where(present(delay)), regions, customer_state=measures)
     return sums.select(
         "region_name",
         "total_orders",
@@ -97,24 +95,19 @@ def regional_risk_index(
     region's own sellers break the handover rule. Each rate is pulled towards the network's by
     ``prior_rows`` imagined rows, so that a region with little traffic cannot lead by chance.
     """
-    inbound = _regional_sums(
-        fact,
-        regions,
-        "customer_state",
-        inbound_orders=row_count(),
-        late=late_count(),
-        days_late=_days_late(),
-        scored=F.count("review_score"),
-        bad=F.count_if(is_bad_review()),
-    )
-    outbound = _regional_sums(
-        fact,
-        regions,
-        "seller_state",
-        outbound_orders=row_count(),
-        measured=F.count(dispatch_hours()),
-        breaches=F.count_if(dispatch_hours() > SLA_HOURS),
-    )
+    inbound = {
+        "inbound_orders": row_count(),
+        "late": late_count(),
+        "days_late": _days_late(),
+        "scored": F.count("review_score"),
+        "bad": F.count_if(is_bad_review()),
+    }
+    outbound = {
+        "outbound_orders": row_count(),
+        "measured": F.count(dispatch_hours()),
+        "breaches": F.count_if(dispatch_hours() > SLA_HOURS),
+    }
+    sums = _regional_sums(fact, regions, customer_state=inbound, seller_state=outbound)
 
     def relative(factor: RiskFactor) -> Column:
         usual = ratio(_network(factor.amount), _network(factor.base))
@@ -122,26 +115,33 @@ def regional_risk_index(
         return F.coalesce(ratio(damped, usual), F.lit(1.0))
 
     index = sum(relative(factor) * factor.weight for factor in RISK_FACTORS.values()) * 100
-    scored = (
-        inbound.join(outbound, "region_name", "full")
-        .fillna(0)
-        .select(
-            "region_name",
-            "inbound_orders",
-            "outbound_orders",
-            *((ratio(f.amount, f.base) * f.scale).alias(name) for name, f in RISK_FACTORS.items()),
-            index.alias("risk_index"),
-        )
+    scored = sums.select(
+        "region_name",
+        "inbound_orders",
+        "outbound_orders",
+        *((ratio(f.amount, f.base) * f.scale).alias(name) for name, f in RISK_FACTORS.items()),
+        index.alias("risk_index"),
     )
     return ranked(scored, [F.desc("risk_index"), "region_name"], "risk_rank", bounded=True)
 
 
-def _regional_sums(fact: DataFrame, regions: DataFrame, state: str, **sums: Column) -> DataFrame:
-    """Additive measures per region of the given state column; unknown states are left out."""
-    states = summarize(fact, {"state_code": state}, **sums)
-    return summarize(
-        states.join(regions, "state_code"), ["region_name"], **{name: F.sum(name) for name in sums}
+def _regional_sums(
+    fact: DataFrame, regions: DataFrame, **measures_by_state: Mapping[str, Column]
+) -> DataFrame:
+    """Additive measures, each credited to the region of its state column, if that has one."""
+    owners = {name: state for state, measures in measures_by_state.items() for name in measures}
+    cells = fact.groupBy(*measures_by_state).agg(
+        *(measures_by_state[state][name].alias(name) for name, state in owners.items())
+    )
+    at_each_end = one_row_each(
+        *({"end": F.lit(state), "state_code": F.col(state)} for state in measures_by_state)
     )
+    credited = {
+        name: sum_or_zero(F.when(F.col("end") == state, F.col(name)))
+        for name, state in owners.items()
+    }
+    placed = cells.select("*", at_each_end).join(regions, "state_code")
+    return summarize(placed, ["region_name"], **credited)
 
 
 def _days_late() -> Column:

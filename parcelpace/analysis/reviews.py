@@ -55,7 +55,8 @@ def reviews_by_lateness(fact: DataFrame, whisker_reach: float = 1.5) -> DataFram
     Whiskers end at the furthest scores within ``whisker_reach`` box lengths of the box.
     """
     cohort = ["delivery_status"]
-    scores = histogram(fact.withColumn("delivery_status", delivery_status()), "review_score", cohort)
+    rows = fact.withColumn("delivery_status", delivery_status())
+    scores = histogram(rows, "review_score", cohort)
     q1, q3 = (quantile(q, over=Window.partitionBy(*cohort)) for q in (0.25, 0.75))
     reach = (q3 - q1) * whisker_reach
     scores = cumulative(scores, cohort, bounded=True).withColumn(

@@ -40,8 +40,8 @@ def one_star_contingency(fact: DataFrame) -> DataFrame:
 def one_star_dependence_test(fact: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """The chi-square test of ``one_star_contingency``, with Yates' correction."""
     rows = _with_one_star_flag(fact)
-    test = inference.chi_square_test(rows, "is_bad_review", "is_late", alpha=alpha)
-    return test.drop("group_count")
+    test = inference.chi_square_tests(rows, ["is_bad_review"], "is_late", alpha=alpha)
+    return test.drop("key", "group_count")
 
 
 def state_delay_test(
@@ -76,12 +76,9 @@ def late_rate_homogeneity(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """Per dimension, the chi-square test that all its groups share one late rate."""
-    tests = {
-        name: inference.chi_square_test(fact, name, "is_late", min_rows, alpha=alpha)
-        for name in dimensions
-    }
-    return stacked("dimension", tests).select(
-        "dimension",
+    tests = inference.chi_square_tests(fact, dimensions, "is_late", min_rows, alpha=alpha)
+    return tests.select(
+        F.col("key").alias("dimension"),
         "group_count",
         "n",
         F.col("statistic").alias("chi_square"),
@@ -91,15 +88,22 @@ def late_rate_homogeneity(
     )
 
 
-def pearson_tests(fact: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Correlations of distance with delay, delay with score, and sellers' late rate with score."""
-    pairs = {
-        "distance_delay": (fact, "haversine_distance_km", "delivery_delay"),
-        "delay_score": (fact, "delivery_delay", "review_score"),
-        "seller_rate_score": (seller_scorecard(fact), "delay_rate_pct", "avg_review_score"),
+def pearson_tests(
+    fact: DataFrame, scorecard: DataFrame | None = None, alpha: float = ALPHA
+) -> DataFrame:
+    """Correlations of distance with delay, delay with score, and sellers' late rate with score.
+
+    Pass the sellers' ``scorecard`` if it can be had for less than another pass over ``fact``.
+    """
+    scorecard = seller_scorecard(fact) if scorecard is None else scorecard
+    of_items = {
+        "distance_delay": ("haversine_distance_km", "delivery_delay"),
+        "delay_score": ("delivery_delay", "review_score"),
     }
-    tests = {name: inference.pearson_test(*pair, alpha) for name, pair in pairs.items()}
-    return stacked("pair_name", tests)
+    of_sellers = {"seller_rate_score": ("delay_rate_pct", "avg_review_score")}
+    return inference.pearson_tests(fact, of_items, alpha).union(
+        inference.pearson_tests(scorecard, of_sellers, alpha)
+    )
 
 
 def _with_one_star_flag(fact: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions.labels import severity
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, row_count
 from parcelpace.functions.numbers import percent, ratio, rounded
-from parcelpace.functions.times import month_label, quarter_label
+from parcelpace.functions.times import month_label, period_start, quarter_label
 from parcelpace.operators.grouping import summarize
 from parcelpace.sources.schemas import PURCHASED
 
@@ -52,19 +52,22 @@ def yearly_performance(fact: DataFrame) -> DataFrame:
 
 def quarterly_performance(fact: DataFrame, more_than: int = THIN_QUARTER_ROWS) -> DataFrame:
     """Volume, mean delay and late rate per quarter of purchase that has ``more_than`` rows."""
-    return summarize(
+    quarters = summarize(
         fact,
-        {"order_quarter": quarter_label(PURCHASED)},
+        {"order_quarter": period_start(PURCHASED, "quarter")},
         total_orders=row_count(),
         late_orders=late_count(),
         avg_delay_days=mean_delay(),
         late_rate_pct=rounded(late_pct()),
     ).where(F.col("total_orders") > more_than)
+    return quarters.withColumn("order_quarter", quarter_label("order_quarter"))
 
 
 def monthly_delay(fact: DataFrame) -> DataFrame:
     """Mean delay per month of purchase."""
-    return summarize(fact, {"order_month": month_label(PURCHASED)}, avg_delay_days=mean_delay())
+    month = {"order_month": period_start(PURCHASED, "month")}
+    months = summarize(fact, month, avg_delay_days=mean_delay())
+    return months.withColumn("order_month", month_label("order_month"))
 
 
 def rolling_delay(fact: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
@@ -82,7 +85,9 @@ def late_rate_trend(fact: DataFrame) -> DataFrame:
     change = rounded(F.col("late_rate_pct") - F.lag("late_rate_pct").over(by_year))
     earlier_volume = F.lag("total_orders").over(by_year)
     direction = (
-        F.when(change > 0, "deteriorating").when(change < 0, "improving").when(change == 0, "stable")
+        F.when(change > 0, "deteriorating")
+        .when(change < 0, "improving")
+        .when(change == 0, "stable")
     )
     return yearly_performance(fact).select(
         "order_year",
@@ -105,7 +110,8 @@ def bought_in_season(season: Season = HOLIDAY_SEASON) -> Column:
 def seasonal_spike(fact: DataFrame, season: Season = HOLIDAY_SEASON) -> DataFrame:
     """Per year, the late rate of purchases within a season against that of all others."""
     inside = bought_in_season(season)
-    season_pct, other_pct = percent("season_late", "season_rows"), percent("other_late", "other_rows")
+    season_pct = percent("season_late", "season_rows")
+    other_pct = percent("other_late", "other_rows")
     return summarize(
         fact,
         {"order_year": F.year(PURCHASED)},

@@ -14,6 +14,8 @@ from parcelpace.functions.columns import ColumnOrName, as_column, present
 # Standard errors on either side of a 95% normal interval.
 Z_95 = 1.96
 
+_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+
 
 def t_two_sided_p(t: ColumnOrName, dof: ColumnOrName) -> Column:
     """The probability of a Student t value at least this far from zero."""
@@ -44,5 +46,5 @@ def correlation_p(r: ColumnOrName, n: ColumnOrName) -> Column:
 
 def _special_function(family: str, name: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
-    value = F.try_reflect(F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(name), *doubles)
+    value = F.try_reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{family}"), F.lit(name), *doubles)
     return F.when(present(*doubles), value.cast("double"))

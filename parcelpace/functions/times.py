@@ -56,9 +56,9 @@ def calendar_date(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def week_start(time: ColumnOrName) -> Column:
-    """The Monday on or before the time."""
-    return F.date_sub(calendar_date(time), F.weekday(time))
+def period_start(time: ColumnOrName, period: str) -> Column:
+    """The first day of the ``week``, which is a Monday, or of the ``month`` or ``quarter``."""
+    return F.trunc(calendar_date(time), period)
 
 
 def month_label(time: ColumnOrName) -> Column:

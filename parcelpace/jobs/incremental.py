@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from parcelpace.functions.columns import any_of, holds, present
 from parcelpace.functions.times import quarter_start
 from parcelpace.operators.changes import DELETE, INSERT, UPDATE, row_changes
-from parcelpace.operators.imputation import fill_with, overall_medians
+from parcelpace.operators.imputation import fill_with
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
 from parcelpace.plans.dashboard import aggregated_summary
-from parcelpace.plans.lookups import Lookup, attach, zip_centroids
+from parcelpace.plans.lookups import zip_centroids
 from parcelpace.plans.updates import latest_updates
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
@@ -82,7 +82,7 @@ class _Basis:
     @classmethod
     def of(cls, items: DataFrame) -> _Basis:
         figures = [
-            lambda: overall_medians(items, schemas.PRODUCT_MEASURES, cleaning.WEIGHT),
+            lambda: cleaning.product_medians(items),
             lambda: cleaning.trim_slowest(items).cutoff,
         ]
         return cls(*concurrently(items.sparkSession, figures))
@@ -158,15 +158,18 @@ class StoredFact:
         self, sources: Sources, orders: DataFrame, items: DataFrame, reviews: DataFrame
     ) -> DataFrame:
         centroids = self._lookups.scan("zip_centroids", schemas.GEOLOCATION)
-        rows = cleaning.items_from_sources(orders, items, reviews)
-        return attach(rows, sources, Lookup.ALL, centroids).select(*self._items.schema.names)
+        rows = cleaning.items_from_sources(
+            orders, items, reviews, lookups_from=sources, centroids=centroids
+        )
+        return rows.select(*self._items.schema.names)
 
     def _republish(self, touched: DataFrame) -> RefreshReport:
         items = self._items.read()
         basis, recorded = _Basis.of(items), self._basis_file.read_json()
         governed = items.where(basis.matters_since(_Basis(**recorded) if recorded else None))
         suspects = materialize(touched.union(governed.select("order_id")).distinct(), "suspects")
-        before, after = _of_orders(self.read(), suspects), basis.cleaned(_of_orders(items, suspects))
+        before = _of_orders(self.read(), suspects)
+        after = basis.cleaned(_of_orders(items, suspects))
         changes = materialize(row_changes(before, after, schemas.ITEM_KEY), "changes")
         counts = dict(changes.groupBy("change").count().collect())
         if counts:
@@ -203,7 +206,7 @@ class StoredSummary:
         self._note_boundary()
 
     def refresh(self, fact: DataFrame) -> None:
-        """Rebuild the open quarters from the cleaned rows, of which only those quarters are read."""
+        """Rebuild the open quarters from their part of the cleaned rows."""
         first_open = (self._boundary_file.read_json() or self._note_boundary())["first_open"]
         open_quarters = set(self._stored_quarters())
         if first_open is not None:
@@ -235,7 +238,7 @@ class StoredSummary:
 
 
 def apply_feed(sources: Sources, folder: str) -> RefreshReport:
-    """Bring the stored orders, cleaned table and summary up to date, loading them the first time."""
+    """Bring the stored orders, cleaned table and summary up to date; the first run loads them."""
     fact, summary = StoredFact(sources.spark, folder), StoredSummary(sources.spark, folder)
     updates = sources["order_updates"]
     if not fact.exists():

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.numbers import sum_or_zero
-from parcelpace.operators.timestamps import fail_on_findings, malformed_times, rejected_rows
+from parcelpace.operators.timestamps import rejected_rows, require_well_formed
 from parcelpace.plans import cleaning
 from parcelpace.plans.cleaning import IMPUTED, LENIENT, STANDARD, CleaningRules
-from parcelpace.plans.lookups import attach, stored_centroids
+from parcelpace.plans.lookups import stored_centroids
 from parcelpace.plans.merge import merged_orders
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
@@ -98,7 +98,7 @@ def clean(
     merged = read_merged(stage)
     times = rules.times_in(merged)
     if strict:
-        fail_on_findings(malformed_times(merged, times))
+        require_well_formed(merged, times)
     rejected = rejected_rows(merged, times).where(F.lit(rules.reject_malformed))
     items, quarantined, merged_rows = concurrently(
         stage.spark,
@@ -131,8 +131,8 @@ def clean_directly(
 ) -> DirectCleaningReport:
     """Store only the cleaned table, by default the lenient one, without building a merged stage."""
     sources.require([*schemas.ORDER_TABLES, *rules.lookups.tables])
-    items = cleaning.items_from_sources(*(sources[name] for name in schemas.ORDER_TABLES), rules)
-    items = materialize(attach(items, sources, rules.lookups), "items")
+    tables = (sources[name] for name in schemas.ORDER_TABLES)
+    items = materialize(cleaning.items_from_sources(*tables, rules, sources), "items")
     rows, cutoff = cleaning.fill_and_trim(items, rules)
     fact = target.write(FACT_TABLE, rows)
     report = DirectCleaningReport(fact.count(), len(fact.columns), cutoff)

@@ -23,7 +23,9 @@ from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import EXPORT_SCHEMAS
 from parcelpace.sources.warehouse import Warehouse
 
-_LEDGER = "stage string, stage_number int, row_count bigint, rows_removed bigint, cutoff_days double"
+_LEDGER = (
+    "stage string, stage_number int, row_count bigint, rows_removed bigint, cutoff_days double"
+)
 _EXPORTS = {
     exports.MASTER_EXPORT: exports.export_orders_master,
     exports.SUMMARY_EXPORT: exports.export_summary,

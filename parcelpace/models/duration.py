@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelpace.errors import TableError
 from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import summarize
+from parcelpace.operators.joins import join_lookup
 from parcelpace.sources.location import Location
 from parcelpace.sources.scratch import materialize
 
@@ -125,7 +125,8 @@ def _terms(numbers: Sequence[str]) -> list[Column]:
     terms = [F.lit(1.0)]
     for name in numbers:
         is_known = F.abs(name) < float("inf")
-        terms += [F.when(is_known, F.col(name)).otherwise(0.0), F.when(is_known, 0.0).otherwise(1.0)]
+        terms.append(F.when(is_known, F.col(name)).otherwise(0.0))
+        terms.append(F.when(is_known, 0.0).otherwise(1.0))
     return terms
 
 
@@ -135,15 +136,19 @@ def _linear(numbers: Sequence[str], weights: Sequence[float]) -> Column:
 
 def _plus_effect(rows: DataFrame, key: str, effect: DataFrame) -> DataFrame:
     total = F.col(_EXPECTED) + F.coalesce("effect", F.lit(0.0))
-    return rows.join(effect, key, "left").withColumn(_EXPECTED, total).drop("effect")
+    joined = join_lookup(rows, effect, key, spread_by=[_EXPECTED])
+    return joined.withColumn(_EXPECTED, total).drop("effect")
 
 
 def _least_squares(rows: DataFrame, terms: Sequence[Column], target: Column) -> list[float]:
     """Solve the normal equations, summed in one pass. Redundant terms share their weight."""
     values = rows.select(*(value.alias(f"x{i}") for i, value in enumerate([*terms, target])))
-    pairs = list(combinations_with_replacement(range(len(terms) + 1), 2))
-    sums = values.selectExpr(*(f"sum(x{i} * x{j})" for i, j in pairs)).first()
-    products = np.zeros((len(terms) + 1, len(terms) + 1))
-    for (i, j), total in zip(pairs, sums):
-        products[i, j] = products[j, i] = total or 0.0
+    sums = (
+        values.select("*", F.posexplode(F.array("*")))
+        .groupBy("pos")
+        .agg(*(F.expr(f"sum(col * {name})") for name in values.columns))
+    )
+    products = np.zeros((len(values.columns), len(values.columns)))
+    for position, *totals in sums.collect():
+        products[position] = totals
     return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-10)[0].tolist()

@@ -23,8 +23,8 @@ _AGE = "years_ago"
 
 def train_late_risk(fact: DataFrame, path: str) -> DurationModel:
     """Learn how long parcels spend with the carrier, and save the model."""
-    rows = fact.withColumns(features := _known_at_purchase())
-    return DurationModel.fit(rows, days_between(HANDED_OVER, DELIVERED), list(features), _STATES, path)
+    features, days = _known_at_purchase(), days_between(HANDED_OVER, DELIVERED)
+    return DurationModel.fit(fact.withColumns(features), days, list(features), _STATES, path)
 
 
 def with_late_probability(items: DataFrame, model: DurationModel) -> DataFrame:

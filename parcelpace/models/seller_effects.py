@@ -26,7 +26,7 @@ _DESTINATION = "customer_zip_code_prefix"
 def seller_adjusted_delay(
     fact: DataFrame, penalty: float = PENALTY, tolerance_days: float = TOLERANCE_DAYS
 ) -> DataFrame:
-    """Each seller's mean delay and own effect, the latter within ``tolerance_days`` of the optimum."""
+    """Each seller's mean delay and own effect, which is exact to ``tolerance_days``."""
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
     rows = fact.where(present("seller_id", _DESTINATION, "delivery_delay"))
@@ -65,8 +65,9 @@ def _destination_effects(cells: DataFrame, penalty: float, tolerance: float) ->
     def not_absorbed_by_seller(amount: Column) -> Column:
         return amount - share * F.sum(amount).over(seller)
 
+    parts = {"own": n * (1 - share), "left": not_absorbed_by_seller(F.col("excess"))}
     state = summarize(
-        cells.withColumns({"own": n * (1 - share), "left": not_absorbed_by_seller(F.col("excess"))}),
+        cells.withColumns(parts),
         [_DESTINATION],
         diagonal=F.sum("own") + penalty,
         residual=F.sum("left"),

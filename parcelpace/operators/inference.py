@@ -8,6 +8,8 @@ null when the data do not define the test.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from parcelpace.functions.distributions import (
     t_two_sided_p,
 )
 from parcelpace.functions.numbers import ratio, sum_or_zero
-from parcelpace.operators.grouping import side_by_side, summarize
+from parcelpace.operators.grouping import side_by_side, summarize, summarize_each
 
 ALPHA = 0.05
 
@@ -52,12 +54,14 @@ def contingency_table(rows: DataFrame, key: str, flag: str) -> DataFrame:
 
     Values that never occur are absent; an empty cell between values that do is 0.
     """
-    groups = _with_margins(flag_counts(rows, key, flag))
+    groups = _flag_counts(rows, [key], flag).where(present(key))
+    totals = summarize(groups, all=F.sum("n"), all_flagged=F.sum("flagged"))
     is_set = F.col(flag)
     observed = F.when(is_set, F.col("flagged")).otherwise(F.col("n") - F.col("flagged"))
     margin = F.when(is_set, F.col("all_flagged")).otherwise(F.col("all") - F.col("all_flagged"))
     return (
-        groups.withColumn(flag, F.explode(F.lit([False, True])))
+        side_by_side(groups, totals)
+        .withColumn(flag, F.explode(F.lit([False, True])))
         .where(margin > 0)
         .select(
             key,
@@ -68,41 +72,40 @@ def contingency_table(rows: DataFrame, key: str, flag: str) -> DataFrame:
     )
 
 
-def flag_counts(rows: DataFrame, key: str, flag: str) -> DataFrame:
-    """Per non-null key, its ``n`` rows and how many of them are ``flagged``."""
-    rows = rows.where(present(flag))
-    return summarize(rows, [key], n=F.count(F.lit(1)), flagged=F.count_if(flag))
-
-
-def chi_square_test(
+def chi_square_tests(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     flag: str,
     min_rows: int = 1,
     yates: bool = True,
     alpha: float = ALPHA,
 ) -> DataFrame:
-    """Pearson's test that a boolean ``flag`` is independent of ``key``; adds ``group_count``.
+    """Pearson's test that a boolean ``flag`` is independent of a key, one row for each key.
 
-    Keys with fewer than ``min_rows`` rows are ignored. There may be any number of keys. Yates'
-    correction applies only to a table of two by two.
+    Rows begin with the ``key`` and its ``group_count``. A key may have any number of values; those
+    with fewer than ``min_rows`` rows are ignored. Yates' correction applies only to two values.
     """
-    groups = _with_margins(flag_counts(rows, key, flag).where(F.col("n") >= min_rows))
-    share = F.col("all_flagged") / F.col("all")
-    # Both cells of a key deviate by the same amount, so they make one term.
-    deviation = F.abs(F.col("flagged") - F.col("n") * share)
-    variance = F.col("n") * share * (1 - share)
-    sums = summarize(
-        groups,
-        group_count=F.count(F.lit(1)),
-        n=sum_or_zero("n"),
-        plain=F.sum(ratio(deviation**2, variance)),
-        corrected=F.sum(ratio(F.greatest(deviation - 0.5, F.lit(0.0)) ** 2, variance)),
-    )
-    dof = F.col("group_count") - 1
-    two_by_two = F.col("corrected" if yates else "plain")
-    statistic = F.when(dof == 1, two_by_two).when(dof > 1, F.col("plain"))
-    test = _test_row(sums, "n", statistic, dof, keep=("group_count",))
+    n, flagged = F.col("n"), F.col("flagged")
+
+    def sums_of(key: str) -> dict[str, Column]:
+        counts = present(key) & (n >= min_rows)
+        return {
+            "key": F.lit(key),
+            "group_count": F.count_if(counts),
+            "n": sum_or_zero(F.when(counts, n)),
+            "flagged": F.sum(F.when(counts, flagged)),
+            "squares": F.sum(F.when(counts, flagged / n * flagged)),
+            "one_group": F.max(F.when(counts, F.struct(n, flagged))),
+        }
+
+    sums = summarize_each(_flag_counts(rows, keys, flag), [sums_of(key) for key in keys])
+    share, dof, one = ratio(flagged, n), F.col("group_count") - 1, F.col("one_group")
+    # In a table of two by two, all four cells are equally far from what is expected.
+    deviation = F.greatest(F.abs(one.flagged - one.n * share) - (0.5 if yates else 0), F.lit(0.0))
+    two_groups = deviation**2 * (ratio(F.lit(1), one.n) + ratio(F.lit(1), n - one.n))
+    more_groups = F.greatest(F.col("squares") - flagged * share, F.lit(0.0))
+    statistic = ratio(F.when(dof == 1, two_groups).when(dof > 1, more_groups), share * (1 - share))
+    test = _test_row(sums, n, statistic, dof, keep=("key", "group_count"))
     return _with_verdict(test, chi_square_upper_p("statistic", "df1"), alpha)
 
 
@@ -163,25 +166,33 @@ def pairwise_means(
     ).withColumn("significant", F.col("p_bonferroni") < alpha)
 
 
-def pearson_test(rows: DataFrame, x: str, y: str, alpha: float = ALPHA) -> DataFrame:
-    """One row of ``n``, ``r``, ``r_squared``, ``p_value``, ``significant`` and ``strength``.
+def pearson_tests(
+    rows: DataFrame, pairs: Mapping[str, tuple[str, str]], alpha: float = ALPHA
+) -> DataFrame:
+    """Per ``pair_name``: ``n``, ``r``, ``r_squared``, ``p_value``, ``significant``, ``strength``.
 
-    Only complete pairs count. Fewer than three, or a constant variable, leave all but ``n`` null.
+    Only rows with both values count. Fewer than three, or a constant variable, give only ``n``.
     """
-    sums = summarize(
-        rows.where(present(x, y)),
-        n=F.count(F.lit(1)),
-        both_vary=(F.min(x) < F.max(x)) & (F.min(y) < F.max(y)),
-        quotient=ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))),
-    )
+
+    def sums_of(name: str) -> dict[str, Column]:
+        x, y = (F.when(present(*pairs[name]), F.col(column)) for column in pairs[name])
+        return {
+            "pair_name": F.lit(name),
+            "n": F.count(x),
+            "both_vary": (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)),
+            "quotient": ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))),
+        }
+
+    sums = summarize_each(rows, [sums_of(name) for name in pairs])
     quotient, r = F.col("quotient"), F.col("r")
     # A perfect correlation can come out a few rounding errors to either side of 1.
     snapped = F.when(F.abs(quotient) > 1 - 1e-14, F.signum(quotient)).otherwise(quotient)
+    is_defined = (F.col("n") >= 3) & F.col("both_vary")
     strength = F.coalesce(
         *(F.when(F.abs(r) >= least, name) for name, least in CORRELATION_STRENGTHS.items())
     )
     return (
-        sums.select("n", F.when((F.col("n") >= 3) & F.col("both_vary"), snapped).alias("r"))
+        sums.select("pair_name", "n", F.when(is_defined, snapped).alias("r"))
         .withColumns({"r_squared": r * r, "p_value": correlation_p(r, "n")})
         .withColumns({"significant": F.col("p_value") < alpha, "strength": strength})
     )
@@ -211,8 +222,10 @@ def _busiest_groups(rows: DataFrame, value: str, key: str, k: int) -> DataFrame:
     return busiest.select(key, "moments.*").where(F.col("n") > 0)
 
 
-def _with_margins(groups: DataFrame) -> DataFrame:
-    return side_by_side(groups, summarize(groups, all=F.sum("n"), all_flagged=F.sum("flagged")))
+def _flag_counts(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """``n`` and ``flagged`` per value of each key, with the other keys null."""
+    by_each_key = rows.where(present(flag)).groupingSets([[key] for key in keys], *keys)
+    return by_each_key.agg(F.count(F.lit(1)).alias("n"), F.count_if(flag).alias("flagged"))
 
 
 def _test_row(

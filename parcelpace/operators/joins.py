@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Adaptive execution splits a skewed partition on the preserved side of an outer join, which covers
-plain lookups such as the sellers of items. It cannot split the other side, where the items and
-reviews of one huge order lie. ``join_children`` does that.
+Adaptive execution cannot split the inner side of an outer join, does not act on streams, and
+steps in only above a size threshold. These joins find the hot keys themselves. The rows of such a
+key are dealt into slices, and what they join to is repeated for every slice.
 """
 
 from __future__ import annotations
@@ -14,33 +14,29 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.functions.columns import all_of, holds, present
+from parcelpace.functions.columns import ColumnOrName, all_of, holds, present
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
 _BUCKETS_PER_PARTITION = 16
+_SLICES_PER_PARTITION = 8
 _SLICE = "_slice"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of these rows produces."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(
     tables: Sequence[DataFrame], key: str, min_rows: int = MIN_HOT_ROWS
 ) -> list[list[Any]]:
-    """The keys that would each fill more than an average partition of the tables together.
+    """The keys, null included, that would each fill more than an average partition of the tables.
 
     Each is listed under the table that holds most of its rows. There are fewer such keys than
     shuffle partitions. Rows are first counted per hash bucket, which shuffles next to nothing;
     single keys are counted only in overfull buckets, and usually there is none.
     """
-    partitions = shuffle_partitions(tables[0])
+    partitions = _shuffle_partitions(tables[0])
     keys = reduce(
         DataFrame.union,
         (table.select(key, F.lit(index).alias("table")) for index, table in enumerate(tables)),
-    ).where(present(key))
+    )
     bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
     bucket_rows = dict(keys.groupBy(bucket).count().collect())
     limit = max(min_rows, sum(bucket_rows.values()) / partitions)
@@ -59,35 +55,90 @@ def hot_keys(
     return [[row[key] for row in hot if row.table == index] for index in range(len(tables))]
 
 
+def slice_count(rows: DataFrame) -> int:
+    """Enough slices for a hot key to reach all partitions evenly."""
+    return _shuffle_partitions(rows) * _SLICES_PER_PARTITION
+
+
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within the session's limit for a broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def even_among_copies(columns: Sequence[str]) -> list[ColumnOrName]:
+    """What to spread rows by if many may be identical.
+
+    The partition that a row is in parts the copies and, unlike a random number, is the same when
+    a task is run again.
+    """
+    return [*columns, F.spark_partition_id()]
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[ColumnOrName],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join a table with one row per key: by broadcast if it fits, else splitting hot keys.
+
+    Args:
+        spread_by: What tells the rows of one key apart.
+        census: Where to look for hot keys, by default in the rows. Name a stored table with the
+            same keys if the rows are a stream or costly to compute. It never affects the result.
+    """
+    if fits_in_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    (hot,) = hot_keys([rows if census is None else census], key)
+    return join_sliced(rows, lookup, key, hot, spread_by, slice_count(rows), "left")
+
+
+def join_sliced(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence[Any],
+    spread_by: Sequence[ColumnOrName],
+    slices: int,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join, of tables or streams, that deals out the rows of given hot keys."""
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isin(list(hot))
+    own_slice = F.when(is_hot | F.isnull(key), _own_slice(spread_by, slices)).otherwise(0)
+    repeated = lookup.withColumn(_SLICE, F.explode(_slices_to_meet(is_hot, slices)))
+    return rows.withColumn(_SLICE, own_slice).join(repeated, [key, _SLICE], how).drop(_SLICE)
+
+
 def join_children(
     parents: DataFrame,
     children: Sequence[DataFrame],
     key: str,
     hot: Sequence[Sequence[Any]] | None = None,
 ) -> DataFrame:
-    """Left-join each child table to the parents, spreading hot keys over all partitions.
+    """Left-join each child table to the parents. All the joins share one partitioning.
 
-    The rows of a hot key are dealt into slices in the child table where it is hot; its rows in
-    the other tables are repeated for every slice. All joins share one partitioning. ``hot``
-    takes the result of ``hot_keys`` where it is cheaper to find from the raw tables.
+    A hot key is dealt out in the child table where it is hot. ``hot`` takes the result of
+    ``hot_keys`` where that is cheaper to find from the tables that the children derive from.
     """
     hot = hot_keys(children, key) if hot is None else hot
     if not any(hot):
         return reduce(lambda rows, child: rows.join(child, key, "left"), children, parents)
 
-    slices = shuffle_partitions(parents)
     is_hot = F.col(key).isin([value for values in hot for value in values])
-    every_slice = F.when(is_hot, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.lit([0]))
-    rows = parents.withColumn(_SLICE, F.explode(every_slice))
+    slices_to_meet = _slices_to_meet(is_hot, slice_count(parents))
+    rows = parents.withColumn(_SLICE, F.explode(slices_to_meet))
     for child, values in zip(children, hot):
         is_dealt = holds(F.col(key).isin(list(values)))
-        sliced = child.withColumns({_SLICE: _slice_of_row(child, slices), "_found": F.lit(True)})
-        sliced = sliced.withColumn(
-            _SLICE, F.explode(F.when(is_dealt, F.array(_SLICE)).otherwise(every_slice))
-        )
+        slices = F.when(is_dealt, F.array(_SLICE)).otherwise(slices_to_meet)
+        own_slice = _own_slice(even_among_copies(child.columns), slice_count(parents))
+        sliced = child.withColumns({_SLICE: own_slice, "_found": F.lit(True)})
+        rows = rows.join(sliced.withColumn(_SLICE, F.explode(slices)), [key, _SLICE], "left")
         # A hot key has children, so a slice that got none of them is not a childless parent.
-        rows = rows.join(sliced, [key, _SLICE], "left").where(present("_found") | ~is_dealt)
-        rows = rows.drop("_found")
+        rows = rows.where(present("_found") | ~is_dealt).drop("_found")
     return rows.drop(_SLICE)
 
 
@@ -103,6 +154,13 @@ def join_matching_nulls(
     return joined.drop(*twins.values())
 
 
-def _slice_of_row(rows: DataFrame, slices: int) -> Column:
-    """The partition id parts identical copies, and unlike a random number it survives a retry."""
-    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(slices))
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _own_slice(spread_by: Sequence[ColumnOrName], slices: int) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(slices)).cast("int")
+
+
+def _slices_to_meet(is_hot: Column, slices: int) -> Column:
+    return F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))

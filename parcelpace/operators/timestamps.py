@@ -17,10 +17,9 @@ def coerce_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: parse_time(name) for name in columns})
 
 
-def parse_times_strictly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse the columns, after checking at once that none of them holds malformed text."""
+def require_well_formed(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail now, naming a column and a value, if any of the columns holds malformed text."""
     fail_on_findings(malformed_times(rows, columns))
-    return coerce_times(rows, columns)
 
 
 def has_malformed_time(columns: Sequence[str]) -> Column:
@@ -28,14 +27,9 @@ def has_malformed_time(columns: Sequence[str]) -> Column:
     return any_of(is_malformed_time(name) for name in columns)
 
 
-def malformed_columns(columns: Sequence[str]) -> Column:
-    """The names of the columns in which the row holds malformed text, as an array."""
-    return F.array_compact(F.array(*(F.when(is_malformed_time(name), name) for name in columns)))
-
-
 def rejected_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a malformed time, unchanged, with ``bad_columns`` saying where it stands."""
-    bad_columns = F.array_join(malformed_columns(columns), ",")
+    bad_columns = F.concat_ws(",", *(F.when(is_malformed_time(name), name) for name in columns))
     return rows.where(has_malformed_time(columns)).withColumn("bad_columns", bad_columns)
 
 

@@ -20,7 +20,7 @@ from parcelpace.functions.labels import is_bad_review
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.times import dashboard_quarter_label
 from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.imputation import fill_by_group, fill_with_median, group_medians
+from parcelpace.operators.imputation import fill_by_group, fill_with, group_medians, overall_medians
 from parcelpace.operators.joins import hot_keys, join_children
 from parcelpace.operators.profiling import without_nan
 from parcelpace.operators.quantiles import Trimmed, trim_above, trim_upper_quantile
@@ -31,9 +31,10 @@ from parcelpace.plans.lead_times import (
     with_lead_times,
     with_status,
 )
-from parcelpace.plans.lookups import ROLES, Lookup
+from parcelpace.plans.lookups import ROLES, Lookup, attach_before_fan_out, stored_centroids
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
+from parcelpace.sources.raw import Sources
 
 WEIGHT = "merged_rows"
 TRIMMED_COLUMN = "actual_delivery_days"
@@ -90,6 +91,12 @@ def review_recency() -> list[Column]:
     return [created.isNull(), created, F.col("review_id")]
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """The well-formed review that counts for each order, from a table or a stream of reviews."""
+    accepted = accepted_rows(reviews.select(*schemas.LATEST_REVIEW.names), schemas.REVIEW_TIMES)
+    return latest_per_key(accepted, ["order_id"], review_recency())
+
+
 def items_from_merged(merged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Delivered items, with their lookups, from the rows of the merged stage."""
     rows = _parsed(with_status(rules.published_part(merged), rules.status), rules)
@@ -98,33 +105,41 @@ def items_from_merged(merged: DataFrame, rules: CleaningRules = STANDARD) -> Dat
 
 
 def items_from_sources(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, rules: CleaningRules = STANDARD
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    rules: CleaningRules = STANDARD,
+    lookups_from: Sources | None = None,
+    centroids: DataFrame | None = None,
 ) -> DataFrame:
-    """Delivered items, without their lookups, from raw orders, items and reviews.
+    """Delivered items from raw orders, items and reviews; with lookups only if given their sources.
 
     Reviews shrink to one row per order, and repeated items to one row, before any join. Rejected
     items and reviews go along with a count of 0: an order that has only such rows must vanish,
     whereas an order that never had any stays.
     """
     reviews = _counted(reviews, rules, "_counts", F.lit(1))
-    latest_reviews = latest_per_key(
+    per_order = latest_per_key(
         reviews, ["order_id"], ["_counts", *review_recency()], _review_rows=F.sum("_counts")
     )
-    hot = hot_keys([items], "order_id")
+    orders, hot = with_status(orders, rules.status), hot_keys([items], "order_id")
+    if lookups_from is not None:
+        centroids = stored_centroids(lookups_from) if centroids is None else centroids
+        orders, items = attach_before_fan_out(orders, items, lookups_from, rules.lookups, centroids)
     # Without a hot order, one shuffle of the items serves both finding repeats and the join.
     lines = without_nan(items if any(hot) else items.repartition("order_id"))
     lines = _counted(lines.groupBy(*items.columns).count(), rules, "_item_rows", F.col("count"))
 
-    rows = _parsed(with_status(orders, rules.status), rules).join(latest_reviews, "order_id", "left")
+    rows = _parsed(orders, rules).join(per_order, "order_id", "left")
     rows = join_children(rows, [lines], "order_id", hot)
     weight = F.coalesce("_item_rows", F.lit(1)) * F.coalesce("_review_rows", F.lit(1))
     rows = rows.withColumn(WEIGHT, weight).where(F.col(WEIGHT) > 0)
     return with_lead_times(rows.drop("_counts", "_item_rows", "_review_rows"))
 
 
-def fill_product_measures(items: DataFrame) -> DataFrame:
-    """Fill missing weights and sizes with their medians over all that was delivered."""
-    return fill_with_median(items, schemas.PRODUCT_MEASURES, WEIGHT)
+def product_medians(items: DataFrame) -> dict[str, float | None]:
+    """The median weight and sizes of all that was delivered, which stand in for missing ones."""
+    return overall_medians(items, schemas.PRODUCT_MEASURES, WEIGHT)
 
 
 def fill_and_trim(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
@@ -132,10 +147,11 @@ def fill_and_trim(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
     roles = ROLES if rules.fill_coordinates else ()
     passes = [
         lambda: trim_slowest(items, rules).cutoff,
-        lambda: fill_product_measures(items) if Lookup.PRODUCT in rules.lookups else items,
+        lambda: product_medians(items) if Lookup.MEASURES in rules.lookups else {},
         *(partial(_typical_coordinates, items, role) for role in roles),
     ]
-    cutoff, rows, *typical = concurrently(items.sparkSession, passes)
+    cutoff, medians, *typical = concurrently(items.sparkSession, passes)
+    rows = fill_with(items, medians)
     for role, coordinates in zip(roles, typical):
         rows = fill_by_group(rows, f"{role}_state", coordinates)
     return trim_above(published(rows, rules), TRIMMED_COLUMN, cutoff)

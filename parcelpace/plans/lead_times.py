@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import holds
-from parcelpace.functions.times import month_label, quarter_label, whole_days_between
-from parcelpace.operators.timestamps import coerce_times, malformed_columns
+from parcelpace.functions.times import (
+    is_malformed_time,
+    month_label,
+    quarter_label,
+    whole_days_between,
+)
+from parcelpace.operators.timestamps import coerce_times
 from parcelpace.sources.schemas import DELIVERED, ORDER_TIMES, PROMISED, PURCHASED
 
 DELIVERED_STATUS = "delivered"
@@ -38,7 +43,8 @@ def with_lead_times(rows: DataFrame) -> DataFrame:
         "estimated_delivery_days": whole_days_between(PURCHASED, PROMISED),
     }
     delay = F.col("actual_delivery_days") - F.col("estimated_delivery_days")
-    return rows.withColumns(spans).withColumns({"delivery_delay": delay, "is_late": holds(delay > 0)})
+    verdict = {"delivery_delay": delay, "is_late": holds(delay > 0)}
+    return rows.withColumns(spans).withColumns(verdict)
 
 
 def with_calendar(rows: DataFrame, quarter: Callable[[str], Column] = quarter_label) -> DataFrame:
@@ -54,8 +60,9 @@ def with_calendar(rows: DataFrame, quarter: Callable[[str], Column] = quarter_la
 
 def coerced_order_times(orders: DataFrame) -> DataFrame:
     """Every order's five times, with malformed text as null and counted in ``malformed_values``."""
-    malformed = F.size(malformed_columns(ORDER_TIMES)).alias("malformed_values")
-    return coerce_times(orders.select("order_id", *ORDER_TIMES, malformed), ORDER_TIMES)
+    malformed = sum(is_malformed_time(name).cast("int") for name in ORDER_TIMES)
+    counted = orders.select("order_id", *ORDER_TIMES, malformed.alias("malformed_values"))
+    return coerce_times(counted, ORDER_TIMES)
 
 
 def timed_orders(orders: DataFrame) -> DataFrame:

@@ -1,23 +1,27 @@
 """What orders and items refer to: customers, sellers and products, ready to be joined.
 
-No join here carries a broadcast hint. Spark broadcasts a lookup while its size allows; beyond
-that both sides are shuffled and adaptive execution splits the partition of a hot key. Lookups are
-joined to the rows one by one, not to each other, as Spark cannot tell the size of a join's result.
+Lookups are joined to the rows one by one, not to each other, since the size of a table is known
+and that of a join's result is not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.functions.columns import ColumnOrName
 from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.imputation import fill_with, fill_with_group_median, overall_medians
+from parcelpace.operators.joins import even_among_copies, join_lookup
 from parcelpace.operators.profiling import without_nan
+from parcelpace.session import concurrently
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.schemas import PRODUCT_MEASURES
+from parcelpace.sources.schemas import ITEM_KEY, PRODUCT_MEASURES
 from parcelpace.sources.scratch import materialize
 
 ROLES = ("customer", "seller")
@@ -29,7 +33,9 @@ class Lookup(Flag):
     SELLER = auto()
     CUSTOMER = auto()
     COORDINATES = auto()
-    PRODUCT = auto()
+    CATEGORY = auto()
+    MEASURES = auto()
+    PRODUCT = CATEGORY | MEASURES
     ROUTE = SELLER | CUSTOMER
     ORIGIN = SELLER | COORDINATES
     DESTINATION = CUSTOMER | COORDINATES
@@ -39,34 +45,66 @@ class Lookup(Flag):
     @property
     def tables(self) -> list[str]:
         """The source tables that these lookups read."""
-        return [table for lookup, tables in _TABLES.items() if lookup in self for table in tables]
+        return [table for table, readers in _READERS.items() if self & readers]
 
 
-_TABLES = {
-    Lookup.SELLER: ["sellers"],
-    Lookup.CUSTOMER: ["shop_customers"],
-    Lookup.COORDINATES: ["geolocation"],
-    Lookup.PRODUCT: ["products", "category_translation"],
+_READERS = {
+    "sellers": Lookup.SELLER,
+    "shop_customers": Lookup.CUSTOMER,
+    "geolocation": Lookup.COORDINATES,
+    "products": Lookup.PRODUCT,
+    "category_translation": Lookup.CATEGORY,
 }
 
 
 def attach(
-    rows: DataFrame, sources: Sources, lookups: Lookup, centroids: DataFrame | None = None
+    rows: DataFrame,
+    sources: Sources,
+    lookups: Lookup,
+    centroids: DataFrame | None = None,
+    spread_by: Sequence[ColumnOrName] = ITEM_KEY,
 ) -> DataFrame:
-    """Left-join the lookups. Coordinates come from ``centroids``, by default computed now."""
+    """Left-join the lookups. Coordinates come from ``centroids``, by default computed now.
+
+    The rows are scanned for hot keys if a lookup is too large to broadcast, so they should be
+    cheap to read. ``spread_by`` is as in ``join_lookup``.
+    """
     if Lookup.COORDINATES in lookups and centroids is None:
         centroids = stored_centroids(sources)
-    if Lookup.PRODUCT in lookups:
-        rows = rows.join(sources["products"], "product_id", "left")
+    look_up = partial(join_lookup, spread_by=spread_by, census=rows)
+    if lookups & Lookup.PRODUCT:
+        category = ["product_category_name"] if Lookup.CATEGORY in lookups else []
+        measures = PRODUCT_MEASURES if Lookup.MEASURES in lookups else []
+        products = without_nan(sources["products"].select("product_id", *category, *measures))
+        rows = look_up(rows, products, "product_id")
+    if Lookup.CATEGORY in lookups:
         rows = translate_categories(rows, sources["category_translation"])
-    for party, role in ((Lookup.SELLER, "seller"), (Lookup.CUSTOMER, "customer")):
-        if party in lookups:
-            rows = rows.join(sources[party.tables[0]], f"{role}_id", "left")
+    for role, table in (("seller", "sellers"), ("customer", "shop_customers")):
+        if _READERS[table] in lookups:
+            rows = look_up(rows, sources[table], f"{role}_id")
             if Lookup.COORDINATES in lookups:
                 rows = attach_coordinates(rows, centroids, role)
     return rows
 
 
+def attach_before_fan_out(
+    orders: DataFrame, items: DataFrame, sources: Sources, lookups: Lookup, centroids: DataFrame
+) -> list[DataFrame]:
+    """Raw orders and raw items, each with its share of the lookups.
+
+    Joined to each other afterwards, they make the wide rows without these ever being shuffled.
+    """
+    sides = (
+        (orders, Lookup.DESTINATION, ["order_id"]),
+        (without_nan(items), Lookup.ORIGIN | Lookup.PRODUCT, even_among_copies(ITEM_KEY)),
+    )
+    joins = (
+        partial(attach, rows, sources, lookups & share, centroids, spread_by)
+        for rows, share, spread_by in sides
+    )
+    return concurrently(sources.spark, joins)
+
+
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """The mean coordinate of every zip prefix. Repeated points count; missing ones do not."""
     return summarize(
@@ -94,14 +132,13 @@ def attach_coordinates(rows: DataFrame, centroids: DataFrame, role: str) -> Data
     return rows.join(coordinates, prefix, "left")
 
 
-def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """The products with English category names where there is one, and null in place of NaN."""
+def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
+    """The rows with the English name of their category, where there is one."""
     category = F.coalesce("product_category_name_english", "product_category_name")
     return (
-        without_nan(products)
-        .join(translation, "product_category_name", "left")
+        rows.join(translation, "product_category_name", "left")
         .withColumn("product_category_name", category)
-        .select(*products.columns)
+        .select(*rows.columns)
     )
 
 
@@ -110,7 +147,7 @@ def complete_catalogue(products: DataFrame, translation: DataFrame) -> DataFrame
 
     Both medians come from observed values only. ``filled_values`` counts what a row received.
     """
-    catalogue = translate_categories(products, translation)
+    catalogue = translate_categories(without_nan(products), translation)
     gaps = sum(F.col(name).isNull().cast("int") for name in PRODUCT_MEASURES)
     rows = catalogue.withColumn("filled_values", gaps)
     rows = fill_with_group_median(rows, "product_category_name", PRODUCT_MEASURES)

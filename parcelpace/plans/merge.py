@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelpace.operators.joins import hot_keys, join_children
-from parcelpace.operators.profiling import without_nan
-from parcelpace.plans.lookups import Lookup, attach
+from parcelpace.plans.lookups import Lookup, attach_before_fan_out
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.schemas import ITEM_KEY, MERGED
+from parcelpace.sources.schemas import ITEM_KEY, MERGED, ORDER_TABLES
 
 PREVIEW_ROWS = 5
 
 
 def merged_orders(sources: Sources, centroids: DataFrame) -> DataFrame:
-    """Join the eight sources. No order is lost, repeated source rows multiply, times stay text.
-
-    Lookups are joined to orders and items before these fan out, so the wide rows, and with them
-    the review text, are never shuffled a second time.
-    """
-    items, reviews = sources["order_items"], sources["order_reviews"]
+    """Join the eight sources. No order is lost, repeated rows multiply and times stay text."""
+    orders, items, reviews = (sources[table] for table in ORDER_TABLES)
     hot = hot_keys([items, reviews], "order_id")
-    orders = attach(sources["shop_orders"], sources, Lookup.DESTINATION, centroids)
-    items = attach(without_nan(items), sources, Lookup.ORIGIN | Lookup.PRODUCT, centroids)
+    orders, items = attach_before_fan_out(orders, items, sources, Lookup.ALL, centroids)
     return join_children(orders, [items, reviews], "order_id", hot).select(*MERGED.names)
 
 

@@ -9,9 +9,11 @@ from parcelpace.plans.cleaning import with_journey
 from parcelpace.plans.lead_times import open_orders
 from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.sources.raw import Sources
+from parcelpace.sources.scratch import materialize
 
 
 def open_items(sources: Sources) -> DataFrame:
-    """One row per item of an undelivered order, with its places, distance and product."""
+    """One row per item of an undelivered order, with its places, distance and product measures."""
     lines = open_orders(sources["shop_orders"]).join(sources["order_items"], "order_id")
-    return with_journey(attach(without_nan(lines).distinct(), sources, Lookup.ALL))
+    items = materialize(without_nan(lines).distinct(), "items")
+    return with_journey(attach(items, sources, Lookup.JOURNEY | Lookup.MEASURES))

@@ -14,17 +14,29 @@ from parcelpace.queries import (
     places,
     preparation,
     statistics,
+    steps,
     supply,
     timeline,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (preparation, dashboards, timeline, places, supply, experience, statistics, changes)
+_MODULES = (
+    preparation,
+    steps,
+    dashboards,
+    timeline,
+    places,
+    supply,
+    experience,
+    statistics,
+    changes,
+)
 
 QUERIES: dict[str, Query] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__
+    if not name.startswith("_")
 }

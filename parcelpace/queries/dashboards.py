@@ -44,4 +44,4 @@ def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The KPIs under every combination of the five dashboard filters."""
-    return dashboard.kpi_slices(fact_rows(spark, source_dir, Lookup.ROUTE | Lookup.PRODUCT))
+    return dashboard.kpi_slices(fact_rows(spark, source_dir, Lookup.ROUTE | Lookup.CATEGORY))

@@ -10,9 +10,13 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelpace.jobs.preparation import FACT_TABLE
 from parcelpace.jobs.refresh import extract_once
+from parcelpace.operators.grouping import summarize
+from parcelpace.operators.imputation import fill_with
+from parcelpace.operators.profiling import without_nan
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
 from parcelpace.plans.lookups import Lookup, attach, stored_centroids
@@ -85,10 +89,17 @@ def _derived_rows(sources: Sources, lookups: Lookup) -> DataFrame:
         lambda: stored_centroids(sources) if Lookup.COORDINATES in lookups else None,
     ]
     _, (items, cutoff), centroids = concurrently(sources.spark, inputs)
-    if Lookup.PRODUCT in lookups:
-        items = cleaning.fill_product_measures(attach(items, sources, Lookup.PRODUCT))
-    rows = attach(_trimmed(items, cutoff), sources, lookups & ~Lookup.PRODUCT, centroids)
-    return cleaning.with_journey(rows)
+    steps = [
+        lambda: attach(_trimmed(items, cutoff), sources, lookups, centroids),
+        lambda: _product_medians(items, sources) if Lookup.MEASURES in lookups else {},
+    ]
+    rows, medians = concurrently(sources.spark, steps)
+    return cleaning.with_journey(fill_with(rows, medians))
+
+
+def _product_medians(items: DataFrame, sources: Sources) -> dict[str, float | None]:
+    sold = summarize(items, ["product_id"], **{cleaning.WEIGHT: F.sum(cleaning.WEIGHT)})
+    return cleaning.product_medians(without_nan(sources["products"]).join(sold, "product_id"))
 
 
 def _staged_items(sources: Sources) -> tuple[DataFrame, float | None]:

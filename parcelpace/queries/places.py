@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import concentration, geography, regions
 from parcelpace.analysis.significance import BUSIEST_STATES
-from parcelpace.operators.ranking import top_values
+from parcelpace.operators.ranking import keep_top_groups, top_values
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows
 from parcelpace.sources.raw import Sources
+from parcelpace.sources.schemas import ITEM_KEY
 
 
 def state_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,6 +28,19 @@ def busiest_seller_states(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_values(fact_rows(spark, source_dir, Lookup.SELLER), "seller_state", BUSIEST_STATES)
 
 
+def busiest_state_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delay of every item from the five busiest seller states."""
+    rows = fact_rows(spark, source_dir, Lookup.SELLER)
+    busiest = keep_top_groups(rows, "seller_state", BUSIEST_STATES)
+    return busiest.select(*ITEM_KEY, "seller_state", "delivery_delay")
+
+
+def item_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every item's route, great-circle distance and delay."""
+    rows = fact_rows(spark, source_dir, Lookup.JOURNEY)
+    return rows.select(*ITEM_KEY, "shipping_route", "haversine_distance_km", "delivery_delay")
+
+
 def route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """State-to-state routes ranked by their late deliveries."""
     return geography.route_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))

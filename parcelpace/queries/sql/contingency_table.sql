@@ -9,6 +9,6 @@ WITH flags AS (
     FROM cells c LEFT JOIN flags f ON f.is_bad_review = c.is_bad_review AND f.is_late = c.is_late
     GROUP BY 1, 2
 )
-SELECT *, sum(observed) OVER (PARTITION BY is_bad_review) * sum(observed) OVER (PARTITION BY is_late)
-          / sum(observed) OVER () AS expected
+SELECT *, sum(observed) OVER (PARTITION BY is_bad_review)
+          * sum(observed) OVER (PARTITION BY is_late) / sum(observed) OVER () AS expected
 FROM counted

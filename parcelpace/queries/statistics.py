@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpace.analysis import significance
+from parcelpace.analysis import sellers, significance
 from parcelpace.jobs.reporting import check_hypotheses
 from parcelpace.jobs.scoring import score_late_risk
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
@@ -56,7 +56,8 @@ def late_rate_homogeneity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pearson_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The correlations among distance, delay, late rate and review score."""
-    return significance.pearson_tests(fact_rows(spark, source_dir, Lookup.JOURNEY))
+    scorecard = sellers.seller_scorecard(order_rows(spark, source_dir))
+    return significance.pearson_tests(fact_rows(spark, source_dir, Lookup.JOURNEY), scorecard)
 
 
 def satisfaction_gap_interval(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def satisfaction_gap_interval(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delay_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the delay distance, dispatch time and weight explain."""
-    return regressions.delay_regressions(fact_rows(spark, source_dir))
+    return regressions.delay_regressions(_model_rows(spark, source_dir))
 
 
 def bad_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,16 +92,21 @@ def late_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability at handover that a recent item arrives late, learned from earlier ones."""
-    return forecasts.backtest_late_risk(fact_rows(spark, source_dir), scratch_path(spark, "model"))
+    model_path = scratch_path(spark, "model")
+    return forecasts.backtest_late_risk(_model_rows(spark, source_dir), model_path)
 
 
 def eta_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """A promise that 95% of recent items meet, learned from earlier ones."""
-    return forecasts.backtest_eta(fact_rows(spark, source_dir), scratch_path(spark, "model"))
+    return forecasts.backtest_eta(_model_rows(spark, source_dir), scratch_path(spark, "model"))
 
 
 def open_item_late_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance of arriving late for every item now with the carrier, from a saved model."""
     model_path = scratch_path(spark, "model")
-    forecasts.train_late_risk(fact_rows(spark, source_dir), model_path)
+    forecasts.train_late_risk(_model_rows(spark, source_dir), model_path)
     return score_late_risk(Sources(spark, source_dir), model_path)
+
+
+def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact_rows(spark, source_dir, Lookup.JOURNEY | Lookup.MEASURES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import concentration, dispatch, products, sellers
-from parcelpace.plans.lookups import Lookup, attach
+from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows
 from parcelpace.sources.raw import Sources
 
@@ -13,7 +13,7 @@ from parcelpace.sources.raw import Sources
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lateness and reviews of every seller with at least ten rows."""
     scores = sellers.seller_scorecard(order_rows(spark, source_dir))
-    placed = attach(scores, Sources(spark, source_dir), Lookup.SELLER)
+    placed = scores.join(Sources(spark, source_dir)["sellers"], "seller_id", "left")
     return placed.select("seller_id", *sellers.SELLER_PLACE, *scores.columns[1:])
 
 

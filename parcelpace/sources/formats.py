@@ -92,9 +92,8 @@ def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) ->
         .options(**_DIALECT, multiLine=may_span_lines, lineSep=layout.line_end)
         .csv([file.path for file in files])
     )
-    return text.select(
-        *(_typed(text[layout.header.index(field.name)], field).alias(field.name) for field in schema)
-    )
+    typed = (_typed(text[layout.header.index(field.name)], field) for field in schema)
+    return text.select(*typed).toDF(*schema.names)
 
 
 def _typed(text: Column, field: StructField) -> Column:

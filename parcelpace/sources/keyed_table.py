@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from parcelpace.operators.grouping import latest_per_key
 from parcelpace.operators.joins import join_matching_nulls
@@ -16,6 +16,7 @@ from parcelpace.sources.warehouse import is_finished, marked_writer
 
 MAX_CHANGE_SETS = 32
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MARKS = (StructField("_deleted", BooleanType()), StructField("_commit", LongType()))
 _COMMIT_NAME = re.compile(rf"\d{{10}}-(?:{_SNAPSHOT}|{_CHANGES})")
 
 
@@ -50,9 +51,8 @@ class KeyedTable:
         change_sets = [name for name in live if name.endswith(_CHANGES)]
         if not change_sets:
             return snapshot
-        marked = StructType([*self.schema]).add("_deleted", BooleanType()).add("_commit", LongType())
-        changes = self._scan(change_sets, marked)
-        untouched = join_matching_nulls(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        changes = self._scan(change_sets, StructType([*self.schema, *_MARKS]))
+        untouched = join_matching_nulls(snapshot, changes.select(self.keys), self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, self.keys, ["_commit"])
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.schema.names))

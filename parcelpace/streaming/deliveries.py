@@ -10,8 +10,9 @@ from parcelpace.analysis.dispatch import SLA_HOURS, dispatch_hours
 from parcelpace.functions.columns import present
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, row_count
 from parcelpace.functions.numbers import percent
-from parcelpace.functions.times import calendar_date, week_start
+from parcelpace.functions.times import calendar_date, period_start
 from parcelpace.operators.grouping import summarize
+from parcelpace.operators.joins import join_lookup
 from parcelpace.operators.timestamps import coerce_times
 from parcelpace.plans.lead_times import timed_orders, with_status
 from parcelpace.sources import schemas
@@ -30,8 +31,15 @@ class DailyLateRate(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         orders = timed_orders(with_status(self._follow("shop_orders")))
+        placed = join_lookup(
+            orders.where(present("delivery_delay")),
+            self.sources["shop_customers"].select("customer_id", "customer_state"),
+            "customer_id",
+            spread_by=["order_id"],
+            census=self._so_far("shop_orders"),
+        )
         days = summarize(
-            orders.where(present("delivery_delay")).join(self.sources["shop_customers"], "customer_id"),
+            placed,
             {"delivery_date": calendar_date(DELIVERED), "customer_state": "customer_state"},
             delivered_orders=row_count(),
             late_orders=late_count(),
@@ -60,7 +68,7 @@ class SellerSla(StreamJob):
         lines = self._follow("order_items").select(*shipment).where(present(*shipment))
         handovers = coerce_times(self.sources["shop_orders"], (APPROVED, HANDED_OVER)).select(
             "order_id",
-            week_start(HANDED_OVER).alias("week_start"),
+            period_start(HANDED_OVER, "week").alias("week_start"),
             (dispatch_hours() > SLA_HOURS).alias("is_breach"),
         )
         breaches = F.count_if("is_breach")

@@ -87,6 +87,11 @@ class StreamJob(ABC):
             return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path))
         return reader.parquet(location.path)
 
+    def _so_far(self, table: str) -> DataFrame:
+        """The rows of a followed table that have arrived by now, if any."""
+        path = self.sources.location(table).path
+        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+
     def _start(
         self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:

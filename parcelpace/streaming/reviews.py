@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpace.functions.labels import is_bad_review
-from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.timestamps import accepted_rows, rejected_rows
-from parcelpace.plans.cleaning import review_recency
+from parcelpace.operators.joins import hot_keys, join_sliced, slice_count
+from parcelpace.operators.timestamps import rejected_rows
+from parcelpace.plans.cleaning import latest_reviews
 from parcelpace.plans.lead_times import timed_orders, with_status
 from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.streaming.job import BatchLog, StreamJob, first_arrivals
 
-# The number of tasks over which the bad reviews of one order are spread. Checkpoints depend on it.
-_REVIEW_SLICES = 16
-
 
 class LatestReview(StreamJob):
     """Keeps each order's latest review by the cleaning rule, and quarantines malformed ones."""
@@ -32,8 +30,7 @@ class LatestReview(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         reviews = self._follow("order_reviews")
-        accepted = accepted_rows(reviews.drop(*schemas.REVIEW_COMMENTS), schemas.REVIEW_TIMES)
-        latest = latest_per_key(accepted, ["order_id"], review_recency())
+        latest = latest_reviews(reviews)
         rejected = rejected_rows(reviews, schemas.REVIEW_TIMES)
         return [
             self._start("latest", latest, "update", lambda rows, _: self.table.merge(rows)),
@@ -55,18 +52,30 @@ class LateBadReviews(StreamJob):
         return BatchLog(self.folder / "late_bad_reviews", schemas.LATE_BAD_REVIEWS)
 
     def start(self) -> list[StreamingQuery]:
-        every_slice = F.explode(F.sequence(F.lit(0), F.lit(_REVIEW_SLICES - 1))).alias("slice")
         late_orders = (
             timed_orders(with_status(self._follow("shop_orders")))
             .where("is_late")
-            .select("order_id", "customer_id", "delivery_delay", every_slice)
+            .select("order_id", "customer_id", "delivery_delay")
         )
         bad = self._follow("order_reviews").where(is_bad_review())
         bad_reviews = first_arrivals(
             bad.select("order_id", "review_id", "review_score"), ["order_id", "review_id"]
-        ).withColumn("slice", F.pmod(F.hash("review_id"), F.lit(_REVIEW_SLICES)))
-        matches = bad_reviews.join(late_orders, ["order_id", "slice"])
+        )
+        matches = join_sliced(
+            bad_reviews, late_orders, "order_id", spread_by=["review_id"], **self._slicing()
+        )
         return [self._start("matches", matches, "append", self.matches.append)]
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+    def _slicing(self) -> dict[str, Any]:
+        """The hot orders as of the first start. The join's state is laid out by them for good."""
+        note = self.folder / "_slicing.json"
+        slicing = note.read_json()
+        if slicing is None:
+            bad_reviews = self._so_far("order_reviews").where(is_bad_review())
+            (hot,) = hot_keys([bad_reviews], "order_id")
+            slicing = {"hot": hot, "slices": slice_count(bad_reviews)}
+            note.write_json(slicing)
+        return slicing

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from parcelpace.session import build_session
 from tests.marketplace import messy_marketplace
-from tests.support import write_sources
+from tests.support import AS_IF_LARGE, configured, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -33,27 +34,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change settings of the session for one test."""
-    earlier: dict[str, str] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Make small tables take the paths of large ones: many partitions and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

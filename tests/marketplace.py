@@ -36,7 +36,9 @@ STATES = {"AA": "North", "BB": "Northeast", "CC": "South", "DD": "South", "EE":
 HUGE_ORDER_ROWS = 1500
 
 
-def order(order_id: str, days: float | None = 5, promised: int = 10, **changes: Any) -> dict[str, Any]:
+def order(
+    order_id: str, days: float | None = 5, promised: int = 10, **changes: Any
+) -> dict[str, Any]:
     """A delivered order, bought at noon on 1 January 2018, that took so many days."""
     bought = datetime(2018, 1, 1, 12)
     return {
@@ -54,7 +56,9 @@ def item(order_id: str, number: int = 1, **values: Any) -> dict[str, Any]:
     return {"order_id": order_id, "order_item_id": number, **values}
 
 
-def review(order_id: str, review_id: str, created: str | None = None, **values: Any) -> dict[str, Any]:
+def review(
+    order_id: str, review_id: str, created: str | None = None, **values: Any
+) -> dict[str, Any]:
     return {"order_id": order_id, "review_id": review_id, "review_creation_date": created, **values}
 
 
@@ -71,7 +75,9 @@ def messy_marketplace(seed: int = 7) -> dict[str, Table]:
     orders = [maker.order(f"o{number:04d}") for number in range(900)]
     orders += [order("many-items", days=12), order("many-reviews", days=12)]
     ids = [f"o{number:04d}" for number in range(960)]
-    items = [maker.item(o, line + 1) for o in ids for line in range(maker.choice([0, 1, 1, 1, 2, 3]))]
+    items = [
+        maker.item(o, line + 1) for o in ids for line in range(maker.choice([0, 1, 1, 1, 2, 3]))
+    ]
     items += [maker.item("many-items", line + 1) for line in range(HUGE_ORDER_ROWS)]
     reviews = [maker.review(o, f"r{n}") for o in ids for n in range(maker.choice([0, 1, 1, 2, 3]))]
     reviews += [maker.review("many-reviews", f"r{n}") for n in range(HUGE_ORDER_ROWS)]

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import csv
-import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -22,6 +21,12 @@ from parcelpace.sources.schemas import FACT, SOURCE_SCHEMAS
 
 Record = Mapping[str, Any]
 
+# Settings under which small tables take the paths of large ones: many partitions, no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPE_OF = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -42,6 +47,19 @@ def stop(*_: Any) -> None:
     raise Stopped
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def table_of(spark: SparkSession, records: Iterable[Record], schema: StructType) -> DataFrame:
     """A table in which every column that a record leaves out is null."""
     return small_table(spark, ([r.get(name) for name in schema.names] for r in records), schema)
@@ -123,7 +141,7 @@ def assert_same_rows(
 ) -> None:
     """The same rows in any order, with floats equal to nine digits."""
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
     for ours, theirs in zip(actual_rows, expected_rows):
         same = len(ours) == len(theirs) and all(map(_same_value, ours, theirs))
         assert same, f"{ours} != {theirs}"
@@ -131,9 +149,8 @@ def assert_same_rows(
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:

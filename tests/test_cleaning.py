@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from parcelpace.plans import cleaning
-from parcelpace.plans.lookups import attach, zip_centroids
+from parcelpace.plans.lookups import zip_centroids
 from parcelpace.plans.merge import merged_orders
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ORDER_TABLES
@@ -74,8 +74,7 @@ def through_merged_stage(sources, rules):
 
 
 def straight_from_sources(sources, rules):
-    items = cleaning.items_from_sources(*(sources[table] for table in ORDER_TABLES), rules)
-    return attach(items, sources, rules.lookups)
+    return cleaning.items_from_sources(*(sources[table] for table in ORDER_TABLES), rules, sources)
 
 
 @pytest.fixture(scope="module", params=[through_merged_stage, straight_from_sources])

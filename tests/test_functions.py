@@ -74,7 +74,8 @@ def test_spans_ignore_daylight_saving(spark):
 
 def test_calendar_labels(spark):
     label_functions = (times.month_label, times.quarter_label, times.dashboard_quarter_label)
-    expression = F.struct(*(label("t") for label in label_functions), times.week_start("t"))
+    monday = times.period_start("t", "week")
+    expression = F.struct(*(label("t") for label in label_functions), monday)
     (sunday,) = evaluate(spark, "t timestamp_ntz", [[datetime(2018, 4, 1, 23, 59)]], expression)
     assert tuple(sunday) == ("2018-04", "2018Q2", "Q2-2018", date(2018, 3, 26))
     assert times.quarter_start("Q4-2017") == date(2017, 10, 1)
@@ -88,7 +89,8 @@ def test_rounding_agrees_with_numpy(spark):
 
 
 def test_a_share_of_nothing_is_null(spark):
-    assert evaluate(spark, "a int, b int", [(1, 4), (0, 0)], numbers.percent("a", "b")) == [25, None]
+    shares = evaluate(spark, "a int, b int", [(1, 4), (0, 0)], numbers.percent("a", "b"))
+    assert shares == [25, None]
 
 
 def test_great_circle_distances(spark):
@@ -120,7 +122,10 @@ def test_a_score_of_zero_is_bad_but_not_one_star(spark):
 @pytest.mark.parametrize(
     ("tail", "closed_form"),
     [
-        (lambda: distributions.t_two_sided_p("x", F.lit(1)), lambda x: 2 * math.atan2(1, x) / math.pi),
+        (
+            lambda: distributions.t_two_sided_p("x", F.lit(1)),
+            lambda x: 2 * math.atan2(1, x) / math.pi,
+        ),
         (lambda: distributions.f_upper_p("x", F.lit(2), F.lit(6)), lambda x: (1 + x / 3) ** -3),
         (lambda: distributions.chi_square_upper_p("x", F.lit(2)), lambda x: math.exp(-x / 2)),
         (

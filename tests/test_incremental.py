@@ -122,7 +122,9 @@ class TestStoredSummary:
             summary.refresh(bought("2017-11", "2017-12"))
             assert self.volumes(summary) == {"Q4-2017": 1}
 
-    def test_a_rerun_replaces_the_same_quarters_as_the_stopped_run(self, summary, bought, monkeypatch):
+    def test_a_rerun_replaces_the_same_quarters_as_the_stopped_run(
+        self, summary, bought, monkeypatch
+    ):
         summary.load(bought())
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(StoredSummary, "_note_boundary", stop)

@@ -29,7 +29,8 @@ def groups(spark, **samples):
 def test_t_tests_match_textbook_values(spark):
     scores = two_samples(spark, [5, 4, 5, 3, 4, 5, None], [1, 2, 1, 4])
     assert_same_rows(
-        inference.student_t_test(scores, "x", "flag"), [(10, 3.3466401061, 8, None, 0.0101307215, True)]
+        inference.student_t_test(scores, "x", "flag"),
+        [(10, 3.3466401061, 8, None, 0.0101307215, True)],
     )
     assert_same_rows(
         inference.welch_t_test(scores, "x", "flag", alpha=0.01),
@@ -46,21 +47,22 @@ def test_undefined_t_tests_give_only_n(spark, t_test, samples):
 
 def test_a_sample_of_one_suffices_only_for_the_pooled_test(spark):
     scores = two_samples(spark, [3, 4, 5], [1])
-    assert inference.student_t_test(scores, "x", "flag").first().statistic == pytest.approx(2.598076)
+    pooled = inference.student_t_test(scores, "x", "flag").first()
+    assert pooled.statistic == pytest.approx(2.598076)
     assert inference.welch_t_test(scores, "x", "flag").first().statistic is None
 
 
 def test_chi_square_with_and_without_yates(spark):
     rows = two_samples(spark, [0] * 30 + [1] * 10, [0] * 10 + [1] * 30)
-    corrected = inference.chi_square_test(rows, "x", "flag")
-    assert_same_rows(corrected, [(2, 80, 18.05, 1, None, 2.15178644e-05, True)])
-    assert inference.chi_square_test(rows, "x", "flag", yates=False).first().statistic == 20
+    corrected = inference.chi_square_tests(rows, ["x"], "flag")
+    assert_same_rows(corrected, [("x", 2, 80, 18.05, 1, None, 2.15178644e-05, True)])
+    assert inference.chi_square_tests(rows, ["x"], "flag", yates=False).first().statistic == 20
 
 
 @pytest.mark.parametrize(("samples", "group_count"), [(([1, 1], [1]), 1), (([1, 2, 2], []), 2)])
 def test_chi_square_needs_two_values_on_both_sides(spark, samples, group_count):
-    result = inference.chi_square_test(two_samples(spark, *samples), "x", "flag")
-    assert_same_rows(result, [(group_count, 3, *[None] * 5)])
+    result = inference.chi_square_tests(two_samples(spark, *samples), ["x"], "flag")
+    assert_same_rows(result, [("x", group_count, 3, *[None] * 5)])
 
 
 def test_a_contingency_table_has_its_empty_cells_but_no_absent_values(spark):
@@ -79,7 +81,9 @@ def test_anova_picks_the_busiest_groups_before_dropping_nulls(spark):
 
 @pytest.mark.parametrize("samples", [{"a": [1, 2, 3, 4]}, {"a": [1, 1], "b": [2, 2]}])
 def test_anova_needs_two_groups_and_some_spread(spark, samples):
-    assert_same_rows(inference.one_way_anova(groups(spark, **samples), "x", "key", 5), [(4, *[None] * 5)])
+    assert_same_rows(
+        inference.one_way_anova(groups(spark, **samples), "x", "key", 5), [(4, *[None] * 5)]
+    )
 
 
 def test_pairs_without_spread_keep_their_difference(spark):
@@ -98,7 +102,7 @@ def test_pairs_without_spread_keep_their_difference(spark):
 )
 def test_pearson(spark, ys, expected):
     pairs = small_table(spark, enumerate(ys, start=1), "x int, y double")
-    assert_same_rows(inference.pearson_test(pairs, "x", "y"), [expected])
+    assert_same_rows(inference.pearson_tests(pairs, {"xy": ("x", "y")}), [("xy", *expected)])
 
 
 @pytest.fixture(scope="module")
@@ -167,10 +171,11 @@ def test_suite_on_sample_tables(spark, sample_dir, stated):
     fact = stated("delivery_fact")
 
     on_time, late = cohort_scores(fact)
-    errors = [sample.var() / len(sample) for sample in (on_time, late)]
+    sizes = np.array([len(on_time), len(late)])
+    errors = [on_time.var(), late.var()] / sizes
     t = (on_time.mean() - late.mean()) / math.sqrt(sum(errors))
-    dof = sum(errors) ** 2 / (errors[0] ** 2 / (len(on_time) - 1) + errors[1] ** 2 / (len(late) - 1))
-    assert results["welch_t"] == close(len(on_time) + len(late), t, dof, None, f_tail(t * t, 1, dof), True)
+    dof = sum(errors) ** 2 / sum(errors**2 / (sizes - 1))
+    assert results["welch_t"] == close(sum(sizes), t, dof, None, f_tail(t * t, 1, dof), True)
 
     value, dof, p = chi_square(fact.review_score == 1, fact.is_late)
     assert results["chi_square"] == close(len(fact), value, dof, None, p, p < 0.05)
@@ -178,7 +183,8 @@ def test_suite_on_sample_tables(spark, sample_dir, stated):
     samples = busiest_delays(fact).values()
     everything = pd.concat(samples)
     within, dof = within_mean_square(samples)
-    f = sum(len(sample) * (sample.mean() - everything.mean()) ** 2 for sample in samples) / 4 / within
+    between = sum(len(sample) * (sample.mean() - everything.mean()) ** 2 for sample in samples)
+    f = between / 4 / within
     p = f_tail(f, 4, dof)
     assert results["anova"] == close(len(everything), f, 4, dof, p, p < 0.05)
 

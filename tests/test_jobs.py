@@ -66,7 +66,9 @@ def test_strict_runs_fail_before_writing(spark, warehouse, messy_dir, tmp_path):
         quality.malformed_source_times(Sources(spark, messy_dir), strict=True)
 
 
-def test_the_detail_export_holds_the_returned_rows_under_display_headers(spark, warehouse, tmp_path):
+def test_the_detail_export_holds_the_returned_rows_under_display_headers(
+    spark, warehouse, tmp_path
+):
     target = Warehouse(spark, tmp_path, CSV)
     sample = exports.export_orders_master(warehouse, target, size=300)
     header, written = csv_rows(target.location(exports.MASTER_EXPORT).path)
@@ -163,7 +165,9 @@ def test_queries_share_their_stages_until_a_source_changes(spark, tmp_path):
     first, second = (inputs.fact_rows(spark, source_dir) for _ in range(2))
     assert first.inputFiles() == second.inputFiles()
 
-    write_parquet(tmp_path / "sellers.parquet", "sellers", [{"seller_id": "s", "seller_state": "CC"}])
+    write_parquet(
+        tmp_path / "sellers.parquet", "sellers", [{"seller_id": "s", "seller_state": "CC"}]
+    )
     assert inputs.fact_rows(spark, source_dir).first().seller_state == "CC"
     write_parquet(tmp_path / "shop_orders.parquet", "shop_orders", [order("a")])
     assert inputs.order_rows(spark, source_dir).count() == 1

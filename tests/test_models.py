@@ -58,7 +58,12 @@ def test_bootstrap_error_is_near_the_clustered_standard_error(fact, frame):
 
 def test_linear_fits_agree_with_least_squares(fact, frame):
     hours = (frame[HANDED_OVER] - frame[APPROVED]).dt.total_seconds() / 3600
-    columns = [frame.delivery_delay, frame.haversine_distance_km, hours, frame.product_weight_g / 1000]
+    columns = [
+        frame.delivery_delay,
+        frame.haversine_distance_km,
+        hours,
+        frame.product_weight_g / 1000,
+    ]
     delay, *terms = pd.concat(columns, axis=1).dropna().to_numpy().T
     for count, fit in enumerate(regressions.delay_regressions(fact).collect(), start=1):
         design = np.column_stack([np.ones_like(delay), *terms[:count]])
@@ -100,7 +105,12 @@ def test_the_logistic_fit_is_where_the_likelihood_is_flat(fact, frame):
         {0: [5, 5], 1: [1, 5], 2: [1, 5]},
         {0: [1, 5], 1: [5], 2: [1, 5], 3: [1]},
     ],
-    ids=["nothing late", "one day of lateness", "no bad review on time", "a day parts the outcomes"],
+    ids=[
+        "nothing late",
+        "one day of lateness",
+        "no bad review on time",
+        "a day parts the outcomes",
+    ],
 )
 def test_a_logistic_fit_without_a_finite_maximum_is_null(spark, scores_by_delay):
     records = [
@@ -122,7 +132,9 @@ def assert_solves_ridge(rows):
     result = sorted(seller_effects.seller_adjusted_delay(rows).collect())
     plain = data.groupby("seller_id").delivery_delay.agg(["size", "mean"])
     assert_same_rows([row[:3] for row in result], plain.itertuples())
-    assert [row.seller_effect_days for row in result] == pytest.approx(effects[: len(plain)], abs=0.005)
+    assert [row.seller_effect_days for row in result] == pytest.approx(
+        effects[: len(plain)], abs=0.005
+    )
 
 
 def test_seller_effects_on_sample_tables(fact):
@@ -170,7 +182,9 @@ def assert_hubs_are_best(result, points_by_state):
 def test_hubs_on_sample_tables(fact, frame):
     late = frame[frame.is_late].dropna(subset=PLACE)
     result = hubs.state_hub_locations(fact).collect()
-    assert_hubs_are_best(result, {s: rows[PLACE].to_numpy() for s, rows in late.groupby("customer_state")})
+    assert_hubs_are_best(
+        result, {s: rows[PLACE].to_numpy() for s, rows in late.groupby("customer_state")}
+    )
 
 
 def test_hubs_of_awkward_shapes_whatever_the_layout(spark, configure):
@@ -236,7 +250,9 @@ def test_promises_are_met_and_beat_one_promise_for_all(fact, frame, tmp_path):
 
     assert len(promises) == (frame[PURCHASED] >= CUTOFF).sum()
     assert 0.92 <= (promises.actual_delivery_days <= promises.predicted_days).mean() <= 0.98
-    assert pinball(promises.predicted_days) < 0.8 * pinball(past.actual_delivery_days.quantile(0.95))
+    assert pinball(promises.predicted_days) < 0.8 * pinball(
+        past.actual_delivery_days.quantile(0.95)
+    )
 
 
 @pytest.mark.parametrize("backtest", [forecasts.backtest_late_risk, forecasts.backtest_eta])
@@ -255,7 +271,9 @@ def test_a_saved_model_scores_unseen_and_missing_values(spark, fact, tmp_path):
     new_items = fact_of(
         spark, [{}, {"seller_id": "new", "customer_state": "??", "freight_value": math.inf}]
     )
-    promised = forecasts.with_predicted_days(new_items, DurationModel.load(spark, tmp_path / "model"))
+    promised = forecasts.with_predicted_days(
+        new_items, DurationModel.load(spark, tmp_path / "model")
+    )
     assert_same_rows(promised, forecasts.with_predicted_days(new_items, trained))
     assert all(5 < row.predicted_days < 60 for row in promised.collect())
     with pytest.raises(TableError, match="exists already"):

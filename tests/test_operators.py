@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import accumulate
 
 import numpy as np
@@ -15,9 +16,9 @@ from parcelpace.errors import MalformedTimeError
 from parcelpace.operators import grouping, imputation, joins, profiling, quantiles, ranking
 from parcelpace.operators.changes import row_changes
 from parcelpace.operators.sampling import sample_exactly
-from parcelpace.operators.timestamps import parse_times_strictly
+from parcelpace.operators.timestamps import accepted_rows, require_well_formed
 from parcelpace.session import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture(params=["one block", "many blocks"])
@@ -45,9 +46,10 @@ def test_latest_row_keeps_its_own_nulls_and_a_null_key(spark):
 
 
 def test_hot_keys_are_listed_under_the_table_that_holds_most_of_them(spark):
-    first = keyed(spark, {"a": 3000, "b": 2, "c": 900, None: 5000}, "x")
+    first = keyed(spark, {"a": 3000, "b": 2, "c": 900}, "x")
     second = keyed(spark, {"a": 3, "b": 2500}, "y")
     assert joins.hot_keys([first, second], "key") == [["a"], ["b"]]
+    assert joins.hot_keys([keyed(spark, {"a": 9, None: 5000}, "x")], "key") == [[None]]
     assert joins.hot_keys([spark.range(50_000)], "id") == [[]]
 
 
@@ -65,6 +67,23 @@ def test_a_hot_key_is_joined_whole_and_spread_over_tasks(spark, as_if_large, con
     assert max(Counter((row.key, row.task) for row in rows).values()) < 3000 / 2
 
 
+def test_a_lookup_is_broadcast_only_while_it_fits(spark, configure):
+    rows, lookup = keyed(spark, {"a": 5}, "x"), keyed(spark, dict.fromkeys("abcdef", 1), "y")
+    assert "Broadcast" in plan_of(joins.join_lookup(rows, lookup, "key", ["x"]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
+    assert "Broadcast" not in plan_of(joins.join_lookup(rows, lookup, "key", ["x"]))
+
+
+def test_a_large_lookup_spreads_known_unknown_and_null_hot_keys(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = keyed(spark, {"known": 3000, "unknown": 3000, None: 3000, "rare": 2}, "x")
+    lookup = keyed(spark, {"known": 1, "rare": 1, "unused": 1, None: 1}, "y")
+    joined = joins.join_lookup(rows, lookup, "key", ["x"])
+    result = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in result], rows.join(lookup, "key", "left"))
+    assert max(Counter(row.task for row in result).values()) < 3000 / 2
+
+
 def test_slices_that_get_no_child_add_no_rows(spark):
     parents, children = keyed(spark, {"a": 1, "b": 1}, "p"), keyed(spark, {"a": 1}, "x")
     joined = joins.join_children(parents, [children], "key", hot=[["a"]])
@@ -73,7 +92,9 @@ def test_slices_that_get_no_child_add_no_rows(spark):
 
 def test_running_totals_within_keys(spark, any_size):
     counts = {"hot": 900, "small": 3, None: 40}
-    totals = ranking.running_totals(keyed(spark, counts, "x"), [F.desc("x")], {"s": F.col("x")}, ["key"])
+    totals = ranking.running_totals(
+        keyed(spark, counts, "x"), [F.desc("x")], {"s": F.col("x")}, ["key"]
+    )
     expected = [
         (key, x, so_far, sum(range(count)))
         for key, count in counts.items()
@@ -168,9 +189,9 @@ def test_a_sample_of_too_few_rows_is_all_of_them(spark, rows):
 def test_strict_parsing_names_the_column_and_the_value(spark):
     table = small_table(spark, [["2018-01-01 00:00:00"], [""], ["soon"]], "due string")
     with pytest.raises(MalformedTimeError, match="due holds 'soon'"):
-        parse_times_strictly(table, ["due"])
-    parsed = parse_times_strictly(table.where("due <> 'soon'"), ["due"])
-    assert parsed.dtypes == [("due", "timestamp_ntz")]
+        require_well_formed(table, ["due"])
+    require_well_formed(table.where("due <> 'soon'"), ["due"])
+    assert_same_rows(accepted_rows(table, ["due"]), [(datetime(2018, 1, 1),), (None,)])
 
 
 def test_profiles(spark):

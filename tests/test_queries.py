@@ -1,29 +1,64 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns.
+
+The queries of a folder run side by side. That is several times faster on tables this small, and
+shows that they can share their stages.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from parcelpace.queries import dashboards
 from parcelpace.queries.catalog import QUERIES
 from parcelpace.queries.statements import statement, statement_names
-from tests.support import assert_matches_sql, assert_scalable_plan, duckdb_over
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_scalable_plan,
+    configured,
+    duckdb_over,
+)
 
 STATED = [name for name in QUERIES if name in statement_names()]
 
 
+def checked(spark, source_dir, names):
+    """Per query, a finished future that raises whatever went wrong with it."""
+
+    def check(name):
+        result = QUERIES[name](spark, source_dir)
+        assert_matches_sql(result, duckdb_over(source_dir), statement(name))
+        assert_scalable_plan(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_dir):
+    return checked(spark, sample_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(spark, messy_dir):
+    # Run before the dashboard jobs have stored the cleaned table, the reports must also prove
+    # that they ask for all the lookups they need.
+    jobs = [name for name in STATED if hasattr(dashboards, name) and name != "kpi_slices"]
+    reports = [name for name in STATED if name not in jobs]
+    with configured(spark, AS_IF_LARGE):
+        return checked(spark, messy_dir, reports) | checked(spark, messy_dir, jobs)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, duckdb_over(sample_dir), statement(name))
-
-
-# In this order the reports run before any job has stored the cleaned table, so each also proves
-# that it asks for all the lookups it needs.
-@pytest.mark.parametrize("name", STATED[::-1])
-def test_query_on_messy_tables(spark, messy_dir, as_if_large, name):
-    result = QUERIES[name](spark, messy_dir)
-    assert_matches_sql(result, duckdb_over(messy_dir), statement(name))
-    assert_scalable_plan(result)
+def test_query_on_messy_tables(on_messy_tables, name):
+    on_messy_tables[name].result()
 
 
 def test_every_query_says_what_it_returns():

@@ -61,7 +61,9 @@ def test_the_rolling_mean_spans_gaps_but_not_unknown_months(spark):
 
 def test_a_season_may_span_the_turn_of_the_year(spark):
     fact = fact_of(spark, rows(2, 2, month=1) + rows(2, 0, month=12) + rows(4, 1, month=6))
-    assert_same_rows(trends.seasonal_spike(fact, ((12, 1), (1, 1))), [(2018, 4, 2, 4, 1, 50, 25, 2)])
+    assert_same_rows(
+        trends.seasonal_spike(fact, ((12, 1), (1, 1))), [(2018, 4, 2, 4, 1, 50, 25, 2)]
+    )
 
 
 def test_each_report_keeps_its_own_notion_of_a_bad_review(spark):
@@ -74,7 +76,9 @@ def test_each_report_keeps_its_own_notion_of_a_bad_review(spark):
 
 def test_risk_is_judged_after_rounding(spark):
     barely = fact_of(spark, rows(223, late=29, seller_id="s"))
-    assert_same_rows(sellers.seller_scorecard(barely).select("delay_rate_pct", "is_risky"), [(13, False)])
+    assert_same_rows(
+        sellers.seller_scorecard(barely).select("delay_rate_pct", "is_risky"), [(13, False)]
+    )
 
 
 def test_streaks_cross_year_ends_and_break_at_an_unrated_quarter(spark):
@@ -125,8 +129,15 @@ def test_a_buffer_must_bring_the_late_rate_strictly_under_the_target(spark, late
 
 
 def test_backlog_runs_from_purchase_to_the_day_before_arrival(spark):
-    last = order("last", None, order_status="canceled", order_purchase_timestamp="2018-01-04 09:00:00")
-    orders = [order("late", 3, 1), order("lost", None, order_status=None), order("instant", 0), last]
+    last = order(
+        "last", None, order_status="canceled", order_purchase_timestamp="2018-01-04 09:00:00"
+    )
+    orders = [
+        order("late", 3, 1),
+        order("lost", None, order_status=None),
+        order("instant", 0),
+        last,
+    ]
     backlog = open_orders.open_order_backlog(
         table_of(spark, orders, schemas.ORDERS),
         table_of(spark, [{"customer_id": "customer", "customer_state": "AA"}], schemas.CUSTOMERS),
@@ -176,7 +187,12 @@ def test_headlines_of_no_rows(spark):
     ("name", "population", "condition", "size"),
     [
         ("seller_scatter", "seller_scorecard", "true", 500),
-        ("delay_review_scatter", "delivery_fact", "delivery_delay + review_score IS NOT NULL", 5000),
+        (
+            "delay_review_scatter",
+            "delivery_fact",
+            "delivery_delay + review_score IS NOT NULL",
+            5000,
+        ),
     ],
 )
 def test_samples_copy_distinct_rows_of_their_population(
@@ -219,7 +235,8 @@ def test_estimated_customers_are_within_five_percent(spark, request, folder):
     result = QUERIES["approx_affected_customers"](spark, source_dir).collect()
     assert {row.order_month for row in result} == {month for month, _, _ in purchases}
     for month, total, *estimates in result:
-        now, so_far = [p for p in purchases if p[0] == month], [p for p in purchases if p[0] <= month]
+        now = [p for p in purchases if p[0] == month]
+        so_far = [p for p in purchases if p[0] <= month]
         exact = [
             len({customer for _, customer, is_late in period if is_late or everyone})
             for period in (now, so_far)

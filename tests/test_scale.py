@@ -43,20 +43,15 @@ def test_the_drilldown_does_not_shuffle_the_rows(spark, sample_dir):
     assert shuffle_keys(dashboard.drilldown(inputs.fact_rows(spark, sample_dir))) == []
 
 
-@pytest.mark.parametrize("lookup", [Lookup.SELLER, Lookup.CUSTOMER, Lookup.PRODUCT])
-def test_the_partition_of_a_hot_lookup_key_is_split(spark, sample_dir, configure, lookup):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
-    key = f"{lookup.name.lower()}_id"
+@pytest.mark.parametrize("lookup", [Lookup.SELLER, Lookup.CUSTOMER, Lookup.MEASURES])
+def test_no_task_gets_all_rows_of_a_hot_lookup_key(
+    spark, sample_dir, as_if_large, configure, lookup
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    key = "product_id" if lookup is Lookup.MEASURES else f"{lookup.name.lower()}_id"
     one_in_three = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 30_000, 1, 8).select("id", one_in_three.alias(key))
-    joined = attach(rows, Sources(spark, sample_dir), lookup)
-    assert len(joined.collect()) == 30_000
-    assert re.search(rf"Join\(skew=true\).*\nLeft keys \[1\]: \[{key}", plan_of(joined))
+    rows = spark.range(30_000).select("id", one_in_three.alias(key))
+    joined = attach(rows, Sources(spark, sample_dir), lookup, spread_by=["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 1.5 * 30_000 / 16

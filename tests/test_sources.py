@@ -35,7 +35,9 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("csv"), CSV)
     rows = [(text, number, number / 7, text) for number, text in enumerate(texts)]
     stored = warehouse.write("t", small_table(spark, rows, "a string, n int, x double, z string"))
-    assert sorted(stored.collect(), key=lambda row: row.n) == [tuple(map(as_loaded, r)) for r in rows]
+    assert sorted(stored.collect(), key=lambda row: row.n) == [
+        tuple(map(as_loaded, r)) for r in rows
+    ]
     _, written = csv_rows(warehouse.location("t").path)
     assert sorted((a, z) for a, _, _, z in written) == sorted((t or "", t or "") for t in texts)
 
@@ -86,7 +88,9 @@ def test_ingest_stores_a_csv_export_unchanged(spark, tmp_path):
     profile = ingest(export, Warehouse(spark, tmp_path / "typed"))
     typed = Sources(spark, tmp_path / "typed")
     for name, schema in EXPORT_SCHEMAS.items():
-        rows = [[as_loaded(record.get(column)) for column in schema.names] for record in tables[name]]
+        rows = [
+            [as_loaded(record.get(column)) for column in schema.names] for record in tables[name]
+        ]
         assert_same_rows(typed[name], rows)
     assert_same_rows(
         profile.where("table_name = 'category_translation'").drop("table_name"),
@@ -183,8 +187,8 @@ class TestKeyedTable:
 
     def test_a_stopped_write_is_invisible_and_blocks_nothing(self, table, rows):
         table.replace(rows({1: "a"}))
-        unmarked = rows({1: "half"}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.parquet(str(table.location / "0000000002-snapshot"))
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        rows({1: "half"}).write.save(str(table.location / "0000000002-snapshot"), **unmarked)
         assert_same_rows(table.read(), [(1, "a")])
         table.merge(rows({2: "b"}))
         assert_same_rows(table.read(), [(1, "a"), (2, "b")])
