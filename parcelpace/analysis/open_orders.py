@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import holds, one_row_each, present
-from parcelpace.functions.times import calendar_date, hours_between, parse_time
+from parcelpace.functions.measures import row_count
+from parcelpace.functions.times import (
+    calendar_date,
+    hours_between,
+    month_label,
+    parse_time,
+    period_start,
+    whole_days_between,
+)
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.joins import join_lookup
-from parcelpace.plans.lead_times import DELIVERED_STATUS, open_orders
+from parcelpace.operators.timestamps import coerce_times
+from parcelpace.plans.lead_times import DELIVERED_STATUS, OPEN_STATUSES, open_orders
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 
 ABANDONED_STATUSES = ("canceled", "unavailable")
@@ -94,5 +103,39 @@ def delay_alert_candidates(
     )
 
 
+def delivery_curve(orders: DataFrame) -> DataFrame:
+    """Per month of purchase, the share of orders delivered within each number of whole days.
+
+    Delivered orders alone flatter recent months, whose slow parcels have not arrived yet. This is
+    the Kaplan-Meier estimate, in which an open order counts as waiting on every day that it has
+    fully spent so by the latest purchase, and no further.
+    """
+    timed = coerce_times(orders, (PURCHASED, DELIVERED))
+    status, has_arrived = F.col("order_status"), present(DELIVERED)
+    is_delivered = has_arrived & (status == DELIVERED_STATUS)
+    is_open = ~has_arrived & status.isin(*OPEN_STATUSES)
+    days_taken = whole_days_between(PURCHASED, DELIVERED)
+    days_waited = whole_days_between(PURCHASED, _latest_purchase(orders))
+    keys = {
+        "month": period_start(PURCHASED, "month"),
+        "day": F.when(is_delivered, days_taken).when(is_open, days_waited - 1),
+    }
+    days = summarize(timed, keys, leaving=row_count(), delivered_orders=F.count_if(has_arrived))
+    by_day = Window.partitionBy("month").orderBy("day")
+    waiting = F.sum("leaving").over(by_day.rangeBetween(0, Window.unboundedFollowing))
+    still_waiting = F.product(1 - F.col("delivered_orders") / F.col("waiting_orders")).over(by_day)
+    return (
+        days.where(F.col("day") >= 0)
+        .withColumn("waiting_orders", waiting)
+        .select(
+            month_label("month").alias("order_month"),
+            "day",
+            "waiting_orders",
+            "delivered_orders",
+            ((1 - still_waiting) * 100).alias("delivered_pct"),
+        )
+    )
+
+
 def _latest_purchase(orders: DataFrame) -> Column:
     return orders.agg(F.max(parse_time(PURCHASED))).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import present
+from parcelpace.functions.distributions import Z_95
 from parcelpace.functions.labels import RISKY_LATE_PCT
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, mean_score, row_count
 from parcelpace.functions.numbers import rounded
@@ -60,6 +61,35 @@ def seller_scatter(scorecard: DataFrame, size: int = 500, seed: int = SEED) -> D
     return sample_exactly(points, ["seller_id"], size, seed)
 
 
+def seller_late_intervals(fact: DataFrame, risky_pct: float = RISKY_LATE_PCT) -> DataFrame:
+    """Every seller's late rate per shipment with its 95% Wilson interval, whatever their volume.
+
+    One late basket can make a small seller look risky on the scorecard. Here a seller is
+    ``risky`` or ``reliable`` only if the whole interval lies above or below ``risky_pct``.
+    """
+    n, rate = F.col("shipments"), F.col("late_rate_pct") / 100
+    prior = Z_95**2
+    centre = (n * rate + prior / 2) / (n + prior)
+    margin = Z_95 * F.sqrt(n * rate * (1 - rate) + prior / 4) / (n + prior)
+    verdict = (
+        F.when(F.col("low_pct") > risky_pct, "risky")
+        .when(F.col("high_pct") < risky_pct, "reliable")
+        .otherwise("undecided")
+    )
+    sellers = summarize(
+        fact.select("seller_id", "order_id", "is_late").distinct(),
+        ["seller_id"],
+        shipments=row_count(),
+        late_shipments=late_count(),
+        late_rate_pct=late_pct(),
+    )
+    interval = {
+        "low_pct": F.greatest((centre - margin) * 100, F.lit(0.0)),
+        "high_pct": F.least((centre + margin) * 100, F.lit(100.0)),
+    }
+    return sellers.withColumns(interval).withColumn("verdict", verdict)
+
+
 def seller_risk_streaks(
     fact: DataFrame, min_rows: int = MIN_SELLER_ROWS, risky_pct: float = RISKY_LATE_PCT
 ) -> DataFrame:

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelpace.functions.columns import holds, present
 from parcelpace.functions.labels import severity
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, row_count
-from parcelpace.functions.numbers import percent, ratio, rounded
+from parcelpace.functions.numbers import percent, ratio, rounded, sum_or_zero
 from parcelpace.functions.times import month_label, period_start, quarter_label
 from parcelpace.operators.grouping import summarize
 from parcelpace.sources.schemas import PURCHASED
 
 THIN_QUARTER_ROWS = 100
 ROLLING_MONTHS = 3
+BASELINE_WEEKS = 8
+ALARM_SIGMAS = 3.0
+MIN_ALARM_ORDERS = 5
 
 # The first and the last (month, day) of a season.
 Season = tuple[tuple[int, int], tuple[int, int]]
@@ -149,3 +153,79 @@ def order_level_performance(fact: DataFrame) -> DataFrame:
         order_late_pct=percent(late_orders, row_count()),
         item_late_pct=percent(F.sum("late_items"), F.sum("items")),
     )
+
+
+def late_rate_attribution(fact: DataFrame, key: str = "shipping_route") -> DataFrame:
+    """Why the late rate changed from the year before, in points per value of ``key``.
+
+    ``mix_points`` come from volume moving to or from a value that is later than the network,
+    ``rate_points`` from the value's own rate changing. Both are weighed at the midpoint of the
+    two years, so together they add up to the change among the rows that have a ``key``.
+    """
+    cells = summarize(
+        fact, {"year": F.year(PURCHASED), key: key}, volume=row_count(), rate=late_pct()
+    )
+    in_both_comparisons = F.explode(F.array("year", F.col("year") + 1))
+    is_later = F.col("year") == F.col("order_year")
+    pairs = summarize(
+        cells.withColumn("order_year", in_both_comparisons),
+        ["order_year", key],
+        earlier_orders=sum_or_zero(F.when(~is_later, F.col("volume"))),
+        total_orders=sum_or_zero(F.when(is_later, F.col("volume"))),
+        earlier_late_pct=F.max(F.when(~is_later, F.col("rate"))),
+        late_rate_pct=F.max(F.when(is_later, F.col("rate"))),
+    )
+    year = Window.partitionBy("order_year")
+    shares = pairs.withColumns(
+        {
+            "then": ratio("earlier_orders", F.sum("earlier_orders").over(year)),
+            "now": ratio("total_orders", F.sum("total_orders").over(year)),
+        }
+    ).where(present("then", "now"))
+    # A value that occurs in only one of the years is taken to have kept its rate.
+    old_rate = F.coalesce("earlier_late_pct", "late_rate_pct")
+    new_rate = F.coalesce("late_rate_pct", "earlier_late_pct")
+    then, now = F.col("then"), F.col("now")
+    network_rate = F.sum(then * old_rate + now * new_rate).over(year) / 2
+    return shares.select(
+        *pairs.columns,
+        ((now - then) * ((old_rate + new_rate) / 2 - network_rate)).alias("mix_points"),
+        ((then + now) / 2 * (new_rate - old_rate)).alias("rate_points"),
+    )
+
+
+def late_rate_alarms(
+    fact: DataFrame, baseline_weeks: int = BASELINE_WEEKS, sigmas: float = ALARM_SIGMAS
+) -> DataFrame:
+    """Each destination state's weekly late rate of orders against the calendar weeks before it.
+
+    ``z_score`` is that of the difference between two proportions. A week is an alarm if that
+    exceeds ``sigmas`` and enough orders are late for the normal approximation to hold.
+    """
+    orders = fact.select(
+        "customer_state", period_start(PURCHASED, "week").alias("week_start"), "order_id", "is_late"
+    ).distinct()
+    weeks = summarize(
+        orders,
+        ["customer_state", "week_start"],
+        order_count=row_count(),
+        late_order_count=late_count(),
+        late_rate_pct=late_pct(),
+    )
+    before = (
+        Window.partitionBy("customer_state")
+        .orderBy(F.unix_date("week_start"))
+        .rangeBetween(-7 * baseline_weeks, -1)
+    )
+    n, late, base_n, base_late = map(
+        F.col, ("order_count", "late_order_count", "base_n", "base_late")
+    )
+    pooled = (late + base_late) / (n + base_n)
+    z = ratio(late / n - base_late / base_n, F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / base_n)))
+    baselines = {"base_n": F.sum(n).over(before), "base_late": F.sum(late).over(before)}
+    return weeks.withColumns(baselines).select(
+        *weeks.columns,
+        percent(base_late, base_n).alias("baseline_late_pct"),
+        z.alias("z_score"),
+        holds((z > sigmas) & (late >= MIN_ALARM_ORDERS)).alias("is_alarm"),
+    )

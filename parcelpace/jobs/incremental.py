@@ -15,6 +15,7 @@ from parcelpace.functions.columns import any_of, holds, present
 from parcelpace.functions.times import quarter_start
 from parcelpace.operators.changes import DELETE, INSERT, UPDATE, row_changes
 from parcelpace.operators.imputation import fill_with
+from parcelpace.operators.joins import even_among_copies, keep_matching
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
 from parcelpace.plans.dashboard import aggregated_summary
@@ -143,8 +144,11 @@ class StoredFact:
 
     def refresh(self, sources: Sources, updates: DataFrame) -> RefreshReport:
         """Apply order changes. The sources other than the orders must be those of ``load``."""
-        self.orders.apply(updates)
-        touched = materialize(updates.select("order_id").distinct(), "touched")
+        first_steps = [
+            lambda: self.orders.apply(updates),
+            lambda: materialize(updates.select("order_id").distinct(), "touched"),
+        ]
+        _, touched = concurrently(sources.spark, first_steps)
         inputs = (self.orders.read(), sources["order_items"], sources["order_reviews"])
         rebuilt = self._items_of(sources, *(_of_orders(rows, touched) for rows in inputs))
         changes = row_changes(_of_orders(self._items.read(), touched), rebuilt, schemas.ITEM_KEY)
@@ -251,4 +255,5 @@ def apply_feed(sources: Sources, folder: str) -> RefreshReport:
 
 
 def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return rows.join(orders, "order_id", "left_semi")
+    identity = [name for name in (*schemas.ITEM_KEY, "review_id") if name in rows.columns]
+    return keep_matching(rows, orders, "order_id", even_among_copies(identity))

@@ -49,12 +49,15 @@ EXPLORATION = _by_name(
 FROM_SCORECARD = _by_name(sellers.worst_sellers, sellers.seller_scatter)
 REPORTS = EXPLORATION | _by_name(
     trends.late_rate_trend,
+    trends.late_rate_attribution,
+    trends.late_rate_alarms,
     trends.seasonal_spike,
     trends.order_level_performance,
     geography.destination_hotspots,
     geography.route_scope,
     geography.distance_band_performance,
     geography.delivery_map_cells,
+    sellers.seller_late_intervals,
     sellers.seller_risk_streaks,
     concentration.state_pareto,
     concentration.route_pareto,

@@ -36,7 +36,8 @@ def seller_adjusted_delay(
 
     # A seller has at most one cell per zip prefix, however many rows. Kept by seller, the cells
     # stay where they are for every step.
-    by_seller = cells.repartition("seller_id").sortWithinPartitions("seller_id").persist()
+    by_seller = cells.repartition(len(cells.inputFiles()) or 1, "seller_id")
+    by_seller = by_seller.sortWithinPartitions("seller_id").persist()
     try:
         destinations = _destination_effects(by_seller, penalty, tolerance_days)
     finally:

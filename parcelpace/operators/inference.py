@@ -200,10 +200,12 @@ def pearson_tests(
 
 def _moments(value: ColumnOrName) -> Column:
     """The count, the mean and the sum of squared deviations of the non-null values."""
+    # Merging partial results can leave constant values with a trace of variance.
+    variance = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
     return F.struct(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
-        (F.var_pop(value) * F.count(value)).alias("squares"),
+        (variance * F.count(value)).alias("squares"),
     )
 
 

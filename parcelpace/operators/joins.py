@@ -95,6 +95,14 @@ def join_lookup(
     return join_sliced(rows, lookup, key, hot, spread_by, slice_count(rows), "left")
 
 
+def keep_matching(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``join_lookup`` as an inner join."""
+    marked = lookup.withColumn("_found", F.lit(True))
+    return join_lookup(rows, marked, key, spread_by).where("_found").drop("_found")
+
+
 def join_sliced(
     rows: DataFrame,
     lookup: DataFrame,
@@ -129,12 +137,13 @@ def join_children(
         return reduce(lambda rows, child: rows.join(child, key, "left"), children, parents)
 
     is_hot = F.col(key).isin([value for values in hot for value in values])
-    slices_to_meet = _slices_to_meet(is_hot, slice_count(parents))
+    count = slice_count(parents)
+    slices_to_meet = _slices_to_meet(is_hot, count)
     rows = parents.withColumn(_SLICE, F.explode(slices_to_meet))
     for child, values in zip(children, hot):
         is_dealt = holds(F.col(key).isin(list(values)))
         slices = F.when(is_dealt, F.array(_SLICE)).otherwise(slices_to_meet)
-        own_slice = _own_slice(even_among_copies(child.columns), slice_count(parents))
+        own_slice = _own_slice(even_among_copies(child.columns), count)
         sliced = child.withColumns({_SLICE: own_slice, "_found": F.lit(True)})
         rows = rows.join(sliced.withColumn(_SLICE, F.explode(slices)), [key, _SLICE], "left")
         # A hot key has children, so a slice that got none of them is not a childless parent.

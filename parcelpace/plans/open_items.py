@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from parcelpace.operators.joins import even_among_copies, keep_matching
 from parcelpace.operators.profiling import without_nan
 from parcelpace.plans.cleaning import with_journey
 from parcelpace.plans.lead_times import open_orders
 from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.sources.raw import Sources
+from parcelpace.sources.schemas import ITEM_KEY
 from parcelpace.sources.scratch import materialize
 
 
 def open_items(sources: Sources) -> DataFrame:
     """One row per item of an undelivered order, with its places, distance and product measures."""
-    lines = open_orders(sources["shop_orders"]).join(sources["order_items"], "order_id")
+    orders = open_orders(sources["shop_orders"])
+    lines = keep_matching(sources["order_items"], orders, "order_id", even_among_copies(ITEM_KEY))
     items = materialize(without_nan(lines).distinct(), "items")
     return with_journey(attach(items, sources, Lookup.JOURNEY | Lookup.MEASURES))

@@ -8,17 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import holds, one_row_each, present
+from parcelpace.functions.geo import haversine_km
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.numbers import sum_or_zero
 from parcelpace.functions.times import parse_time
 from parcelpace.operators.grouping import stacked, summarize
+from parcelpace.operators.imputation import medians
 from parcelpace.operators.joins import join_matching_nulls
+from parcelpace.operators.profiling import without_nan
 from parcelpace.operators.timestamps import fail_on_findings, malformed_times
 from parcelpace.plans.lead_times import DELIVERED_STATUS
+from parcelpace.plans.lookups import zip_centroids
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
 
 SCORE_RANGE = (1, 5)
+SUSPECT_DRIFT_KM = 25
 
 
 def malformed_source_times(sources: Sources, strict: bool = False) -> DataFrame:
@@ -68,6 +73,23 @@ def integrity_audit(sources: Sources) -> DataFrame:
     return by_order.unionByName(stacked("check_name", links))
 
 
+def centroid_drift(geolocation: DataFrame, suspect_km: float = SUSPECT_DRIFT_KM) -> DataFrame:
+    """How far stray points pull each zip prefix's mean coordinate away from its median.
+
+    Distances are measured between the means. A few swapped, sign-flipped or zero coordinates
+    can move a mean by hundreds of kilometres, but barely touch the median.
+    """
+    prefix, axes = "geolocation_zip_code_prefix", ("geolocation_lat", "geolocation_lng")
+    typical = medians(without_nan(geolocation), axes, [prefix])
+    drift = haversine_km(axes, ("median_lat", "median_lng"))
+    return (
+        zip_centroids(geolocation)
+        .join(typical.toDF(prefix, "median_lat", "median_lng"), prefix)
+        .withColumn("drift_km", drift)
+        .withColumn("is_suspect", holds(F.col("drift_km") > suspect_km))
+    )
+
+
 def variant_differences(standard: DataFrame, lenient: DataFrame) -> DataFrame:
     """The items that only one of two cleaned tables has, or for which they kept other reviews."""
 

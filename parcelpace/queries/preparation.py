@@ -75,6 +75,11 @@ def source_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.integrity_audit(Sources(spark, source_dir))
 
 
+def centroid_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far stray geocoded points displace each zip prefix's coordinates."""
+    return quality.centroid_drift(Sources(spark, source_dir)["geolocation"])
+
+
 def variant_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The items on which standard and lenient cleaning disagree."""
     tables = Sources(spark, source_dir).require(ORDER_TABLES)

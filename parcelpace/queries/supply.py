@@ -42,6 +42,11 @@ def seller_pareto_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return concentration.seller_pareto_curve(order_rows(spark, source_dir))
 
 
+def seller_late_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every seller's late rate per shipment, with a confidence interval and a verdict."""
+    return sellers.seller_late_intervals(order_rows(spark, source_dir))
+
+
 def seller_risk_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's longest run of risky quarters."""
     return sellers.seller_risk_streaks(order_rows(spark, source_dir))

@@ -45,6 +45,16 @@ def late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.late_rate_trend(order_rows(spark, source_dir))
 
 
+def late_rate_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each route's part in the yearly change of the late rate, by its volume and its own rate."""
+    return trends.late_rate_attribution(fact_rows(spark, source_dir, Lookup.ROUTE))
+
+
+def late_rate_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly late rates per destination state, marking those far above the weeks before."""
+    return trends.late_rate_alarms(fact_rows(spark, source_dir, Lookup.CUSTOMER))
+
+
 def seasonal_spike(spark: SparkSession, source_dir: str) -> DataFrame:
     """The late rate of holiday purchases against the rest of their year."""
     return trends.seasonal_spike(order_rows(spark, source_dir))
@@ -76,6 +86,11 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_orders.open_order_backlog(sources["shop_orders"], sources["shop_customers"])
 
 
+def delivery_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each month's orders delivered by each day, allowing for those still open."""
+    return open_orders.delivery_curve(Sources(spark, source_dir)["shop_orders"])
+
+
 def delay_alert_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The undelivered orders whose promised date is near or past."""
     return open_orders.delay_alert_candidates(Sources(spark, source_dir)["shop_orders"])

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,18 @@ class _Layout(NamedTuple):
     line_end: str
 
 
-def read_table(location: Location, schema: StructType, file_format: str) -> DataFrame:
-    """The declared columns of a file or folder, matched by name and in their declared types."""
+def read_table(
+    location: Location, schema: StructType, file_format: str, from_one_write: bool = False
+) -> DataFrame:
+    """The declared columns of a file or folder, matched by name and in their declared types.
+
+    ``from_one_write`` states that all files are laid out alike, so one header speaks for all.
+    """
     if not location.exists():
         raise TableError(f"There is no table at {location}")
-    return {PARQUET: _read_parquet, CSV: _read_csv}[file_format](location, schema)
+    if file_format == PARQUET:
+        return _read_parquet(location, schema)
+    return _read_csv(location, schema, from_one_write)
 
 
 def display_name(column: str) -> str:
@@ -61,11 +69,14 @@ def _read_parquet(location: Location, schema: StructType) -> DataFrame:
     )
 
 
-def _read_csv(location: Location, schema: StructType) -> DataFrame:
+def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> DataFrame:
     """Spark matches CSV columns by position, so files are scanned in groups of equal header."""
-    files = [Location(location.spark, file.path) for file in location.data_files() if file.size]
+    found = (Location(location.spark, file.path) for file in location.data_files() if file.size)
+    files = list(islice(found, 1 if from_one_write else None))
     if not files:
         raise TableError(f"There is no CSV file with a header at {location}")
+    if from_one_write:
+        return _scan_csv([location], _layout_of(files[0]), schema)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, layout in zip(files, pool.map(_layout_of, files)):

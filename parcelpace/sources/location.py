@@ -8,11 +8,13 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+FEW_FILES = 200
 _SIGNS_OF_A_CUT = ("ChecksumException", "EOFException")
 
 
@@ -112,5 +114,14 @@ class Location:
 
 def fingerprint(locations: Iterable[Location]) -> str:
     """A digest that changes when a data file in the locations is added, removed or rewritten."""
-    files = sorted(file for location in locations for file in location.data_files())
-    return hashlib.sha256(json.dumps(files).encode()).hexdigest()[:20]
+    listings = [_listing_of(location) for location in locations]
+    return hashlib.sha256(json.dumps(listings).encode()).hexdigest()[:20]
+
+
+def _listing_of(location: Location) -> list[Any]:
+    """The files themselves if they are few, else a checksum of them that Spark works out."""
+    files = sorted(islice(location.data_files(), FEW_FILES + 1))
+    if len(files) <= FEW_FILES:
+        return files
+    listing = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
+    return list(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.errors import ParcelpaceError
+from parcelpace.session import is_local
 from parcelpace.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ParcelpaceError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelpace-"))
     return context.getCheckpointDir()

@@ -48,7 +48,7 @@ class Warehouse:
         location = self.location(name)
         if location.exists() and not location.is_file() and not is_finished(location):
             raise TableError(f"{location} is unfinished; run the job that writes it again")
-        return read_table(location, schema, self.file_format)
+        return read_table(location, schema, self.file_format, from_one_write=True)
 
     def scan(self, name: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a table known to be whole; Parquet is then opened without a job."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelpace.errors import TableError
+from parcelpace.session import is_local
 from parcelpace.sources.formats import PARQUET
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources, format_of
@@ -24,7 +25,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.Lock()
 
 
@@ -98,7 +101,7 @@ class StreamJob(ABC):
         """Hand every micro-batch to ``store``, which must allow for a batch being replayed."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.start(checkpointLocation=str(self.folder / "checkpoints" / name))
 
 
@@ -135,14 +138,28 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB unless the session has made a choice. A query copies settings at its start."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the state store while a query starts, which is when it copies the settings.
+
+    RocksDB is chosen unless the session has made a choice. State partitions are never coalesced
+    and each opens a database, so a single machine gets no more of them than it has cores.
+    """
     with _settings_lock:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+        wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if is_local(spark):
+            cores = spark.sparkContext.defaultParallelism
+            wanted[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+        earlier = {name: spark.conf.get(name, None) for name in wanted}
         try:
+            _configure(spark, wanted)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _configure(spark, earlier)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

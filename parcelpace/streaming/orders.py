@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpace.operators.grouping import stacked
-from parcelpace.operators.joins import join_lookup
+from parcelpace.operators.joins import keep_matching
 from parcelpace.operators.timestamps import accepted_rows, rejected_rows
 from parcelpace.plans.updates import status_history
 from parcelpace.sources import schemas
@@ -74,6 +74,5 @@ class OrderStatus(StreamJob):
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         touched = self.history.append(changes.distinct(), batch_id).select("order_id").distinct()
-        marks = touched.withColumn("is_touched", F.lit(True))
-        history = join_lookup(self.history.read(), marks, "order_id", spread_by=["update_id"])
-        self.table.merge(status_history(history.where("is_touched")))
+        history = keep_matching(self.history.read(), touched, "order_id", spread_by=["update_id"])
+        self.table.merge(status_history(history))

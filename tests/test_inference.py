@@ -45,6 +45,11 @@ def test_undefined_t_tests_give_only_n(spark, t_test, samples):
     assert_same_rows(t_test(two_samples(spark, *samples), "x", "flag"), [(n, *[None] * 5)])
 
 
+def test_constant_samples_have_no_variance_however_they_are_partitioned(spark):
+    scores = spark.range(0, 294, 1, 3).selectExpr("1 + id % 2 AS x", "id % 2 = 0 AS flag")
+    assert inference.welch_t_test(scores, "x", "flag").first().statistic is None
+
+
 def test_a_sample_of_one_suffices_only_for_the_pooled_test(spark):
     scores = two_samples(spark, [3, 4, 5], [1])
     pooled = inference.student_t_test(scores, "x", "flag").first()

@@ -66,6 +66,53 @@ def test_a_season_may_span_the_turn_of_the_year(spark):
     )
 
 
+def test_mix_and_rate_add_up_to_the_change_of_the_late_rate(spark):
+    volumes = {(2017, "near"): (80, 4), (2017, "far"): (10, 2), (2017, "gone"): (10, 0)}
+    volumes |= {(2018, "near"): (50, 5), (2018, "far"): (40, 8), (2018, "new"): (10, 3)}
+    records = [
+        record
+        for (year, route), (count, late) in volumes.items()
+        for record in rows(count, late, year, shipping_route=route)
+    ]
+    parts = trends.late_rate_attribution(fact_of(spark, records)).collect()
+    assert sum(part.mix_points + part.rate_points for part in parts) == pytest.approx(16 - 6)
+    assert {part.shipping_route for part in parts if part.rate_points} == {"near"}
+
+
+def test_an_alarm_needs_a_recent_baseline_to_stand_out_from(spark):
+    late_by_month = {1: 5, 2: 30, 9: 90}
+    records = [
+        r for m, n in late_by_month.items() for r in rows(100, n, month=m, customer_state="A")
+    ]
+    weeks = trends.late_rate_alarms(fact_of(spark, records))
+    assert_same_rows(
+        weeks.select("late_rate_pct", "baseline_late_pct", "is_alarm"),
+        [(5, None, False), (30, 5, True), (90, None, False)],
+    )
+
+
+def test_a_seller_is_judged_only_on_enough_shipments(spark):
+    one_late_basket = rows(9, 9, seller_id="small", order_id="basket") + rows(9, seller_id="small")
+    records = one_late_basket + rows(100, 30, seller_id="late") + rows(100, 0, seller_id="prompt")
+    judged = {
+        row[0]: row for row in sellers.seller_late_intervals(fact_of(spark, records)).collect()
+    }
+    assert [judged[name].verdict for name in sorted(judged)] == ["risky", "reliable", "undecided"]
+    assert judged["small"][4:6] == pytest.approx((1.79, 40.42), abs=0.01)
+
+
+def test_open_orders_count_only_for_the_days_they_have_waited(spark):
+    now = order("now", None, order_status="created", order_purchase_timestamp="2018-01-04 18:00:00")
+    orders = [
+        order("quick", 1),
+        order("waiting", None, order_status="shipped"),
+        order("slow", 5),
+        now,
+    ]
+    curve = open_orders.delivery_curve(table_of(spark, orders, schemas.ORDERS)).drop("order_month")
+    assert_same_rows(curve, [(1, 3, 1, 100 / 3), (2, 2, 0, 100 / 3), (5, 1, 1, 100)])
+
+
 def test_each_report_keeps_its_own_notion_of_a_bad_review(spark):
     place = {"seller_id": "s", "seller_state": "AA", "customer_state": "BB"}
     fact = fact_of(spark, [rows(1, review_score=score, **place)[0] for score in (1, 2, 5, None)])

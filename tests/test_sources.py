@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from parcelpace.errors import ParcelpaceError, TableError
 from parcelpace.session import small_table
-from parcelpace.sources import scratch
+from parcelpace.sources import location, scratch
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.ingest import ingest
 from parcelpace.sources.keyed_table import KeyedTable
@@ -105,7 +105,9 @@ def test_ingest_writes_nothing_if_a_source_is_missing(spark, tmp_path):
     assert not (tmp_path / "typed").exists()
 
 
-def test_the_fingerprint_follows_the_files(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [location.FEW_FILES, 0])
+def test_the_fingerprint_follows_the_files(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(location, "FEW_FILES", few_files)
     sources = Sources(spark, write_sources(tmp_path, shop_orders=[order("a")]))
     before = sources.fingerprint(["shop_orders"])
     assert sources.fingerprint(["shop_orders"]) == before
