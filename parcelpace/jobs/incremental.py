@@ -6,6 +6,7 @@ Each is filled once by ``load``. If a later update is stopped, run it again with
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,13 +94,21 @@ class _Basis:
         return cleaning.published(fill_with(kept, self.medians))
 
     def matters_since(self, earlier: _Basis | None) -> Column:
-        """True for the items whose cleaned row differs under the earlier basis, or might."""
+        """True for the rows that the move from the earlier basis may change.
+
+        It says the same of an unfilled item as of the row that the earlier basis made of it.
+        """
         if earlier is None or earlier.cutoff is None or self.cutoff is None:
             return F.lit(True)
-        moved = [name for name, median in self.medians.items() if median != earlier.medians[name]]
-        low, high = sorted((earlier.cutoff, self.cutoff))
-        days = F.col(cleaning.TRIMMED_COLUMN)
-        return any_of(F.col(name).isNull() for name in moved) | ((days > low) & (days <= high))
+        reasons = [
+            F.isnull(name) | (F.col(name) == median)
+            for name, median in earlier.medians.items()
+            if median != self.medians[name]
+        ]
+        low, high = sorted(math.floor(basis.cutoff) for basis in (earlier, self))
+        if low < high:
+            reasons.append(F.col(cleaning.TRIMMED_COLUMN).between(low + 1, high))
+        return holds(any_of(reasons))
 
 
 class StoredFact:
@@ -170,10 +179,13 @@ class StoredFact:
     def _republish(self, touched: DataFrame) -> RefreshReport:
         items = self._items.read()
         basis, recorded = _Basis.of(items), self._basis_file.read_json()
-        governed = items.where(basis.matters_since(_Basis(**recorded) if recorded else None))
-        suspects = materialize(touched.union(governed.select("order_id")).distinct(), "suspects")
-        before = _of_orders(self.read(), suspects)
-        after = basis.cleaned(_of_orders(items, suspects))
+        is_governed = basis.matters_since(_Basis(**recorded) if recorded else None)
+
+        def in_doubt(rows: DataFrame) -> DataFrame:
+            others = _of_orders(rows.where(~is_governed), touched)
+            return rows.where(is_governed).unionByName(others)
+
+        before, after = in_doubt(self.read()), basis.cleaned(in_doubt(items))
         changes = materialize(row_changes(before, after, schemas.ITEM_KEY), "changes")
         counts = dict(changes.groupBy("change").count().collect())
         if counts:

@@ -75,23 +75,21 @@ def _seeded(points: DataFrame, centres: Sequence[Centre], k: int, seed: int) ->
 
 
 def _clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    weight = F.col("weight")
     return summarize(
         points.withColumn("nearest", _nearest(centres)),
         {"number": "nearest.number"},
-        rows=F.sum(weight),
-        lat=F.sum(weight * F.col("lat")) / F.sum(weight),
-        lng=F.sum(weight * F.col("lng")) / F.sum(weight),
-        squared_error=F.sum(weight * F.col("nearest.squared_distance")),
+        rows=F.sum("weight"),
+        lat=F.expr("sum(weight * lat) / sum(weight)"),
+        lng=F.expr("sum(weight * lng) / sum(weight)"),
+        squared_error=F.expr("sum(weight * nearest.squared_distance)"),
     )
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
     """The squared distance to the nearest centre and its number; ties go to the lower number."""
-
-    def distance_to(centre: Column, index: Column) -> Column:
-        north, east = F.col("lat") - centre[0], F.col("lng") - centre[1]
-        squared = north * north + east * east
-        return F.struct(squared.alias("squared_distance"), (index + 1).alias("number"))
-
-    return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), distance_to))
+    distances = (f"pow(lat - {lat!r}D, 2) + pow(lng - {lng!r}D, 2)" for lat, lng in centres)
+    choices = (
+        f"struct({distance} AS squared_distance, {number} AS number)"
+        for number, distance in enumerate(distances, start=1)
+    )
+    return F.expr(f"array_min(array({', '.join(choices)}))")

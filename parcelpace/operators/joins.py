@@ -18,6 +18,7 @@ from parcelpace.functions.columns import ColumnOrName, all_of, holds, present
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
+BITMAP_WORDS = 2**21
 _BUCKETS_PER_PARTITION = 16
 _SLICES_PER_PARTITION = 8
 _SLICE = "_slice"
@@ -98,11 +99,26 @@ def join_lookup(
 def keep_matching(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """``join_lookup`` as an inner join."""
+    """``join_lookup`` as an inner join, for a lookup that has only a small part of the keys."""
     marked = lookup.withColumn("_found", F.lit(True))
+    if not fits_in_broadcast(marked):
+        rows = likely_matches(rows, lookup, key)
     return join_lookup(rows, marked, key, spread_by).where("_found").drop("_found")
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the lookup and few others, found without shuffling the rows.
+
+    The lookup's keys are hashed into a bitmap. That is broadcast, and has at most ``BITMAP_WORDS``
+    words however many keys there are; it stops being selective at some tens of millions.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_sliced(
     rows: DataFrame,
     lookup: DataFrame,
@@ -133,6 +149,8 @@ def join_children(
     ``hot_keys`` where that is cheaper to find from the tables that the children derive from.
     """
     hot = hot_keys(children, key) if hot is None else hot
+    # A broadcast child would let one task produce the whole fan-out of a key.
+    children = [child.hint("merge") for child in children]
     if not any(hot):
         return reduce(lambda rows, child: rows.join(child, key, "left"), children, parents)
 
@@ -164,7 +182,9 @@ def join_matching_nulls(
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _own_slice(spread_by: Sequence[ColumnOrName], slices: int) -> Column:

@@ -130,7 +130,7 @@ def items_from_sources(
     lines = without_nan(items if any(hot) else items.repartition("order_id"))
     lines = _counted(lines.groupBy(*items.columns).count(), rules, "_item_rows", F.col("count"))
 
-    rows = _parsed(orders, rules).join(per_order, "order_id", "left")
+    rows = _parsed(orders, rules).join(per_order.hint("merge"), "order_id", "left")
     rows = join_children(rows, [lines], "order_id", hot)
     weight = F.coalesce("_item_rows", F.lit(1)) * F.coalesce("_review_rows", F.lit(1))
     rows = rows.withColumn(WEIGHT, weight).where(F.col(WEIGHT) > 0)

@@ -10,8 +10,7 @@ from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from parcelpace.errors import TableError
@@ -103,22 +102,22 @@ def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) ->
         .options(**_DIALECT, multiLine=may_span_lines, lineSep=layout.line_end)
         .csv([file.path for file in files])
     )
-    typed = (_typed(text[layout.header.index(field.name)], field) for field in schema)
-    return text.select(*typed).toDF(*schema.names)
+    return text.selectExpr(
+        *(_conversion(positions[layout.header.index(field.name)], field) for field in schema)
+    )
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """Convert a CSV field, failing on text that is not of the type instead of losing it."""
+def _conversion(text: str, field: StructField) -> str:
+    """SQL that converts a column of text, and fails on a value of another type."""
     if isinstance(field.dataType, StringType):
-        return text
-    value = text.try_cast(field.dataType)
+        return f"{text} AS `{field.name}`"
+    kind, spellings = field.dataType.simpleString(), [text]
     if isinstance(field.dataType, IntegralType):
         # Tools without nullable integers spell a score of 4 as 4.0.
-        value = F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(field.dataType))
-    complaint = f"Column {field.name} holds a value that is not {field.dataType.simpleString()}: "
-    return F.when(
-        text.isNotNull(), F.coalesce(value, F.raise_error(F.concat(F.lit(complaint), text)))
-    )
+        spellings.append(rf"regexp_replace({text}, r'\.0*\z', '')")
+    attempts = ", ".join(f"try_cast({spelling} AS {kind})" for spelling in spellings)
+    refusal = f"raise_error('Column {field.name} holds a value that is not {kind}: ' || {text})"
+    return f"if({text} IS NULL, NULL, coalesce({attempts}, {refusal})) AS `{field.name}`"
 
 
 def _require_columns(location: Location, found: Sequence[str], schema: StructType) -> None:

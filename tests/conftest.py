@@ -25,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
         # Thousands of tiny plans finish sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     yield session

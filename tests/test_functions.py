@@ -32,7 +32,7 @@ def parsed_by_python(text):
 
 @st.composite
 def almost_times(draw):
-    """A real time in which one stretch may have been overwritten."""
+    """Made-up text: a time in which one stretch may have been overwritten."""
     text = draw(st.datetimes()).isoformat(" ", "seconds")
     start = draw(st.integers(0, len(text)))
     patch = draw(st.text("0123456789 -:.+TZ\n٣", max_size=2))

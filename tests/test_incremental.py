@@ -45,6 +45,8 @@ def test_orders_take_the_feed_in_any_batches_any_number_of_times(spark, messy_di
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_the_refreshed_table_equals_a_rebuild(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
+    if folder == "messy_dir":
+        request.getfixturevalue("as_if_large")
     refreshed = changes.fact_incremental_refresh(spark, source_dir)
     assert_matches_sql(refreshed, duckdb_after_updates(source_dir), statement("delivery_fact"))
 

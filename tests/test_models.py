@@ -224,6 +224,17 @@ def test_clusters_are_a_fixed_point_whatever_the_layout(fact, frame, configure):
     assert_same_rows(clusters.late_delivery_clusters(fact.repartition(3)), result)
 
 
+def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
+    seeded = clusters._seeded
+
+    def with_a_remote_centre(points, centres, k, seed):
+        return seeded(points, centres or [(0.0, 0.0), (80.0, 170.0)], k, seed)
+
+    monkeypatch.setattr(clusters, "_seeded", with_a_remote_centre)
+    result = clusters.late_delivery_clusters(late_at(spark, anywhere=[(0, 0), (0, 1), (9, 0)]), k=2)
+    assert_same_rows(result, [(1, 0, 0.5, 2, 0.5), (2, 9, 0, 1, 0)])
+
+
 def test_few_distinct_points_are_a_cluster_each(spark):
     rows = late_at(spark, anywhere=[(1.1, 5), (1.1, 5), (1.1, 5), (-2, 7), (None, 3)])
     assert_same_rows(clusters.late_delivery_clusters(rows), [(1, -2, 7, 1, 0), (2, 1.1, 5, 3, 0)])

@@ -84,6 +84,13 @@ def test_a_large_lookup_spreads_known_unknown_and_null_hot_keys(spark, as_if_lar
     assert max(Counter(row.task for row in result).values()) < 3000 / 2
 
 
+def test_few_rows_without_a_match_get_past_the_bitmap(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 64)
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    assert 200 < joins.likely_matches(rows, wanted, "id").count() < 2000
+    assert_same_rows(joins.keep_matching(rows, wanted, "id", ["id"]), wanted)
+
+
 def test_slices_that_get_no_child_add_no_rows(spark):
     parents, children = keyed(spark, {"a": 1, "b": 1}, "p"), keyed(spark, {"a": 1}, "x")
     joined = joins.join_children(parents, [children], "key", hot=[["a"]])
@@ -187,6 +194,7 @@ def test_a_sample_of_too_few_rows_is_all_of_them(spark, rows):
 
 
 def test_strict_parsing_names_the_column_and_the_value(spark):
+    # The broken time is made up for the test.
     table = small_table(spark, [["2018-01-01 00:00:00"], [""], ["soon"]], "due string")
     with pytest.raises(MalformedTimeError, match="due holds 'soon'"):
         require_well_formed(table, ["due"])

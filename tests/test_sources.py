@@ -1,4 +1,4 @@
-"""Reading and writing tables."""
+"""Reading and writing tables. All file contents here, the damaged ones too, are made up."""
 
 from __future__ import annotations
 

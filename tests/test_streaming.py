@@ -15,7 +15,7 @@ from parcelpace.streaming.deliveries import DailyLateRate, SellerSla
 from parcelpace.streaming.job import BatchLog
 from parcelpace.streaming.orders import OrderIngest, OrderStatus
 from parcelpace.streaming.reviews import LateBadReviews, LatestReview
-from tests.marketplace import MALFORMED_TIMES, messy_marketplace, order, update
+from tests.marketplace import MALFORMED_TIMES, messy_marketplace, order, review, update
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -101,6 +101,23 @@ def test_state_lies_in_rocksdb_and_the_session_is_left_as_it_was(spark, messy_di
     assert dict(spark.conf.getAll) == settings
 
 
+def test_the_bad_reviews_of_a_hot_order_all_find_it_after_a_restart(spark, tmp_path):
+    def arrive(table, part, records):
+        write_parquet(tmp_path / f"{table}.parquet" / f"part-{part}.parquet", table, records)
+
+    def run():
+        return LateBadReviews(Sources(spark, tmp_path), tmp_path / "job").run()
+
+    reviews = [review("hot", f"r{n}", review_score=1) for n in range(3000)]
+    arrive("shop_orders", 0, [order("punctual")])
+    arrive("order_reviews", 0, reviews[:2000])
+    assert run().count() == 0
+    assert '"hot": ["hot"]' in (tmp_path / "job" / "_slicing.json").read_text()
+    arrive("shop_orders", 1, [order("hot", days=12)])
+    arrive("order_reviews", 1, reviews[1000:])
+    assert_same_rows(run().select("review_id"), [(r["review_id"],) for r in reviews])
+
+
 def test_csv_sources_cannot_be_followed(spark, tmp_path):
     (tmp_path / "order_updates.csv").write_text("update_id\n")
     with pytest.raises(TableError, match="ingest"):
