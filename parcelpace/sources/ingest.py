@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from parcelpace.errors import TableError
 from parcelpace.operators.grouping import stacked
 from parcelpace.operators.profiling import column_profile
 from parcelpace.session import concurrently
@@ -21,6 +22,9 @@ def ingest(export: Sources, target: Warehouse) -> DataFrame:
     then serve as the source folder of every other job, which spares them parsing CSV.
     """
     tables = export.require(EXPORT_SCHEMAS)
+    for name in tables:
+        if export.location(name).uri() == target.location(name).uri():
+            raise TableError(f"Ingesting would overwrite its own source {export.location(name)}")
     writes = (partial(target.write, name, rows) for name, rows in tables.items())
     stored = concurrently(export.spark, writes)
     return stacked("table_name", dict(zip(tables, map(column_profile, stored))))

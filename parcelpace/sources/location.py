@@ -45,6 +45,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The path spelled out in full, so that two spellings of one place compare equal."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

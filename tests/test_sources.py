@@ -105,6 +105,11 @@ def test_ingest_writes_nothing_if_a_source_is_missing(spark, tmp_path):
     assert not (tmp_path / "typed").exists()
 
 
+def test_ingest_never_overwrites_what_it_reads(spark, tmp_path):
+    with pytest.raises(TableError, match="its own source"):
+        ingest(Sources(spark, write_sources(tmp_path)), Warehouse(spark, f"file:{tmp_path}/"))
+
+
 @pytest.mark.parametrize("few_files", [location.FEW_FILES, 0])
 def test_the_fingerprint_follows_the_files(spark, tmp_path, monkeypatch, few_files):
     monkeypatch.setattr(location, "FEW_FILES", few_files)
