@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -41,12 +41,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "folder in which jobs keep their tables"},
     "forecast": {"choices": _TRAINERS},
     "model": {"help": "folder of the saved model"},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
     "reports": {
         "choices": reporting.REPORTS,
         "nargs": "+",
         "metavar": "report",
-        "help": "any of: %(choices)s",
+        "help": "any of those below",
     },
     "stream": {"choices": _STREAMS},
     "--variant": {"choices": cleaning.VARIANTS, "default": "standard"},
@@ -66,7 +66,7 @@ class _Call:
 
     @property
     def sources(self) -> Sources:
-        return Sources(self.spark, self.args.sources, dict(self.args.file))
+        return Sources(self.spark, self.args.sources, dict(self.args.file), self.args.other_columns)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -194,12 +194,22 @@ _COMMANDS: dict[Callable[[_Call], object], str] = {
 }
 
 
+def _menu(choices: Mapping[str, Callable[..., DataFrame]]) -> str:
+    return "\n".join(f"  {name:30}{run.__doc__.splitlines()[0]}" for name, run in choices.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelpace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         name = run.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_menu({_query: QUERIES, _report: reporting.REPORTS}.get(run, {})),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
@@ -216,6 +226,11 @@ def build_parser() -> argparse.ArgumentParser:
                 metavar=("TABLE", "NAME"),
                 help="the file of a source table that goes by another name",
             )
+            command.add_argument(
+                "--other-columns",
+                action="store_true",
+                help="carry undeclared source columns through to the merged and cleaned tables",
+            )
     return parser
 
 

@@ -22,7 +22,8 @@ def export_orders_master(
 ) -> DataFrame:
     """Export the sample of detail rows, and return it with the item number that the file omits."""
     sample = materialize(dashboard.orders_master(read_fact(cleaned), size, seed), "sample")
-    exported = sample.select(*schemas.ORDERS_MASTER.names)
+    # The sample's size is fixed, so it can be the single file that dashboard tools prefer.
+    exported = sample.select(*schemas.ORDERS_MASTER.names).coalesce(1)
     target.in_format(CSV).write_for_display(MASTER_EXPORT, exported)
     return sample
 

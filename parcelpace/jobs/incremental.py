@@ -27,7 +27,7 @@ from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.scratch import materialize
+from parcelpace.sources.scratch import materialize, materialized
 from parcelpace.sources.warehouse import Warehouse, require_replaceable
 
 log = logging.getLogger(__name__)
@@ -186,10 +186,10 @@ class StoredFact:
             return rows.where(is_governed).unionByName(others)
 
         before, after = in_doubt(self.read()), basis.cleaned(in_doubt(items))
-        changes = materialize(row_changes(before, after, schemas.ITEM_KEY), "changes")
-        counts = dict(changes.groupBy("change").count().collect())
-        if counts:
-            self._fact.merge(changes, deleted=F.col("change") == DELETE)
+        with materialized(row_changes(before, after, schemas.ITEM_KEY), "changes") as changes:
+            counts = dict(changes.groupBy("change").count().collect())
+            if counts:
+                self._fact.merge(changes, deleted=F.col("change") == DELETE)
         self._basis_file.write_json(asdict(basis))
         return RefreshReport(*(counts.get(change, 0) for change in (INSERT, UPDATE, DELETE)))
 

@@ -18,7 +18,7 @@ from parcelpace.plans.merge import merged_orders
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.scratch import materialize
+from parcelpace.sources.scratch import materialized
 from parcelpace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,22 +60,24 @@ class CleaningReport:
 
 
 @dataclass(frozen=True)
-class DirectCleaningReport:
-    """The size of a cleaned table that was built without a merged stage."""
+class PublishingReport:
+    """The size of the cleaned table, and the merged rows and items that it was trimmed from."""
 
     rows: int
     columns: int
+    delivered: int
+    deduplicated: int
     cutoff_days: float | None
 
 
 def read_merged(warehouse: Warehouse) -> DataFrame:
-    """The stored merged stage."""
-    return warehouse.read(MERGED_TABLE, schemas.MERGED)
+    """The stored merged stage, with any further columns that it took over from the sources."""
+    return warehouse.read(MERGED_TABLE, schemas.MERGED, other_columns=True)
 
 
 def read_fact(warehouse: Warehouse, rules: CleaningRules = STANDARD) -> DataFrame:
     """The stored cleaned table."""
-    return warehouse.read(FACT_TABLE, rules.schema)
+    return warehouse.read(FACT_TABLE, rules.schema, other_columns=True)
 
 
 def extract(sources: Sources, target: Warehouse) -> ExtractionReport:
@@ -100,19 +102,19 @@ def clean(
     if strict:
         require_well_formed(merged, times)
     rejected = rejected_rows(merged, times).where(F.lit(rules.reject_malformed))
-    items, quarantined, merged_rows = concurrently(
-        stage.spark,
-        [
-            lambda: materialize(cleaning.items_from_merged(merged, rules), "items"),
-            lambda: target.write(QUARANTINE_TABLE, rejected).count(),
-            merged.count,
-        ],
-    )
-    rows, cutoff = cleaning.fill_and_trim(items, rules)
-    fact = target.write(FACT_TABLE, rows)
-    delivered, deduplicated = items.agg(sum_or_zero(cleaning.WEIGHT), row_count()).first()
+    steps = [
+        lambda: _publish(cleaning.items_from_merged(merged, rules), target, rules),
+        lambda: target.write(QUARANTINE_TABLE, rejected).count(),
+        merged.count,
+    ]
+    published, quarantined, merged_rows = concurrently(stage.spark, steps)
     report = CleaningReport(
-        merged_rows, merged_rows - quarantined, delivered, deduplicated, fact.count(), cutoff
+        merged=merged_rows,
+        well_formed=merged_rows - quarantined,
+        delivered=published.delivered,
+        deduplicated=published.deduplicated,
+        trimmed=published.rows,
+        cutoff_days=published.cutoff_days,
     )
     log.info("%s; rows removed: %s", report, report.removed)
     return report
@@ -128,13 +130,21 @@ def extract_and_clean(
 
 def clean_directly(
     sources: Sources, target: Warehouse, rules: CleaningRules = LENIENT
-) -> DirectCleaningReport:
+) -> PublishingReport:
     """Store only the cleaned table, by default the lenient one, without building a merged stage."""
     sources.require([*schemas.ORDER_TABLES, *rules.lookups.tables])
     tables = (sources[name] for name in schemas.ORDER_TABLES)
-    items = materialize(cleaning.items_from_sources(*tables, rules, sources), "items")
-    rows, cutoff = cleaning.fill_and_trim(items, rules)
-    fact = target.write(FACT_TABLE, rows)
-    report = DirectCleaningReport(fact.count(), len(fact.columns), cutoff)
+    report = _publish(cleaning.items_from_sources(*tables, rules, sources), target, rules)
     log.info("%s", report)
     return report
+
+
+def _publish(items: DataFrame, target: Warehouse, rules: CleaningRules) -> PublishingReport:
+    with materialized(items, "items") as stored:
+        rows, cutoff = cleaning.fill_and_trim(stored, rules)
+        steps = [
+            lambda: target.write(FACT_TABLE, rows).count(),
+            stored.agg(sum_or_zero(cleaning.WEIGHT), row_count()).first,
+        ]
+        written, (delivered, deduplicated) = concurrently(target.spark, steps)
+    return PublishingReport(written, len(rows.columns), delivered, deduplicated, cutoff)

@@ -74,7 +74,7 @@ class CleaningRules:
 
     def published_part(self, rows: DataFrame) -> DataFrame:
         """The rows without the columns that this variant drops."""
-        return rows.drop(*(name for name in rows.columns if name not in self.schema.names))
+        return rows.drop(*(name for name in schemas.MERGED.names if name not in self.schema.names))
 
 
 STANDARD = CleaningRules(schemas.FACT)
@@ -118,7 +118,7 @@ def items_from_sources(
     items and reviews go along with a count of 0: an order that has only such rows must vanish,
     whereas an order that never had any stays.
     """
-    reviews = _counted(reviews, rules, "_counts", F.lit(1))
+    reviews = _parsed_and_discounted(reviews.withColumn("_counts", F.lit(1)), rules, "_counts")
     per_order = latest_per_key(
         reviews, ["order_id"], ["_counts", *review_recency()], _review_rows=F.sum("_counts")
     )
@@ -128,7 +128,8 @@ def items_from_sources(
         orders, items = attach_before_fan_out(orders, items, lookups_from, rules.lookups, centroids)
     # Without a hot order, one shuffle of the items serves both finding repeats and the join.
     lines = without_nan(items if any(hot) else items.repartition("order_id"))
-    lines = _counted(lines.groupBy(*items.columns).count(), rules, "_item_rows", F.col("count"))
+    lines = lines.groupBy(*items.columns).agg(row_count().alias("_item_rows"))
+    lines = _parsed_and_discounted(lines, rules, "_item_rows")
 
     rows = _parsed(orders, rules).join(per_order.hint("merge"), "order_id", "left")
     rows = join_children(rows, [lines], "order_id", hot)
@@ -163,9 +164,10 @@ def trim_slowest(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
 
 
 def published(items: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
-    """The columns of the variant's schema, among them those derived last."""
+    """The columns of the variant's schema, then any further ones that came from the sources."""
+    columns = dict.fromkeys(rules.schema.names + items.drop(WEIGHT).columns)
     rows = with_calendar(with_journey(items, rules.route_separator), dashboard_quarter_label)
-    return rows.withColumn("is_bad_review", is_bad_review()).select(*rules.schema.names)
+    return rows.withColumn("is_bad_review", is_bad_review()).select(*columns)
 
 
 def with_journey(rows: DataFrame, separator: str = ROUTE_SEPARATOR) -> DataFrame:
@@ -187,9 +189,9 @@ def _parsed(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return parse(rows, rules.times_in(rows))
 
 
-def _counted(rows: DataFrame, rules: CleaningRules, name: str, count: Column) -> DataFrame:
-    """All rows, parsed, with their ``count`` in the column ``name``; 0 for a rejected row."""
+def _parsed_and_discounted(rows: DataFrame, rules: CleaningRules, count: str) -> DataFrame:
+    """All rows, parsed, with the column ``count`` set to 0 where a row is rejected."""
     times = rules.times_in(rows)
     if rules.reject_malformed:
-        count = F.when(has_malformed_time(times), 0).otherwise(count)
-    return coerce_times(rows.select(*rules.published_part(rows).columns, count.alias(name)), times)
+        rows = rows.withColumn(count, F.when(has_malformed_time(times), 0).otherwise(F.col(count)))
+    return coerce_times(rules.published_part(rows), times)

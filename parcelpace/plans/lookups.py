@@ -73,10 +73,9 @@ def attach(
         centroids = stored_centroids(sources)
     look_up = partial(join_lookup, spread_by=spread_by, census=rows)
     if lookups & Lookup.PRODUCT:
-        category = ["product_category_name"] if Lookup.CATEGORY in lookups else []
-        measures = PRODUCT_MEASURES if Lookup.MEASURES in lookups else []
-        products = without_nan(sources["products"].select("product_id", *category, *measures))
-        rows = look_up(rows, products, "product_id")
+        unwanted = [] if Lookup.CATEGORY in lookups else ["product_category_name"]
+        unwanted += [] if Lookup.MEASURES in lookups else PRODUCT_MEASURES
+        rows = look_up(rows, without_nan(sources["products"].drop(*unwanted)), "product_id")
     if Lookup.CATEGORY in lookups:
         rows = translate_categories(rows, sources["category_translation"])
     for role, table in (("seller", "sellers"), ("customer", "shop_customers")):
@@ -134,10 +133,10 @@ def attach_coordinates(rows: DataFrame, centroids: DataFrame, role: str) -> Data
 
 def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
     """The rows with the English name of their category, where there is one."""
-    category = F.coalesce("product_category_name_english", "product_category_name")
+    names = ("product_category_name_english", "product_category_name")
     return (
-        rows.join(translation, "product_category_name", "left")
-        .withColumn("product_category_name", category)
+        rows.join(translation.select(*names), "product_category_name", "left")
+        .withColumn("product_category_name", F.coalesce(*names))
         .select(*rows.columns)
     )
 

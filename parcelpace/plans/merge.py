@@ -17,7 +17,8 @@ def merged_orders(sources: Sources, centroids: DataFrame) -> DataFrame:
     orders, items, reviews = (sources[table] for table in ORDER_TABLES)
     hot = hot_keys([items, reviews], "order_id")
     orders, items = attach_before_fan_out(orders, items, sources, Lookup.ALL, centroids)
-    return join_children(orders, [items, reviews], "order_id", hot).select(*MERGED.names)
+    rows = join_children(orders, [items, reviews], "order_id", hot)
+    return rows.select(*dict.fromkeys(MERGED.names + rows.columns))
 
 
 def preview(merged: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -6,7 +6,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -42,17 +42,25 @@ class _Layout(NamedTuple):
 
 
 def read_table(
-    location: Location, schema: StructType, file_format: str, from_one_write: bool = False
+    location: Location,
+    schema: StructType,
+    file_format: str,
+    other_columns: bool = False,
+    from_one_write: bool = False,
 ) -> DataFrame:
     """The declared columns of a file or folder, matched by name and in their declared types.
 
-    ``from_one_write`` states that all files are laid out alike, so one header speaks for all.
+    Args:
+        other_columns: Let undeclared columns follow; from CSV they are text.
+        from_one_write: All files are laid out alike, so one header speaks for all.
     """
     if not location.exists():
         raise TableError(f"There is no table at {location}")
     if file_format == PARQUET:
-        return _read_parquet(location, schema)
-    return _read_csv(location, schema, from_one_write)
+        rows = _read_parquet(location, schema)
+    else:
+        rows = _read_csv(location, schema, from_one_write)
+    return rows if other_columns else rows.selectExpr(*map(_quoted, schema.names))
 
 
 def display_name(column: str) -> str:
@@ -63,9 +71,12 @@ def display_name(column: str) -> str:
 def _read_parquet(location: Location, schema: StructType) -> DataFrame:
     rows = location.spark.read.parquet(location.path)
     _require_columns(location, rows.columns, schema)
-    return rows.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    declared = (
+        f"CAST({_quoted(field.name)} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        for field in schema
     )
+    others = (_quoted(name) for name in rows.columns if name not in schema.names)
+    return rows.selectExpr(*declared, *others)
 
 
 def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> DataFrame:
@@ -81,7 +92,7 @@ def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> D
         for file, layout in zip(files, pool.map(_layout_of, files)):
             groups[layout].append(file)
     scans = (_scan_csv(group, layout, schema) for layout, group in groups.items())
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
 def _layout_of(file: Location) -> _Layout:
@@ -102,22 +113,28 @@ def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) ->
         .options(**_DIALECT, multiLine=may_span_lines, lineSep=layout.line_end)
         .csv([file.path for file in files])
     )
+    others = [name for name in dict.fromkeys(layout.header) if name and name not in schema.names]
+    fields = [*schema, *(StructField(name, StringType()) for name in others)]
     return text.selectExpr(
-        *(_conversion(positions[layout.header.index(field.name)], field) for field in schema)
+        *(_conversion(positions[layout.header.index(field.name)], field) for field in fields)
     )
 
 
 def _conversion(text: str, field: StructField) -> str:
     """SQL that converts a column of text, and fails on a value of another type."""
     if isinstance(field.dataType, StringType):
-        return f"{text} AS `{field.name}`"
+        return f"{text} AS {_quoted(field.name)}"
     kind, spellings = field.dataType.simpleString(), [text]
     if isinstance(field.dataType, IntegralType):
         # Tools without nullable integers spell a score of 4 as 4.0.
         spellings.append(rf"regexp_replace({text}, r'\.0*\z', '')")
     attempts = ", ".join(f"try_cast({spelling} AS {kind})" for spelling in spellings)
     refusal = f"raise_error('Column {field.name} holds a value that is not {kind}: ' || {text})"
-    return f"if({text} IS NULL, NULL, coalesce({attempts}, {refusal})) AS `{field.name}`"
+    return f"if({text} IS NULL, NULL, coalesce({attempts}, {refusal})) AS {_quoted(field.name)}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _require_columns(location: Location, found: Sequence[str], schema: StructType) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
@@ -98,10 +98,22 @@ class Location:
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and let it go when the application ends."""
+        self._create_new_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[None]:
+        """Create this folder, which must be new, and let it go at the end of the block."""
+        self._create_new_folder()
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
+    def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
 
     @cached_property
     def _configuration(self) -> Any:

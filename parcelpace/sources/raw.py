@@ -19,15 +19,21 @@ class Sources:
 
     ``sources["order_items"]`` gives the table's declared columns. If a table is there in both
     formats, Parquet is read. ``file_names`` maps tables to the files of an export that names
-    them differently.
+    them differently. With ``other_columns``, undeclared columns such as a price are carried
+    through to the merged and cleaned tables; no two tables may then share such a name.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_names: Mapping[str, str] | None = None,
+        other_columns: bool = False,
     ) -> None:
         self.spark = spark
         self._folder = Location(spark, str(folder))
         self._file_names = dict(file_names or {})
+        self._other_columns = other_columns
         self._opened: dict[str, DataFrame] = {}
         unknown = sorted(self._file_names.keys() - SOURCE_SCHEMAS.keys())
         if unknown:
@@ -35,9 +41,10 @@ class Sources:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            schema = SOURCE_SCHEMAS[table]
             location = self.location(table)
-            self._opened[table] = read_table(location, schema, format_of(location))
+            self._opened[table] = read_table(
+                location, SOURCE_SCHEMAS[table], format_of(location), self._other_columns
+            )
         return self._opened[table]
 
     def location(self, table: str) -> Location:

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +56,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, now, and return them as a scan of the written table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for a large table that is of no use after the block, and is then freed."""
+    folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, label))
+    with folder.created_for_a_while():
+        yield _written(rows, str(folder / "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

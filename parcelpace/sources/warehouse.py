@@ -43,12 +43,12 @@ class Warehouse:
         writer.save(location.path, format=self.file_format)
         return self.scan(name, rows.schema)
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType, other_columns: bool = False) -> DataFrame:
         """A stored table, which may also be a single file. A half-written one is refused."""
         location = self.location(name)
         if location.exists() and not location.is_file() and not is_finished(location):
             raise TableError(f"{location} is unfinished; run the job that writes it again")
-        return read_table(location, schema, self.file_format, from_one_write=True)
+        return read_table(location, schema, self.file_format, other_columns, from_one_write=True)
 
     def scan(self, name: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a table known to be whole; Parquet is then opened without a job."""

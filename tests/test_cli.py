@@ -61,6 +61,13 @@ def test_a_query_can_be_stored_as_csv(run, tmp_path):
     assert (tmp_path / "average_reviews.csv" / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("command", ["query", "report"])
+def test_help_says_what_each_choice_returns(capsys, command):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert "late rate per year" in capsys.readouterr().out
+
+
 def test_a_missing_source_is_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["refresh", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "shop_orders is missing" in capsys.readouterr().err

@@ -109,6 +109,19 @@ def test_every_stage_can_be_csv(spark, tmp_path):
     assert_matches_sql(preparation.read_fact(target), same_tables, statement("delivery_fact"))
 
 
+def test_undeclared_columns_are_carried_through_on_request(spark, tmp_path):
+    export = tmp_path / "export"
+    write_csv_export(export, dict.fromkeys(schemas.EXPORT_SCHEMAS, ()) | SMALL_SHOP)
+    (export / "order_items.csv").write_text(f"price,{','.join(schemas.ITEMS.names)}\n9.90,a,1,,s,,")
+    assert "price" not in Sources(spark, export)["order_items"].columns
+    for job in (preparation.extract_and_clean, preparation.clean_directly):
+        target = Warehouse(spark, tmp_path / job.__name__)
+        job(Sources(spark, export, other_columns=True), target, cleaning.STANDARD)
+        fact = preparation.read_fact(target)
+        assert fact.columns == [*schemas.FACT.names, "price"]
+        assert_same_rows(fact.select("order_id", "price"), [("a", "9.90"), ("b", None)])
+
+
 def test_lenient_cleaning_needs_no_products_and_writes_one_table(spark, tmp_path):
     needed = [*schemas.ORDER_TABLES, "shop_customers", "sellers", "geolocation"]
     export = write_csv_export(tmp_path / "export", dict.fromkeys(needed, ()) | SMALL_SHOP)

@@ -158,6 +158,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_only_a_folder_made_for_the_purpose_is_ever_removed(spark, tmp_path):
+    with scratch.materialized(spark.range(3), "numbers") as stored:
+        file = Location(spark, stored.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_for_a_while():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
