@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelpace.jobs.preparation import read_fact
+from parcelpace.jobs.preparation import read_fact_columns
 from parcelpace.operators.sampling import SEED
 from parcelpace.plans import dashboard
 from parcelpace.sources import schemas
@@ -16,12 +16,35 @@ MASTER_EXPORT = "orders_master"
 SUMMARY_EXPORT = "aggregated_summary"
 DRILLDOWN_TABLE = "dashboard_drilldown"
 
+# The columns of the cleaned table that each job reads.
+_COMMON_INPUT = (
+    schemas.PURCHASED,
+    "seller_id",
+    "seller_state",
+    "customer_state",
+    "is_late",
+    "delivery_delay",
+    "review_score",
+)
+SUMMARY_INPUT = (*_COMMON_INPUT, "haversine_distance_km")
+DRILLDOWN_INPUT = (*_COMMON_INPUT, *schemas.ITEM_KEY, "shipping_route")
+MASTER_INPUT = (
+    *DRILLDOWN_INPUT,
+    *schemas.COORDINATES,
+    "seller_city",
+    "customer_city",
+    "actual_delivery_days",
+    "estimated_delivery_days",
+    "haversine_distance_km",
+)
+
 
 def export_orders_master(
     cleaned: Warehouse, target: Warehouse, size: int = dashboard.MASTER_ROWS, seed: int = SEED
 ) -> DataFrame:
     """Export the sample of detail rows, and return it with the item number that the file omits."""
-    sample = materialize(dashboard.orders_master(read_fact(cleaned), size, seed), "sample")
+    fact = read_fact_columns(cleaned, MASTER_INPUT)
+    sample = materialize(dashboard.orders_master(fact, size, seed), "sample")
     # The sample's size is fixed, so it can be the single file that dashboard tools prefer.
     exported = sample.select(*schemas.ORDERS_MASTER.names).coalesce(1)
     target.in_format(CSV).write_for_display(MASTER_EXPORT, exported)
@@ -30,7 +53,8 @@ def export_orders_master(
 
 def export_summary(cleaned: Warehouse, target: Warehouse) -> DataFrame:
     """Export the summary per seller, route and quarter, and return it."""
-    summary = materialize(dashboard.aggregated_summary(read_fact(cleaned)), "summary")
+    fact = read_fact_columns(cleaned, SUMMARY_INPUT)
+    summary = materialize(dashboard.aggregated_summary(fact), "summary")
     target.in_format(CSV).write_for_display(SUMMARY_EXPORT, summary)
     return summary
 
@@ -49,4 +73,5 @@ def roll_up_summary(exports: Warehouse) -> DataFrame:
 
 def publish_drilldown(cleaned: Warehouse, target: Warehouse) -> DataFrame:
     """Store the unsampled detail table and return it."""
-    return target.write(DRILLDOWN_TABLE, dashboard.drilldown(read_fact(cleaned)))
+    fact = read_fact_columns(cleaned, DRILLDOWN_INPUT)
+    return target.write(DRILLDOWN_TABLE, dashboard.drilldown(fact))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,6 +81,11 @@ def read_fact(warehouse: Warehouse, rules: CleaningRules = STANDARD) -> DataFram
     return warehouse.read(FACT_TABLE, rules.schema, other_columns=True)
 
 
+def read_fact_columns(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the stored cleaned table, which may be of any variant that has them."""
+    return warehouse.read(FACT_TABLE, schemas.only(schemas.FACT, columns))
+
+
 def extract(sources: Sources, target: Warehouse) -> ExtractionReport:
     """Join the eight sources and store the merged stage."""
     sources.require(schemas.EXPORT_SCHEMAS)

@@ -20,14 +20,29 @@ from parcelpace.analysis import (
     significance,
     trends,
 )
-from parcelpace.jobs.preparation import read_fact
+from parcelpace.jobs.preparation import read_fact, read_fact_columns
 from parcelpace.models import bootstrap, clusters, hubs, regressions, seller_effects
 from parcelpace.plans import dashboard
+from parcelpace.plans.cleaning import with_journey
 from parcelpace.session import concurrently
+from parcelpace.sources.schemas import COORDINATES, ITEM_KEY, PURCHASED
 from parcelpace.sources.warehouse import Warehouse
 
 Report = Callable[[DataFrame], DataFrame]
 
+# The columns of the cleaned table that each job reads.
+HYPOTHESIS_INPUT = ("is_late", "delivery_delay", "review_score", "seller_state")
+IMPACT_INPUT = ("order_id", "customer_id", "seller_id", "seller_state", "is_late", "review_score")
+EXPLORATION_INPUT = (
+    *ITEM_KEY,
+    *HYPOTHESIS_INPUT,
+    *COORDINATES,
+    PURCHASED,
+    "seller_id",
+    "seller_city",
+    "customer_state",
+)
+
 
 def _by_name(*reports: Report) -> dict[str, Report]:
     return {report.__name__: report for report in reports}
@@ -92,7 +107,8 @@ REPORTS = EXPLORATION | _by_name(
 
 def explore(cleaned: Warehouse, target: Warehouse) -> DataFrame:
     """Publish the tables behind the four dashboards and return the headline figures."""
-    fact = read_fact(cleaned)
+    # Not every variant of the cleaned table has the distance and the route.
+    fact = with_journey(read_fact_columns(cleaned, EXPLORATION_INPUT))
     scorecard = _publish(EXPLORATION, fact, target)["seller_scorecard"]
     _publish(FROM_SCORECARD, scorecard, target)
     return headlines.network_overview(fact, scorecard)
@@ -107,12 +123,12 @@ def publish_reports(
 
 def measure_impact(cleaned: Warehouse) -> DataFrame:
     """What late deliveries cost and how concentrated they are, in one row."""
-    return headlines.delay_impact(read_fact(cleaned))
+    return headlines.delay_impact(read_fact_columns(cleaned, IMPACT_INPUT))
 
 
 def check_hypotheses(cleaned: Warehouse) -> DataFrame:
     """The t-test, the chi-square test and the analysis of variance, one row each."""
-    return significance.hypothesis_test_suite(read_fact(cleaned))
+    return significance.hypothesis_test_suite(read_fact_columns(cleaned, HYPOTHESIS_INPUT))
 
 
 def _publish(

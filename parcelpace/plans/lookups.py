@@ -30,6 +30,7 @@ ROLES = ("customer", "seller")
 class Lookup(Flag):
     """What can be joined to an item. Spark runs a left join even if nothing uses its columns."""
 
+    NONE = 0
     SELLER = auto()
     CUSTOMER = auto()
     COORDINATES = auto()

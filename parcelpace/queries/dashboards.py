@@ -12,34 +12,40 @@ from parcelpace.queries.inputs import cleaned_stage, fact_rows, fresh_warehouse
 
 def exploratory_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline figures, after writing the thirteen tables of the exploration."""
-    return reporting.explore(cleaned_stage(spark, source_dir), fresh_warehouse(spark))
+    cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, reporting.EXPLORATION_INPUT)
+    return reporting.explore(cleaned, fresh_warehouse(spark))
 
 
 def delay_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What late deliveries cost in scores, complaints and lifetime value."""
-    return reporting.measure_impact(cleaned_stage(spark, source_dir))
+    cleaned = cleaned_stage(spark, source_dir, Lookup.SELLER, reporting.IMPACT_INPUT)
+    return reporting.measure_impact(cleaned)
 
 
 def orders_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exported sample of at most 30,000 detail rows."""
-    return exports.export_orders_master(cleaned_stage(spark, source_dir), fresh_warehouse(spark))
+    cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.MASTER_INPUT)
+    return exports.export_orders_master(cleaned, fresh_warehouse(spark))
 
 
 def aggregated_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exported summary per seller, route and quarter."""
-    return exports.export_summary(cleaned_stage(spark, source_dir), fresh_warehouse(spark))
+    cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.SUMMARY_INPUT)
+    return exports.export_summary(cleaned, fresh_warehouse(spark))
 
 
 def summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The summary export regrouped by quarter, by seller state and by seller."""
     target = fresh_warehouse(spark)
-    exports.export_summary(cleaned_stage(spark, source_dir), target)
+    cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.SUMMARY_INPUT)
+    exports.export_summary(cleaned, target)
     return exports.roll_up_summary(target)
 
 
 def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned row beside the figures of its seller state and year."""
-    return exports.publish_drilldown(cleaned_stage(spark, source_dir), fresh_warehouse(spark))
+    cleaned = cleaned_stage(spark, source_dir, Lookup.ROUTE, exports.DRILLDOWN_INPUT)
+    return exports.publish_drilldown(cleaned, fresh_warehouse(spark))
 
 
 def kpi_slices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
-"""The stored stages that queries start from, built from the raw sources on first use.
+"""The inputs that queries start from, built from the raw sources on first use.
 
-In production the cleaning job runs once and reports read its table. Queries on a raw folder get
-the same: a stage is written to the application's scratch folder and serves every later query of
-that application. A stage is built anew once any file of its sources has changed.
+In production the cleaning job runs once and reports read its table. Queries on a raw folder do the
+same once the application has run that job. Until then they start from the delivered items, and
+join only the lookups that they need. Those items and the merged stage are written once to the
+application's scratch folder. Nothing stored is used after a file of its sources has changed.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.jobs.preparation import FACT_TABLE
+from parcelpace.jobs.preparation import FACT_TABLE, clean
 from parcelpace.jobs.refresh import extract_once
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.imputation import fill_with
@@ -22,12 +24,13 @@ from parcelpace.plans import cleaning
 from parcelpace.plans.lookups import Lookup, attach, stored_centroids
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
+from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.scratch import application_folder, scratch_path
 from parcelpace.sources.warehouse import Figures, Warehouse
 
 _ITEMS_TABLE = "delivered_items"
-_merged_lock, _items_lock, _fact_lock = threading.Lock(), threading.Lock(), threading.Lock()
+_merged_lock, _items_lock = threading.Lock(), threading.Lock()
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -44,35 +47,38 @@ def merged_stage(spark: SparkSession, source_dir: str) -> Warehouse:
     return stage
 
 
-def cleaned_stage(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A warehouse that holds the cleaned table of the sources."""
-    sources = Sources(spark, source_dir)
-    stage = _stage_of(sources)
+def run_cleaning(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Run the cleaning job, and leave word for later queries where its table lies."""
+    sources, target = Sources(spark, source_dir), fresh_warehouse(spark)
+    version = sources.fingerprint(schemas.EXPORT_SCHEMAS)
+    clean(merged_stage(spark, source_dir), target)
+    _cleaning_note(sources).write_json({"folder": target.folder.path, "sources": version})
+    return target
 
-    def build() -> Figures:
-        stage.write(FACT_TABLE, _derived_rows(sources, Lookup.ALL).select(*schemas.FACT.names))
-        return {}
 
-    with _fact_lock:
-        stage.run_once([FACT_TABLE], sources.fingerprint(schemas.EXPORT_SCHEMAS), build)
+def cleaned_stage(
+    spark: SparkSession, source_dir: str, lookups: Lookup, columns: Sequence[str]
+) -> Warehouse:
+    """A warehouse whose cleaned table has at least these columns, which these lookups give."""
+    sources = Sources(spark, source_dir)
+    stage = _already_cleaned(sources)
+    if stage is None:
+        stage = fresh_warehouse(spark)
+        stage.write(FACT_TABLE, _derived_rows(sources, lookups).select(*columns))
     return stage
 
 
 def fact_rows(spark: SparkSession, source_dir: str, lookups: Lookup = Lookup.ALL) -> DataFrame:
-    """The rows of the cleaned table, with at least the columns that these lookups give.
-
-    They come from the stored cleaned table if a job has already needed one. Otherwise only the
-    named lookups are joined, which is far cheaper than storing the table for a single report.
-    """
+    """The rows of the cleaned table, with at least the columns that these lookups give."""
     sources = Sources(spark, source_dir)
-    if _stage_of(sources).location(FACT_TABLE).exists():
-        return cleaned_stage(spark, source_dir).scan(FACT_TABLE, schemas.FACT)
-    return _derived_rows(sources, lookups)
+    stage = _already_cleaned(sources)
+    return stage.scan(FACT_TABLE, schemas.FACT) if stage else _derived_rows(sources, lookups)
 
 
 def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of the cleaned table with what orders, items and reviews alone tell."""
-    return _trimmed(*_staged_items(Sources(spark, source_dir)))
+    rows = fact_rows(spark, source_dir, Lookup.NONE)
+    return rows.drop(*(set(schemas.FACT.names) - set(schemas.DELIVERED_ITEMS.names)))
 
 
 def untrimmed_rows(spark: SparkSession, source_dir: str, lookups: Lookup) -> DataFrame:
@@ -82,6 +88,17 @@ def untrimmed_rows(spark: SparkSession, source_dir: str, lookups: Lookup) -> Dat
     return attach(items, sources, lookups)
 
 
+def _already_cleaned(sources: Sources) -> Warehouse | None:
+    note = _cleaning_note(sources).read_json()
+    if note is None or note["sources"] != sources.fingerprint(schemas.EXPORT_SCHEMAS):
+        return None
+    return Warehouse(sources.spark, note["folder"])
+
+
+def _cleaning_note(sources: Sources) -> Location:
+    return _stage_of(sources).folder / "_cleaned.json"
+
+
 def _derived_rows(sources: Sources, lookups: Lookup) -> DataFrame:
     inputs = [
         lambda: sources.require(lookups.tables),
@@ -89,8 +106,9 @@ def _derived_rows(sources: Sources, lookups: Lookup) -> DataFrame:
         lambda: stored_centroids(sources) if Lookup.COORDINATES in lookups else None,
     ]
     _, (items, cutoff), centroids = concurrently(sources.spark, inputs)
+    kept = trim_above(items, cleaning.TRIMMED_COLUMN, cutoff).rows.drop(cleaning.WEIGHT)
     steps = [
-        lambda: attach(_trimmed(items, cutoff), sources, lookups, centroids),
+        lambda: attach(kept, sources, lookups, centroids),
         lambda: _product_medians(items, sources) if Lookup.MEASURES in lookups else {},
     ]
     rows, medians = concurrently(sources.spark, steps)
@@ -115,10 +133,6 @@ def _staged_items(sources: Sources) -> tuple[DataFrame, float | None]:
     return stage.scan(_ITEMS_TABLE, schemas.DELIVERED_ITEMS), figures["cutoff_days"]
 
 
-def _trimmed(items: DataFrame, cutoff: float | None) -> DataFrame:
-    return trim_above(items, cleaning.TRIMMED_COLUMN, cutoff).rows
-
-
 def _stage_of(sources: Sources) -> Warehouse:
     """The folder is named after the present version of the orders, items and reviews."""
     version = sources.fingerprint(schemas.ORDER_TABLES)

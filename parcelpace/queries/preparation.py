@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpace.jobs import preparation, refresh
 from parcelpace.operators.profiling import null_profile
 from parcelpace.plans import cleaning, merge, quality
-from parcelpace.queries.inputs import fresh_warehouse, merged_stage, order_rows
+from parcelpace.queries.inputs import fresh_warehouse, merged_stage, order_rows, run_cleaning
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ITEM_KEY, ORDER_TABLES
@@ -23,9 +23,7 @@ def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per delivered order item, with its delay, distance and route."""
-    target = fresh_warehouse(spark)
-    preparation.clean(merged_stage(spark, source_dir), target)
-    return preparation.read_fact(target)
+    return preparation.read_fact(run_cleaning(spark, source_dir))
 
 
 def delivery_fact_imputed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import sellers, significance
-from parcelpace.jobs.reporting import check_hypotheses
+from parcelpace.jobs.reporting import HYPOTHESIS_INPUT, check_hypotheses
 from parcelpace.jobs.scoring import score_late_risk
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
 from parcelpace.plans.lookups import Lookup
@@ -16,7 +16,7 @@ from parcelpace.sources.scratch import scratch_path
 
 def hypothesis_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch's t-test, the chi-square test and the analysis of variance together."""
-    return check_hypotheses(cleaned_stage(spark, source_dir))
+    return check_hypotheses(cleaned_stage(spark, source_dir, Lookup.SELLER, HYPOTHESIS_INPUT))
 
 
 def student_t_test(spark: SparkSession, source_dir: str) -> DataFrame:

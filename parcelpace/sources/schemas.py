@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     BooleanType,
@@ -40,6 +40,7 @@ PRODUCT_MEASURES = (
     "product_width_cm",
 )
 PRODUCT_ATTRIBUTES = ("product_category_name", *PRODUCT_MEASURES)
+COORDINATES = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
 REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
 
 
@@ -57,6 +58,11 @@ def _parsed(schema: StructType, times: Collection[str]) -> StructType:
     return _schema(schema, **dict.fromkeys(times, _TIME))
 
 
+def only(schema: StructType, names: Iterable[str]) -> StructType:
+    """The named columns of a schema."""
+    return StructType([schema[name] for name in names])
+
+
 def quarantine_of(schema: StructType) -> StructType:
     """The schema of the rejected rows of a table."""
     return _schema(schema, bad_columns=_TEXT)
@@ -110,16 +116,7 @@ ORDER_TABLES = ("shop_orders", "order_items", "order_reviews")
 SOURCE_SCHEMAS = EXPORT_SCHEMAS | {"state_regions": STATE_REGIONS, "order_updates": ORDER_UPDATES}
 
 MERGED = _schema(
-    ORDERS,
-    ITEMS,
-    CUSTOMERS,
-    SELLERS,
-    PRODUCTS,
-    REVIEWS,
-    customer_lat=_DOUBLE,
-    customer_lng=_DOUBLE,
-    seller_lat=_DOUBLE,
-    seller_lng=_DOUBLE,
+    ORDERS, ITEMS, CUSTOMERS, SELLERS, PRODUCTS, REVIEWS, **dict.fromkeys(COORDINATES, _DOUBLE)
 )
 
 _LEAD_TIMES = _schema(

@@ -16,7 +16,7 @@ from parcelpace.sources import schemas
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.warehouse import Warehouse
-from tests.marketplace import MALFORMED_TIMES, item, order
+from tests.marketplace import MALFORMED_TIMES, item, messy_marketplace, order
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -172,11 +172,18 @@ def test_a_refresh_redoes_just_what_is_unfinished_damaged_or_stale(spark, tmp_pa
     assert run() == [0, 1, 1, 1, 1, 1, 1, 1]
 
 
+def test_rows_derived_for_a_report_are_those_of_the_cleaned_table(spark, tmp_path):
+    source_dir = write_sources(tmp_path, **messy_marketplace())
+    rows = inputs.fact_rows(spark, source_dir).select(*schemas.FACT.names)
+    assert_matches_sql(rows, duckdb_over(source_dir), statement("delivery_fact"))
+
+
 def test_queries_share_their_stages_until_a_source_changes(spark, tmp_path):
     source_dir = write_sources(tmp_path, **SMALL_SHOP)
-    inputs.cleaned_stage(spark, source_dir)
-    first, second = (inputs.fact_rows(spark, source_dir) for _ in range(2))
+    first, second = (inputs.order_rows(spark, source_dir) for _ in range(2))
     assert first.inputFiles() == second.inputFiles()
+    cleaned = preparation.read_fact(inputs.run_cleaning(spark, source_dir))
+    assert inputs.fact_rows(spark, source_dir).inputFiles() == cleaned.inputFiles()
 
     write_parquet(
         tmp_path / "sellers.parquet", "sellers", [{"seller_id": "s", "seller_state": "CC"}]

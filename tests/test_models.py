@@ -24,7 +24,7 @@ CUTOFF = pd.Timestamp(forecasts.BACKTEST_FROM)
 
 @pytest.fixture(scope="module")
 def fact(spark, sample_dir):
-    inputs.cleaned_stage(spark, sample_dir)
+    inputs.run_cleaning(spark, sample_dir)
     return inputs.fact_rows(spark, sample_dir)
 
 

@@ -10,7 +10,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from parcelpace.queries import dashboards
 from parcelpace.queries.catalog import QUERIES
 from parcelpace.queries.statements import statement, statement_names
 from tests.support import (
@@ -22,6 +21,8 @@ from tests.support import (
 )
 
 STATED = [name for name in QUERIES if name in statement_names()]
+CLEANING = ["delivery_fact"]
+OTHERS = [name for name in STATED if name not in CLEANING]
 
 
 def checked(spark, source_dir, names):
@@ -38,17 +39,15 @@ def checked(spark, source_dir, names):
 
 @pytest.fixture(scope="module")
 def on_sample_tables(spark, sample_dir):
-    return checked(spark, sample_dir, STATED)
+    """After the cleaning job, the reports read its table."""
+    return checked(spark, sample_dir, CLEANING) | checked(spark, sample_dir, OTHERS)
 
 
 @pytest.fixture(scope="module")
 def on_messy_tables(spark, messy_dir):
-    # Run before the dashboard jobs have stored the cleaned table, the reports must also prove
-    # that they ask for all the lookups they need.
-    jobs = [name for name in STATED if hasattr(dashboards, name) and name != "kpi_slices"]
-    reports = [name for name in STATED if name not in jobs]
+    """Before the cleaning job, the reports must ask for all the lookups that they need."""
     with configured(spark, AS_IF_LARGE):
-        return checked(spark, messy_dir, reports) | checked(spark, messy_dir, jobs)
+        return checked(spark, messy_dir, OTHERS) | checked(spark, messy_dir, CLEANING)
 
 
 @pytest.mark.parametrize("name", STATED)

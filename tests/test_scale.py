@@ -39,7 +39,7 @@ def test_a_report_reads_only_its_columns_and_shuffles_only_sums(spark, sample_di
 
 
 def test_the_drilldown_does_not_shuffle_the_rows(spark, sample_dir):
-    inputs.cleaned_stage(spark, sample_dir)
+    inputs.run_cleaning(spark, sample_dir)
     assert shuffle_keys(dashboard.drilldown(inputs.fact_rows(spark, sample_dir))) == []
 
 
