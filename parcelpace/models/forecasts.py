@@ -12,6 +12,7 @@ from parcelpace.functions.columns import present
 from parcelpace.functions.numbers import rounded
 from parcelpace.functions.times import days_between, whole_days_between
 from parcelpace.models.duration import DurationModel
+from parcelpace.operators.grouping import latest_per_key
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, ITEM_KEY, PROMISED, PURCHASED
 
 BACKTEST_FROM = date(2018, 6, 1)
@@ -23,8 +24,7 @@ _AGE = "years_ago"
 
 def train_late_risk(fact: DataFrame, path: str) -> DurationModel:
     """Learn how long parcels spend with the carrier, and save the model."""
-    features, days = _known_at_purchase(), days_between(HANDED_OVER, DELIVERED)
-    return DurationModel.fit(fact.withColumns(features), days, list(features), _STATES, path)
+    return _fit(fact, days_between(HANDED_OVER, DELIVERED), _known_at_purchase(), _STATES, path)
 
 
 def with_late_probability(items: DataFrame, model: DurationModel) -> DataFrame:
@@ -44,8 +44,7 @@ def train_eta(fact: DataFrame, path: str) -> DurationModel:
     """
     latest = fact.agg(F.max(PURCHASED)).scalar()
     features = _known_at_purchase() | {_AGE: days_between(PURCHASED, latest) / 365}
-    days, keys = F.col("actual_delivery_days"), (*_STATES, "seller_id")
-    return DurationModel.fit(fact.withColumns(features), days, list(features), keys, path)
+    return _fit(fact, F.col("actual_delivery_days"), features, (*_STATES, "seller_id"), path)
 
 
 def with_predicted_days(
@@ -73,6 +72,15 @@ def backtest_eta(fact: DataFrame, path: str, since: date = BACKTEST_FROM) -> Dat
     )
 
 
+def _fit(
+    fact: DataFrame, days: Column, features: dict[str, Column], keys: tuple[str, ...], path: str
+) -> DurationModel:
+    """An order arrives as a whole, so it is one observation, for which its heaviest item stands."""
+    items = fact.withColumns(features).select(*ITEM_KEY, *features, *keys, days.alias("days"))
+    orders = latest_per_key(items, ["order_id"], ["log_weight", "order_item_id"])
+    return DurationModel.fit(orders, F.col("days"), list(features), keys, path)
+
+
 def _split(fact: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
     moment = F.lit(since.isoformat()).cast("timestamp_ntz")
     past = fact.where((F.col(PURCHASED) < moment) & (F.col(DELIVERED) < moment))

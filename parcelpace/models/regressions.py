@@ -6,8 +6,6 @@ fits, one count per day of lateness for the logistic fit. Only those leave the c
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +73,8 @@ def bad_review_odds(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
     n = int(bad.sum() + good.sum())
     if _outcomes_overlap(days, bad, good):
         design = np.column_stack([np.ones_like(days), days > 0, days])
-        weights = _maximize_likelihood(design, bad, good).tolist()
-        terms = [(term, n, w, math.exp(w)) for term, w in zip(_LOGISTIC_TERMS, weights)]
+        weights = _maximize_likelihood(design, bad, good)
+        terms = [(term, n, w, np.exp(w)) for term, w in zip(_LOGISTIC_TERMS, weights)]
     else:
         terms = [(term, n, None, None) for term in _LOGISTIC_TERMS]
     return small_table(fact.sparkSession, terms, _LOGISTIC_FIT)

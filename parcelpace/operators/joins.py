@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Adaptive execution cannot split the inner side of an outer join, does not act on streams, and
-steps in only above a size threshold. These joins find the hot keys themselves. The rows of such a
-key are dealt into slices, and what they join to is repeated for every slice.
+Adaptive execution cannot split the inner side of an outer join, does not act on stateful streams,
+and steps in only above a size threshold. These joins find the hot keys themselves. The rows of such
+a key are dealt into slices, and what they join to is repeated for every slice.
 """
 
 from __future__ import annotations

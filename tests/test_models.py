@@ -94,7 +94,7 @@ def test_the_logistic_fit_is_where_the_likelihood_is_flat(fact, frame):
     design = np.column_stack([np.ones(len(rows)), rows.is_late, rows.delivery_delay.clip(lower=0)])
     chance = 1 / (1 + np.exp(-design @ [term.coefficient for term in terms]))
     assert np.abs(design.T @ ((rows.review_score <= 2) - chance)).max() < 1e-4
-    assert all(t.n == len(rows) and t.odds_ratio == math.exp(t.coefficient) for t in terms)
+    assert all(t.n == len(rows) and t.odds_ratio == np.exp(t.coefficient) for t in terms)
 
 
 @pytest.mark.parametrize(
@@ -277,6 +277,17 @@ def test_forecasts_see_neither_the_outcome_nor_the_layout(fact, tmp_path, backte
     )
 
 
+def test_a_huge_order_counts_once_in_training(fact, tmp_path):
+    first_order = fact.orderBy(PURCHASED).first().order_id
+    more_items = fact.where(F.col("order_id") == first_order).withColumns(
+        {"order_item_id": F.explode(F.sequence(F.lit(-3000), F.lit(-1)))}
+    )
+    assert_same_rows(
+        forecasts.backtest_eta(fact.union(more_items), tmp_path / "huge"),
+        forecasts.backtest_eta(fact, tmp_path / "plain"),
+    )
+
+
 def test_a_saved_model_scores_unseen_and_missing_values(spark, fact, tmp_path):
     trained = forecasts.train_eta(fact, tmp_path / "model")
     new_items = fact_of(
