@@ -1,12 +1,15 @@
 """Stored tables that follow the feed of order changes instead of being rebuilt.
 
-Each is filled once by ``load``. If a later update is stopped, run it again with the same input.
+Each is filled once by ``load``. If a later update is stopped, run it again; the feed may have
+grown in the meantime, but must still hold the changes of the stopped run.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,8 +151,8 @@ class StoredFact:
         )
         items = self._items.read()
         basis = _Basis.of(items)
-        self._fact.replace(basis.cleaned(items))
-        self._basis_file.write_json(asdict(basis))
+        with self._moving_to(basis):
+            self._fact.replace(basis.cleaned(items))
 
     def refresh(self, sources: Sources, updates: DataFrame) -> RefreshReport:
         """Apply order changes. The sources other than the orders must be those of ``load``."""
@@ -188,11 +191,18 @@ class StoredFact:
         before, after = in_doubt(self.read()), basis.cleaned(in_doubt(items))
         with materialized(row_changes(before, after, schemas.ITEM_KEY), "changes") as changes:
             counts = dict(changes.groupBy("change").count().collect())
-            if counts:
-                self._fact.merge(changes, deleted=F.col("change") == DELETE)
-        self._basis_file.write_json(asdict(basis))
+            with self._moving_to(basis):
+                if counts:
+                    self._fact.merge(changes, deleted=F.col("change") == DELETE)
         return RefreshReport(*(counts.get(change, 0) for change in (INSERT, UPDATE, DELETE)))
 
+    @contextmanager
+    def _moving_to(self, basis: _Basis) -> Iterator[None]:
+        """While the table is written its basis is unknown, so after a stop all rows are checked."""
+        self._basis_file.write_json({})
+        yield
+        self._basis_file.write_json(asdict(basis))
+
 
 class StoredSummary:
     """The dashboard summary in one folder per quarter, of which only the open ones are rewritten.

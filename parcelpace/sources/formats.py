@@ -106,31 +106,29 @@ def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) ->
     # alone, such as the geocoded points, are split among tasks.
     non_text = {field.name for field in schema if not isinstance(field.dataType, StringType)}
     may_span_lines = not non_text.issuperset(layout.header)
-    positions = [f"field_{position}" for position in range(len(layout.header))]
-    text = (
-        files[0]
-        .spark.read.schema(StructType([StructField(name, StringType()) for name in positions]))
-        .options(**_DIALECT, multiLine=may_span_lines, lineSep=layout.line_end)
-        .csv([file.path for file in files])
-    )
-    others = [name for name in dict.fromkeys(layout.header) if name and name not in schema.names]
-    fields = [*schema, *(StructField(name, StringType()) for name in others)]
-    return text.selectExpr(
-        *(_conversion(positions[layout.header.index(field.name)], field) for field in fields)
-    )
-
-
-def _conversion(text: str, field: StructField) -> str:
+    names = [
+        name if name and name not in layout.header[:position] else f"column_{position}"
+        for position, name in enumerate(layout.header)
+    ]
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    reader = files[0].spark.read.options(**_DIALECT, multiLine=may_span_lines)
+    text = reader.csv([file.path for file in files], as_text, lineSep=layout.line_end)
+    others = (_quoted(name) for name in names if name not in schema.names)
+    return text.selectExpr(*map(_conversion, schema), *others)
+
+
+def _conversion(field: StructField) -> str:
     """SQL that converts a column of text, and fails on a value of another type."""
+    text = _quoted(field.name)
     if isinstance(field.dataType, StringType):
-        return f"{text} AS {_quoted(field.name)}"
+        return text
     kind, spellings = field.dataType.simpleString(), [text]
     if isinstance(field.dataType, IntegralType):
         # Tools without nullable integers spell a score of 4 as 4.0.
         spellings.append(rf"regexp_replace({text}, r'\.0*\z', '')")
     attempts = ", ".join(f"try_cast({spelling} AS {kind})" for spelling in spellings)
     refusal = f"raise_error('Column {field.name} holds a value that is not {kind}: ' || {text})"
-    return f"if({text} IS NULL, NULL, coalesce({attempts}, {refusal})) AS {_quoted(field.name)}"
+    return f"if({text} IS NULL, NULL, coalesce({attempts}, {refusal})) AS {text}"
 
 
 def _quoted(name: str) -> str:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from parcelpace import __version__
 from parcelpace.errors import TableError
 from parcelpace.sources.formats import FORMATS, PARQUET, WRITE_OPTIONS, display_name, read_table
 from parcelpace.sources.location import Location, fingerprint
@@ -73,9 +74,10 @@ class Warehouse:
         """Run a stage that writes ``tables``, unless it has already finished for these inputs.
 
         A receipt, written last, holds the stage's figures and fingerprints of what it read and
-        wrote. The stage runs again if it was stopped, if ``inputs`` differs, or if one of its
-        tables has been replaced or damaged since.
+        wrote. The stage runs again if it was stopped, if ``inputs`` or the library's version
+        differs, or if one of its tables has been replaced or damaged since.
         """
+        inputs = f"{inputs}, read by version {__version__}"
         locations = [self.location(name) for name in tables]
         receipt_file = locations[0] / "_receipt.json"
         receipt = receipt_file.read_json()

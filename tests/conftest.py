@@ -14,6 +14,19 @@ from parcelpace.session import build_session
 from tests.marketplace import messy_marketplace
 from tests.support import AS_IF_LARGE, configured, write_sources
 
+# Thousands of tiny plans finish sooner with small buffers and without the optimizing compiler.
+FOR_TINY_TABLES = {
+    "spark.broadcast.blockSize": "256k",
+    "spark.broadcast.compress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
+    "spark.shuffle.compress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "5",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,11 +35,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # Clocks here jumped at midnight during the years of the data. No result may notice.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        # Thousands of tiny plans finish sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "6g",
-        "spark.buffer.pageSize": "2m",
-        "spark.sql.artifact.isolation.enabled": "false",
+        **FOR_TINY_TABLES,
     }
     session = build_session("local[*]", settings)
     yield session

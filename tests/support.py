@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -47,6 +47,11 @@ def stop(*_: Any) -> None:
     raise Stopped
 
 
+def then_stop(write: Callable[..., Any]) -> Callable[..., None]:
+    """A write that succeeds, right after which the job is killed."""
+    return lambda *args, **kwargs: stop(write(*args, **kwargs))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""

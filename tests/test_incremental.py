@@ -21,6 +21,7 @@ from tests.support import (
     fact_of,
     stop,
     table_of,
+    then_stop,
     write_sources,
 )
 
@@ -81,6 +82,21 @@ def test_a_refresh_reaches_untouched_orders_and_survives_a_stop(spark, tmp_path,
     assert stored.refresh(sources, updates) == RefreshReport(0, 0, 0)
 
 
+def test_a_refresh_stopped_after_its_write_can_be_rerun_on_a_longer_feed(
+    spark, tmp_path, monkeypatch
+):
+    source_dir = write_sources(tmp_path / "sources", shop_orders=[order("a"), order("slow", 50)])
+    feed = [update(1, 1, order("slower", 90)), update(2, 2, order("slower", None))]
+    sources, stored = Sources(spark, source_dir), StoredFact(spark, tmp_path / "stored")
+    stored.load(sources)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(stored._fact, "merge", then_stop(stored._fact.merge))
+        stored.refresh(sources, table_of(spark, feed[:1], schemas.ORDER_UPDATES))
+    assert_same_rows(stored.read().select("order_id"), [("a",), ("slow",)])
+    stored.refresh(sources, table_of(spark, feed, schemas.ORDER_UPDATES))
+    assert_same_rows(stored.read().select("order_id"), [("a",)])
+
+
 def test_the_refreshed_summary_is_old_where_closed_and_new_where_open(spark, messy_dir):
     old = duckdb_over(messy_dir).execute(statement("aggregated_summary")).fetchall()
     new = duckdb_after_updates(messy_dir).execute(statement("aggregated_summary")).fetchall()

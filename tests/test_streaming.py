@@ -20,8 +20,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     duckdb_over,
-    stop,
     table_of,
+    then_stop,
     write_parquet,
     write_sources,
 )
@@ -36,11 +36,6 @@ JOBS = {
 }
 
 
-def then_stop(write):
-    """A write that succeeds, after which the job dies before its batch is checkpointed."""
-    return lambda *args, **kwargs: stop(write(*args, **kwargs))
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_survives_a_crash_and_late_files(spark, tmp_path, monkeypatch, name):
     job_class, followed = JOBS[name]
