@@ -37,6 +37,7 @@ def product_sensitivity(
             mean_delay().alias("avg_delay"),
         )
     )
+    # The groups are the catalogue's categories times the bands, however many rows there are.
     all_groups = Window.partitionBy()
     overall = percent(F.sum("late_orders").over(all_groups), F.sum("total_orders").over(all_groups))
     relative_risk = ratio("late_rate_pct", overall).alias("relative_risk")

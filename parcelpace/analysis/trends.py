@@ -1,4 +1,4 @@
-"""How lateness develops over time."""
+"""How lateness develops over time. Windows here run over sums per period, never over rows."""
 
 from __future__ import annotations
 

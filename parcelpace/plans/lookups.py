@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions.columns import ColumnOrName
 from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import summarize
-from parcelpace.operators.imputation import fill_with, fill_with_group_median, overall_medians
+from parcelpace.operators.imputation import fill_by_group, fill_with, group_medians, overall_medians
 from parcelpace.operators.joins import even_among_copies, join_lookup
 from parcelpace.operators.profiling import without_nan
 from parcelpace.session import concurrently
@@ -149,7 +149,11 @@ def complete_catalogue(products: DataFrame, translation: DataFrame) -> DataFrame
     """
     catalogue = translate_categories(without_nan(products), translation)
     gaps = sum(F.col(name).isNull().cast("int") for name in PRODUCT_MEASURES)
+    passes = [
+        lambda: group_medians(catalogue, "product_category_name", PRODUCT_MEASURES),
+        lambda: overall_medians(catalogue, PRODUCT_MEASURES),
+    ]
+    by_category, overall = concurrently(products.sparkSession, passes)
     rows = catalogue.withColumn("filled_values", gaps)
-    rows = fill_with_group_median(rows, "product_category_name", PRODUCT_MEASURES)
-    rows = fill_with(rows, overall_medians(catalogue, PRODUCT_MEASURES))
+    rows = fill_with(fill_by_group(rows, "product_category_name", by_category), overall)
     return rows.withColumn("filled_values", F.col("filled_values") - gaps)

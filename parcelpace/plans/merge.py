@@ -22,6 +22,11 @@ def merged_orders(sources: Sources, centroids: DataFrame) -> DataFrame:
 
 
 def preview(merged: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows by order, item and review, whatever order they are stored in."""
+    """The first rows by order, item and review, whatever order they are stored in.
+
+    Their orders are found from that column alone, so that the scan of the others can skip ahead.
+    """
+    first_orders = merged.select("order_id").orderBy("order_id").limit(rows).collect()
+    candidates = merged.where(merged.order_id.isin([row.order_id for row in first_orders]))
     order = (merged[name].asc_nulls_last() for name in (*ITEM_KEY, "review_id"))
-    return merged.orderBy(*order).limit(rows)
+    return candidates.orderBy(*order).limit(rows)

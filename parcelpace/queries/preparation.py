@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.jobs import preparation, refresh
 from parcelpace.operators.profiling import null_profile
 from parcelpace.plans import cleaning, merge, quality
 from parcelpace.queries.inputs import fresh_warehouse, merged_stage, order_rows, run_cleaning
+from parcelpace.session import concurrently
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ITEM_KEY, ORDER_TABLES
@@ -80,8 +83,12 @@ def centroid_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def variant_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The items on which standard and lenient cleaning disagree."""
+    variants = (partial(rows, spark, source_dir) for rows in (order_rows, _lenient_rows))
+    return quality.variant_differences(*concurrently(spark, variants))
+
+
+def _lenient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Sources(spark, source_dir).require(ORDER_TABLES)
     items = cleaning.items_from_sources(*tables.values(), cleaning.LENIENT)
     compared = items.select(*ITEM_KEY, "review_id", "delivery_delay", cleaning.TRIMMED_COLUMN)
-    lenient = cleaning.trim_slowest(materialize(compared, "lenient"), cleaning.LENIENT)
-    return quality.variant_differences(order_rows(spark, source_dir), lenient.rows)
+    return cleaning.trim_slowest(materialize(compared, "lenient"), cleaning.LENIENT).rows
