@@ -11,8 +11,9 @@ from parcelpace.plans import cleaning, dashboard
 from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.queries import inputs, timeline
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.schemas import ORDER_TABLES
-from tests.support import plan_of
+from parcelpace.sources.schemas import ORDER_TABLES, PURCHASED
+from tests.marketplace import order
+from tests.support import plan_of, write_sources
 
 
 def shuffle_keys(rows):
@@ -21,6 +22,12 @@ def shuffle_keys(rows):
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def columns_read(plan):
+    """The columns of the plan's only scan."""
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return {field.split(":")[0] for field in schema.split(",")}
+
+
 def test_cleaning_shuffles_each_source_once_and_reads_no_comments(spark, sample_dir, as_if_large):
     tables = Sources(spark, sample_dir).require(ORDER_TABLES)
     items = cleaning.items_from_sources(*tables.values())
@@ -29,13 +36,19 @@ def test_cleaning_shuffles_each_source_once_and_reads_no_comments(spark, sample_
     assert "review_comment" not in plan_of(items)
 
 
-def test_a_report_reads_only_its_columns_and_shuffles_only_sums(spark, sample_dir):
-    plan = plan_of(timeline.yearly_performance(spark, sample_dir))
-    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert len(schema.split(",")) == 4
-    assert "LessThanOrEqual(actual_delivery_days" in plan
-    assert "partial_count" in plan
-    assert "Join" not in plan
+def test_a_report_reads_only_its_columns_and_shuffles_only_sums(spark, tmp_path):
+    source_dir = write_sources(tmp_path, shop_orders=[order("a")])
+    from_items = plan_of(timeline.yearly_performance(spark, source_dir))
+    inputs.run_cleaning(spark, source_dir)
+    from_cleaned_table = plan_of(timeline.yearly_performance(spark, source_dir))
+
+    needed = {PURCHASED, "delivery_delay", "is_late"}
+    assert columns_read(from_cleaned_table) == needed
+    assert columns_read(from_items) == needed | {"actual_delivery_days"}
+    assert "LessThanOrEqual(actual_delivery_days" in from_items
+    for plan in (from_items, from_cleaned_table):
+        assert "partial_count" in plan
+        assert "Join" not in plan
 
 
 def test_the_drilldown_does_not_shuffle_the_rows(spark, sample_dir):
