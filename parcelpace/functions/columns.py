@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,6 +17,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the table's own."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])

@@ -7,14 +7,15 @@ a key are dealt into slices, and what they join to is repeated for every slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from parcelpace.functions.columns import ColumnOrName, all_of, holds, present
+from parcelpace.functions.columns import ColumnOrName, all_of, holds, present, unused_name
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
@@ -24,41 +25,26 @@ _SLICES_PER_PARTITION = 8
 _SLICE = "_slice"
 
 
-def hot_keys(
-    tables: Sequence[DataFrame], key: str, min_rows: int = MIN_HOT_ROWS
-) -> list[list[Any]]:
+def hot_keys(tables: Sequence[DataFrame], key: str) -> list[list[Any]]:
     """The keys, null included, that would each fill more than an average partition of the tables.
 
     Each is listed under the table that holds most of its rows. There are fewer such keys than
-    shuffle partitions. Rows are first counted per hash bucket, which shuffles next to nothing;
-    single keys are counted only in overfull buckets, and usually there is none.
+    shuffle partitions.
     """
-    partitions = _shuffle_partitions(tables[0])
-    keys = reduce(
-        DataFrame.union,
-        (table.select(key, F.lit(index).alias("table")) for index, table in enumerate(tables)),
-    )
-    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    bucket_rows = dict(keys.groupBy(bucket).count().collect())
-    limit = max(min_rows, sum(bucket_rows.values()) / partitions)
-    overfull = [number for number, count in bucket_rows.items() if count > limit]
-    if not overfull:
-        return [[] for _ in tables]
-    hot = (
-        keys.where(bucket.isin(overfull))
-        .groupBy(key, "table")
-        .count()
-        .groupBy(key)
-        .agg(F.sum("count").alias("rows"), F.max_by("table", "count").alias("table"))
-        .where(F.col("rows") > limit)
-        .collect()
-    )
-    return [[row[key] for row in hot if row.table == index] for index in range(len(tables))]
+    hot = _census(tables, F.col(key))
+    return [[row.key for row in hot if row.table == index] for index in range(len(tables))]
 
 
-def slice_count(rows: DataFrame) -> int:
-    """Enough slices for a hot key to reach all partitions evenly."""
-    return _shuffle_partitions(rows) * _SLICES_PER_PARTITION
+def slice_count(rows: DataFrame, share: float = 1.0) -> int:
+    """Enough slices to even out a key that holds this share of the rows."""
+    return math.ceil(shuffle_partitions(rows) * _SLICES_PER_PARTITION * share)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles, before any are merged."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
@@ -83,17 +69,24 @@ def join_lookup(
     spread_by: Sequence[ColumnOrName],
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join a table with one row per key: by broadcast if it fits, else splitting hot keys.
+    """Left-join a table with few rows per key: by broadcast if it fits, else splitting hot keys.
 
     Args:
         spread_by: What tells the rows of one key apart.
         census: Where to look for hot keys, by default in the rows. Name a stored table with the
-            same keys if the rows are a stream or costly to compute. It never affects the result.
+            same keys if the rows are costly to compute. It never affects the result.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
-    (hot,) = hot_keys([rows if census is None else census], key)
-    return join_sliced(rows, lookup, key, hot, spread_by, slice_count(rows), "left")
+    # Going by hashes lets a key be of any type. A key that shares a hot hash is split needlessly.
+    hashed = F.xxhash64(key)
+    hot = _census([rows if census is None else census], hashed)
+    if not hot:
+        return rows.join(lookup, key, "left")
+    counts = {row.key: slice_count(rows, row.share) for row in hot}
+    count_of = F.create_map(*(F.lit(part).cast("long") for pair in counts.items() for part in pair))
+    slices = F.when(hashed.isin(list(counts)), count_of[hashed]).otherwise(1).cast("int")
+    return join_sliced(rows, lookup, key, spread_by, slices, "left")
 
 
 def keep_matching(
@@ -112,29 +105,29 @@ def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     The lookup's keys are hashed into a bitmap. That is broadcast, and has at most ``BITMAP_WORDS``
     words however many keys there are; it stops being selective at some tens of millions.
     """
-    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {BITMAP_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
-    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _join_bitmap(rows, lookup, key, "left_semi")
+
+
+def sure_misses(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``likely_matches`` leaves out."""
+    return _join_bitmap(rows, lookup, key, "left_anti")
 
 
 def join_sliced(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    hot: Sequence[Any],
     spread_by: Sequence[ColumnOrName],
-    slices: int,
+    slices: Column | int,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join, of tables or streams, that deals out the rows of given hot keys."""
-    if not hot:
-        return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    own_slice = F.when(is_hot | F.isnull(key), _own_slice(spread_by, slices)).otherwise(0)
-    repeated = lookup.withColumn(_SLICE, F.explode(_slices_to_meet(is_hot, slices)))
-    return rows.withColumn(_SLICE, own_slice).join(repeated, [key, _SLICE], how).drop(_SLICE)
+    """An inner or left join, of tables or streams, that deals each key's rows into slices.
+
+    ``slices`` is one count for all keys, or an expression of the key.
+    """
+    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.lit(slices) - 1)))
+    dealt = rows.withColumn(_SLICE, _own_slice(spread_by, slices))
+    return dealt.join(repeated, [key, _SLICE], how).drop(_SLICE)
 
 
 def join_children(
@@ -181,13 +174,46 @@ def join_matching_nulls(
     return joined.drop(*twins.values())
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    settings = rows.sparkSession.conf
-    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+def _census(tables: Sequence[DataFrame], key: Column) -> list[Row]:
+    """Each hot ``key`` with its ``share`` of all rows and the ``table`` that holds most of them.
+
+    Rows are first counted per hash bucket, which shuffles next to nothing; single keys are counted
+    only in overfull buckets, and usually there is none.
+    """
+    partitions = shuffle_partitions(tables[0])
+    keys = reduce(
+        DataFrame.union,
+        (table.select(key.alias("key"), F.lit(i).alias("table")) for i, table in enumerate(tables)),
+    )
+    bucket = F.pmod(F.xxhash64("key"), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    bucket_rows = dict(keys.groupBy(bucket).count().collect())
+    total = sum(bucket_rows.values())
+    limit = max(MIN_HOT_ROWS, total / partitions)
+    overfull = [number for number, count in bucket_rows.items() if count > limit]
+    if not overfull:
+        return []
+    return (
+        keys.where(bucket.isin(overfull))
+        .groupBy("key", "table")
+        .count()
+        .groupBy("key")
+        .agg(F.sum("count").alias("rows"), F.max_by("table", "count").alias("table"))
+        .where(F.col("rows") > limit)
+        .withColumn("share", F.col("rows") / total)
+        .collect()
+    )
+
+
+def _join_bitmap(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
+    bitmap = lookup.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
+    is_set = (word == F.col(word_name)) & (F.col(bits_name).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
-def _own_slice(spread_by: Sequence[ColumnOrName], slices: int) -> Column:
+def _own_slice(spread_by: Sequence[ColumnOrName], slices: Column | int) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(slices)).cast("int")
 
 

@@ -44,8 +44,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -93,24 +93,28 @@ class Location:
             raise
 
     def write_json(self, content: dict[str, Any]) -> None:
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._file_system.create(self._hadoop_path)) as stream:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and let it go when the application ends."""
-        self._create_new_folder()
+        self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 
     @contextmanager
     def created_for_a_while(self) -> Iterator[None]:
         """Create this folder, which must be new, and let it go at the end of the block."""
-        self._create_new_folder()
+        self.create()
         try:
             yield
         finally:
             self._file_system.delete(self._hadoop_path, True)
 
-    def _create_new_folder(self) -> None:
+    def create(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._hadoop_path)

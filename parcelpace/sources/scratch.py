@@ -60,13 +60,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str, **options: str) -> Iterator[DataFrame]:
     """``materialize`` for a large table that is of no use after the block, and is then freed."""
     folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, label))
     with folder.created_for_a_while():
-        yield _written(rows, str(folder / "rows"))
+        yield _written(rows, str(folder / "rows"), **options)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

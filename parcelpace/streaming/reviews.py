@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpace.functions.labels import is_bad_review
-from parcelpace.operators.joins import hot_keys, join_sliced, slice_count
+from parcelpace.operators.joins import join_sliced
 from parcelpace.operators.timestamps import rejected_rows
 from parcelpace.plans.cleaning import latest_reviews
 from parcelpace.plans.lead_times import timed_orders, with_status
@@ -16,6 +14,9 @@ from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.streaming.job import BatchLog, StreamJob, first_arrivals
 
+SLICES_SETTING = "spark.parcelpace.stream.joinSlices"
+DEFAULT_SLICES = 16
+
 
 class LatestReview(StreamJob):
     """Keeps each order's latest review by the cleaning rule, and quarantines malformed ones."""
@@ -45,6 +46,8 @@ class LateBadReviews(StreamJob):
     """Appends every bad review of a late delivery once, whichever of the two arrives first.
 
     Both streams are filtered before they meet, so only late orders and bad reviews become state.
+    Any order may turn hot at any time, so the reviews of every order are dealt into slices, and
+    each late order is repeated for all of them. ``SLICES_SETTING`` says how many there are.
     """
 
     @property
@@ -61,21 +64,18 @@ class LateBadReviews(StreamJob):
         bad_reviews = first_arrivals(
             bad.select("order_id", "review_id", "review_score"), ["order_id", "review_id"]
         )
-        matches = join_sliced(
-            bad_reviews, late_orders, "order_id", spread_by=["review_id"], **self._slicing()
-        )
+        matches = join_sliced(bad_reviews, late_orders, "order_id", ["review_id"], self._slices())
         return [self._start("matches", matches, "append", self.matches.append)]
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _slicing(self) -> dict[str, Any]:
-        """The hot orders as of the first start. The join's state is laid out by them for good."""
-        note = self.folder / "_slicing.json"
-        slicing = note.read_json()
-        if slicing is None:
-            bad_reviews = self._so_far("order_reviews").where(is_bad_review())
-            (hot,) = hot_keys([bad_reviews], "order_id")
-            slicing = {"hot": hot, "slices": slice_count(bad_reviews)}
-            note.write_json(slicing)
-        return slicing
+    def _slices(self) -> int:
+        """The count as of the first start, since the join's state is laid out by it for good."""
+        note = self.folder / "_slices.json"
+        layout = note.read_json()
+        if layout is None:
+            wanted = self.folder.spark.conf.get(SLICES_SETTING, None)
+            layout = {"slices": int(wanted or DEFAULT_SLICES)}
+            note.write_json(layout)
+        return layout["slices"]
