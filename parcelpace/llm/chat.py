@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import ColumnOrName
 from parcelpace.llm.documents import let, text_or_empty
-from parcelpace.operators.joins import shuffle_partitions
+from parcelpace.operators.joins import even_among_copies, join_lookup, shuffle_partitions
+from parcelpace.operators.ranking import running_totals
+from parcelpace.sources.scratch import materialize
 
 TRAINED_ROLE = "assistant"
-EXAMPLES_PER_SHARE = 16
+TURNS_PER_PART = 1024
 _OPEN, _MIDDLE, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _AFTER_BRACKET = r"(\\*+(?:turn|text|/turn)>)"
 
 
 def prefix_examples(
-    conversations: DataFrame, trained_role: str = TRAINED_ROLE, keep_unanswered: bool = False
+    conversations: DataFrame,
+    trained_role: str = TRAINED_ROLE,
+    keep_unanswered: bool = False,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One example per turn of the trained role: all turns up to it, with only that one trainable.
 
@@ -32,47 +37,40 @@ def prefix_examples(
     loss mask as the characters from ``loss_start`` up to ``loss_end``, counted from 0. The mask
     covers no marker.
 
+    Nothing is cut, yet no task holds more than ``turns_per_part`` turns of a conversation: a longer
+    example comes as several rows, whose texts follow each other in the order of ``part``.
+
     Null roles and texts are empty, and rows without a ``conv_id`` are one conversation. Turns are
-    ordered by number, null last, then by role and text; a repeated row is a turn again. Nothing
-    is cut. Since the last example is the whole conversation, that must fit in a row, as any
-    document must. The examples of a long one, which grow with its square, are made by many tasks.
+    ordered by number, null last, then by role and text; a repeated row is a turn again. An empty
+    table gives no examples.
 
     Args:
         keep_unanswered: For a conversation that does not end with a reply, add an example of all
             its turns with an empty mask, so that the examples lose no turn.
     """
-    turn = F.struct(
-        F.isnull("turn"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    turns = F.col("turns")
+    earlier = F.col("part") * turns_per_part
 
     def target(turn: Column, place: Column) -> Column:
-        is_reply = turn.role == trained_role
+        is_reply, count = turn.role == trained_role, earlier + place + 1
         trained = F.when(is_reply, F.length(escape(turn.text))).otherwise(0)
-        is_wanted = is_reply | (F.lit(keep_unanswered) & (place + 1 == F.size(turns)))
-        return F.when(is_wanted, F.struct((place + 1).alias("n_turns"), trained.alias("trained")))
-
-    prepared = whole.select(
-        "conv_id",
-        F.size(turns).alias("length"),
-        F.transform(turns, _written).alias("written"),
-        F.array_compact(F.transform(turns, target)).alias("targets"),
-    )
-    loss_end = F.length("text") - len(_CLOSE)
-    return (
-        _in_shares(prepared)
-        .select("conv_id", "length", "written", F.inline("targets"))
-        .withColumn("text", F.array_join(F.slice("written", 1, F.col("n_turns")), ""))
-        .select(
-            "conv_id",
-            F.col("n_turns").cast("long"),
-            (F.col("n_turns") == F.col("length")).alias("is_last"),
-            "text",
-            (loss_end - F.col("trained")).alias("loss_start"),
-            loss_end.alias("loss_end"),
-        )
-    )
+        is_wanted = is_reply | (F.lit(keep_unanswered) & (count == F.col("length")))
+        return F.when(is_wanted, F.struct(count.alias("n_turns"), trained.alias("trained")))
+
+    written = F.transform("turns", _written)
+    targets = F.array_compact(F.transform("turns", target))
+
+    def last_parts(parts: DataFrame) -> DataFrame:
+        prefix = F.slice("written", 1, (F.col("n_turns") - earlier).cast("int"))
+        prepared = parts.withColumns({"written": written, "targets": targets}).drop("turns")
+        expanded = prepared.select("*", F.inline("targets"))
+        return expanded.withColumn("text", F.array_join(prefix, ""))
+
+    whole, split = _in_parts(conversations, turns_per_part)
+    examples = _with_mask(last_parts(whole))
+    if split is None:
+        return examples
+    contexts = _earlier_parts(split, targets, F.array_join(written, ""))
+    return examples.union(_with_mask(last_parts(split))).union(_with_mask(contexts))
 
 
 def turns_of(text: ColumnOrName = "text") -> Column:
@@ -107,14 +105,51 @@ def _written(turn: Column) -> Column:
     return F.concat(*parts)
 
 
-def _in_shares(prepared: DataFrame) -> DataFrame:
-    """Deal the ``targets`` of long conversations over the cluster; leave the others in place."""
-    is_long = F.col("length") > 2 * EXAMPLES_PER_SHARE
-    firsts = F.sequence(F.lit(0), F.size("targets"), F.lit(EXAMPLES_PER_SHARE))
-    dealt = (
-        prepared.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first") + 1, EXAMPLES_PER_SHARE))
-        .repartition(shuffle_partitions(prepared), "conv_id", "first")
+def _in_parts(conversations: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The sorted ``turns`` of the conversations that are one part, and of the others' parts."""
+    turn = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    turns = conversations.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    gathered = F.sort_array(F.collect_list("turn")).alias("turns")
+    lengths = turns.groupBy("key").agg(F.count("*").alias("length"))
+    long = materialize(lengths.where(F.col("length") > size), "long-conversations")
+    split = None
+    if not long.isEmpty():
+        marked = join_lookup(turns, long, "key", even_among_copies(["turn"]))
+        turns, others = marked.where(F.isnull("length")), marked.where(F.isnotnull("length"))
+        numbered = running_totals(others, ["turn"], {"place": F.lit(1)}, ["key"])
+        part = F.floor((F.col("place") - 1) / size).alias("part")
+        split = materialize(numbered.groupBy("key", "length", part).agg(gathered), "parts")
+    whole = turns.groupBy("key").agg(gathered, F.count("*").alias("length"))
+    return whole.withColumn("part", F.lit(0).cast("long")), split
+
+
+def _earlier_parts(parts: DataFrame, targets: Column, text: Column) -> DataFrame:
+    """For every example, the parts before the one that it ends in. Nothing in them is trained."""
+    source = F.struct("key", "part")
+    wanted = (
+        parts.where("part > 0")
+        .select("key", "length", "part", F.inline(targets))
+        .repartition(shuffle_partitions(parts), "key", "n_turns")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
+        .withColumns({"source": source, "trained": F.lit(0)})
+    )
+    texts = parts.select(source.alias("source"), text.alias("text"))
+    return join_lookup(wanted, texts, "source", ["n_turns"])
+
+
+def _with_mask(examples: DataFrame) -> DataFrame:
+    loss_end = F.length("text") - len(_CLOSE)
+    return examples.select(
+        "key.conv_id",
+        "n_turns",
+        (F.col("n_turns") == F.col("length")).alias("is_last"),
+        "part",
+        "text",
+        (loss_end - F.col("trained")).alias("loss_start"),
+        loss_end.alias("loss_end"),
     )
-    return prepared.where(~is_long).unionByName(dealt.drop("first"))
