@@ -36,10 +36,11 @@ _FURNITURE = frozenset(
 )
 # Words by which a class, id or role names page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies copyright dialog discussion foot"
+    " footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup promo related replies reply responses share side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar".split()
 )
 # Words that turn such a name into a remark on the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
@@ -125,9 +126,9 @@ def _ends_itself(attributes: str) -> bool:
 
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    is_furniture, claim = _declared(tag, attributes)
+    is_furniture, is_header, claim = _declared(tag, attributes)
     # An article's own header holds its headline; some sites wrap a whole page in a form.
-    is_furniture |= tag == "header" and not parent.claim
+    is_furniture |= is_header and not parent.claim
     escapes = tag == "main" or tag == "article" and parent.tag == "form"
     return _Element(
         tag,
@@ -141,19 +142,20 @@ def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element
 
 
 @lru_cache(maxsize=256)
-def _declared(tag: str, attributes: str) -> tuple[bool, int]:
-    """Whether an element says that it is furniture, and its claim to hold the article."""
+def _declared(tag: str, attributes: str) -> tuple[bool, bool, int]:
+    """Whether an element says that it is furniture or a header, and its claim to the article."""
     if tag in ("html", "body"):
-        return False, 0
+        return False, False, 0
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    words_of_names = [set(re.findall("[a-z]+", name)) for name in names]
+    words_of_names = (set(re.findall("[a-z]+", name)) for name in names)
+    words = set().union(*(words for words in words_of_names if not words & _LAYOUT_WORDS))
     is_furniture = (
         tag in _FURNITURE
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
-        or any(words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS for words in words_of_names)
+        or not words.isdisjoint(_FURNITURE_WORDS)
     )
     claimed = [f"<{tag}>", *names] if tag in _CONTAINERS else []
     claims = (rank for rank, name in enumerate(_CLAIMS, 1) if any(map(name.fullmatch, claimed)))
-    return is_furniture, max(claims, default=0)
+    return is_furniture, "header" in {tag, *words}, max(claims, default=0)

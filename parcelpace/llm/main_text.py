@@ -32,7 +32,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_GOOD, _BAD, _NEARLY_GOOD, _OPEN = "good", "bad", "nearly good", "open"
+_GOOD, _BAD = "good", "bad"
+_NEARLY_GOOD, _SHORT, _DOUBTFUL = "nearly good", "short", "doubtful"
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add ``text``, the good blocks of ``html`` joined by a space, and its length ``n_chars``.
 
     Character references are decoded and white space within a block becomes one space. Where the
-    markup names the article, only its blocks compete, none is rejected for lacking stop words,
-    and its two edges count as good neighbours; on other pages the edges count as bad.
+    markup names the article, only its blocks compete and its two edges count as good neighbours;
+    on other pages the edges count as bad.
 
     Pages are read whole, each row by itself and without a shuffle. A null or empty page, or one
     without a good block, gives an empty text. Columns of the two names are replaced.
@@ -83,13 +84,13 @@ def _first_pass(blocks: Column, best_claim: Column, rules: BlockRules) -> Column
     in_article = best_claim > 0
     labelled = F.transform(
         F.filter(blocks, lambda block: block.claim == best_claim),
-        lambda block: _entry(block, _label(block, in_article, rules)),
+        lambda block: _entry(block, _label(block, rules)),
     )
     edge = F.array(_entry(F.lit(None).cast(BLOCK_TYPE), F.when(in_article, _GOOD).otherwise(_BAD)))
     return F.concat(edge, let(labelled, _with_a_good_block), edge)
 
 
-def _label(block: Column, in_article: Column, rules: BlockRules) -> Column:
+def _label(block: Column, rules: BlockRules) -> Column:
     length = F.length(block.text)
     link_density = block.link_chars / length
     stop_words = sorted(rules.stop_words)
@@ -103,24 +104,28 @@ def _label(block: Column, in_article: Column, rules: BlockRules) -> Column:
         stop_density,
         lambda density: F.when(is_full & (density >= rules.good_stop_density), _GOOD)
         .when(density >= rules.least_stop_density, _NEARLY_GOOD)
-        .when(in_article, _OPEN)
-        .otherwise(_BAD),
+        .otherwise(_DOUBTFUL),
     )
     return (
         F.when(link_density > rules.most_link_density, _BAD)
-        .when(length < rules.short_below, _OPEN)
+        .when(length < rules.short_below, _SHORT)
         .otherwise(by_stop_words)
     )
 
 
 def _with_a_good_block(entries: Column) -> Column:
-    """On a page whose blocks are all too short to be good, the nearly good ones are."""
-    promoted = F.transform(
-        entries,
-        lambda entry: _entry(
-            entry.block, F.when(entry.label == _NEARLY_GOOD, _GOOD).otherwise(entry.label)
-        ),
-    )
+    """On a page without a good block, the longest ones that are neither bad nor short are good."""
+
+    def weight(entry: Column) -> Column:
+        return F.when(entry.label.isin(_NEARLY_GOOD, _DOUBTFUL), F.length(entry.block.text))
+
+    def with_promoted(greatest: Column) -> Column:
+        return F.transform(
+            entries,
+            lambda e: _entry(e.block, F.when(weight(e) == greatest, _GOOD).otherwise(e.label)),
+        )
+
+    promoted = let(F.array_max(F.transform(entries, weight)), with_promoted)
     return F.when(F.array_contains(entries["label"], _GOOD), entries).otherwise(promoted)
 
 
@@ -142,15 +147,17 @@ def _second_pass(entries: Column) -> Column:
 
 
 def _stays(entry: Column, before: Column, after: Column) -> Column:
-    """An open block follows neighbours that agree, or else a good one that it belongs with."""
+    """An open block follows a good neighbour that it belongs with; a short one follows any two."""
 
     def belongs_with(neighbour: Column) -> Column:
         same_place = (entry.block.claim > 0) | (entry.block.container == neighbour.block.container)
         return same_place | (entry.label == _NEARLY_GOOD)
 
     good_before, good_after = before.label == _GOOD, after.label == _GOOD
-    inherits = (good_before & (good_after | belongs_with(before))) | (
-        good_after & (entry.block.is_heading | belongs_with(after))
+    inherits = (
+        (good_before & good_after & (entry.label == _SHORT))
+        | (good_before & belongs_with(before))
+        | (good_after & (belongs_with(after) | entry.block.is_heading))
     )
     return (entry.label == _GOOD) | ((entry.label != _BAD) & inherits)
 
