@@ -1,8 +1,8 @@
 """Tables in which 64-bit fingerprints within a Hamming radius are sure to meet.
 
 Cut the bits into ``radius + k`` blocks. Two fingerprints within the radius agree on at least ``k``
-of them, so there is one table for every choice of ``k`` blocks. The classic form permutes the chosen
-blocks to the front and sorts; a join needs only that leading part, which a mask selects in place.
+of them, so there is one table for every choice of ``k`` blocks. The classic form permutes those
+to the front and sorts; a join needs only that leading part, which a mask selects in place.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Linking 64-bit fingerprints within a Hamming radius through a hierarchy in Gray order.
 
 Neighbours in Gray order share most of their leading bits. Every few of them get a parent node that
-holds the bits on which they all agree, as a mask and a pattern, and so on upwards. The bits in which
-two patterns differ already separate everything below the two nodes, and more differences accumulate
-on the way down, so a pair of nodes is dropped whole as soon as they exceed the radius.
+holds the bits on which they all agree, as a mask and a pattern, and so on upwards. The bits in
+which two patterns differ already separate everything below the two nodes, and more differences
+accumulate on the way down, so a pair of nodes is dropped whole as soon as they exceed the radius.
 
-To spread the hierarchy over a cluster, its roots are the buckets of the block tables, and the sorted
-fingerprints are cut into branches of bounded size. Tasks descend within a branch. Where a bucket
-spans several branches, Spark prunes pairs of them by their top nodes, and tasks descend the rest.
+To spread the hierarchy over a cluster, its roots are the buckets of the block tables, and the
+sorted fingerprints are cut into branches of bounded size. Tasks descend within a branch. Where a
+bucket spans several, Spark prunes pairs of them by their top nodes, and tasks descend the rest.
 """
 
 from __future__ import annotations

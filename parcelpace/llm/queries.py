@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,24 @@ from parcelpace.llm.quality import QualityModel, fit_quality_model, score_qualit
 from parcelpace.llm.repeated_lines import remove_repeated_lines
 from parcelpace.llm.token_store import read_token_store, write_token_store
 from parcelpace.llm.tokenizing import WORD_VOCABULARY, Vocabulary, tokenize, vocabulary_path
+from parcelpace.sources.location import Location
 from parcelpace.sources.scratch import scratch_path
 
 END_ID = 1
+_TASK_BYTES = 2**21
+_SMALL_FILE_BYTES = 2**26
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table of that name in the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The Parquet table of that name in the folder.
+
+    A small lone file is often one row group, which only one task can read, so it is dealt out.
+    """
+    location = Location(spark, str(folder)) / f"{name}.parquet"
+    rows = spark.read.parquet(location.path)
+    if location.is_file() and _TASK_BYTES < (size := location.size()) < _SMALL_FILE_BYTES:
+        return rows.repartition(math.ceil(size / _TASK_BYTES))
+    return rows
 
 
 def is_held_out() -> Column:

@@ -64,12 +64,15 @@ def write_flat_tokens(tokenized: DataFrame, folder: str) -> DataFrame:
     """Write packed ``ids``, each ending in the separator, as flat files in a new folder.
 
     Nothing is shuffled. Returns each row's ``doc_id`` with the ``doc_index`` under which
-    ``count_tokens`` will find it. Rows whose ids are null are left out.
+    ``count_tokens`` will find it. Repeated rows are written again, rows whose ids are null are
+    left out, and other columns are ignored.
     """
     target = Location(tokenized.sparkSession, folder)
     target.create()
     uri = target.uri()
     rows = tokenized.select("doc_id", "ids").where(F.isnotnull("ids"))
+    # Every attempt at a task must write the same file.
+    rows = rows.sortWithinPartitions("doc_id", F.xxhash64("ids"))
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, part long, place long"
     written = materialize(map_batches(rows, lambda batches: _write(batches, uri), schema), "places")
     parts = running_totals(written.groupBy("part").count(), ["part"], {"through": F.col("count")})
