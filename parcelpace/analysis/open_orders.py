@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import holds, one_row_each, present
@@ -20,7 +20,7 @@ from parcelpace.functions.times import (
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.joins import join_lookup
 from parcelpace.operators.timestamps import coerce_times
-from parcelpace.plans.lead_times import DELIVERED_STATUS, OPEN_STATUSES, open_orders
+from parcelpace.plans.lead_times import DELIVERED_STATUS, OPEN_STATUSES, moment_of, open_orders
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 
 ABANDONED_STATUSES = ("canceled", "unavailable")
@@ -60,7 +60,7 @@ def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
         overdue=F.sum("overdue"),
     )
     by_day = Window.partitionBy("customer_state").orderBy("day")
-    horizon = calendar_date(_latest_purchase(orders))
+    horizon = calendar_date(moment_of(orders))
     levels = changes.select(
         "customer_state",
         "day",
@@ -87,7 +87,7 @@ def delay_alert_candidates(
 
     ``as_of`` is a wall-clock time and defaults to the latest purchase, so reruns agree.
     """
-    now = _latest_purchase(orders) if as_of is None else F.lit(str(as_of)).cast("timestamp_ntz")
+    now = moment_of(orders, as_of)
     return (
         open_orders(orders)
         .withColumn("hours_left", hours_between(now, PROMISED))
@@ -115,7 +115,7 @@ def delivery_curve(orders: DataFrame) -> DataFrame:
     is_delivered = has_arrived & (status == DELIVERED_STATUS)
     is_open = ~has_arrived & status.isin(*OPEN_STATUSES)
     days_taken = whole_days_between(PURCHASED, DELIVERED)
-    days_waited = whole_days_between(PURCHASED, _latest_purchase(orders))
+    days_waited = whole_days_between(PURCHASED, moment_of(orders))
     keys = {
         "month": period_start(PURCHASED, "month"),
         "day": F.when(is_delivered, days_taken).when(is_open, days_waited - 1),
@@ -135,7 +135,3 @@ def delivery_curve(orders: DataFrame) -> DataFrame:
             ((1 - still_waiting) * 100).alias("delivered_pct"),
         )
     )
-
-
-def _latest_purchase(orders: DataFrame) -> Column:
-    return orders.agg(F.max(parse_time(PURCHASED))).scalar()

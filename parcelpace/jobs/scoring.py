@@ -1,26 +1,64 @@
-"""Applying saved forecast models to the orders that are under way."""
+"""Applying saved forecast models to the orders that are under way.
+
+Where a job takes an ``as_of`` time, that is by default the latest purchase, never the clock.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from parcelpace.functions.times import whole_days_between
+from parcelpace.models import forecasts
 from parcelpace.models.duration import DurationModel
-from parcelpace.models.forecasts import with_late_probability, with_predicted_days
-from parcelpace.plans.lead_times import with_lead_times
+from parcelpace.operators.grouping import summarize
+from parcelpace.plans.lead_times import moment_of, timed_orders, with_lead_times, with_status
 from parcelpace.plans.open_items import open_items
+from parcelpace.plans.updates import latest_updates
+from parcelpace.session import concurrently
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.schemas import ITEM_KEY, PROMISED
+from parcelpace.sources.schemas import ITEM_KEY, PROMISED, PURCHASED
+
+_PROMISE_PARTS = {"eta": forecasts.train_eta, "transit": forecasts.train_late_risk}
 
 
-def score_late_risk(sources: Sources, model_path: str) -> DataFrame:
-    """For every item that is with the carrier, its chance at handover of arriving late."""
+def score_late_risk(sources: Sources, model_path: str, as_of: datetime | None = None) -> DataFrame:
+    """For every item with the carrier, its chance of arriving late, given the wait so far."""
     model = DurationModel.load(sources.spark, model_path)
-    scored = with_late_probability(open_items(sources), model)
+    now = moment_of(sources["shop_orders"], as_of)
+    scored = forecasts.with_late_probability(open_items(sources), model, now)
     return scored.select(*ITEM_KEY, "customer_id", "seller_id", PROMISED, "late_probability")
 
 
 def score_eta(sources: Sources, model_path: str) -> DataFrame:
-    """For every undelivered item, the days that were promised and those the model would promise."""
+    """For every undelivered item, the days promised at purchase and those the model would have."""
     model = DurationModel.load(sources.spark, model_path)
-    scored = with_predicted_days(with_lead_times(open_items(sources)), model)
+    scored = forecasts.with_predicted_days(with_lead_times(open_items(sources)), model)
     return scored.select(*ITEM_KEY, "customer_id", "estimated_delivery_days", "predicted_days")
+
+
+def train_promises(fact: DataFrame, path: str) -> None:
+    """Fit and save the two models that ``score_promises`` needs."""
+    fits = (partial(train, fact, f"{path}/{part}") for part, train in _PROMISE_PARTS.items())
+    concurrently(fact.sparkSession, fits)
+
+
+def score_promises(sources: Sources, model_path: str, as_of: datetime | None = None) -> DataFrame:
+    """For every open order, the days waited and a fresh promise: that of its slowest item."""
+    models = (DurationModel.load(sources.spark, f"{model_path}/{part}") for part in _PROMISE_PARTS)
+    now = moment_of(sources["shop_orders"], as_of)
+    items = open_items(sources, itemless=True).where(F.isnotnull(PURCHASED))
+    return summarize(
+        forecasts.with_fresh_promise(items, *models, now),
+        {"order_id": "order_id", "waited_days": whole_days_between(PURCHASED, now)},
+        promised_days=F.max("promised_days"),
+    )
+
+
+def with_outcomes(promises: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add the days that each order took, if the feed of changes ends with its delivery."""
+    delivered = timed_orders(with_status(latest_updates(updates)))
+    return promises.join(delivered.select("order_id", "actual_delivery_days"), "order_id", "left")

@@ -7,7 +7,7 @@ kept as a histogram, which assumes nothing about the long tail of stuck parcels.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.errors import TableError
-from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import summarize
-from parcelpace.operators.joins import join_lookup
+from parcelpace.operators.joins import even_among_copies, join_lookup
 from parcelpace.sources.location import Location
-from parcelpace.sources.scratch import materialize
+from parcelpace.sources.scratch import materialized
 
-# An effect is shrunk as if its key had this many further rows of no effect.
+# An effect is shrunk as if its key had this many further observations of no effect.
 PRIOR_ROWS = 10
 
 _BINS_PER_UNIT = 200
@@ -38,43 +37,59 @@ class DurationModel:
         weights: The intercept, then for each number its slope and what to add if it is missing.
         effects: Per key column, a table of its values and their ``effect``.
         lowest_bin: The bin of the least residual.
-        residual_counts: The training rows in each bin, from that one upwards.
+        residual_counts: The observations in each bin, from that one upwards.
+        fills: What stood in for missing values of these columns before training.
     """
 
     numbers: list[str]
     weights: list[float]
     effects: dict[str, DataFrame]
     lowest_bin: int
-    residual_counts: list[int]
+    residual_counts: list[float]
+    fills: dict[str, float | None]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, days: Column, numbers: Sequence[str], keys: Sequence[str], path: str
+        cls,
+        rows: DataFrame,
+        days: Column,
+        share: Column,
+        numbers: Sequence[str],
+        keys: Sequence[str],
+        fills: Mapping[str, float | None],
+        path: str,
     ) -> DurationModel:
-        """Fit the model and save it in a new folder. List ``keys`` from coarse to fine."""
+        """Fit the model to all rows and save it in a new folder.
+
+        Each row counts as its ``share`` of one observation. List ``keys`` from coarse to fine.
+        """
         folder = Location(rows.sparkSession, str(path))
         if folder.exists():
             raise TableError(f"{folder} exists already; save each model in a folder of its own")
-        observed = rows.where(days.isNotNull()).select(*numbers, *keys, _log(days).alias("target"))
-        observed = materialize(observed, "training")
-        weights = _least_squares(observed, _terms(numbers), F.col("target"))
-
-        fitted = observed.withColumn(_EXPECTED, _linear(numbers, weights))
-        residual = F.col("target") - F.col(_EXPECTED)
-        effects = {}
-        for key in keys:
-            effect = summarize(fitted, [key], effect=F.sum(residual) / (row_count() + PRIOR_ROWS))
-            effect.write.parquet(str(folder / key))
-            effects[key] = folder.spark.read.schema(effect.schema).parquet(str(folder / key))
-            fitted = _plus_effect(fitted, key, effects[key])
-
-        # Logarithms of days span a few units, so there are a few thousand bins at the very most.
-        bins = dict(fitted.groupBy(_bin(residual)).count().collect()) or {0: 0}
+        training = rows.where(days.isNotNull()).select(
+            *numbers, *keys, _log(days).alias("target"), share.alias("share")
+        )
+        target, share = F.col("target"), F.col("share")
+        residual = target - F.col(_EXPECTED)
+        with materialized(training, "training") as observed:
+            weights = _least_squares(observed, _terms(numbers), target, share)
+            fitted = observed.withColumn(_EXPECTED, _linear(numbers, weights))
+            effects = {}
+            for key in keys:
+                shrunk = F.sum(share * residual) / (F.sum(share) + PRIOR_ROWS)
+                effect = summarize(fitted, [key], effect=shrunk)
+                effect.write.parquet(str(folder / key))
+                effects[key] = folder.spark.read.schema(effect.schema).parquet(str(folder / key))
+                fitted = _plus_effect(fitted, key, effects[key], observed)
+            # Logarithms of days span a few units, so there are a few thousand bins at the most.
+            counts = fitted.groupBy(_bin(residual)).agg(F.round(F.sum(share), 6))
+            bins = dict(counts.collect()) or {0: 0}
         parameters = {
             "numbers": list(numbers),
             "weights": weights,
             "lowest_bin": min(bins),
             "residual_counts": [bins.get(number, 0) for number in range(min(bins), max(bins) + 1)],
+            "fills": dict(fills),
         }
         (folder / _PARAMETERS_FILE).write_json(parameters | {"keys": list(keys)})
         return cls(effects=effects, **parameters)
@@ -89,28 +104,53 @@ class DurationModel:
         effects = {key: spark.read.parquet(str(folder / key)) for key in parameters.pop("keys")}
         return cls(effects=effects, **parameters)
 
-    def with_quantile(self, rows: DataFrame, q: float, name: str) -> DataFrame:
-        """Add the days within which a share ``q`` of such rows is done."""
-        reached = np.cumsum(self.residual_counts)
-        margin = (self.lowest_bin + int(np.searchsorted(reached, q * reached[-1]))) / _BINS_PER_UNIT
+    def with_quantile(
+        self, rows: DataFrame, q: float, name: str, elapsed: Column | None = None
+    ) -> DataFrame:
+        """Add the days within which a share ``q`` of such rows is done.
+
+        With ``elapsed``, it is a share of those that were not yet done after so many days.
+        """
+        remaining = self._remaining()
+        # Per bin, the first one by which all but 1 - q of what remains after it is done.
+        done_by = np.searchsorted(-remaining, -(1 - q) * remaining)
+        margins = (self.lowest_bin + done_by - 1) / _BINS_PER_UNIT
+        margin = float(margins[0]) if elapsed is None else self._in_bin_of(elapsed, margins)
         days = F.expm1(F.greatest(F.col(_EXPECTED) + margin, F.lit(0.0)))
+        days = days if elapsed is None else F.greatest(days, elapsed)
         return self._with_expectation(rows).select(*rows.columns, days.alias(name))
 
-    def with_chance_of_exceeding(self, rows: DataFrame, days: Column, name: str) -> DataFrame:
-        """Add the probability that a row takes longer than ``days``."""
-        counts = np.array([0, *self.residual_counts])
-        # Half a row on either side keeps the estimates off 0 and 1.
-        chances = ((counts.sum() - np.cumsum(counts) + 0.5) / (counts.sum() + 1)).tolist()
-        position = _bin(_log(days) - F.col(_EXPECTED)) - self.lowest_bin + 1
-        position = F.least(F.greatest(position, F.lit(0)), F.lit(len(chances) - 1)).cast("int")
-        chance = F.get(F.from_json(F.lit(str(chances)), "array<double>"), position)
+    def with_chance_of_exceeding(
+        self, rows: DataFrame, days: Column, name: str, elapsed: Column | None = None
+    ) -> DataFrame:
+        """Add the probability that a row takes longer than ``days``.
+
+        With ``elapsed``, it is given that the row was not yet done after so many days.
+        """
+        remaining = self._remaining()
+        # Half an observation on either side keeps the estimates off 0 and 1.
+        chances = (remaining + 0.5) / (remaining[0] + 1)
+        chance = self._in_bin_of(days, chances)
+        if elapsed is not None:
+            of_lasting_so_long = self._in_bin_of(elapsed, chances)
+            chance = F.when(elapsed >= days, 1.0).otherwise(chance / of_lasting_so_long)
         return self._with_expectation(rows).select(*rows.columns, chance.alias(name))
 
+    def _remaining(self) -> np.ndarray:
+        """All observations, and then those beyond each bin."""
+        return np.cumsum([0.0, *reversed(self.residual_counts)])[::-1]
+
+    def _in_bin_of(self, days: Column, values: np.ndarray) -> Column:
+        """Of values laid out like ``_remaining``, the one for a row that took so many days."""
+        position = _bin(_log(days) - F.col(_EXPECTED)) - self.lowest_bin + 1
+        position = F.least(F.greatest(position, F.lit(0)), F.lit(len(values) - 1)).cast("int")
+        return F.get(F.from_json(F.lit(str(values.tolist())), "array<double>"), position)
+
     def _with_expectation(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(_EXPECTED, _linear(self.numbers, self.weights))
+        expected = rows.withColumn(_EXPECTED, _linear(self.numbers, self.weights))
         for key, effect in self.effects.items():
-            rows = _plus_effect(rows, key, effect)
-        return rows
+            expected = _plus_effect(expected, key, effect, rows)
+        return expected
 
 
 def _log(days: Column) -> Column:
@@ -134,15 +174,18 @@ def _linear(numbers: Sequence[str], weights: Sequence[float]) -> Column:
     return sum(term * weight for term, weight in zip(_terms(numbers), weights))
 
 
-def _plus_effect(rows: DataFrame, key: str, effect: DataFrame) -> DataFrame:
+def _plus_effect(rows: DataFrame, key: str, effect: DataFrame, census: DataFrame) -> DataFrame:
     total = F.col(_EXPECTED) + F.coalesce("effect", F.lit(0.0))
-    joined = join_lookup(rows, effect, key, spread_by=[_EXPECTED])
+    joined = join_lookup(rows, effect, key, even_among_copies(census.columns), census)
     return joined.withColumn(_EXPECTED, total).drop("effect")
 
 
-def _least_squares(rows: DataFrame, terms: Sequence[Column], target: Column) -> list[float]:
+def _least_squares(
+    rows: DataFrame, terms: Sequence[Column], target: Column, share: Column
+) -> list[float]:
     """Solve the normal equations, summed in one pass. Redundant terms share their weight."""
-    values = rows.select(*(value.alias(f"x{i}") for i, value in enumerate([*terms, target])))
+    scaled = (value * F.sqrt(share) for value in [*terms, target])
+    values = rows.select(*(value.alias(f"x{i}") for i, value in enumerate(scaled)))
     sums = (
         values.select("*", F.posexplode(F.array("*")))
         .groupBy("pos")

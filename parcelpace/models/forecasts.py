@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from parcelpace.analysis.trends import bought_in_season
 from parcelpace.functions.columns import present
+from parcelpace.functions.measures import row_count
 from parcelpace.functions.numbers import rounded
 from parcelpace.functions.times import days_between, whole_days_between
 from parcelpace.models.duration import DurationModel
-from parcelpace.operators.grouping import latest_per_key
+from parcelpace.operators.grouping import summarize
+from parcelpace.operators.imputation import fill_with, overall_medians
+from parcelpace.operators.joins import join_lookup
+from parcelpace.session import concurrently
 from parcelpace.sources.schemas import DELIVERED, HANDED_OVER, ITEM_KEY, PROMISED, PURCHASED
+from parcelpace.sources.scratch import materialize
 
 BACKTEST_FROM = date(2018, 6, 1)
 PROMISE_QUANTILE = 0.95
@@ -27,12 +32,20 @@ def train_late_risk(fact: DataFrame, path: str) -> DurationModel:
     return _fit(fact, days_between(HANDED_OVER, DELIVERED), _known_at_purchase(), _STATES, path)
 
 
-def with_late_probability(items: DataFrame, model: DurationModel) -> DataFrame:
-    """Add to items that have been handed over the chance that transit outlasts their promise."""
+def with_late_probability(
+    items: DataFrame, model: DurationModel, as_of: Column | None = None
+) -> DataFrame:
+    """Add to items that have been handed over the chance that transit outlasts their promise.
+
+    That is the chance at handover or, with ``as_of``, given that they have not arrived by then.
+    It then never falls as time passes, and is 1 once the promise is broken.
+    """
     # An item is late once a whole day more than promised has passed since its purchase.
-    days_left = whole_days_between(PURCHASED, PROMISED) + 1 - days_between(PURCHASED, HANDED_OVER)
-    rows = items.where(present(PURCHASED, HANDED_OVER, PROMISED)).withColumns(_known_at_purchase())
-    scored = model.with_chance_of_exceeding(rows, days_left, "late_probability")
+    allowed = F.make_dt_interval((whole_days_between(PURCHASED, PROMISED) + 1).cast("int"))
+    days_left = days_between(HANDED_OVER, F.col(PURCHASED) + allowed)
+    in_transit = None if as_of is None else days_between(HANDED_OVER, as_of)
+    rows = _with_features(items.where(present(PURCHASED, HANDED_OVER, PROMISED)), model)
+    scored = model.with_chance_of_exceeding(rows, days_left, "late_probability", in_transit)
     return scored.select(*items.columns, "late_probability")
 
 
@@ -51,11 +64,32 @@ def with_predicted_days(
     items: DataFrame, model: DurationModel, quantile: float = PROMISE_QUANTILE
 ) -> DataFrame:
     """Add the days from purchase within which the given share of such items arrives."""
-    rows = items.withColumns(_known_at_purchase() | {_AGE: F.lit(0.0)})
-    scored = model.with_quantile(rows, quantile, "predicted_days")
+    scored = model.with_quantile(_with_features(items, model), quantile, "predicted_days")
     return scored.select(*items.columns, rounded("predicted_days").alias("predicted_days"))
 
 
+def with_fresh_promise(
+    items: DataFrame,
+    eta: DurationModel,
+    transit: DurationModel,
+    as_of: Column,
+    quantile: float = PROMISE_QUANTILE,
+) -> DataFrame:
+    """Add ``promised_days`` from purchase, for items that have not arrived by ``as_of``.
+
+    An item with the carrier needs only the rest of its transit. Any other is held to the longer
+    of the rest of a whole delivery and a transit that would begin now.
+    """
+    waited = days_between(PURCHASED, as_of)
+    is_shipped = F.col(HANDED_OVER) <= as_of
+    departure = F.when(is_shipped, F.col(HANDED_OVER)).otherwise(as_of)
+    rows = eta.with_quantile(_with_features(items, eta), quantile, "_whole", waited)
+    rows = transit.with_quantile(rows, quantile, "_transit", days_between(departure, as_of))
+    by_transit = days_between(PURCHASED, departure) + F.col("_transit")
+    days = F.when(is_shipped, by_transit).otherwise(F.greatest(by_transit, "_whole"))
+    return rows.select(*items.columns, F.floor(F.greatest(days, waited)).alias("promised_days"))
+
+
 def backtest_late_risk(fact: DataFrame, path: str, since: date = BACKTEST_FROM) -> DataFrame:
     """Score the items bought from ``since`` on with a model of what was delivered before."""
     past, recent = _split(fact.where(present(HANDED_OVER, PROMISED)), since)
@@ -75,10 +109,21 @@ def backtest_eta(fact: DataFrame, path: str, since: date = BACKTEST_FROM) -> Dat
 def _fit(
     fact: DataFrame, days: Column, features: dict[str, Column], keys: tuple[str, ...], path: str
 ) -> DurationModel:
-    """An order arrives as a whole, so it is one observation, for which its heaviest item stands."""
+    """An order arrives as a whole, so it is one observation, of which each item has a share."""
+    baskets = summarize(fact, ["order_id"], basket=row_count()).where("basket > 1")
+    passes = [
+        lambda: materialize(baskets, "baskets"),
+        lambda: overall_medians(fact, ["product_weight_g"]),
+    ]
+    sizes, fills = concurrently(fact.sparkSession, passes)
     items = fact.withColumns(features).select(*ITEM_KEY, *features, *keys, days.alias("days"))
-    orders = latest_per_key(items, ["order_id"], ["log_weight", "order_item_id"])
-    return DurationModel.fit(orders, F.col("days"), list(features), keys, path)
+    items = join_lookup(items, sizes, "order_id", ["order_item_id"], census=fact)
+    share = 1 / F.coalesce("basket", F.lit(1))
+    return DurationModel.fit(items, F.col("days"), share, list(features), keys, fills, path)
+
+
+def _with_features(items: DataFrame, model: DurationModel) -> DataFrame:
+    return fill_with(items, model.fills).withColumns(_known_at_purchase() | {_AGE: F.lit(0.0)})
 
 
 def _split(fact: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""What explains the delay, and what the delay does to the odds of a bad review.
+"""What explains the delay and the freight, and what the delay does to the odds of a bad review.
 
 Spark reduces the rows to sufficient statistics in one pass: a covariance matrix for the linear
 fits, one count per day of lateness for the logistic fit. Only those leave the cluster.
@@ -6,15 +6,17 @@ fits, one count per day of lateness for the logistic fit. Only those leave the c
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.analysis.dispatch import dispatch_hours
 from parcelpace.errors import FitError
-from parcelpace.functions.columns import present
+from parcelpace.functions.columns import all_of, present
 from parcelpace.functions.labels import BAD_SCORE, is_bad_review
-from parcelpace.functions.measures import row_count
+from parcelpace.functions.measures import late_count, row_count
 from parcelpace.operators.grouping import summarize
 from parcelpace.session import small_table
 
@@ -26,6 +28,7 @@ _LINEAR_FITS = (
 _LOGISTIC_TERMS = ("intercept", "is_late", "days_late")
 _LOGISTIC_FIT = "term string, n bigint, coefficient double, odds_ratio double"
 _COLLINEAR_BELOW = 1e-11
+_LEAST_EXPECTED_FREIGHT = 0.01
 _MAX_NEWTON_STEPS = 200
 
 
@@ -40,24 +43,47 @@ def delay_regressions(fact: DataFrame) -> DataFrame:
         "kg": F.col("product_weight_g") / 1000,
         "delay": F.col("delivery_delay").cast("double"),
     }
-    moments = summarize(
-        fact.withColumns(variables).where(present(*variables)),
-        n=row_count(),
-        means=F.array(*(F.avg(name) for name in variables)),
-        varies=F.array(*(F.min(name) < F.max(name) for name in variables)),
-        covariance=F.array(*(F.array(*(F.covar_pop(a, b) for b in variables)) for a in variables)),
-    ).first()
-    # Rounding can leave a constant column with a trace of variance.
-    varies = np.array(moments.varies, dtype=bool)
-    covariance = np.where(np.outer(varies, varies), np.array(moments.covariance, dtype=float), 0)
-    means = np.array(moments.means, dtype=float)
+    rows = fact.withColumns(variables).where(present(*variables))
+    n, means, covariance = _moments(rows, variables)
     fits = [
-        (name, moments.n, *_least_squares(means, covariance, terms))
+        (name, n, *_least_squares(means, covariance, terms))
         for terms, name in enumerate(_NESTED_MODELS, start=1)
     ]
     return small_table(fact.sparkSession, fits, _LINEAR_FITS)
 
 
+def route_freight_benchmark(fact: DataFrame) -> DataFrame:
+    """Per route, the freight paid, in all and for late items, beside what it should have cost.
+
+    The expected freight comes from one least-squares fit on distance and weight over all routes,
+    so a ``cost_ratio`` above 1 marks a route that is dear for its parcels. Only items with a
+    route and finite values of all three count.
+    """
+    *terms, freight = variables = ("haversine_distance_km", "product_weight_g", "freight_value")
+    are_finite = all_of(F.abs(name) < float("inf") for name in variables)
+    rows = fact.where(present("shipping_route") & are_finite)
+    _, means, covariance = _moments(rows, variables)
+    # Fitted values are unique even where a term is constant or repeats the other.
+    spread = np.sqrt(covariance.diagonal()[:-1])
+    spread[spread == 0] = 1
+    correlation = covariance[:-1, :-1] / np.outer(spread, spread)
+    slopes = np.linalg.pinv(correlation, _COLLINEAR_BELOW) @ (covariance[:-1, -1] / spread) / spread
+    expected = F.lit(means[-1]) + sum(
+        (F.col(name) - mean) * slope for name, mean, slope in zip(terms, means, slopes)
+    )
+    routes = summarize(
+        rows,
+        ["shipping_route"],
+        total_orders=row_count(),
+        late_orders=late_count(),
+        total_freight=F.sum(freight),
+        late_freight=F.sum(F.when(F.col("is_late"), F.col(freight)).otherwise(0.0)),
+        expected_freight=F.sum(expected),
+    )
+    paid, due = F.col("total_freight"), F.col("expected_freight")
+    return routes.withColumn("cost_ratio", F.when(due >= _LEAST_EXPECTED_FREIGHT, paid / due))
+
+
 def bad_review_odds(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
     """The logistic regression of a bad review on being late and on each day of lateness.
 
@@ -80,6 +106,21 @@ def bad_review_odds(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
     return small_table(fact.sparkSession, terms, _LOGISTIC_FIT)
 
 
+def _moments(rows: DataFrame, variables: Collection[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and the covariance matrix of the columns."""
+    moments = summarize(
+        rows,
+        n=row_count(),
+        means=F.array(*(F.avg(name) for name in variables)),
+        varies=F.array(*(F.min(name) < F.max(name) for name in variables)),
+        covariance=F.array(*(F.array(*(F.covar_pop(a, b) for b in variables)) for a in variables)),
+    ).first()
+    # Rounding can leave a constant column with a trace of variance.
+    varies = np.array(moments.varies, dtype=bool)
+    covariance = np.where(np.outer(varies, varies), np.array(moments.covariance, dtype=float), 0)
+    return moments.n, np.array(moments.means, dtype=float), covariance
+
+
 def _least_squares(means: np.ndarray, covariance: np.ndarray, terms: int) -> list[float | None]:
     """Intercept, slopes and R squared of the last variable on the first ``terms`` variables."""
     unused = [None] * (len(means) - 1 - terms)

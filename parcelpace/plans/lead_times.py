@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from parcelpace.functions.columns import holds
 from parcelpace.functions.times import (
     is_malformed_time,
     month_label,
+    parse_time,
     quarter_label,
     whole_days_between,
 )
@@ -32,6 +34,13 @@ def open_orders(orders: DataFrame) -> DataFrame:
     return coerce_times(under_way, ORDER_TIMES).where(F.isnull(DELIVERED))
 
 
+def moment_of(orders: DataFrame, as_of: datetime | None = None) -> Column:
+    """The given wall-clock time, or else the latest purchase among the raw orders."""
+    if as_of is None:
+        return orders.agg(F.max(parse_time(PURCHASED))).scalar()
+    return F.lit(as_of.isoformat()).cast("timestamp_ntz")
+
+
 def with_lead_times(rows: DataFrame) -> DataFrame:
     """Add the actual and promised days from purchase, their difference and ``is_late``.
 

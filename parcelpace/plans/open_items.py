@@ -14,9 +14,15 @@ from parcelpace.sources.schemas import ITEM_KEY
 from parcelpace.sources.scratch import materialize
 
 
-def open_items(sources: Sources) -> DataFrame:
-    """One row per item of an undelivered order, with its places, distance and product measures."""
+def open_items(sources: Sources, itemless: bool = False) -> DataFrame:
+    """One row per item of an undelivered order, with its places, distance and product measures.
+
+    With ``itemless``, an order that has no item yet gets one row too.
+    """
     orders = open_orders(sources["shop_orders"])
     lines = keep_matching(sources["order_items"], orders, "order_id", even_among_copies(ITEM_KEY))
     items = materialize(without_nan(lines).distinct(), "items")
+    if itemless:
+        others = orders.join(items.select("order_id").distinct(), "order_id", "left_anti")
+        items = items.unionByName(materialize(others, "itemless"), allowMissingColumns=True)
     return with_journey(attach(items, sources, Lookup.JOURNEY | Lookup.MEASURES))
