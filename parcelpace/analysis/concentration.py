@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from parcelpace.analysis.sellers import MIN_SELLER_ROWS
 from parcelpace.functions.measures import late_count, row_count
 from parcelpace.functions.numbers import percent, ratio, sum_or_zero
-from parcelpace.operators.grouping import summarize
+from parcelpace.operators.grouping import side_by_side, summarize
 from parcelpace.operators.quantiles import histogram
 from parcelpace.operators.ranking import pareto_curve, running_totals
+from parcelpace.sources.scratch import materialize
 
 FOCUS_PCT = 80
 
@@ -41,7 +42,28 @@ def seller_pareto(
     which the share is reached is cut by arithmetic. ``n`` late rows make at most about
     ``sqrt(2 n)`` tiers.
     """
-    tiers = histogram(_late_counts(fact, "seller_id", min_rows), "late_orders")
+    return _fewest_sellers(_late_counts(fact, "seller_id", min_rows), share_pct)
+
+
+def sellers_and_states_needed(
+    fact: DataFrame, share_pct: float = FOCUS_PCT, min_rows: int = MIN_SELLER_ROWS
+) -> DataFrame:
+    """One row with the counts of ``seller_pareto`` and ``state_pareto``, from one pass."""
+    counts = fact.groupBy("seller_id", "seller_state").agg(
+        row_count().alias("total_orders"), late_count().alias("late_orders")
+    )
+    counts = materialize(counts, "seller-counts")
+    sums = {name: F.sum(name) for name in ("total_orders", "late_orders")}
+    rated = summarize(counts, ["seller_id"], **sums).where(F.col("total_orders") >= min_rows)
+    states = _late_curve(summarize(counts, ["seller_state"], **sums), share_pct, bounded=True)
+    return side_by_side(
+        _fewest_sellers(rated, share_pct).select("sellers_needed"),
+        summarize(states, states_needed=F.count_if("in_focus")),
+    )
+
+
+def _fewest_sellers(counts: DataFrame, share_pct: float) -> DataFrame:
+    tiers = histogram(counts, "late_orders")
     late_each, sellers = F.col("value"), F.col("frequency")
     tiers = running_totals(tiers, [late_each.desc()], {"late": late_each * sellers}, bounded=True)
     still_missing = F.col("late_total") * share_pct - (F.col("late") - late_each * sellers) * 100

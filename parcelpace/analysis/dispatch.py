@@ -9,12 +9,23 @@ from parcelpace.functions.columns import present
 from parcelpace.functions.labels import delivery_status
 from parcelpace.functions.measures import late_count, row_count
 from parcelpace.functions.numbers import percent, sum_or_zero
-from parcelpace.functions.times import hours_between
+from parcelpace.functions.times import SECONDS_PER_HOUR, hours_between, seconds_between
 from parcelpace.operators.grouping import summarize
+from parcelpace.operators.imputation import medians, overall_medians
+from parcelpace.operators.joins import join_lookup
 from parcelpace.operators.quantiles import cumulative, frequency_where, histogram, quantile
+from parcelpace.session import concurrently
 from parcelpace.sources.schemas import APPROVED, DELIVERED, HANDED_OVER, ITEM_KEY, PURCHASED
+from parcelpace.sources.scratch import materialize
 
 SLA_HOURS = 48
+MIN_NORM_ROWS = 50
+# The times at which each stage of a delivery begins and ends.
+STAGES = {
+    "approval": (PURCHASED, APPROVED),
+    "dispatch": (APPROVED, HANDED_OVER),
+    "transit": (HANDED_OVER, DELIVERED),
+}
 
 
 def dispatch_hours() -> Column:
@@ -74,3 +85,36 @@ def lead_time_breakdown(fact: DataFrame, sla_hours: float = SLA_HOURS) -> DataFr
         breaches=breaches,
         breach_share_pct=percent(breaches, row_count()),
     )
+
+
+def late_delivery_causes(fact: DataFrame, min_rows: int = MIN_NORM_ROWS) -> DataFrame:
+    """For every late item, the hours by which each stage overran, and the stage that did most.
+
+    A stage's norm is its median among the on-time items of the route or, if those are fewer than
+    ``min_rows``, of the whole network. Ties go to the earlier stage.
+    """
+    route = "shipping_route"
+    spans = {stage: seconds_between(*ends) for stage, ends in STAGES.items()}
+    rows = fact.where(present(APPROVED, HANDED_OVER)).withColumns(spans)
+    on_time = rows.where("NOT is_late")
+    busy = summarize(on_time, [route], items=row_count()).where(F.col("items") >= min_rows)
+    passes = [
+        lambda: materialize(medians(on_time, list(STAGES), [route]).join(busy, route), "norms"),
+        lambda: overall_medians(on_time, list(STAGES)),
+    ]
+    by_route, of_network = concurrently(fact.sparkSession, passes)
+    norms = by_route.select(route, F.struct(*STAGES).alias("norm"))
+    excess = {
+        stage: F.col(stage) - F.coalesce(f"norm.{stage}", F.lit(of_network[stage]))
+        for stage in STAGES
+    }
+    greatest = F.greatest(*excess.values())
+    return join_lookup(rows.where("is_late"), norms, route, ITEM_KEY).select(
+        *ITEM_KEY,
+        "seller_id",
+        route,
+        "delivery_delay",
+        F.when(present("norm"), "route").otherwise("network").alias("norm_level"),
+        *((excess[stage] / SECONDS_PER_HOUR).alias(f"{stage}_excess_hours") for stage in STAGES),
+        F.coalesce(*(F.when(excess[s] == greatest, s) for s in STAGES)).alias("main_cause"),
+    )

@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelpace.analysis.concentration import seller_pareto, state_pareto
+from parcelpace.analysis.concentration import sellers_and_states_needed
 from parcelpace.analysis.customers import ltv_at_risk
-from parcelpace.analysis.reviews import bad_review_lift, satisfaction_gap
+from parcelpace.analysis.reviews import gap_measures, lift_measures
 from parcelpace.analysis.sellers import risky_seller_count
-from parcelpace.analysis.significance import pooled_score_test
-from parcelpace.analysis.trends import fact_profile, overall_late_rate
+from parcelpace.analysis.significance import STRICT_ALPHA
+from parcelpace.analysis.trends import coverage_measures, lateness_measures
 from parcelpace.operators.grouping import side_by_side, summarize
+from parcelpace.operators.inference import student_t_test_of, two_samples
 
 
 def network_overview(fact: DataFrame, scorecard: DataFrame) -> DataFrame:
     """What the cleaned table covers, how late the network is, and how many sellers are risky."""
-    return side_by_side(fact_profile(fact), overall_late_rate(fact), risky_seller_count(scorecard))
+    network = summarize(fact, **coverage_measures(), **lateness_measures())
+    return side_by_side(network, risky_seller_count(scorecard))
 
 
 def delay_impact(fact: DataFrame) -> DataFrame:
-    """What lateness costs in scores, complaints and lifetime value, and how concentrated it is."""
-    t_test = pooled_score_test(fact).select("statistic", "p_value", "reject_h0")
-    return side_by_side(
-        satisfaction_gap(fact),
-        t_test.toDF("t_statistic", "p_value", "significant"),
-        bad_review_lift(fact),
-        seller_pareto(fact).select("sellers_needed"),
-        summarize(state_pareto(fact), states_needed=F.count_if("in_focus")),
-        ltv_at_risk(fact, units=("rows",)).select("total_ltv_at_risk"),
+    """What lateness costs in scores, complaints and lifetime value, and how concentrated it is.
+
+    The rows are read three times: as a whole, by seller and by customer.
+    """
+    gap, lift = gap_measures(), lift_measures()
+    cohorts = summarize(fact, **gap, **lift, **two_samples("review_score", "is_late"))
+    scores = student_t_test_of(cohorts, STRICT_ALPHA).selectExpr(
+        *gap, "statistic AS t_statistic", "p_value", "reject_h0 AS significant", *lift
     )
+    value = ltv_at_risk(fact, units=("rows",)).select("total_ltv_at_risk")
+    return side_by_side(scores, sellers_and_states_needed(fact), value)

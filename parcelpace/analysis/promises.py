@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpace.functions.columns import present
+from parcelpace.analysis.regions import REGION_BUFFERS, regional_buffer
+from parcelpace.functions.columns import one_row_each, present
 from parcelpace.functions.distributions import Z_95
 from parcelpace.functions.geo import shipping_route
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.numbers import percent, ratio
-from parcelpace.functions.times import days_between
+from parcelpace.functions.times import days_between, month_label
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.quantiles import (
     cumulative,
@@ -20,6 +23,7 @@ from parcelpace.operators.quantiles import (
     quantile,
 )
 from parcelpace.sources.schemas import DELIVERED, PURCHASED
+from parcelpace.sources.scratch import materialize
 
 DELAY_PERCENTILES = (10, 25, 50, 75, 90)
 DELIVERY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p995_days": 0.995}
@@ -65,17 +69,61 @@ def route_eta_buffers(
     """
     route = ["shipping_route"]
     delays = histogram(fact.where(present(*route, "delivery_delay")), "delivery_delay", route)
-    still_late = F.col("population") - F.col("at_or_below")
-    suffices = still_late * 100 < F.col("population") * target_late_pct
-    late_at_buffer = F.max(F.when(suffices, still_late))
+    return _least_buffers(delays, route, target_late_pct, min_rows)
+
+
+def eta_buffer_backtest(
+    fact: DataFrame,
+    regions: DataFrame,
+    buffers: Mapping[str, int] = REGION_BUFFERS,
+    target_late_pct: float = TARGET_LATE_PCT,
+    min_rows: int = MIN_ROUTE_ROWS,
+) -> DataFrame:
+    """Per month of purchase, how no buffer, regional buffers and route buffers would have done.
+
+    A month's route buffers are learned only from items bought and delivered before it began. The
+    rows are counted once, per month, route and day of delay; all replaying is done on the counts.
+    """
+    route = "shipping_route"
+    dated = fact.where(present("delivery_delay")).withColumns(
+        {
+            "order_month": month_label(PURCHASED),
+            "known_in": month_label(F.greatest(PURCHASED, DELIVERED)),
+        }
+    )
+    cell = ["order_month", "known_in", route, "customer_state"]
+    counts = materialize(histogram(dated, "delivery_delay", cell), "delays")
+
+    every_month = counts.agg(F.collect_set("order_month")).scalar()
+    later_months = F.filter("months", lambda month: month > F.col("known_in"))
+    history = (
+        histogram(counts.where(present(route)), "value", [route, "known_in"], "frequency")
+        .withColumn("months", every_month)
+        .withColumn("order_month", F.explode(later_months))
+    )
+    keys = ["order_month", route]
+    known = histogram(history, "value", keys, "frequency")
+    learned = _least_buffers(known, keys, target_late_pct, min_rows).select(*keys, "buffer_days")
+    policies = {
+        "none": F.lit(0),
+        "regional": regional_buffer(F.col("region_name"), buffers),
+        "route": F.coalesce("buffer_days", F.lit(0)),
+    }
+    under_each = one_row_each(*({"policy": F.lit(p), "buffer": b} for p, b in policies.items()))
+    replayed = (
+        counts.join(learned, keys, "left")
+        .join(regions, F.col("customer_state") == F.col("state_code"), "left")
+        .select("order_month", "value", "frequency", under_each)
+    )
+    delay, buffer, frequency = map(F.col, ("value", "buffer", "frequency"))
     return summarize(
-        cumulative(delays, route, bounded=True).where(F.col("population") >= min_rows),
-        route,
-        total_orders=F.sum("frequency"),
-        late_orders=frequency_where(F.col("value") > 0),
-        buffer_days=F.min(F.when(suffices, F.col("value"))),
-        buffered_late_orders=late_at_buffer,
-        buffered_late_rate_pct=percent(late_at_buffer, F.sum("frequency")),
+        replayed,
+        ["order_month", "policy"],
+        total_orders=F.sum(frequency),
+        late_orders=frequency_where(delay > buffer),
+        late_rate_pct=percent(frequency_where(delay > buffer), F.sum(frequency)),
+        avg_buffer_days=ratio(F.sum(buffer * frequency), F.sum(frequency)),
+        mean_abs_error_days=ratio(F.sum(F.abs(delay - buffer) * frequency), F.sum(frequency)),
     )
 
 
@@ -98,3 +146,20 @@ def approx_delivery_percentiles(items: DataFrame, accuracy: int = 4000) -> DataF
     )
     estimates = (F.col("estimates")[i].alias(name) for i, name in enumerate(DELIVERY_QUANTILES))
     return routes.select("shipping_route", "n", *estimates)
+
+
+def _least_buffers(
+    delays: DataFrame, keys: list[str], target_late_pct: float, min_rows: int
+) -> DataFrame:
+    still_late = F.col("population") - F.col("at_or_below")
+    suffices = still_late * 100 < F.col("population") * target_late_pct
+    late_at_buffer = F.max(F.when(suffices, still_late))
+    return summarize(
+        cumulative(delays, keys, bounded=True).where(F.col("population") >= min_rows),
+        keys,
+        total_orders=F.sum("frequency"),
+        late_orders=frequency_where(F.col("value") > 0),
+        buffer_days=F.min(F.when(suffices, F.col("value"))),
+        buffered_late_orders=late_at_buffer,
+        buffered_late_rate_pct=percent(late_at_buffer, F.sum("frequency")),
+    )

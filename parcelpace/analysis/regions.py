@@ -30,8 +30,8 @@ class RiskFactor(NamedTuple):
 
 
 RISK_FACTORS = {
-    "late_rate_pct": RiskFactor("late", "inbound_orders", 100, 0.4),
-    "avg_days_late": RiskFactor("days_late", "late", 1, 0.2),
+    "late_rate_pct": RiskFactor("late_orders", "total_orders", 100, 0.4),
+    "avg_days_late": RiskFactor("days_late", "late_orders", 1, 0.2),
     "bad_review_pct": RiskFactor("bad", "scored", 100, 0.2),
     "dispatch_breach_pct": RiskFactor("breaches", "measured", 100, 0.2),
 }
@@ -60,6 +60,11 @@ def eta_bias(fact: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def regional_buffer(region: Column, buffers: Mapping[str, int] = REGION_BUFFERS) -> Column:
+    """The days added to promises for the region; 0 for any that is not listed."""
+    return F.coalesce(*(F.when(region == name, days) for name, days in buffers.items()), F.lit(0))
+
+
 def buffered_late_rate(
     fact: DataFrame, regions: DataFrame, buffers: Mapping[str, int] = REGION_BUFFERS
 ) -> DataFrame:
@@ -68,12 +73,11 @@ def buffered_late_rate(
         row_count().alias("rows"), late_count().alias("late")
     )
     region = F.coalesce("region_name", F.lit("Unknown"))
-    buffer = F.coalesce(*(F.when(region == name, days) for name, days in buffers.items()), F.lit(0))
     rows = F.sum("rows")
     still_late = sum_or_zero(F.when(F.col("delivery_delay") > F.col("buffer_days"), F.col("rows")))
     by_region = summarize(
         delays.join(regions, F.col("customer_state") == F.col("state_code"), "left"),
-        {"region_name": region, "buffer_days": buffer},
+        {"region_name": region, "buffer_days": regional_buffer(region, buffers)},
         total_orders=rows,
         late_orders=F.sum("late"),
         buffered_late_orders=still_late,
@@ -96,8 +100,8 @@ def regional_risk_index(
     ``prior_rows`` imagined rows, so that a region with little traffic cannot lead by chance.
     """
     inbound = {
-        "inbound_orders": row_count(),
-        "late": late_count(),
+        "total_orders": row_count(),
+        "late_orders": late_count(),
         "days_late": _days_late(),
         "scored": F.count("review_score"),
         "bad": F.count_if(is_bad_review()),
@@ -117,7 +121,8 @@ def regional_risk_index(
     index = sum(relative(factor) * factor.weight for factor in RISK_FACTORS.values()) * 100
     scored = sums.select(
         "region_name",
-        "inbound_orders",
+        "total_orders",
+        "late_orders",
         "outbound_orders",
         *((ratio(f.amount, f.base) * f.scale).alias(name) for name, f in RISK_FACTORS.items()),
         index.alias("risk_index"),

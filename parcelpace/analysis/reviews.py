@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions.columns import present
@@ -110,33 +110,41 @@ def score_by_delay(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
     )
 
 
-def satisfaction_gap(fact: DataFrame) -> DataFrame:
-    """One row: scored rows and mean score of both cohorts, and the gap in stars and percent."""
-    is_late = F.col("is_late")
-    return summarize(
-        fact.where(present("review_score")),
-        on_time_scored=F.count_if(~is_late),
-        late_scored=F.count_if(is_late),
-        on_time_avg_score=mean_score(late=False),
-        late_avg_score=mean_score(late=True),
-        satisfaction_gap=score_gap(),
-        gap_pct=percent(score_gap(), mean_score(late=False)),
-    )
+def gap_measures() -> dict[str, Column]:
+    """Scored rows and mean score of both cohorts, and the gap in stars and percent."""
+    is_late, is_scored = F.col("is_late"), present("review_score")
+    return {
+        "on_time_scored": F.count_if(is_scored & ~is_late),
+        "late_scored": F.count_if(is_scored & is_late),
+        "on_time_avg_score": mean_score(late=False),
+        "late_avg_score": mean_score(late=True),
+        "satisfaction_gap": score_gap(),
+        "gap_pct": percent(score_gap(), mean_score(late=False)),
+    }
 
 
-def bad_review_lift(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
-    """One row: each cohort's bad reviews in percent of all its rows, their difference and ratio."""
+def lift_measures(max_score: int = BAD_SCORE) -> dict[str, Column]:
+    """Each cohort's bad reviews in percent of all its rows, their difference and ratio."""
     on_time, late = (
         percent(F.count_if(cohort & is_bad_review(max_score)), F.count_if(cohort))
         for cohort in (~F.col("is_late"), F.col("is_late"))
     )
-    return summarize(
-        fact,
-        on_time_bad_pct=on_time,
-        late_bad_pct=late,
-        bad_lift_points=late - on_time,
-        bad_lift_ratio=ratio(late, on_time),
-    )
+    return {
+        "on_time_bad_pct": on_time,
+        "late_bad_pct": late,
+        "bad_lift_points": late - on_time,
+        "bad_lift_ratio": ratio(late, on_time),
+    }
+
+
+def satisfaction_gap(fact: DataFrame) -> DataFrame:
+    """One row on the stars by which late deliveries fall short of on-time ones."""
+    return summarize(fact, **gap_measures())
+
+
+def bad_review_lift(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:
+    """One row on how much more often late deliveries get a bad review."""
+    return summarize(fact, **lift_measures(max_score))
 
 
 def complaint_share(fact: DataFrame, max_score: int = BAD_SCORE) -> DataFrame:

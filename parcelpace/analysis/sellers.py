@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpace.functions.columns import present
+from parcelpace.functions.columns import one_row_each, present
 from parcelpace.functions.distributions import Z_95
-from parcelpace.functions.labels import RISKY_LATE_PCT
+from parcelpace.functions.labels import RISKY_LATE_PCT, risk_label
 from parcelpace.functions.measures import late_count, late_pct, mean_delay, mean_score, row_count
-from parcelpace.functions.numbers import rounded
+from parcelpace.functions.numbers import percent, rounded
 from parcelpace.functions.times import quarter_index, quarter_label
 from parcelpace.operators.grouping import summarize
-from parcelpace.operators.ranking import top_k
+from parcelpace.operators.ranking import running_totals, top_k
 from parcelpace.operators.sampling import SEED, sample_exactly
-from parcelpace.sources.schemas import PURCHASED
+from parcelpace.sources.schemas import DELIVERED, ITEM_KEY, PURCHASED
 
 # A seller, or a seller's quarter, is rated from this many rows.
 MIN_SELLER_ROWS = 10
@@ -44,6 +44,34 @@ def seller_scorecard(
     )
 
 
+def seller_record_at_purchase(
+    fact: DataFrame, min_rows: int = MIN_SELLER_ROWS, risky_pct: float = RISKY_LATE_PCT
+) -> DataFrame:
+    """Every item beside its seller's record over what had been delivered before it was bought.
+
+    An item appears twice on its seller's timeline: when it is bought, and when it enters the
+    record. Running totals over ordered blocks of that timeline replace a join of every item with
+    all earlier ones, and share a large seller among tasks.
+    """
+    events = one_row_each(
+        {"moment": F.col(PURCHASED), "enters": F.lit(0)},
+        {"moment": F.greatest(PURCHASED, DELIVERED), "enters": F.lit(1)},
+    )
+    copied = [*ITEM_KEY, "seller_id", "is_late"]
+    timeline = fact.where(present("seller_id")).select(*copied, events)
+    enters = F.col("enters")
+    amounts = {"prior_orders": enters, "prior_late": enters * F.col("is_late").cast("int")}
+    totals = running_totals(timeline, ["moment", "enters", *ITEM_KEY], amounts, ["seller_id"])
+    rate = rounded(percent("prior_late", "prior_orders"))
+    standing = F.when(F.col("prior_orders") < min_rows, "Unrated")
+    return totals.where(enters == 0).select(
+        *copied,
+        *amounts,
+        rate.alias("prior_late_pct"),
+        standing.otherwise(risk_label(rate, risky_pct)).alias("seller_standing"),
+    )
+
+
 def risky_seller_count(scorecard: DataFrame) -> DataFrame:
     """One row with the number of rated sellers in a scorecard and of the risky ones."""
     return summarize(scorecard, rated_sellers=row_count(), risky_sellers=F.count_if("is_risky"))

@@ -24,22 +24,31 @@ Season = tuple[tuple[int, int], tuple[int, int]]
 HOLIDAY_SEASON = ((11, 20), (12, 24))
 
 
+def coverage_measures() -> dict[str, Column]:
+    """The rows, years, distances and routes that cleaned rows cover."""
+    return {
+        "fact_rows": row_count(),
+        "late_rows": late_count(),
+        "first_year": F.year(F.min(PURCHASED)),
+        "last_year": F.year(F.max(PURCHASED)),
+        "rows_with_distance": F.count("haversine_distance_km"),
+        "distinct_routes": F.count_distinct("shipping_route"),
+    }
+
+
+def lateness_measures() -> dict[str, Column]:
+    """The late rate and how severe it is."""
+    return {"overall_late_pct": late_pct(), "severity": severity(late_pct())}
+
+
 def fact_profile(fact: DataFrame) -> DataFrame:
-    """One row on what the cleaned table covers: rows, years, distances and routes."""
-    return summarize(
-        fact,
-        fact_rows=row_count(),
-        late_rows=late_count(),
-        first_year=F.year(F.min(PURCHASED)),
-        last_year=F.year(F.max(PURCHASED)),
-        rows_with_distance=F.count("haversine_distance_km"),
-        distinct_routes=F.count_distinct("shipping_route"),
-    )
+    """One row on what the cleaned table covers: rows, years, distances, routes and columns."""
+    return summarize(fact, **coverage_measures(), fact_columns=F.lit(len(fact.columns)))
 
 
 def overall_late_rate(fact: DataFrame) -> DataFrame:
     """One row with the late rate of the whole network and how severe it is."""
-    return summarize(fact, overall_late_pct=late_pct(), severity=severity(late_pct()))
+    return summarize(fact, **lateness_measures())
 
 
 def yearly_performance(fact: DataFrame) -> DataFrame:

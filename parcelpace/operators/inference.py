@@ -29,13 +29,27 @@ ALPHA = 0.05
 CORRELATION_STRENGTHS = {"strong": 0.7, "moderate": 0.4, "weak": 0.1, "none": 0.0}
 
 
+def two_samples(value: str, flag: str) -> dict[str, Column]:
+    """The aggregates that a t-test needs of the unflagged and the flagged rows."""
+    return {
+        "unflagged": _moments(F.when(~F.col(flag), F.col(value))),
+        "flagged": _moments(F.when(F.col(flag), F.col(value))),
+    }
+
+
 def student_t_test(rows: DataFrame, value: str, flag: str, alpha: float = ALPHA) -> DataFrame:
     """Two-sided t-test with pooled variance of the unflagged rows' mean minus the flagged rows'."""
+    return student_t_test_of(summarize(rows, **two_samples(value, flag)), alpha)
+
+
+def student_t_test_of(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """``student_t_test`` from a row that has the measures of ``two_samples``. Others are kept."""
     a, b = F.col("unflagged"), F.col("flagged")
     dof = a.n + b.n - 2
     squared_error = ratio(a.squares + b.squares, dof) * ratio(a.n + b.n, a.n.cast("double") * b.n)
     t = ratio(a.mean - b.mean, F.sqrt(squared_error))
-    test = _test_row(_two_samples(rows, value, flag), a.n + b.n, t, dof)
+    others = tuple(samples.drop("unflagged", "flagged").columns)
+    test = _test_row(samples, a.n + b.n, t, dof, keep=others)
     return _with_verdict(test, t_two_sided_p("statistic", "df1"), alpha)
 
 
@@ -45,7 +59,7 @@ def welch_t_test(rows: DataFrame, value: str, flag: str, alpha: float = ALPHA) -
     error_a, error_b = (ratio(ratio(sample.squares, sample.n - 1), sample.n) for sample in (a, b))
     t = ratio(a.mean - b.mean, F.sqrt(error_a + error_b))
     dof = ratio((error_a + error_b) ** 2, ratio(error_a**2, a.n - 1) + ratio(error_b**2, b.n - 1))
-    test = _test_row(_two_samples(rows, value, flag), a.n + b.n, t, dof)
+    test = _test_row(summarize(rows, **two_samples(value, flag)), a.n + b.n, t, dof)
     return _with_verdict(test, t_two_sided_p("statistic", "df1"), alpha)
 
 
@@ -209,14 +223,6 @@ def _moments(value: ColumnOrName) -> Column:
     )
 
 
-def _two_samples(rows: DataFrame, value: str, flag: str) -> DataFrame:
-    return summarize(
-        rows,
-        unflagged=_moments(F.when(~F.col(flag), F.col(value))),
-        flagged=_moments(F.when(F.col(flag), F.col(value))),
-    )
-
-
 def _busiest_groups(rows: DataFrame, value: str, key: str, k: int) -> DataFrame:
     """Moments of the ``k`` keys with the most rows, chosen before null values are dropped."""
     groups = summarize(rows, [key], volume=F.count(F.lit(1)), moments=_moments(value))

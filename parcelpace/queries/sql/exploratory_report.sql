@@ -1,2 +1,3 @@
 -- uses: fact_profile overall_late_rate risky_seller_count
-SELECT * FROM fact_profile POSITIONAL JOIN overall_late_rate POSITIONAL JOIN risky_seller_count
+SELECT * EXCLUDE (fact_columns)
+FROM fact_profile POSITIONAL JOIN overall_late_rate POSITIONAL JOIN risky_seller_count
