@@ -7,18 +7,28 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.errors import ParcelpaceError
-from parcelpace.jobs import exports, incremental, preparation, refresh, reporting, scoring
+from parcelpace.functions.times import LAYOUTS
+from parcelpace.jobs import (
+    exports,
+    incremental,
+    preparation,
+    publishing,
+    refresh,
+    reporting,
+    scoring,
+)
 from parcelpace.models import forecasts
 from parcelpace.plans import cleaning, merge, quality
 from parcelpace.queries.catalog import QUERIES
 from parcelpace.session import build_session
 from parcelpace.sources.formats import FORMATS, PARQUET
-from parcelpace.sources.ingest import ingest
+from parcelpace.sources.ingest import ingest, ingest_foreign
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.warehouse import Warehouse
 from parcelpace.streaming.deliveries import DailyLateRate, SellerSla
@@ -33,8 +43,17 @@ _STREAMS = {
     "latest-review": LatestReview,
     "late-bad-reviews": LateBadReviews,
 }
-_TRAINERS = {"eta": forecasts.train_eta, "late-risk": forecasts.train_late_risk}
-_SCORERS = {"eta": scoring.score_eta, "late-risk": scoring.score_late_risk}
+_TRAINERS = {
+    "eta": forecasts.train_eta,
+    "late-risk": forecasts.train_late_risk,
+    "promise": scoring.train_promises,
+}
+_SCORERS = {
+    "eta": lambda sources, model, _: scoring.score_eta(sources, model),
+    "late-risk": scoring.score_late_risk,
+    "promise": scoring.score_promises,
+}
+_REPORTS = reporting.REPORTS | reporting.REGIONAL
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "sources": {"help": "folder of <table>.parquet or <table>.csv"},
@@ -43,13 +62,23 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "model": {"help": "folder of the saved model"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
     "reports": {
-        "choices": reporting.REPORTS,
+        "choices": _REPORTS,
         "nargs": "+",
         "metavar": "report",
         "help": "any of those below",
     },
     "stream": {"choices": _STREAMS},
-    "--variant": {"choices": cleaning.VARIANTS, "default": "standard"},
+    "--variant": {"choices": cleaning.VARIANTS, "help": "by default %(default)s"},
+    "--layout": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("COLUMN", "LAYOUT"),
+        "help": f"state a time column's layout: {', '.join(LAYOUTS)}",
+    },
+    "--sources": {"help": "folder with state_regions, which the regional reports need"},
+    "--years": {"type": int, "nargs": "+", "default": (), "help": "only these years of purchase"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "by default the latest purchase"},
     "--strict": {"action": "store_true", "help": "fail on a malformed time"},
     "--interval": {"help": 'keep running and look for files this often, like "1 minute"'},
     "--max-files": {"type": int, "help": "the most files in one micro-batch"},
@@ -82,6 +111,11 @@ def _ingest(call: _Call) -> DataFrame:
     return ingest(call.sources, call.warehouse)
 
 
+def _ingest_foreign(call: _Call) -> DataFrame:
+    """Load an export that spells its times in its own ways, and show the layouts found."""
+    return ingest_foreign(call.sources, call.warehouse, dict(call.args.layout))
+
+
 def _validate(call: _Call) -> DataFrame:
     """List the malformed times in the sources."""
     return quality.malformed_source_times(call.sources, call.args.strict)
@@ -108,7 +142,7 @@ def _extract_and_clean(call: _Call) -> object:
 
 
 def _clean_directly(call: _Call) -> object:
-    """Write only the cleaned table, straight from the sources."""
+    """Write the cleaned table straight from the sources, without a merged stage."""
     return preparation.clean_directly(call.sources, call.warehouse, call.rules)
 
 
@@ -129,7 +163,9 @@ def _hypotheses(call: _Call) -> DataFrame:
 
 def _report(call: _Call) -> None:
     """Publish further reports from the cleaned table."""
-    reporting.publish_reports(call.warehouse, call.warehouse, call.args.reports)
+    warehouse, args = call.warehouse, call.args
+    state_regions = call.sources["state_regions"] if args.sources else None
+    reporting.publish_reports(warehouse, warehouse, args.reports, state_regions, args.years)
 
 
 def _export(call: _Call) -> None:
@@ -145,7 +181,12 @@ def _refresh(call: _Call) -> DataFrame:
 
 def _update(call: _Call) -> object:
     """Apply the feed of order changes to the stored orders, cleaned table and summary."""
-    return incremental.apply_feed(call.sources, call.args.warehouse)
+    return incremental.apply_feed(call.sources, call.warehouse)
+
+
+def _update_and_publish(call: _Call) -> DataFrame:
+    """Apply the feed of order changes and write all reports and exports anew."""
+    return publishing.update_and_publish(call.sources, call.warehouse)
 
 
 def _stream(call: _Call) -> DataFrame:
@@ -162,18 +203,19 @@ def _train(call: _Call) -> None:
 
 def _score(call: _Call) -> DataFrame:
     """Score the items that are under way with a saved model."""
-    scores = _SCORERS[call.args.forecast](call.sources, call.args.model)
+    scores = _SCORERS[call.args.forecast](call.sources, call.args.model, call.args.as_of)
     return call.warehouse.write(f"{call.args.forecast.replace('-', '_')}_scores", scores)
 
 
 def _query(call: _Call) -> DataFrame:
     """Run any job or report straight on the sources."""
-    result = QUERIES[call.args.query](call.spark, call.args.sources)
+    result = QUERIES[call.args.query](call.spark, call.sources)
     return call.warehouse.write(call.args.query, result) if call.args.warehouse else result
 
 
 _COMMANDS: dict[Callable[[_Call], object], str] = {
     _ingest: "sources warehouse",
+    _ingest_foreign: "sources warehouse --layout",
     _validate: "sources --strict",
     _extract: "sources warehouse",
     _preview: "warehouse",
@@ -183,15 +225,17 @@ _COMMANDS: dict[Callable[[_Call], object], str] = {
     _explore: "warehouse",
     _impact: "warehouse",
     _hypotheses: "warehouse",
-    _report: "warehouse reports",
+    _report: "warehouse reports --sources --years",
     _export: "warehouse",
     _refresh: "sources warehouse",
     _update: "sources warehouse",
+    _update_and_publish: "sources warehouse",
     _stream: "stream sources warehouse --interval --max-files",
     _train: "forecast warehouse model",
-    _score: "forecast sources warehouse model",
+    _score: "forecast sources warehouse model --as-of",
     _query: "query sources --warehouse",
 }
+_DEFAULT_VARIANTS = {_clean: "standard", _extract_and_clean: "imputed", _clean_directly: "lenient"}
 
 
 def _menu(choices: Mapping[str, Callable[..., DataFrame]]) -> str:
@@ -207,17 +251,17 @@ def build_parser() -> argparse.ArgumentParser:
             name,
             help=run.__doc__,
             description=run.__doc__,
-            epilog=_menu({_query: QUERIES, _report: reporting.REPORTS}.get(run, {})),
+            epilog=_menu({_query: QUERIES, _report: _REPORTS}.get(run, {})),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, variant=_DEFAULT_VARIANTS.get(run))
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.add_argument("--rows", type=int, default=50, help="the most rows to show")
         command.add_argument(
             "--format", choices=FORMATS, default=PARQUET, help="of the tables in the warehouse"
         )
-        if "sources" in arguments and run is not _query:
+        if "sources" in arguments:
             command.add_argument(
                 "--file",
                 nargs=2,

@@ -7,6 +7,7 @@ the session's time zone and shift them around daylight-saving changes, so neithe
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,31 @@ SECONDS_PER_DAY = 86400
 _TIME_LAYOUT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+class Layout(NamedTuple):
+    """A way to spell times: a pattern with groups, and their order in the standard spelling."""
+
+    pattern: str
+    standard: str
+
+
+_DAY, _SLASHED_DAY, _CLOCK = r"(\d{4}-\d\d-\d\d)", r"(\d\d)/(\d\d)/(\d{4})", r"(\d\d:\d\d:\d\d)"
+LAYOUTS = {
+    "standard": Layout(f"{_DAY} {_CLOCK}", "$1 $2"),
+    "iso": Layout(f"{_DAY}T{_CLOCK}", "$1 $2"),
+    "month_first": Layout(f"{_SLASHED_DAY} {_CLOCK}", "$3-$1-$2 $4"),
+    "day_first": Layout(f"{_SLASHED_DAY} {_CLOCK}", "$3-$2-$1 $4"),
+    "date_only": Layout(_DAY, "$1 00:00:00"),
+}
+
+
+def parse_time_in(column: str, layout: str) -> Column:
+    """``parse_time`` for text in one of the ``LAYOUTS``, and just as strict."""
+    pattern, standard = LAYOUTS[layout]
+    respelled = F.regexp_replace(column, pattern, standard)
+    fits = F.col(column).rlike(rf"\A(?!.*\b0000){pattern}\z")
+    return F.when(fits, respelled.try_cast("timestamp_ntz"))
+
+
 def parse_time(column: str) -> Column:
     """The time that a column's text names in exactly ``yyyy-MM-dd HH:mm:ss``, or else null."""
     return F.expr(_parse_sql(column))

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,27 @@ from parcelpace.functions.columns import any_of, holds, present
 from parcelpace.functions.times import quarter_start
 from parcelpace.operators.changes import DELETE, INSERT, UPDATE, row_changes
 from parcelpace.operators.imputation import fill_with
-from parcelpace.operators.joins import even_among_copies, keep_matching
-from parcelpace.operators.quantiles import trim_above
+from parcelpace.operators.quantiles import exact_quantiles, histogram, trim_above
+from parcelpace.operators.timestamps import rejected_rows
 from parcelpace.plans import cleaning
 from parcelpace.plans.dashboard import aggregated_summary
-from parcelpace.plans.lookups import zip_centroids
+from parcelpace.plans.lookups import Lookup, attach, stored_centroids, zip_centroids
+from parcelpace.plans.merge import of_orders
 from parcelpace.plans.updates import latest_updates
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
+from parcelpace.sources.cleaned_table import CleanedTable
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.scratch import materialize, materialized
-from parcelpace.sources.warehouse import Warehouse, require_replaceable
+from parcelpace.sources.warehouse import Figures, Warehouse, require_replaceable
 
 log = logging.getLogger(__name__)
 
+REJECTED_UPDATES = "rejected_updates"
+_VALUE_COUNTS = "value_counts"
+
 
 class StoredOrders:
     """The orders table, in which every order remembers the last change applied to it."""
@@ -46,6 +52,10 @@ class StoredOrders:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def of(self, order_ids: DataFrame) -> DataFrame:
+        """The orders with these distinct ids, found without reading the whole table."""
+        return of_orders(self._table.around(order_ids), order_ids)
+
     def load(self, orders: DataFrame) -> None:
         """Start from an export of the orders."""
         untouched = {
@@ -60,7 +70,7 @@ class StoredOrders:
         The feed may therefore come in any batches, in any order, any number of times.
         """
         version = F.struct("last_changed_at", "last_update_id")
-        stored = self.read().where(present("last_update_id"))
+        stored = self._table.around(updates).where(present("last_update_id"))
         self._table.merge(
             latest_updates(updates)
             .join(stored.select("order_id", version.alias("stored_version")), "order_id", "left")
@@ -85,12 +95,15 @@ class _Basis:
     cutoff: float | None
 
     @classmethod
-    def of(cls, items: DataFrame) -> _Basis:
-        figures = [
-            lambda: cleaning.product_medians(items),
-            lambda: cleaning.trim_slowest(items).cutoff,
-        ]
-        return cls(*concurrently(items.sparkSession, figures))
+    def of(cls, counts: DataFrame) -> _Basis:
+        """Read the figures off a table of ``_value_counts``."""
+        wanted = {"median": 0.5, "cutoff": cleaning.STANDARD.trim_quantile}
+        rows = exact_quantiles(counts, "value", wanted, ["measure"], "frequency").collect()
+        medians, cutoffs = ({row.measure: row[figure] for row in rows} for figure in wanted)
+        return cls(
+            {name: medians.get(name) for name in schemas.PRODUCT_MEASURES},
+            cutoffs.get(cleaning.TRIMMED_COLUMN),
+        )
 
     def cleaned(self, items: DataFrame) -> DataFrame:
         kept = trim_above(items, cleaning.TRIMMED_COLUMN, self.cutoff).rows
@@ -111,15 +124,16 @@ class _Basis:
         low, high = sorted(math.floor(basis.cutoff) for basis in (earlier, self))
         if low < high:
             reasons.append(F.col(cleaning.TRIMMED_COLUMN).between(low + 1, high))
-        return holds(any_of(reasons))
+        return any_of(reasons)
 
 
 class StoredFact:
     """The cleaned table, kept equal to what a full rebuild from the updated orders would give.
 
     Beside it lie the orders and the delivered items before filling and trimming. A refresh joins
-    the sources again only for the orders in the feed. It then reads the medians and the cut-off
-    off a few columns of the items and, where these moved, revisits the rows that they govern.
+    the sources again only for the orders in the feed. It moves the stored counts of weights,
+    sizes and delivery days by what those orders changed, and reads the medians and the cut-off off
+    the counts. Only if one of these moved is the table scanned, for the rows that it governs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -127,18 +141,15 @@ class StoredFact:
         self.orders = StoredOrders(spark, folder)
         self._lookups = Warehouse(spark, folder)
         self._items = KeyedTable(root / "items", schemas.ITEMS_WITH_LOOKUPS, schemas.ITEM_KEY)
-        self._fact = KeyedTable(root / "fact", schemas.FACT, schemas.ITEM_KEY)
+        self._cleaned = CleanedTable(self._lookups)
+        self._fact = self._cleaned.updated
         self._basis_file = root / "_basis.json"
 
-    def exists(self) -> bool:
-        """Whether a ``load`` has finished."""
-        return self._fact.exists()
-
     def read(self) -> DataFrame:
         return self._fact.read()
 
     def load(self, sources: Sources) -> None:
-        """Build the table from the raw export."""
+        """Build the table from the raw export, and make it the one that reports read."""
         sources.require(schemas.EXPORT_SCHEMAS)
         orders = sources["shop_orders"]
         first_writes = [
@@ -149,10 +160,10 @@ class StoredFact:
         self._items.replace(
             self._items_of(sources, orders, sources["order_items"], sources["order_reviews"])
         )
-        items = self._items.read()
-        basis = _Basis.of(items)
+        basis = self._basis()
         with self._moving_to(basis):
-            self._fact.replace(basis.cleaned(items))
+            self._fact.replace(basis.cleaned(self._items.read()))
+        self._cleaned.follow_updates()
 
     def refresh(self, sources: Sources, updates: DataFrame) -> RefreshReport:
         """Apply order changes. The sources other than the orders must be those of ``load``."""
@@ -161,10 +172,10 @@ class StoredFact:
             lambda: materialize(updates.select("order_id").distinct(), "touched"),
         ]
         _, touched = concurrently(sources.spark, first_steps)
-        inputs = (self.orders.read(), sources["order_items"], sources["order_reviews"])
-        rebuilt = self._items_of(sources, *(_of_orders(rows, touched) for rows in inputs))
-        changes = row_changes(_of_orders(self._items.read(), touched), rebuilt, schemas.ITEM_KEY)
-        self._items.merge(changes, deleted=F.col("change") == DELETE)
+        children = (of_orders(sources[name], touched) for name in ("order_items", "order_reviews"))
+        rebuilt = self._items_of(sources, self.orders.of(touched), *children)
+        with materialized(rebuilt, "items") as after:
+            self._exchange_items(of_orders(self._items.around(touched), touched), after)
 
         report = self._republish(touched)
         log.info("%s", report)
@@ -179,16 +190,37 @@ class StoredFact:
         )
         return rows.select(*self._items.schema.names)
 
+    def _exchange_items(self, before: DataFrame, after: DataFrame) -> None:
+        self._basis()
+        counts = self._lookups.scan(_VALUE_COUNTS, schemas.VALUE_COUNTS)
+        gone = _value_counts(before).withColumn("frequency", -F.col("frequency"))
+        moves = counts.unionByName(gone).unionByName(_value_counts(after))
+        moved = histogram(moves, "value", ["measure"], "frequency").where("frequency > 0")
+        changes = row_changes(before, after, schemas.ITEM_KEY)
+        steps = [
+            lambda: materialize(moved, "counts"),
+            lambda: self._items.merge(changes, deleted=F.col("change") == DELETE),
+        ]
+        self._basis(concurrently(after.sparkSession, steps)[0])
+
+    def _basis(self, known_counts: DataFrame | None = None) -> _Basis:
+        """The basis of the items as they are. They are counted anew only after a load or a stop."""
+
+        def store() -> Figures:
+            counts = _value_counts(self._items.read()) if known_counts is None else known_counts
+            return asdict(_Basis.of(self._lookups.write(_VALUE_COUNTS, counts)))
+
+        return _Basis(**self._lookups.run_once([_VALUE_COUNTS], self._items.version(), store))
+
     def _republish(self, touched: DataFrame) -> RefreshReport:
-        items = self._items.read()
-        basis, recorded = _Basis.of(items), self._basis_file.read_json()
+        basis, recorded = self._basis(), self._basis_file.read_json()
         is_governed = basis.matters_since(_Basis(**recorded) if recorded else None)
 
-        def in_doubt(rows: DataFrame) -> DataFrame:
-            others = _of_orders(rows.where(~is_governed), touched)
-            return rows.where(is_governed).unionByName(others)
+        def in_doubt(table: KeyedTable) -> DataFrame:
+            others = of_orders(table.around(touched).where(~holds(is_governed)), touched)
+            return table.read().where(is_governed).unionByName(others)
 
-        before, after = in_doubt(self.read()), basis.cleaned(in_doubt(items))
+        before, after = in_doubt(self._fact), basis.cleaned(in_doubt(self._items))
         with materialized(row_changes(before, after, schemas.ITEM_KEY), "changes") as changes:
             counts = dict(changes.groupBy("change").count().collect())
             with self._moving_to(basis):
@@ -233,12 +265,9 @@ class StoredSummary:
 
     def refresh(self, fact: DataFrame) -> None:
         """Rebuild the open quarters from their part of the cleaned rows."""
-        first_open = (self._boundary_file.read_json() or self._note_boundary())["first_open"]
-        open_quarters = set(self._stored_quarters())
-        if first_open is not None:
-            since = quarter_start(first_open)
-            fact = fact.where(F.col(schemas.PURCHASED) >= F.lit(since).cast("timestamp_ntz"))
-            open_quarters = {label for label in open_quarters if quarter_start(label) >= since}
+        since = self._open_since()
+        fact = fact.where(F.col(schemas.PURCHASED) >= F.lit(str(since)).cast("timestamp_ntz"))
+        open_quarters = {name for name in self._stored_quarters() if quarter_start(name) >= since}
         fresh = materialize(aggregated_summary(fact), "summary")
         self._write(fresh, "dynamic")
         rebuilt = {label for (label,) in fresh.select(self._PARTITION).distinct().collect()}
@@ -247,6 +276,35 @@ class StoredSummary:
             no_rows.write.parquet(str(self.location / f"{self._PARTITION}={emptied}"), "overwrite")
         self._note_boundary()
 
+    def open_rows(self, sources: Sources, orders: DataFrame) -> DataFrame:
+        """The cleaned rows of the open quarters, for a ``refresh`` without a stored cleaned table.
+
+        Only the cut-off depends on all history, and it is found from keys and times alone. The
+        orders of closed quarters are left out before anything else is joined to them.
+        """
+        items, reviews = sources["order_items"], sources["order_reviews"]
+        # Well-formed times sort like their text, and cleaning drops all others.
+        recent = orders.where(F.col(schemas.PURCHASED) >= str(self._open_since()))
+
+        def cutoff() -> float | None:
+            lines = items.select(*schemas.ITEM_KEY, *schemas.ITEM_TIMES)
+            dates = reviews.select("order_id", "review_id", *schemas.REVIEW_TIMES)
+            return cleaning.trim_slowest(cleaning.items_from_sources(orders, lines, dates)).cutoff
+
+        def recent_items() -> DataFrame:
+            stored = materialize(recent, "orders")
+            children = (of_orders(rows, stored.select("order_id")) for rows in (items, reviews))
+            return materialize(cleaning.items_from_sources(stored, *children), "items")
+
+        steps = [cutoff, recent_items, lambda: stored_centroids(sources)]
+        days, rows, centroids = concurrently(sources.spark, steps)
+        kept = trim_above(rows, cleaning.TRIMMED_COLUMN, days).rows
+        return cleaning.with_journey(attach(kept, sources, Lookup.JOURNEY, centroids))
+
+    def _open_since(self) -> date:
+        first_open = (self._boundary_file.read_json() or self._note_boundary())["first_open"]
+        return date.min if first_open is None else quarter_start(first_open)
+
     def _write(self, summary: DataFrame, overwrite_mode: str) -> None:
         writer = summary.hint("rebalance", self._PARTITION).write.partitionBy(self._PARTITION)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(
@@ -263,19 +321,30 @@ class StoredSummary:
         return boundary
 
 
-def apply_feed(sources: Sources, folder: str) -> RefreshReport:
-    """Bring the stored orders, cleaned table and summary up to date; the first run loads them."""
+def apply_feed(sources: Sources, warehouse: Warehouse) -> RefreshReport:
+    """Bring the stored orders, cleaned table and summary up to date.
+
+    The first run, and the first after the warehouse has been cleaned anew, loads them from the
+    sources. Changes with a malformed time, which take their order out of the cleaned table, are
+    listed in the table ``rejected_updates``.
+    """
+    folder = warehouse.folder.path
     fact, summary = StoredFact(sources.spark, folder), StoredSummary(sources.spark, folder)
     updates = sources["order_updates"]
-    if not fact.exists():
+    if not CleanedTable(warehouse).follows_updates():
         fact.load(sources)
     if not summary.exists():
         summary.load(fact.read())
+    warehouse.write(REJECTED_UPDATES, rejected_rows(updates, schemas.ORDER_TIMES))
     report = fact.refresh(sources, updates)
     summary.refresh(fact.read())
     return report
 
 
-def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    identity = [name for name in (*schemas.ITEM_KEY, "review_id") if name in rows.columns]
-    return keep_matching(rows, orders, "order_id", even_among_copies(identity))
+def _value_counts(items: DataFrame) -> DataFrame:
+    """How often each value occurs: of days per item, of product measures per merged row."""
+    measures = (*schemas.PRODUCT_MEASURES, cleaning.TRIMMED_COLUMN)
+    values = items.unpivot(cleaning.WEIGHT, list(measures), "measure", "value")
+    counts_once = F.col("measure") == cleaning.TRIMMED_COLUMN
+    weight = F.when(counts_once, 1).otherwise(F.col(cleaning.WEIGHT))
+    return histogram(values.withColumn("weight", weight), "value", ["measure"], "weight")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from parcelpace.functions.numbers import sum_or_zero
 from parcelpace.operators.timestamps import rejected_rows, require_well_formed
 from parcelpace.plans import cleaning
 from parcelpace.plans.cleaning import IMPUTED, LENIENT, STANDARD, CleaningRules
-from parcelpace.plans.lookups import stored_centroids
-from parcelpace.plans.merge import merged_orders
+from parcelpace.plans.lookups import Lookup, stored_centroids
+from parcelpace.plans.merge import merged_orders, rejected_merged_rows
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
+from parcelpace.sources.cleaned_table import CleanedTable
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.scratch import materialized
 from parcelpace.sources.warehouse import Warehouse
@@ -25,7 +26,6 @@ from parcelpace.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MERGED_TABLE = "merged_orders"
-FACT_TABLE = "delivery_fact"
 QUARANTINE_TABLE = "quarantine"
 
 
@@ -69,6 +69,7 @@ class PublishingReport:
     delivered: int
     deduplicated: int
     cutoff_days: float | None
+    quarantined: int = 0
 
 
 def read_merged(warehouse: Warehouse) -> DataFrame:
@@ -76,14 +77,16 @@ def read_merged(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MERGED_TABLE, schemas.MERGED, other_columns=True)
 
 
-def read_fact(warehouse: Warehouse, rules: CleaningRules = STANDARD) -> DataFrame:
-    """The stored cleaned table."""
-    return warehouse.read(FACT_TABLE, rules.schema, other_columns=True)
+def read_fact(
+    warehouse: Warehouse, rules: CleaningRules = STANDARD, years: Collection[int] = ()
+) -> DataFrame:
+    """The current cleaned table, or its part for some years of purchase."""
+    return CleanedTable(warehouse).read(rules.schema, other_columns=True, years=years)
 
 
 def read_fact_columns(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the stored cleaned table, which may be of any variant that has them."""
-    return warehouse.read(FACT_TABLE, schemas.only(schemas.FACT, columns))
+    """Some columns of the current cleaned table, which may be of any variant that has them."""
+    return CleanedTable(warehouse).read(schemas.only(schemas.FACT, columns))
 
 
 def extract(sources: Sources, target: Warehouse) -> ExtractionReport:
@@ -137,10 +140,19 @@ def extract_and_clean(
 def clean_directly(
     sources: Sources, target: Warehouse, rules: CleaningRules = LENIENT
 ) -> PublishingReport:
-    """Store only the cleaned table, by default the lenient one, without building a merged stage."""
-    sources.require([*schemas.ORDER_TABLES, *rules.lookups.tables])
+    """Store the cleaned table, by default the lenient one, without building a merged stage.
+
+    If the rules reject rows, those go to the same quarantine as in ``clean``.
+    """
+    lookups = Lookup.ALL if rules.reject_malformed else rules.lookups
+    sources.require([*schemas.ORDER_TABLES, *lookups.tables])
+    centroids = stored_centroids(sources)
     tables = (sources[name] for name in schemas.ORDER_TABLES)
-    report = _publish(cleaning.items_from_sources(*tables, rules, sources), target, rules)
+    items = cleaning.items_from_sources(*tables, rules, sources, centroids)
+    report = _publish(items, target, rules)
+    if rules.reject_malformed:
+        rejected = rejected_merged_rows(sources, centroids, rules.times)
+        report = replace(report, quarantined=target.write(QUARANTINE_TABLE, rejected).count())
     log.info("%s", report)
     return report
 
@@ -149,7 +161,7 @@ def _publish(items: DataFrame, target: Warehouse, rules: CleaningRules) -> Publi
     with materialized(items, "items") as stored:
         rows, cutoff = cleaning.fill_and_trim(stored, rules)
         steps = [
-            lambda: target.write(FACT_TABLE, rows).count(),
+            lambda: CleanedTable(target).write(rows).count(),
             stored.agg(sum_or_zero(cleaning.WEIGHT), row_count()).first,
         ]
         written, (delivered, deduplicated) = concurrently(target.spark, steps)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from parcelpace.jobs import exports
 from parcelpace.jobs.preparation import (
-    FACT_TABLE,
     MERGED_TABLE,
     QUARANTINE_TABLE,
     CleaningReport,
@@ -18,6 +17,7 @@ from parcelpace.jobs.preparation import (
     extract,
 )
 from parcelpace.session import concurrently, small_table
+from parcelpace.sources.cleaned_table import FACT_TABLE, CleanedTable
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import EXPORT_SCHEMAS
@@ -80,7 +80,7 @@ def _clean_once(warehouse: Warehouse) -> CleaningReport:
 def _export_once(warehouse: Warehouse, name: str) -> int:
     figures = warehouse.in_format(CSV).run_once(
         [name],
-        warehouse.fingerprint([FACT_TABLE]),
+        CleanedTable(warehouse).version(),
         lambda: {"rows": _EXPORTS[name](warehouse, warehouse).count()},
     )
     return figures["rows"]

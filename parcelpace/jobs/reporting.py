@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,13 @@ from parcelpace.analysis import (
     headlines,
     products,
     promises,
+    regions,
     reviews,
     sellers,
     significance,
     trends,
 )
+from parcelpace.errors import TableError
 from parcelpace.jobs.preparation import read_fact, read_fact_columns
 from parcelpace.models import bootstrap, clusters, hubs, regressions, seller_effects
 from parcelpace.plans import dashboard
@@ -28,7 +30,7 @@ from parcelpace.session import concurrently
 from parcelpace.sources.schemas import COORDINATES, ITEM_KEY, PURCHASED
 from parcelpace.sources.warehouse import Warehouse
 
-Report = Callable[[DataFrame], DataFrame]
+Report = Callable[..., DataFrame]
 
 # The columns of the cleaned table that each job reads.
 HYPOTHESIS_INPUT = ("is_late", "delivery_delay", "review_score", "seller_state")
@@ -63,6 +65,7 @@ EXPLORATION = _by_name(
 )
 FROM_SCORECARD = _by_name(sellers.worst_sellers, sellers.seller_scatter)
 REPORTS = EXPLORATION | _by_name(
+    trends.fact_profile,
     trends.late_rate_trend,
     trends.late_rate_attribution,
     trends.late_rate_alarms,
@@ -74,6 +77,7 @@ REPORTS = EXPLORATION | _by_name(
     geography.delivery_map_cells,
     sellers.seller_late_intervals,
     sellers.seller_risk_streaks,
+    sellers.seller_record_at_purchase,
     concentration.state_pareto,
     concentration.route_pareto,
     concentration.seller_pareto,
@@ -81,6 +85,7 @@ REPORTS = EXPLORATION | _by_name(
     dispatch.dispatch_latency,
     dispatch.dispatch_sla,
     dispatch.lead_time_breakdown,
+    dispatch.late_delivery_causes,
     products.product_sensitivity,
     reviews.score_by_delay,
     reviews.complaint_share,
@@ -99,10 +104,18 @@ REPORTS = EXPLORATION | _by_name(
     bootstrap.satisfaction_gap_interval,
     regressions.delay_regressions,
     regressions.bad_review_odds,
+    regressions.route_freight_benchmark,
     seller_effects.seller_adjusted_delay,
     hubs.state_hub_locations,
     clusters.late_delivery_clusters,
 )
+# These also take the table of each state's region.
+REGIONAL = _by_name(
+    regions.eta_bias,
+    regions.buffered_late_rate,
+    regions.regional_risk_index,
+    promises.eta_buffer_backtest,
+)
 
 
 def explore(cleaned: Warehouse, target: Warehouse) -> DataFrame:
@@ -115,10 +128,20 @@ def explore(cleaned: Warehouse, target: Warehouse) -> DataFrame:
 
 
 def publish_reports(
-    cleaned: Warehouse, target: Warehouse, names: Sequence[str]
+    cleaned: Warehouse,
+    target: Warehouse,
+    names: Sequence[str],
+    state_regions: DataFrame | None = None,
+    years: Collection[int] = (),
 ) -> dict[str, DataFrame]:
-    """Publish the named ``REPORTS``, each as a table of its name."""
-    return _publish({name: REPORTS[name] for name in names}, read_fact(cleaned), target)
+    """Publish the named ``REPORTS`` and ``REGIONAL`` ones, of all years or some, by their names."""
+    if state_regions is None and (regional := REGIONAL.keys() & names):
+        raise TableError(f"{min(regional)} needs the source state_regions")
+    reports = {
+        name: partial(REGIONAL[name], regions=state_regions) if name in REGIONAL else REPORTS[name]
+        for name in names
+    }
+    return _publish(reports, read_fact(cleaned, years=years), target)
 
 
 def measure_impact(cleaned: Warehouse) -> DataFrame:

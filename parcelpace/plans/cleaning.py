@@ -67,10 +67,14 @@ class CleaningRules:
         has_products = any(name in self.schema.names for name in schemas.PRODUCT_ATTRIBUTES)
         return Lookup.ALL if has_products else Lookup.JOURNEY
 
+    @property
+    def times(self) -> list[str]:
+        """The columns that this variant parses."""
+        return [f.name for f in self.schema if isinstance(f.dataType, TimestampNTZType)]
+
     def times_in(self, rows: DataFrame) -> list[str]:
         """The columns of these rows that are to be parsed."""
-        parsed = {f.name for f in self.schema if isinstance(f.dataType, TimestampNTZType)}
-        return [name for name in rows.columns if name in parsed]
+        return [name for name in rows.columns if name in self.times]
 
     def published_part(self, rows: DataFrame) -> DataFrame:
         """The rows without the columns that this variant drops."""

@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from parcelpace.operators.joins import hot_keys, join_children
+from parcelpace.operators.joins import even_among_copies, hot_keys, join_children, keep_matching
+from parcelpace.operators.timestamps import has_malformed_time, rejected_rows
 from parcelpace.plans.lookups import Lookup, attach_before_fan_out
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ITEM_KEY, MERGED, ORDER_TABLES
+from parcelpace.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 
 
 def merged_orders(sources: Sources, centroids: DataFrame) -> DataFrame:
     """Join the eight sources. No order is lost, repeated rows multiply and times stay text."""
-    orders, items, reviews = (sources[table] for table in ORDER_TABLES)
-    hot = hot_keys([items, reviews], "order_id")
-    orders, items = attach_before_fan_out(orders, items, sources, Lookup.ALL, centroids)
-    rows = join_children(orders, [items, reviews], "order_id", hot)
-    return rows.select(*dict.fromkeys(MERGED.names + rows.columns))
+    return _merged(*(sources[table] for table in ORDER_TABLES), sources, centroids)
+
+
+def rejected_merged_rows(sources: Sources, centroids: DataFrame, times: Sequence[str]) -> DataFrame:
+    """The merged rows in which one of the times is malformed. Only their orders are joined."""
+    tables = [sources[table] for table in ORDER_TABLES]
+    flawed = (
+        rows.where(has_malformed_time([name for name in times if name in rows.columns]))
+        for rows in tables
+    )
+    ids = reduce(DataFrame.union, (rows.select("order_id") for rows in flawed)).distinct()
+    ids = materialize(ids, "flawed-orders")
+    merged = _merged(*(of_orders(rows, ids) for rows in tables), sources, centroids)
+    return rejected_rows(merged, times)
+
+
+def of_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The orders, items or reviews that belong to a few distinct order ids."""
+    identity = [name for name in (*ITEM_KEY, "review_id") if name in rows.columns]
+    return keep_matching(rows, order_ids, "order_id", even_among_copies(identity))
 
 
 def preview(merged: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -30,3 +50,12 @@ def preview(merged: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     candidates = merged.where(merged.order_id.isin([row.order_id for row in first_orders]))
     order = (merged[name].asc_nulls_last() for name in (*ITEM_KEY, "review_id"))
     return candidates.orderBy(*order).limit(rows)
+
+
+def _merged(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, sources: Sources, centroids: DataFrame
+) -> DataFrame:
+    hot = hot_keys([items, reviews], "order_id")
+    orders, items = attach_before_fan_out(orders, items, sources, Lookup.ALL, centroids)
+    rows = join_children(orders, [items, reviews], "order_id", hot)
+    return rows.select(*dict.fromkeys(MERGED.names + rows.columns))

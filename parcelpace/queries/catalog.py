@@ -18,8 +18,9 @@ from parcelpace.queries import (
     supply,
     timeline,
 )
+from parcelpace.sources.raw import SourceDir
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, SourceDir], DataFrame]
 
 _MODULES = (
     preparation,

@@ -4,74 +4,83 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpace.jobs import publishing
 from parcelpace.jobs.incremental import StoredFact, StoredOrders, StoredSummary
-from parcelpace.plans import cleaning
-from parcelpace.plans.lookups import Lookup, attach
+from parcelpace.operators.grouping import stacked
+from parcelpace.plans.lookups import Lookup
 from parcelpace.plans.updates import updated_orders
-from parcelpace.queries.inputs import fact_rows
-from parcelpace.sources.raw import Sources
-from parcelpace.sources.scratch import materialize, scratch_path
+from parcelpace.queries.inputs import fact_rows, fresh_warehouse
+from parcelpace.sources.raw import SourceDir, Sources
+from parcelpace.sources.scratch import scratch_path
 from parcelpace.streaming.deliveries import DailyLateRate, SellerSla
 from parcelpace.streaming.orders import OrderIngest, OrderStatus
 from parcelpace.streaming.reviews import LateBadReviews, LatestReview
 
 
-def order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_upsert(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The stored orders after merging the feed of changes into them."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     orders = StoredOrders(spark, scratch_path(spark, "orders"))
     orders.load(sources["shop_orders"])
     orders.apply(sources["order_updates"])
     return orders.read()
 
 
-def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_incremental_refresh(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The stored cleaned table after applying the feed of order changes."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     fact = StoredFact(spark, scratch_path(spark, "fact"))
     fact.load(sources)
     fact.refresh(sources, sources["order_updates"])
     return fact.read()
 
 
-def summary_quarter_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_quarter_refresh(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The stored summary after rebuilding its open quarters from the changed orders."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     summary = StoredSummary(spark, scratch_path(spark, "summary"))
     summary.load(fact_rows(spark, source_dir, Lookup.JOURNEY))
-
     orders = updated_orders(sources["shop_orders"], sources["order_updates"])
-    items = cleaning.items_from_sources(orders, sources["order_items"], sources["order_reviews"])
-    kept = cleaning.trim_slowest(materialize(items, "items")).rows
-    summary.refresh(cleaning.with_journey(attach(kept, sources, Lookup.JOURNEY)))
+    summary.refresh(summary.open_rows(sources, orders))
     return summary.read()
 
 
-def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def update_and_publish(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """The sizes of the published tables before and after the feed of order changes."""
+    sources, warehouse = Sources.of(spark, source_dir), fresh_warehouse(spark)
+    StoredFact(spark, warehouse.folder.path).load(sources)
+    editions = {
+        "before": publishing.publish(warehouse, sources["state_regions"]),
+        "after": publishing.update_and_publish(sources, warehouse),
+    }
+    return stacked("edition", editions)
+
+
+def stream_order_ingest(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every distinct order change, as accepted or quarantined."""
-    return OrderIngest(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return OrderIngest(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()
 
 
-def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_status(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each changed order's current status and the outline of its history."""
-    return OrderStatus(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return OrderStatus(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()
 
 
-def stream_daily_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_late_rate(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The late rate per day of delivery and destination state."""
-    return DailyLateRate(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return DailyLateRate(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()
 
 
-def stream_seller_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_seller_sla(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each seller's weekly breaches of the 48-hour handover rule."""
-    return SellerSla(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return SellerSla(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()
 
 
-def stream_latest_review(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_review(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each order's latest well-formed review."""
-    return LatestReview(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return LatestReview(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()
 
 
-def stream_late_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_bad_reviews(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every bad review of a late delivery."""
-    return LateBadReviews(Sources(spark, source_dir), scratch_path(spark, "stream")).run()
+    return LateBadReviews(Sources.of(spark, source_dir), scratch_path(spark, "stream")).run()

@@ -8,33 +8,34 @@ from parcelpace.jobs import exports, reporting
 from parcelpace.plans import dashboard
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import cleaned_stage, fact_rows, fresh_warehouse
+from parcelpace.sources.raw import SourceDir
 
 
-def exploratory_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def exploratory_report(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The headline figures, after writing the thirteen tables of the exploration."""
     cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, reporting.EXPLORATION_INPUT)
     return reporting.explore(cleaned, fresh_warehouse(spark))
 
 
-def delay_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def delay_impact_report(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """What late deliveries cost in scores, complaints and lifetime value."""
     cleaned = cleaned_stage(spark, source_dir, Lookup.SELLER, reporting.IMPACT_INPUT)
     return reporting.measure_impact(cleaned)
 
 
-def orders_master(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_master(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The exported sample of at most 30,000 detail rows."""
     cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.MASTER_INPUT)
     return exports.export_orders_master(cleaned, fresh_warehouse(spark))
 
 
-def aggregated_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def aggregated_summary(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The exported summary per seller, route and quarter."""
     cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.SUMMARY_INPUT)
     return exports.export_summary(cleaned, fresh_warehouse(spark))
 
 
-def summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_rollup(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The summary export regrouped by quarter, by seller state and by seller."""
     target = fresh_warehouse(spark)
     cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY, exports.SUMMARY_INPUT)
@@ -42,12 +43,12 @@ def summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.roll_up_summary(target)
 
 
-def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_drilldown(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every cleaned row beside the figures of its seller state and year."""
     cleaned = cleaned_stage(spark, source_dir, Lookup.ROUTE, exports.DRILLDOWN_INPUT)
     return exports.publish_drilldown(cleaned, fresh_warehouse(spark))
 
 
-def kpi_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_slices(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The KPIs under every combination of the five dashboard filters."""
     return dashboard.kpi_slices(fact_rows(spark, source_dir, Lookup.ROUTE | Lookup.CATEGORY))

@@ -7,85 +7,85 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpace.analysis import customers, reviews
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 
 
-def average_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def average_reviews(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The mean of each order's review scores."""
-    return reviews.average_reviews(Sources(spark, source_dir)["order_reviews"])
+    return reviews.average_reviews(Sources.of(spark, source_dir)["order_reviews"])
 
 
-def bad_reviews_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def bad_reviews_by_year(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The share of one- and two-star reviews per year."""
     return reviews.bad_reviews_by_year(order_rows(spark, source_dir))
 
 
-def reviews_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+def reviews_by_lateness(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The box plot of review scores for late and on-time deliveries."""
     return reviews.reviews_by_lateness(order_rows(spark, source_dir))
 
 
-def one_star_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def one_star_by_state(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Seller states ranked by their one-star reviews."""
     return reviews.one_star_by_state(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
-def top_one_star_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_one_star_states(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The ten seller states with the most one-star reviews."""
     return one_star_by_state(spark, source_dir).where("is_top_ten").drop("is_top_ten")
 
 
-def delay_review_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
+def delay_review_scatter(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A sample of 5,000 deliveries with their delay and score."""
     return reviews.delay_review_scatter(order_rows(spark, source_dir))
 
 
-def score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_by_delay(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The spread of review scores at every day of delay."""
     return reviews.score_by_delay(order_rows(spark, source_dir))
 
 
-def satisfaction_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+def satisfaction_gap(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The stars by which late deliveries fall short of on-time ones."""
     return reviews.satisfaction_gap(order_rows(spark, source_dir))
 
 
-def bad_review_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+def bad_review_lift(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How much more often late deliveries get a bad review."""
     return reviews.bad_review_lift(order_rows(spark, source_dir))
 
 
-def complaint_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaint_share(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Late deliveries' share of all rows against their share of bad reviews."""
     return reviews.complaint_share(order_rows(spark, source_dir))
 
 
-def customer_late_experience(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_late_experience(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Whether each customer ever had a late delivery, and how much they bought."""
     return customers.customer_late_experience(order_rows(spark, source_dir))
 
 
-def retention_by_experience(spark: SparkSession, source_dir: str) -> DataFrame:
+def retention_by_experience(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """One-time and repeat customers, overall and by whether a delivery was late."""
     return customers.retention_by_experience(order_rows(spark, source_dir))
 
 
-def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_customers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """One-time and repeat customers, counting purchases as items and as orders."""
     cohorts = retention_by_experience(spark, source_dir)
     return cohorts.where(cohorts.cohort == "all").drop("cohort")
 
 
-def ltv_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def ltv_at_risk(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The lifetime value at risk from customers who had a late delivery."""
     return customers.ltv_at_risk(order_rows(spark, source_dir))
 
 
-def churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_rate(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How many customers never return after a late or an on-time first order."""
     return customers.churn_rate(order_rows(spark, source_dir))
 
 
-def approx_affected_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_affected_customers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Estimated customers served and hit by lateness, per month and to date."""
     return customers.approx_affected_customers(order_rows(spark, source_dir))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.jobs.preparation import FACT_TABLE, clean
+from parcelpace.jobs.preparation import clean
 from parcelpace.jobs.refresh import extract_once
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.imputation import fill_with
@@ -24,8 +24,9 @@ from parcelpace.plans import cleaning
 from parcelpace.plans.lookups import Lookup, attach, stored_centroids
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
+from parcelpace.sources.cleaned_table import FACT_TABLE
 from parcelpace.sources.location import Location
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 from parcelpace.sources.scratch import application_folder, scratch_path
 from parcelpace.sources.warehouse import Figures, Warehouse
 
@@ -38,18 +39,18 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "job"))
 
 
-def merged_stage(spark: SparkSession, source_dir: str) -> Warehouse:
+def merged_stage(spark: SparkSession, source_dir: SourceDir) -> Warehouse:
     """A warehouse that holds the merged stage of the sources."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     stage = _stage_of(sources)
     with _merged_lock:
         extract_once(sources, stage)
     return stage
 
 
-def run_cleaning(spark: SparkSession, source_dir: str) -> Warehouse:
+def run_cleaning(spark: SparkSession, source_dir: SourceDir) -> Warehouse:
     """Run the cleaning job, and leave word for later queries where its table lies."""
-    sources, target = Sources(spark, source_dir), fresh_warehouse(spark)
+    sources, target = Sources.of(spark, source_dir), fresh_warehouse(spark)
     version = sources.fingerprint(schemas.EXPORT_SCHEMAS)
     clean(merged_stage(spark, source_dir), target)
     _cleaning_note(sources).write_json({"folder": target.folder.path, "sources": version})
@@ -57,10 +58,10 @@ def run_cleaning(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def cleaned_stage(
-    spark: SparkSession, source_dir: str, lookups: Lookup, columns: Sequence[str]
+    spark: SparkSession, source_dir: SourceDir, lookups: Lookup, columns: Sequence[str]
 ) -> Warehouse:
     """A warehouse whose cleaned table has at least these columns, which these lookups give."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     stage = _already_cleaned(sources)
     if stage is None:
         stage = fresh_warehouse(spark)
@@ -68,22 +69,24 @@ def cleaned_stage(
     return stage
 
 
-def fact_rows(spark: SparkSession, source_dir: str, lookups: Lookup = Lookup.ALL) -> DataFrame:
+def fact_rows(
+    spark: SparkSession, source_dir: SourceDir, lookups: Lookup = Lookup.ALL
+) -> DataFrame:
     """The rows of the cleaned table, with at least the columns that these lookups give."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     stage = _already_cleaned(sources)
     return stage.scan(FACT_TABLE, schemas.FACT) if stage else _derived_rows(sources, lookups)
 
 
-def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_rows(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The rows of the cleaned table with what orders, items and reviews alone tell."""
     rows = fact_rows(spark, source_dir, Lookup.NONE)
     return rows.drop(*(set(schemas.FACT.names) - set(schemas.DELIVERED_ITEMS.names)))
 
 
-def untrimmed_rows(spark: SparkSession, source_dir: str, lookups: Lookup) -> DataFrame:
+def untrimmed_rows(spark: SparkSession, source_dir: SourceDir, lookups: Lookup) -> DataFrame:
     """The delivered items with these lookups, before anything is filled in or trimmed."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     items, _ = _staged_items(sources)
     return attach(items, sources, lookups)
 

@@ -9,101 +9,101 @@ from parcelpace.analysis.significance import BUSIEST_STATES
 from parcelpace.operators.ranking import keep_top_groups, top_values
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 from parcelpace.sources.schemas import ITEM_KEY
 
 
-def state_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Seller states ranked by mean delay."""
     return geography.state_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
-def worst_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_states(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The five seller states with the greatest mean delay."""
     return state_performance(spark, source_dir).where("is_worst").drop("is_worst")
 
 
-def busiest_seller_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def busiest_seller_states(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The five seller states that ship the most items."""
     return top_values(fact_rows(spark, source_dir, Lookup.SELLER), "seller_state", BUSIEST_STATES)
 
 
-def busiest_state_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+def busiest_state_delays(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The delay of every item from the five busiest seller states."""
     rows = fact_rows(spark, source_dir, Lookup.SELLER)
     busiest = keep_top_groups(rows, "seller_state", BUSIEST_STATES)
     return busiest.select(*ITEM_KEY, "seller_state", "delivery_delay")
 
 
-def item_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+def item_journeys(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every item's route, great-circle distance and delay."""
     rows = fact_rows(spark, source_dir, Lookup.JOURNEY)
     return rows.select(*ITEM_KEY, "shipping_route", "haversine_distance_km", "delivery_delay")
 
 
-def route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """State-to-state routes ranked by their late deliveries."""
     return geography.route_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
-def worst_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_routes(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The ten routes with the most late deliveries."""
     return route_performance(spark, source_dir).where("is_worst").drop("is_worst")
 
 
-def city_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Seller cities of at least 50 rows ranked by mean delay."""
     return geography.city_performance(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
-def worst_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_cities(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The ten seller cities with the greatest mean delay."""
     return city_performance(spark, source_dir).where("is_worst").drop("is_worst")
 
 
-def destination_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+def destination_hotspots(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Destination states, cities and routes, marking those over 25% late."""
     return geography.destination_hotspots(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def route_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_scope(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Deliveries within a state against deliveries between states."""
     return geography.route_scope(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
-def distance_band_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def distance_band_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Delivery time and delay per 250 km of distance."""
     return geography.distance_band_performance(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
-def delivery_map_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_map_cells(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Lateness at origins and destinations per half-degree map cell."""
     return geography.delivery_map_cells(fact_rows(spark, source_dir, Lookup.JOURNEY))
 
 
-def state_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_pareto(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How late deliveries concentrate in seller states."""
     return concentration.state_pareto(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
-def route_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_pareto(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How late deliveries concentrate on routes."""
     return concentration.route_pareto(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def eta_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+def eta_bias(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The error of the delivery promise per destination region."""
-    state_regions = Sources(spark, source_dir)["state_regions"]
+    state_regions = Sources.of(spark, source_dir)["state_regions"]
     return regions.eta_bias(fact_rows(spark, source_dir, Lookup.CUSTOMER), state_regions)
 
 
-def buffered_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def buffered_late_rate(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Late rates with three days added to the promises for the North and Northeast."""
-    state_regions = Sources(spark, source_dir)["state_regions"]
+    state_regions = Sources.of(spark, source_dir)["state_regions"]
     return regions.buffered_late_rate(fact_rows(spark, source_dir, Lookup.CUSTOMER), state_regions)
 
 
-def regional_risk_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def regional_risk_index(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each region's delivery risk as one index, where 100 is the whole network."""
-    state_regions = Sources(spark, source_dir)["state_regions"]
+    state_regions = Sources.of(spark, source_dir)["state_regions"]
     return regions.regional_risk_index(fact_rows(spark, source_dir, Lookup.ROUTE), state_regions)

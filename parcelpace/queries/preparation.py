@@ -12,43 +12,43 @@ from parcelpace.plans import cleaning, merge, quality
 from parcelpace.queries.inputs import fresh_warehouse, merged_stage, order_rows, run_cleaning
 from parcelpace.session import concurrently
 from parcelpace.sources.formats import CSV
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 from parcelpace.sources.schemas import ITEM_KEY, ORDER_TABLES
 from parcelpace.sources.scratch import materialize
 
 
-def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def merged_orders(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The eight sources joined into one row per order, item and review."""
     target = fresh_warehouse(spark)
-    preparation.extract(Sources(spark, source_dir), target)
+    preparation.extract(Sources.of(spark, source_dir), target)
     return preparation.read_merged(target)
 
 
-def delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_fact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """One row per delivered order item, with its delay, distance and route."""
     return preparation.read_fact(run_cleaning(spark, source_dir))
 
 
-def delivery_fact_imputed(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_fact_imputed(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The cleaned table with review text, and with state medians for missing coordinates."""
     target = fresh_warehouse(spark)
-    preparation.extract_and_clean(Sources(spark, source_dir), target, cleaning.IMPUTED)
+    preparation.extract_and_clean(Sources.of(spark, source_dir), target, cleaning.IMPUTED)
     return preparation.read_fact(target, cleaning.IMPUTED)
 
 
-def delivery_fact_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_fact_lenient(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The cleaned table without products, reading malformed times as missing."""
     target = fresh_warehouse(spark)
-    preparation.clean_directly(Sources(spark, source_dir), target, cleaning.LENIENT)
+    preparation.clean_directly(Sources.of(spark, source_dir), target, cleaning.LENIENT)
     return preparation.read_fact(target, cleaning.LENIENT)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The rows at every stage of a run from the sources to both dashboard exports."""
-    return refresh.full_refresh(Sources(spark, source_dir), fresh_warehouse(spark))
+    return refresh.full_refresh(Sources.of(spark, source_dir), fresh_warehouse(spark))
 
 
-def stage_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_csv_roundtrip(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The merged stage as the next job reads it after a handover in CSV."""
     handover = fresh_warehouse(spark).in_format(CSV)
     merged = preparation.read_merged(merged_stage(spark, source_dir))
@@ -56,39 +56,39 @@ def stage_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return preparation.read_merged(handover)
 
 
-def stage_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_preview(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The first five rows of the stored merged stage."""
     return merge.preview(preparation.read_merged(merged_stage(spark, source_dir)))
 
 
-def merged_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def merged_null_profile(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The missing values in every column of the merged stage."""
     return null_profile(preparation.read_merged(merged_stage(spark, source_dir)))
 
 
-def timestamp_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def timestamp_validation(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every malformed time value in the sources."""
-    return quality.malformed_source_times(Sources(spark, source_dir))
+    return quality.malformed_source_times(Sources.of(spark, source_dir))
 
 
-def source_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_integrity_audit(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How many rows break each key, link and range that cleaning relies on."""
-    return quality.integrity_audit(Sources(spark, source_dir))
+    return quality.integrity_audit(Sources.of(spark, source_dir))
 
 
-def centroid_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def centroid_drift(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How far stray geocoded points displace each zip prefix's coordinates."""
-    return quality.centroid_drift(Sources(spark, source_dir)["geolocation"])
+    return quality.centroid_drift(Sources.of(spark, source_dir)["geolocation"])
 
 
-def variant_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def variant_reconciliation(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The items on which standard and lenient cleaning disagree."""
     variants = (partial(rows, spark, source_dir) for rows in (order_rows, _lenient_rows))
     return quality.variant_differences(*concurrently(spark, variants))
 
 
-def _lenient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = Sources(spark, source_dir).require(ORDER_TABLES)
+def _lenient_rows(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    tables = Sources.of(spark, source_dir).require(ORDER_TABLES)
     items = cleaning.items_from_sources(*tables.values(), cleaning.LENIENT)
     compared = items.select(*ITEM_KEY, "review_id", "delivery_delay", cleaning.TRIMMED_COLUMN)
     return cleaning.trim_slowest(materialize(compared, "lenient"), cleaning.LENIENT).rows

@@ -5,108 +5,121 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import sellers, significance
+from parcelpace.jobs import scoring
 from parcelpace.jobs.reporting import HYPOTHESIS_INPUT, check_hypotheses
-from parcelpace.jobs.scoring import score_late_risk
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import cleaned_stage, fact_rows, order_rows
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 from parcelpace.sources.scratch import scratch_path
 
 
-def hypothesis_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def hypothesis_test_suite(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Welch's t-test, the chi-square test and the analysis of variance together."""
     return check_hypotheses(cleaned_stage(spark, source_dir, Lookup.SELLER, HYPOTHESIS_INPUT))
 
 
-def student_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_t_test(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The pooled t-test of on-time against late review scores."""
     return significance.pooled_score_test(order_rows(spark, source_dir))
 
 
-def welch_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
+def welch_t_test(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The unequal-variance t-test of on-time against late review scores."""
     return significance.welch_score_test(order_rows(spark, source_dir))
 
 
-def contingency_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def contingency_table(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Observed and expected counts of one-star reviews against lateness."""
     return significance.one_star_contingency(order_rows(spark, source_dir))
 
 
-def chi_square_test(spark: SparkSession, source_dir: str) -> DataFrame:
+def chi_square_test(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Whether one-star reviews depend on lateness."""
     return significance.one_star_dependence_test(order_rows(spark, source_dir))
 
 
-def one_way_anova(spark: SparkSession, source_dir: str) -> DataFrame:
+def one_way_anova(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Whether the mean delay differs among the five busiest seller states."""
     return significance.state_delay_test(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
-def pairwise_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def pairwise_states(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The difference in mean delay for each pair of the five busiest seller states."""
     return significance.pairwise_states(fact_rows(spark, source_dir, Lookup.SELLER))
 
 
-def late_rate_homogeneity(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_rate_homogeneity(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Whether lateness is spread evenly over routes, destination states and sellers."""
     return significance.late_rate_homogeneity(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def pearson_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def pearson_tests(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The correlations among distance, delay, late rate and review score."""
     scorecard = sellers.seller_scorecard(order_rows(spark, source_dir))
     return significance.pearson_tests(fact_rows(spark, source_dir, Lookup.JOURNEY), scorecard)
 
 
-def satisfaction_gap_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+def satisfaction_gap_interval(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A bootstrap confidence interval for the satisfaction gap."""
     return bootstrap.satisfaction_gap_interval(order_rows(spark, source_dir))
 
 
-def delay_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
+def delay_regressions(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How much of the delay distance, dispatch time and weight explain."""
     return regressions.delay_regressions(_model_rows(spark, source_dir))
 
 
-def bad_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def bad_review_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How being late, and each day of it, raises the odds of a bad review."""
     return regressions.bad_review_odds(order_rows(spark, source_dir))
 
 
-def seller_adjusted_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_adjusted_delay(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each seller's delay net of the delay that comes with their destinations."""
     return seller_effects.seller_adjusted_delay(fact_rows(spark, source_dir, Lookup.CUSTOMER))
 
 
-def state_hub_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_hub_locations(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The site in each state that is nearest to its late deliveries."""
     return hubs.state_hub_locations(fact_rows(spark, source_dir, Lookup.DESTINATION))
 
 
-def late_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_delivery_clusters(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Eight geographic hotspots of late deliveries."""
     return clusters.late_delivery_clusters(fact_rows(spark, source_dir, Lookup.DESTINATION))
 
 
-def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_risk_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The probability at handover that a recent item arrives late, learned from earlier ones."""
     model_path = scratch_path(spark, "model")
     return forecasts.backtest_late_risk(_model_rows(spark, source_dir), model_path)
 
 
-def eta_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def eta_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A promise that 95% of recent items meet, learned from earlier ones."""
     return forecasts.backtest_eta(_model_rows(spark, source_dir), scratch_path(spark, "model"))
 
 
-def open_item_late_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_item_late_risk(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The chance of arriving late for every item now with the carrier, from a saved model."""
     model_path = scratch_path(spark, "model")
     forecasts.train_late_risk(_model_rows(spark, source_dir), model_path)
-    return score_late_risk(Sources(spark, source_dir), model_path)
+    return scoring.score_late_risk(Sources.of(spark, source_dir), model_path)
 
 
-def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_order_promises(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """A fresh promise for every open order, beside the days it took if that is known by now."""
+    sources, model_path = Sources.of(spark, source_dir), scratch_path(spark, "model")
+    scoring.train_promises(_model_rows(spark, source_dir), model_path)
+    promises = scoring.score_promises(sources, model_path)
+    return scoring.with_outcomes(promises, sources["order_updates"])
+
+
+def route_freight_benchmark(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """Each route's freight charges against what distance and weight explain."""
+    return regressions.route_freight_benchmark(_model_rows(spark, source_dir))
+
+
+def _model_rows(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     return fact_rows(spark, source_dir, Lookup.JOURNEY | Lookup.MEASURES)

@@ -9,62 +9,62 @@ from parcelpace.operators.profiling import without_nan
 from parcelpace.operators.timestamps import accepted_rows
 from parcelpace.plans import cleaning, lead_times, lookups
 from parcelpace.sources import schemas
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 
 
-def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_centroids(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The mean coordinate of every zip prefix."""
-    return lookups.zip_centroids(Sources(spark, source_dir)["geolocation"])
+    return lookups.zip_centroids(Sources.of(spark, source_dir)["geolocation"])
 
 
-def located_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def located_customers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The customers with the coordinates of their zip prefix, or else the median of their state."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     customers, coordinates = sources["shop_customers"], ["customer_lat", "customer_lng"]
     located = lookups.attach_coordinates(customers, lookups.stored_centroids(sources), "customer")
     filled = fill_with_group_median(located, "customer_state", coordinates)
     return filled.select(*customers.columns, *coordinates)
 
 
-def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def translate_categories(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The products with English category names."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     products = without_nan(sources["products"])
     return lookups.translate_categories(products, sources["category_translation"])
 
 
-def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
+def impute_median(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The products with the catalogue's medians for missing weights and sizes."""
-    products = without_nan(Sources(spark, source_dir)["products"])
+    products = without_nan(Sources.of(spark, source_dir)["products"])
     return fill_with_median(products, schemas.PRODUCT_MEASURES)
 
 
-def impute_category_median(spark: SparkSession, source_dir: str) -> DataFrame:
+def impute_category_median(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The translated products with their category's medians for missing weights and sizes."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     return lookups.complete_catalogue(sources["products"], sources["category_translation"])
 
 
-def well_formed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def well_formed_orders(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The orders whose times all pass a strict parse, with those times parsed."""
-    return accepted_rows(Sources(spark, source_dir)["shop_orders"], schemas.ORDER_TIMES)
+    return accepted_rows(Sources.of(spark, source_dir)["shop_orders"], schemas.ORDER_TIMES)
 
 
-def coerce_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+def coerce_timestamps(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every order's times, with malformed text counted and read as null."""
-    return lead_times.coerced_order_times(Sources(spark, source_dir)["shop_orders"])
+    return lead_times.coerced_order_times(Sources.of(spark, source_dir)["shop_orders"])
 
 
-def order_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_lead_times(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every order's lead times, delay and calendar labels."""
-    return lead_times.order_lead_times(Sources(spark, source_dir)["shop_orders"])
+    return lead_times.order_lead_times(Sources.of(spark, source_dir)["shop_orders"])
 
 
-def trimmed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def trimmed_orders(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The lead times of delivered orders, without the slowest half percent of them."""
     return cleaning.trim_slowest(lead_times.with_status(order_lead_times(spark, source_dir))).rows
 
 
-def latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_reviews(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The well-formed review that counts for each order."""
-    return cleaning.latest_reviews(Sources(spark, source_dir)["order_reviews"])
+    return cleaning.latest_reviews(Sources.of(spark, source_dir)["order_reviews"])

@@ -7,66 +7,76 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpace.analysis import concentration, dispatch, products, sellers
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 
 
-def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Lateness and reviews of every seller with at least ten rows."""
     scores = sellers.seller_scorecard(order_rows(spark, source_dir))
-    placed = scores.join(Sources(spark, source_dir)["sellers"], "seller_id", "left")
+    placed = scores.join(Sources.of(spark, source_dir)["sellers"], "seller_id", "left")
     return placed.select("seller_id", *sellers.SELLER_PLACE, *scores.columns[1:])
 
 
-def risky_seller_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def risky_seller_count(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How many sellers are rated, and how many of them are over 13% late."""
     return sellers.risky_seller_count(sellers.seller_scorecard(order_rows(spark, source_dir)))
 
 
-def worst_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_sellers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The twenty rated sellers with the highest late rate."""
     return sellers.worst_sellers(seller_scorecard(spark, source_dir))
 
 
-def seller_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_scatter(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A sample of 500 rated sellers with their late rate and mean score."""
     return sellers.seller_scatter(sellers.seller_scorecard(order_rows(spark, source_dir)))
 
 
-def seller_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_pareto(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How few sellers account for 80% of late deliveries."""
     return concentration.seller_pareto(order_rows(spark, source_dir))
 
 
-def seller_pareto_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_pareto_curve(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every rated seller's place on the concentration curve of late deliveries."""
     return concentration.seller_pareto_curve(order_rows(spark, source_dir))
 
 
-def seller_late_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_late_intervals(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every seller's late rate per shipment, with a confidence interval and a verdict."""
     return sellers.seller_late_intervals(order_rows(spark, source_dir))
 
 
-def seller_risk_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_risk_streaks(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each seller's longest run of risky quarters."""
     return sellers.seller_risk_streaks(order_rows(spark, source_dir))
 
 
-def dispatch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_record_at_purchase(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """Each seller's record as it stood when an item was bought."""
+    return sellers.seller_record_at_purchase(order_rows(spark, source_dir))
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """For every late item, the stage that overran its route's norm most."""
+    return dispatch.late_delivery_causes(fact_rows(spark, source_dir, Lookup.ROUTE))
+
+
+def dispatch_latency(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Every item's hours from approval to carrier handover."""
     return dispatch.dispatch_latency(order_rows(spark, source_dir))
 
 
-def dispatch_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+def dispatch_sla(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each seller's breaches of the 48-hour handover rule."""
     return dispatch.dispatch_sla(order_rows(spark, source_dir))
 
 
-def lead_time_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def lead_time_breakdown(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Approval, dispatch and transit hours of late and on-time deliveries."""
     return dispatch.lead_time_breakdown(order_rows(spark, source_dir))
 
 
-def product_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_sensitivity(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The late rate per product category and weight band."""
     return products.product_sensitivity(fact_rows(spark, source_dir, Lookup.PRODUCT))

@@ -7,90 +7,96 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpace.analysis import open_orders, promises, trends
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries.inputs import fact_rows, order_rows, untrimmed_rows
-from parcelpace.sources.raw import Sources
+from parcelpace.sources.raw import SourceDir, Sources
 
 
-def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows, years, distances and routes that the cleaned table covers."""
-    return trends.fact_profile(fact_rows(spark, source_dir, Lookup.JOURNEY))
+def fact_profile(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """The rows, columns, years, distances and routes that the cleaned table covers."""
+    return trends.fact_profile(fact_rows(spark, source_dir))
 
 
-def overall_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def overall_late_rate(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The late rate of the whole network."""
     return trends.overall_late_rate(order_rows(spark, source_dir))
 
 
-def yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Volume, mean delay and late rate per year."""
     return trends.yearly_performance(order_rows(spark, source_dir))
 
 
-def quarterly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarterly_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Volume, mean delay and late rate per quarter of more than 100 rows."""
     return trends.quarterly_performance(order_rows(spark, source_dir))
 
 
-def monthly_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_delay(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The mean delay per month."""
     return trends.monthly_delay(order_rows(spark, source_dir))
 
 
-def rolling_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_delay(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The mean delay per month with its three-month rolling average."""
     return trends.rolling_delay(order_rows(spark, source_dir))
 
 
-def late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_rate_trend(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each year's direction and severity of the late rate, and its growth in volume."""
     return trends.late_rate_trend(order_rows(spark, source_dir))
 
 
-def late_rate_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_rate_attribution(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each route's part in the yearly change of the late rate, by its volume and its own rate."""
     return trends.late_rate_attribution(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def late_rate_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_rate_alarms(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Weekly late rates per destination state, marking those far above the weeks before."""
     return trends.late_rate_alarms(fact_rows(spark, source_dir, Lookup.CUSTOMER))
 
 
-def seasonal_spike(spark: SparkSession, source_dir: str) -> DataFrame:
+def seasonal_spike(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The late rate of holiday purchases against the rest of their year."""
     return trends.seasonal_spike(order_rows(spark, source_dir))
 
 
-def order_level_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_level_performance(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The monthly late rate per order beside that per item."""
     return trends.order_level_performance(order_rows(spark, source_dir))
 
 
-def eta_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+def eta_accuracy(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How far deliveries fall from the promised date, overall and per year."""
     return promises.eta_accuracy(order_rows(spark, source_dir))
 
 
-def route_eta_buffers(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_eta_buffers(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The days that each route's promises need for a late rate under 5%."""
     return promises.route_eta_buffers(fact_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def eta_buffer_backtest(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
+    """How three buffer policies would have done in each month, knowing only earlier deliveries."""
+    state_regions = Sources.of(spark, source_dir)["state_regions"]
+    return promises.eta_buffer_backtest(fact_rows(spark, source_dir, Lookup.ROUTE), state_regions)
+
+
+def approx_delivery_percentiles(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Estimated percentiles of the untrimmed delivery time, per route and overall."""
     return promises.approx_delivery_percentiles(untrimmed_rows(spark, source_dir, Lookup.ROUTE))
 
 
-def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The open and overdue orders per destination state and day."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source_dir)
     return open_orders.open_order_backlog(sources["shop_orders"], sources["shop_customers"])
 
 
-def delivery_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_curve(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The share of each month's orders delivered by each day, allowing for those still open."""
-    return open_orders.delivery_curve(Sources(spark, source_dir)["shop_orders"])
+    return open_orders.delivery_curve(Sources.of(spark, source_dir)["shop_orders"])
 
 
-def delay_alert_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def delay_alert_candidates(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The undelivered orders whose promised date is near or past."""
-    return open_orders.delay_alert_candidates(Sources(spark, source_dir)["shop_orders"])
+    return open_orders.delay_alert_candidates(Sources.of(spark, source_dir)["shop_orders"])

@@ -9,8 +9,10 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from parcelpace.errors import TableError
@@ -32,6 +34,9 @@ WRITE_OPTIONS = {
     },
 }
 _HEADER_READERS = 16
+# A line on which every quoted field is closed.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
+_WHOLE_RECORD = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 class _Layout(NamedTuple):
@@ -39,6 +44,7 @@ class _Layout(NamedTuple):
 
     header: tuple[str, ...]
     line_end: str
+    spans_lines: bool = True
 
 
 def read_table(
@@ -80,21 +86,34 @@ def _read_parquet(location: Location, schema: StructType) -> DataFrame:
 
 
 def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> DataFrame:
-    """Spark matches CSV columns by position, so files are scanned in groups of equal header."""
+    """Spark matches CSV columns by position, so files are scanned in groups of equal header.
+
+    A file is split among tasks unless one of its values holds a line break. What a job wrote
+    itself is in one file per task already.
+    """
     found = (Location(location.spark, file.path) for file in location.data_files() if file.size)
     files = list(islice(found, 1 if from_one_write else None))
     if not files:
         raise TableError(f"There is no CSV file with a header at {location}")
     if from_one_write:
         return _scan_csv([location], _layout_of(files[0]), schema)
-    groups = defaultdict(list)
+    groups, unsplittable = defaultdict(list), _names_with_line_breaks(files)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, layout in zip(files, pool.map(_layout_of, files)):
-            groups[layout].append(file)
+            spans_lines = file.path.rpartition("/")[2] in unsplittable
+            groups[layout._replace(spans_lines=spans_lines)].append(file)
     scans = (_scan_csv(group, layout, schema) for layout, group in groups.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
+def _names_with_line_breaks(files: Sequence[Location]) -> set[str]:
+    """The names of the files in which a record runs over lines, from a parallel pass over those."""
+    lines = files[0].spark.read.text([file.path for file in files], lineSep="\n")
+    broken = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD))
+    names = [name for (name,) in broken.select("_metadata.file_name").distinct().collect()]
+    return {*names, *map(unquote, names)}
+
+
 def _layout_of(file: Location) -> _Layout:
     line = file.first_line().removeprefix("\N{BYTE ORDER MARK}")
     return _Layout(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
@@ -102,16 +121,12 @@ def _layout_of(file: Location) -> _Layout:
 
 def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) -> DataFrame:
     _require_columns(files[0], layout.header, schema)
-    # Text may hold line breaks, so a file with text is read whole by one task. Files of numbers
-    # alone, such as the geocoded points, are split among tasks.
-    non_text = {field.name for field in schema if not isinstance(field.dataType, StringType)}
-    may_span_lines = not non_text.issuperset(layout.header)
     names = [
         name if name and name not in layout.header[:position] else f"column_{position}"
         for position, name in enumerate(layout.header)
     ]
     as_text = StructType([StructField(name, StringType()) for name in names])
-    reader = files[0].spark.read.options(**_DIALECT, multiLine=may_span_lines)
+    reader = files[0].spark.read.options(**_DIALECT, multiLine=layout.spans_lines)
     text = reader.csv([file.path for file in files], as_text, lineSep=layout.line_end)
     others = (_quoted(name) for name in names if name not in schema.names)
     return text.selectExpr(*map(_conversion, schema), *others)

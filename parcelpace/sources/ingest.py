@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from parcelpace.errors import TableError
-from parcelpace.operators.grouping import stacked
+from parcelpace.functions.measures import row_count
+from parcelpace.functions.times import LAYOUTS, parse_time_in
+from parcelpace.operators.grouping import stacked, summarize_each
 from parcelpace.operators.profiling import column_profile
-from parcelpace.session import concurrently
+from parcelpace.session import concurrently, small_table
 from parcelpace.sources.raw import Sources
-from parcelpace.sources.schemas import EXPORT_SCHEMAS
+from parcelpace.sources.schemas import ALL_TIMES, EXPORT_SCHEMAS, ORDER_TABLES
 from parcelpace.sources.warehouse import Warehouse
 
+_FINDINGS = (
+    "table_name string, column_name string, layout string, missing_values bigint, "
+    "parsed_values bigint, malformed_values bigint, earliest_time timestamp_ntz, "
+    "latest_time timestamp_ntz"
+)
+
 
 def ingest(export: Sources, target: Warehouse) -> DataFrame:
     """Store the eight exported tables with their declared types, and profile what was stored.
@@ -21,10 +31,64 @@ def ingest(export: Sources, target: Warehouse) -> DataFrame:
     Nothing is written unless all tables and required columns are there. The target folder can
     then serve as the source folder of every other job, which spares them parsing CSV.
     """
-    tables = export.require(EXPORT_SCHEMAS)
+    stored = _write_all(_tables_to_ingest(export, target), target)
+    return stacked("table_name", {name: column_profile(rows) for name, rows in stored.items()})
+
+
+def ingest_foreign(
+    export: Sources, target: Warehouse, layouts: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``ingest``, for an export that spells its times in its own ways.
+
+    A time column has the one of ``LAYOUTS`` that ``layouts`` states for it, or else the first
+    that fits most of its values. Values that fit are stored in the standard spelling, and all
+    others as they came. Returns, per time column, its layout, how many values are missing, parsed
+    and malformed, and the earliest and latest time.
+    """
+    stated = dict(layouts or {})
+    for column, layout in stated.items():
+        if column not in ALL_TIMES or layout not in LAYOUTS:
+            raise TableError(f"{column} is no time column, or {layout} none of {list(LAYOUTS)}")
+    tables = _tables_to_ingest(export, target) | export.require(ORDER_TABLES)
+    findings = []
+    for fits in stacked("table", {name: _fits(tables[name]) for name in ORDER_TABLES}).collect():
+        column = fits.column
+        layout = stated.get(column) or max(LAYOUTS, key=lambda name: fits[name].parsed)
+        standard = F.coalesce(parse_time_in(column, layout).cast("string"), column)
+        tables[fits.table] = tables[fits.table].withColumn(column, standard)
+        parsed, *extremes = fits[layout]
+        counts = fits.missing, parsed, fits.rows - fits.missing - parsed
+        findings.append((fits.table, column, layout, *counts, *extremes))
+    _write_all(tables, target)
+    return small_table(export.spark, findings, _FINDINGS)
+
+
+def _fits(rows: DataFrame) -> DataFrame:
+    """Per time column of a table, what every layout makes of it, from one pass."""
+
+    def figures(column: str) -> dict[str, Column]:
+        times = {layout: parse_time_in(column, layout) for layout in LAYOUTS}
+        return {
+            "column": F.lit(column),
+            "rows": row_count(),
+            "missing": F.count_if(F.coalesce(column, F.lit("")) == ""),
+            **{
+                layout: F.struct(F.count(time).alias("parsed"), F.min(time), F.max(time))
+                for layout, time in times.items()
+            },
+        }
+
+    return summarize_each(rows, [figures(name) for name in rows.columns if name in ALL_TIMES])
+
+
+def _tables_to_ingest(export: Sources, target: Warehouse) -> dict[str, DataFrame]:
+    tables = export.for_one_pass(EXPORT_SCHEMAS)
     for name in tables:
         if export.location(name).uri() == target.location(name).uri():
             raise TableError(f"Ingesting would overwrite its own source {export.location(name)}")
+    return tables
+
+
+def _write_all(tables: Mapping[str, DataFrame], target: Warehouse) -> dict[str, DataFrame]:
     writes = (partial(target.write, name, rows) for name, rows in tables.items())
-    stored = concurrently(export.spark, writes)
-    return stacked("table_name", dict(zip(tables, map(column_profile, stored))))
+    return dict(zip(tables, concurrently(target.spark, writes)))

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.joins import join_matching_nulls
+from parcelpace.operators.joins import fits_in_broadcast, join_matching_nulls, likely_matches
 from parcelpace.sources.location import Location
 from parcelpace.sources.warehouse import is_finished, marked_writer
 
-MAX_CHANGE_SETS = 32
+MAX_CHANGE_SETS = 16
+ROW_GROUP_BYTES = 2**23
+_BUCKETS, _MOST_PROBED_BUCKETS = 2**20, 2**16
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_MARKS = (StructField("_deleted", BooleanType()), StructField("_commit", LongType()))
-_COMMIT_NAME = re.compile(rf"\d{{10}}-(?:{_SNAPSHOT}|{_CHANGES})")
+_MARKS = (
+    StructField("_deleted", BooleanType()),
+    StructField("_commit", LongType()),
+    StructField("_bucket", LongType()),
+)
+# A set of changes names the first commit that it stands for.
+_COMMIT_NAME = re.compile(rf"\d{{10}}-(?:{_SNAPSHOT}|{_CHANGES}(?:-from-(\d{{10}}))?)")
 
 
 class KeyedTable:
@@ -26,6 +33,8 @@ class KeyedTable:
     Every write goes to a new numbered folder and counts only once it has finished. Readers
     therefore see the table either before or after a change, wherever its writer was stopped.
     A table takes one writer at a time. A null in a key matches a null.
+
+    Rows are clustered by a hash of the first key, so that Parquet can skip to a few of them.
     """
 
     def __init__(
@@ -44,63 +53,117 @@ class KeyedTable:
         """Whether any write has finished."""
         return bool(self._live_commits())
 
+    def version(self) -> str:
+        """A name that changes with every finished write."""
+        return "".join(self._live_commits()[-1:])
+
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write. Later writes do not show."""
-        live = self._live_commits()
-        snapshot = self._scan([name for name in live if name.endswith(_SNAPSHOT)], self.schema)
-        change_sets = [name for name in live if name.endswith(_CHANGES)]
-        if not change_sets:
-            return snapshot
-        changes = self._scan(change_sets, StructType([*self.schema, *_MARKS]))
-        untouched = join_matching_nulls(snapshot, changes.select(self.keys), self.keys, "left_anti")
-        if len(change_sets) > 1:
-            changes = latest_per_key(changes, self.keys, ["_commit"])
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.schema.names))
+        return self._read(self._live_commits(), F.lit(True))
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """All rows whose first key occurs in a stored table, and maybe others.
+
+        Where there are more row groups than such keys, only those that hold one are read.
+        """
+        live, key = self._live_commits(), self.keys[0]
+        row_groups = sum((self.location / name).size() for name in live) // ROW_GROUP_BYTES
+        limit = min(row_groups, _MOST_PROBED_BUCKETS)
+        buckets = wanted.select(self._bucket()).distinct().limit(limit).collect() if limit else []
+        probed = F.expr(f"_bucket IN ({''.join(f'{bucket}L, ' for (bucket,) in buckets)}-1L)")
+        rows = self._read(live, probed if len(buckets) < limit else F.lit(True))
+        return rows if fits_in_broadcast(rows) else likely_matches(rows, wanted, key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(self._next_number(), _SNAPSHOT, rows.select(*self.schema.names))
+        self._commit(_SNAPSHOT, rows.select(*self.schema.names))
 
     def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace the rows, at most one per key. Keys where ``deleted`` holds leave.
 
-        After ``max_change_sets`` merges the table is folded into a new snapshot.
+        Without rows, nothing is written.
         """
         is_deleted = F.lit(False) if deleted is None else deleted
+        changes = rows.select(*self.schema.names, is_deleted.alias("_deleted")).persist()
+        try:
+            if not changes.count():
+                return
+            if self.exists():
+                self._commit(_CHANGES, changes)
+            else:
+                self.replace(changes.where("NOT _deleted"))
+        finally:
+            changes.unpersist()
+        self._fold()
+
+    def superseded(self) -> list[str]:
+        """Folders that are no longer read, for the owner's retention policy to expire."""
         live = self._live_commits()
-        if not live:
-            self.replace(rows.where(~is_deleted))
+        old = (name for name in self._commits() if live and name < live[-1] and name not in live)
+        return [str(self.location / name) for name in old]
+
+    def _fold(self) -> None:
+        """At ``max_change_sets``, join the latest commits, back to one that outweighs them twice.
+
+        The snapshot is thus written again only once the changes amount to half of it.
+        """
+        live = self._live_commits()
+        if len(live) <= self.max_change_sets:
             return
-        number = self._next_number()
-        marks = (is_deleted.alias("_deleted"), F.lit(number).cast("bigint").alias("_commit"))
-        self._commit(number, _CHANGES, rows.select(*self.schema.names, *marks))
-        if len(live) >= self.max_change_sets:
+        sizes = [(self.location / name).size() for name in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first:
+            changes = self._latest(live[first:], F.lit(True))
+            self._commit(f"{_CHANGES}-from-{_first_number(live[first])}", changes)
+        else:
             self.replace(self.read())
 
-    def superseded(self) -> list[str]:
-        """Folders older than the current snapshot, for the owner's retention policy to expire."""
-        live = self._live_commits()
-        return [str(self.location / name) for name in self._commits() if live and name < live[0]]
+    def _read(self, live: Sequence[str], is_wanted: Column) -> DataFrame:
+        rows = self._scan(live[:1]).where(is_wanted).select(*self.schema.names)
+        if len(live) < 2:
+            return rows
+        changed_keys = self._scan(live[1:]).where(is_wanted).select(self.keys)
+        untouched = join_matching_nulls(rows, changed_keys, self.keys, "left_anti")
+        changed = self._latest(live[1:], is_wanted).where("NOT _deleted")
+        return untouched.unionByName(changed.drop("_deleted"))
+
+    def _latest(self, change_sets: Sequence[str], is_wanted: Column) -> DataFrame:
+        changes = self._scan(change_sets).where(is_wanted)
+        if len(change_sets) > 1:
+            changes = latest_per_key(changes, self.keys, ["_commit"])
+        return changes.select(*self.schema.names, "_deleted")
 
     def _commits(self) -> list[str]:
         return [name for name in self.location.names() if _COMMIT_NAME.fullmatch(name)]
 
     def _live_commits(self) -> list[str]:
-        """The latest finished snapshot and the finished change sets after it, oldest first."""
+        """The latest finished snapshot and the change sets that count after it, oldest first."""
         live = []
         for name in reversed(self._commits()):
-            if is_finished(self.location / name):
+            is_folded = live and name >= _first_number(live[0])
+            if not is_folded and is_finished(self.location / name):
                 live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
         return live
 
-    def _next_number(self) -> int:
-        return max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
+    def _commit(self, kind: str, rows: DataFrame) -> None:
+        number = max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
+        marked = rows.withColumn("_commit", F.lit(number).cast("long"))
+        marked = marked.withColumn("_bucket", self._bucket())
+        clustered = marked.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        writer = marked_writer(clustered).option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(str(self.location / f"{number:010d}-{kind}"))
 
-    def _commit(self, number: int, kind: str, rows: DataFrame) -> None:
-        marked_writer(rows).parquet(str(self.location / f"{number:010d}-{kind}"))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(_BUCKETS))
 
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = [str(self.location / name) for name in names]
-        return self.location.spark.read.schema(schema).parquet(*paths)
+        return self.location.spark.read.schema(StructType([*self.schema, *_MARKS])).parquet(*paths)
+
+
+def _first_number(commit: str) -> str:
+    return _COMMIT_NAME.fullmatch(commit)[1] or commit.split("-")[0]

@@ -49,6 +49,10 @@ class Location:
         """The path spelled out in full, so that two spellings of one place compare equal."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -12,6 +13,7 @@ from parcelpace.session import concurrently
 from parcelpace.sources.formats import CSV, FORMATS, PARQUET, read_table
 from parcelpace.sources.location import Location, fingerprint
 from parcelpace.sources.schemas import SOURCE_SCHEMAS
+from parcelpace.sources.scratch import materialize
 
 
 class Sources:
@@ -21,6 +23,8 @@ class Sources:
     formats, Parquet is read. ``file_names`` maps tables to the files of an export that names
     them differently. With ``other_columns``, undeclared columns such as a price are carried
     through to the merged and cleaned tables; no two tables may then share such a name.
+
+    Plans read a table several times, so a CSV source is parsed once, into a scratch table.
     """
 
     def __init__(
@@ -35,17 +39,24 @@ class Sources:
         self._file_names = dict(file_names or {})
         self._other_columns = other_columns
         self._opened: dict[str, DataFrame] = {}
+        self._typed: dict[str, DataFrame] = {}
+        self._locks = {table: threading.Lock() for table in SOURCE_SCHEMAS}
         unknown = sorted(self._file_names.keys() - SOURCE_SCHEMAS.keys())
         if unknown:
             raise TableError(f"Unknown source tables: {', '.join(unknown)}")
 
+    @classmethod
+    def of(cls, spark: SparkSession, source_dir: SourceDir) -> Sources:
+        """The sources in this folder, or these very sources."""
+        return source_dir if isinstance(source_dir, Sources) else cls(spark, source_dir)
+
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            location = self.location(table)
-            self._opened[table] = read_table(
-                location, SOURCE_SCHEMAS[table], format_of(location), self._other_columns
-            )
-        return self._opened[table]
+        with self._locks[table]:
+            if table not in self._typed:
+                rows = self._open(table)
+                is_text = format_of(self.location(table)) == CSV
+                self._typed[table] = materialize(rows, table) if is_text else rows
+        return self._typed[table]
 
     def location(self, table: str) -> Location:
         """Where the table lies."""
@@ -61,24 +72,41 @@ class Sources:
 
     def require(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Open the tables, or fail with one message that names all that is missing."""
+        names = list(self.for_one_pass(tables))
+        opened = concurrently(self.spark, (partial(self.__getitem__, name) for name in names))
+        return dict(zip(names, opened))
+
+    def for_one_pass(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Like ``require``, but reading straight from the files whatever their format."""
         tables = list(tables)
         checks = concurrently(self.spark, (partial(self._problem_with, table) for table in tables))
         if any(checks):
             raise TableError("; ".join(filter(None, checks)))
-        return {table: self[table] for table in tables}
+        return {table: self._open(table) for table in tables}
 
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A digest that changes whenever a file of one of the tables does."""
         return fingerprint(self.location(table) for table in tables)
 
+    def _open(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            location = self.location(table)
+            self._opened[table] = read_table(
+                location, SOURCE_SCHEMAS[table], format_of(location), self._other_columns
+            )
+        return self._opened[table]
+
     def _problem_with(self, table: str) -> str | None:
         try:
-            self[table]
+            self._open(table)
         except TableError as problem:
             return str(problem)
         return None
 
 
+SourceDir = str | Sources
+
+
 def format_of(location: Location) -> str:
     """CSV for names like ``orders.csv`` or ``orders.csv.gz``, else Parquet."""
     extensions = location.path.rsplit("/", 1)[-1].lower().split(".")[1:]

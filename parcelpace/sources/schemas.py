@@ -128,6 +128,7 @@ DELIVERED_ITEMS = _schema(
     merged_rows=_LONG,
 )
 ITEMS_WITH_LOOKUPS = _schema(_without(MERGED, REVIEW_COMMENTS), DELIVERED_ITEMS)
+VALUE_COUNTS = _schema(measure=_TEXT, value=_DOUBLE, frequency=_LONG)
 FACT_IMPUTED = _schema(_parsed(MERGED, ALL_TIMES), _LEAD_TIMES)
 FACT = _schema(
     _without(FACT_IMPUTED, REVIEW_COMMENTS), haversine_distance_km=_DOUBLE, shipping_route=_TEXT
@@ -205,6 +206,8 @@ DAILY_LATE_RATE = _schema(
 WEEKLY_SLA = _schema(
     seller_id=_TEXT, week_start=_DATE, shipments=_LONG, breaches=_LONG, breach_rate_pct=_DOUBLE
 )
+STORED_DAILY_LATE_RATE = _schema(DAILY_LATE_RATE, delay_days=_LONG, last_batch=_LONG)
+STORED_WEEKLY_SLA = _schema(WEEKLY_SLA, last_batch=_LONG)
 LATEST_REVIEW = _schema(
     order_id=_TEXT, review_id=_TEXT, review_score=_INT, **dict.fromkeys(REVIEW_TIMES, _TIME)
 )

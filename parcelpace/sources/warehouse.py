@@ -36,12 +36,15 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.{self.file_format}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the rows in place of the earlier table of that name, and return them as stored."""
         location = self.location(name)
         require_replaceable(location)
         writer = marked_writer(rows).mode("overwrite").options(**WRITE_OPTIONS[self.file_format])
-        writer.save(location.path, format=self.file_format)
+        writer.save(location.path, format=self.file_format, partitionBy=partition_by)
+        if partition_by and not any(location.data_files()):
+            # Without rows there is no partition, and so no file to tell the columns.
+            return self.write(name, rows.limit(0))
         return self.scan(name, rows.schema)
 
     def read(self, name: str, schema: StructType, other_columns: bool = False) -> DataFrame:
@@ -54,7 +57,8 @@ class Warehouse:
     def scan(self, name: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a table known to be whole; Parquet is then opened without a job."""
         if self.file_format == PARQUET:
-            return self.spark.read.schema(schema).parquet(self.location(name).path)
+            rows = self.spark.read.schema(schema).parquet(self.location(name).path)
+            return rows.drop(*(set(rows.columns) - set(schema.names)))
         return self.read(name, schema)
 
     def write_for_display(self, name: str, rows: DataFrame) -> DataFrame:

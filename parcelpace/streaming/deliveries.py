@@ -1,15 +1,22 @@
-"""Stream jobs that keep delivery and dispatch figures current."""
+"""Stream jobs that keep delivery and dispatch figures current.
+
+Each looks something up for every row. The lookup is parsed once into a table clustered by its key,
+of which a micro-batch reads only its own part. Hot keys are looked for anew in every batch.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpace.analysis.dispatch import SLA_HOURS, dispatch_hours
-from parcelpace.functions.columns import present
-from parcelpace.functions.measures import late_count, late_pct, mean_delay, row_count
-from parcelpace.functions.numbers import percent
+from parcelpace.functions.columns import holds, present
+from parcelpace.functions.measures import late_count, row_count
+from parcelpace.functions.numbers import percent, ratio
 from parcelpace.functions.times import calendar_date, period_start
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.joins import join_lookup
@@ -18,6 +25,7 @@ from parcelpace.plans.lead_times import timed_orders, with_status
 from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.schemas import APPROVED, DELIVERED, HANDED_OVER
+from parcelpace.sources.scratch import materialized
 from parcelpace.streaming.job import StreamJob, first_arrivals
 
 
@@ -27,29 +35,35 @@ class DailyLateRate(StreamJob):
     @property
     def table(self) -> KeyedTable:
         keys = ["delivery_date", "customer_state"]
-        return KeyedTable(self.folder / "daily_late_rate", schemas.DAILY_LATE_RATE, keys)
+        return KeyedTable(self.folder / "daily_late_rate", schemas.STORED_DAILY_LATE_RATE, keys)
 
     def start(self) -> list[StreamingQuery]:
-        orders = timed_orders(with_status(self._follow("shop_orders")))
-        placed = join_lookup(
-            orders.where(present("delivery_delay")),
-            self.sources["shop_customers"].select("customer_id", "customer_state"),
-            "customer_id",
-            spread_by=["order_id"],
-            census=self._so_far("shop_orders"),
-        )
-        days = summarize(
-            placed,
-            {"delivery_date": calendar_date(DELIVERED), "customer_state": "customer_state"},
-            delivered_orders=row_count(),
-            late_orders=late_count(),
-            late_rate_pct=late_pct(),
-            avg_delay_days=mean_delay(),
+        customers = self.sources["shop_customers"].select("customer_id", "customer_state")
+        states = self._lookup("shop_customers", customers, "customer_id")
+        orders = (
+            timed_orders(with_status(self._follow("shop_orders")))
+            .where(present("delivery_delay"))
+            .select("order_id", "customer_id", DELIVERED, "delivery_delay", "is_late")
         )
-        return [self._start("days", days, "update", lambda rows, _: self.table.merge(rows))]
+        return [self._start("days", orders, "append", partial(self._store, states))]
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*schemas.DAILY_LATE_RATE.names)
+
+    def _store(self, states: KeyedTable, orders: DataFrame, batch_id: int) -> None:
+        rates = {
+            "late_rate_pct": percent("late_orders", "delivered_orders"),
+            "avg_delay_days": ratio("delay_days", "delivered_orders"),
+        }
+        with materialized(orders, "batch") as batch:
+            days = summarize(
+                join_lookup(batch, states.around(batch), "customer_id", ["order_id"]),
+                {"delivery_date": calendar_date(DELIVERED), "customer_state": "customer_state"},
+                delivered_orders=row_count(),
+                late_orders=late_count(),
+                delay_days=F.sum("delivery_delay"),
+            )
+            _add_to(self.table, days, rates, batch_id)
 
 
 class SellerSla(StreamJob):
@@ -61,25 +75,45 @@ class SellerSla(StreamJob):
     @property
     def table(self) -> KeyedTable:
         keys = ["seller_id", "week_start"]
-        return KeyedTable(self.folder / "seller_sla", schemas.WEEKLY_SLA, keys)
+        return KeyedTable(self.folder / "seller_sla", schemas.STORED_WEEKLY_SLA, keys)
 
     def start(self) -> list[StreamingQuery]:
-        shipment = ["order_id", "seller_id"]
-        lines = self._follow("order_items").select(*shipment).where(present(*shipment))
-        handovers = coerce_times(self.sources["shop_orders"], (APPROVED, HANDED_OVER)).select(
+        orders = coerce_times(self.sources["shop_orders"], (APPROVED, HANDED_OVER)).select(
             "order_id",
             period_start(HANDED_OVER, "week").alias("week_start"),
             (dispatch_hours() > SLA_HOURS).alias("is_breach"),
         )
-        breaches = F.count_if("is_breach")
-        weeks = summarize(
-            first_arrivals(lines, shipment).join(handovers.where(present("is_breach")), "order_id"),
-            ["seller_id", "week_start"],
-            shipments=row_count(),
-            breaches=breaches,
-            breach_rate_pct=percent(breaches, row_count()),
-        )
-        return [self._start("weeks", weeks, "update", lambda rows, _: self.table.merge(rows))]
+        handovers = self._lookup("shop_orders", orders.where(present("is_breach")), "order_id")
+        shipment = ["order_id", "seller_id"]
+        lines = self._follow("order_items").select(*shipment).where(present(*shipment))
+        shipments = first_arrivals(lines, shipment)
+        return [self._start("weeks", shipments, "append", partial(self._store, handovers))]
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*schemas.WEEKLY_SLA.names)
+
+    def _store(self, handovers: KeyedTable, shipments: DataFrame, batch_id: int) -> None:
+        rates = {"breach_rate_pct": percent("breaches", "shipments")}
+        with materialized(shipments, "batch") as batch:
+            weeks = summarize(
+                join_lookup(batch, handovers.around(batch), "order_id", ["seller_id"]),
+                ["seller_id", "week_start"],
+                shipments=row_count(),
+                breaches=F.count_if("is_breach"),
+            )
+            _add_to(self.table, weeks, rates, batch_id)
+
+
+def _add_to(table: KeyedTable, sums: DataFrame, rates: Mapping[str, Column], batch_id: int) -> None:
+    """Add a batch's sums to the stored ones. Rows name their last batch, so a replay adds none."""
+    stored = table.around(sums).select(*table.keys, F.struct("*").alias("stored"))
+    totals = {
+        name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))
+        for name in sums.drop(*table.keys).columns
+    }
+    table.merge(
+        sums.join(stored, table.keys, "left")
+        .where(~holds(F.col("stored.last_batch") >= batch_id))
+        .withColumns(totals | {"last_batch": F.lit(batch_id).cast("long")})
+        .withColumns(dict(rates))
+    )

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelpace.errors import TableError
-from parcelpace.session import is_local
 from parcelpace.sources.formats import PARQUET
+from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources, format_of
 from parcelpace.sources.schemas import SOURCE_SCHEMAS
@@ -27,7 +27,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.Lock()
 
 
@@ -90,10 +89,13 @@ class StreamJob(ABC):
             return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path))
         return reader.parquet(location.path)
 
-    def _so_far(self, table: str) -> DataFrame:
-        """The rows of a followed table that have arrived by now, if any."""
-        path = self.sources.location(table).path
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+    def _lookup(self, source: str, rows: DataFrame, key: str) -> KeyedTable:
+        """Rows derived from a fixed source, stored by their key once for each version of it."""
+        location = self.folder / "lookups" / f"{source}-{self.sources.fingerprint([source])}"
+        table = KeyedTable(location, rows.schema, [key])
+        if not table.exists():
+            table.replace(rows)
+        return table
 
     def _start(
         self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
@@ -112,19 +114,16 @@ class BatchLog:
         self.location = location
         self.schema = schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch and return them as stored."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         folder = self.location / f"batch={batch_id}"
         rows.select(*self.schema.names).write.parquet(folder.path, "overwrite")
-        return self._scan(folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(self.location)
-
-    def _scan(self, folder: Location) -> DataFrame:
-        paths = [folder.path] if folder.exists() else []
-        return folder.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        paths = [self.location.path] if self.location.exists() else []
+        rows = self.location.spark.read.schema(self.schema).parquet(*paths)
+        return rows.select(*self.schema.names)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,14 +140,10 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Set up the state store while a query starts, which is when it copies the settings.
 
-    RocksDB is chosen unless the session has made a choice. State partitions are never coalesced
-    and each opens a database, so a single machine gets no more of them than it has cores.
+    RocksDB is chosen unless the session has made a choice.
     """
     with _settings_lock:
         wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        if is_local(spark):
-            cores = spark.sparkContext.defaultParallelism
-            wanted[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
         earlier = {name: spark.conf.get(name, None) for name in wanted}
         try:
             _configure(spark, wanted)

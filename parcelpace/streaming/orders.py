@@ -12,6 +12,7 @@ from parcelpace.operators.timestamps import accepted_rows, rejected_rows
 from parcelpace.plans.updates import status_history
 from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
+from parcelpace.sources.scratch import materialized
 from parcelpace.streaming.job import BatchLog, StreamJob, first_arrivals
 
 
@@ -54,12 +55,13 @@ class OrderStatus(StreamJob):
 
     A late change can fall anywhere in an order's sequence, so counting status changes takes the
     whole history. That lies in a table, not in per-key state, where one busy order could outgrow
-    a task. Each batch recomputes only the orders that it touches.
+    a task. The table is clustered by order, and a batch reads back only the orders it touches.
     """
 
     @property
-    def history(self) -> BatchLog:
-        return BatchLog(self.folder / "history", schemas.STATUS_UPDATES)
+    def history(self) -> KeyedTable:
+        keys = ["order_id", "update_id"]
+        return KeyedTable(self.folder / "history", schemas.STATUS_UPDATES, keys)
 
     @property
     def table(self) -> KeyedTable:
@@ -73,6 +75,8 @@ class OrderStatus(StreamJob):
         return self.table.read()
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.history.append(changes.distinct(), batch_id).select("order_id").distinct()
-        history = keep_matching(self.history.read(), touched, "order_id", spread_by=["update_id"])
-        self.table.merge(status_history(history))
+        with materialized(changes.distinct(), "batch") as batch:
+            self.history.merge(batch)
+            touched = batch.select("order_id").distinct()
+            history = keep_matching(self.history.around(batch), touched, "order_id", ["update_id"])
+            self.table.merge(status_history(history))

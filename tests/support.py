@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -158,6 +159,20 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the plan, which must not be adaptive, and count the rows that its file scans decode."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in str(leaf))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_scalable_plan(rows: DataFrame) -> None:
     """No join pairs every row with every other, and no row passes through Python."""
     plan = plan_of(rows)

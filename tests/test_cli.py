@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from parcelpace.cli import main
+from parcelpace.cli import build_parser, main
 from parcelpace.sources.schemas import SOURCE_SCHEMAS
 from tests.marketplace import item, order, review, update
-from tests.support import write_csv_export, write_sources
+from tests.support import csv_rows, write_csv_export, write_parquet, write_sources
 
 UNDER_WAY = {"order_status": "shipped", "order_delivered_carrier_date": "2018-01-02 08:00:00"}
 TABLES = dict.fromkeys(SOURCE_SCHEMAS, ()) | {
@@ -41,7 +41,8 @@ def test_the_jobs_one_after_another(run, tmp_path):
     assert "welch_t" in run("hypotheses", out)
     run("report", out, "churn_rate", "eta_accuracy")
     run("export", out)
-    for forecast, column in (("eta", "predicted_days"), ("late-risk", "late_probability")):
+    scored = {"eta": "predicted_days", "late-risk": "late_probability", "promise": "promised_days"}
+    for forecast, column in scored.items():
         run("train", forecast, out, tmp_path / forecast)
         scores = run("score", forecast, typed, out, tmp_path / forecast)
         assert column in scores and "|c " in scores
@@ -55,6 +56,41 @@ def test_the_jobs_that_follow_changes(run, tmp_path):
     assert "accepted" in run("stream", "order-ingest", sources, tmp_path / "out")
 
 
+def test_reports_read_whichever_job_wrote_last(run, spark, tmp_path):
+    sources, out = write_sources(tmp_path / "sources", **TABLES), tmp_path / "out"
+
+    def reported(name):
+        return spark.read.parquet(str(out / f"{name}.parquet")).first().total_orders
+
+    run("refresh", sources, out)
+    run("update", sources, out)
+    run("explore", out)
+    run("export", out)
+    assert reported("yearly_performance") == 3
+    assert sorted(row[0] for row in csv_rows(out / "orders_master.csv")[1]) == ["a", "b", "c"]
+    run("clean", out)
+    run("report", out, "buffered_late_rate", "--sources", sources, "--years", 2018)
+    assert reported("buffered_late_rate") == 2
+
+
+@pytest.mark.parametrize(
+    ("command", "variant"),
+    [
+        ("clean a", "standard"),
+        ("extract-and-clean a b", "imputed"),
+        ("clean-directly a b", "lenient"),
+    ],
+)
+def test_each_cleaning_command_has_its_own_variant(command, variant):
+    assert build_parser().parse_args(command.split()).variant == variant
+
+
+def test_a_query_takes_sources_that_go_by_other_names(run, tmp_path):
+    write_parquet(tmp_path / "stars.parquet", "order_reviews", TABLES["order_reviews"])
+    renamed = "--file", "order_reviews", "stars.parquet"
+    assert "|a " in run("query", "average_reviews", tmp_path, *renamed)
+
+
 def test_a_query_can_be_stored_as_csv(run, tmp_path):
     sources = write_sources(tmp_path / "sources", **TABLES)
     run("query", "average_reviews", sources, "--warehouse", tmp_path, "--format", "csv")

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from parcelpace.jobs import incremental
 from parcelpace.jobs.incremental import RefreshReport, StoredFact, StoredOrders, StoredSummary
-from parcelpace.queries import changes
+from parcelpace.plans import cleaning
+from parcelpace.queries import changes, inputs
 from parcelpace.queries.statements import statement
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
@@ -107,6 +109,64 @@ def test_the_refreshed_summary_is_old_where_closed_and_new_where_open(spark, mes
     )
 
 
+def test_a_refresh_counts_only_the_values_of_the_orders_in_its_feed(spark, tmp_path, monkeypatch):
+    source_dir = write_sources(tmp_path / "sources", shop_orders=[order(str(n)) for n in range(50)])
+    sources, stored = Sources(spark, source_dir), StoredFact(spark, tmp_path / "stored")
+    stored.load(sources)
+    counted, count = [], incremental._value_counts
+    monkeypatch.setattr(
+        incremental, "_value_counts", lambda items: counted.append(items.count()) or count(items)
+    )
+    feed = table_of(spark, [update(1, 1, order("7", days=3))], schemas.ORDER_UPDATES)
+    assert stored.refresh(sources, feed) == RefreshReport(0, 1, 0)
+    assert counted == [1, 1]
+
+
+def test_closed_quarters_are_left_out_before_the_wide_joins(spark, tmp_path, monkeypatch):
+    closed = order("closed", order_purchase_timestamp="2017-12-31 12:00:00")
+    source_dir = write_sources(
+        tmp_path / "sources",
+        shop_orders=[closed, order("open", 6)],
+        order_items=[item(name, seller_id="s") for name in ("closed", "open")],
+        shop_customers=[{"customer_id": "customer", "customer_state": "BB"}],
+        sellers=[{"seller_id": "s", "seller_state": "AA"}],
+    )
+    sources, summary = Sources(spark, source_dir), StoredSummary(spark, tmp_path / "stored")
+    summary.load(inputs.fact_rows(spark, source_dir))
+    joined_in_full, join = [], cleaning.items_from_sources
+
+    def watched_join(orders, items, reviews):
+        if "seller_id" in items.columns:
+            joined_in_full.extend(row.order_id for row in orders.collect() + items.collect())
+        return join(orders, items, reviews)
+
+    monkeypatch.setattr(cleaning, "items_from_sources", watched_join)
+    assert summary.open_rows(sources, sources["shop_orders"]).count() == 1
+    assert joined_in_full == ["open", "open"]
+
+
+def test_each_edition_publishes_the_table_as_it_then_is(spark, messy_dir):
+    sums = "SELECT count(*), sum(total_orders), sum(late_orders) FROM ({})"
+    fact = statement("delivery_fact")
+    reports = "aggregated_summary yearly_performance quarterly_performance route_performance"
+    reports += " seller_scorecard eta_bias buffered_late_rate"
+    tallies = {name: sums.format(statement(name)) for name in reports.split()} | {
+        "delivery_fact": f"SELECT count(*), count(*), count(*) FILTER (is_late) FROM ({fact})",
+        "orders_master": f"SELECT count(*), NULL, NULL FROM ({fact})",
+        "regional_risk_index": sums.format(statement("buffered_late_rate"))
+        + " WHERE region_name <> 'Unknown'",
+    }
+    editions = {"before": duckdb_over(messy_dir), "after": duckdb_after_updates(messy_dir)}
+    assert_same_rows(
+        changes.update_and_publish(spark, messy_dir),
+        [
+            (edition, name, *connection.execute(sql).fetchone())
+            for edition, connection in editions.items()
+            for name, sql in tallies.items()
+        ],
+    )
+
+
 class TestStoredSummary:
     @pytest.fixture
     def summary(self, spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     csv_rows,
     duckdb_over,
+    plan_of,
     stop,
     write_csv_export,
     write_parquet,
@@ -58,6 +60,21 @@ def test_the_quarantine_holds_every_rejected_row_with_its_raw_text(warehouse, me
         assert row.bad_columns.split(",") == malformed
 
 
+def test_cleaning_directly_quarantines_the_same_rows(spark, warehouse, messy_dir, tmp_path):
+    target, schema = Warehouse(spark, tmp_path), schemas.quarantine_of(schemas.MERGED)
+    report = preparation.clean_directly(Sources(spark, messy_dir), target, cleaning.STANDARD)
+    ours, theirs = (each.read(preparation.QUARANTINE_TABLE, schema) for each in (target, warehouse))
+    assert report.quarantined == theirs.count()
+    assert_same_rows(ours, theirs)
+
+
+def test_a_year_of_the_cleaned_table_is_read_from_its_own_files(warehouse):
+    year = preparation.read_fact(warehouse, years=[2018])
+    assert re.search(r"PartitionFilters: .*purchase_year#\d+ = 2018", plan_of(year))
+    everything = preparation.read_fact(warehouse)
+    assert_same_rows(year, everything.where(f"year({schemas.PURCHASED}) = 2018"))
+
+
 def test_strict_runs_fail_before_writing(spark, warehouse, messy_dir, tmp_path):
     with pytest.raises(MalformedTimeError):
         preparation.clean(warehouse, Warehouse(spark, tmp_path), strict=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -11,12 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpace.errors import TableError
+from parcelpace.jobs import scoring
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
 from parcelpace.models.duration import DurationModel
+from parcelpace.plans.lead_times import timed_orders, with_status
+from parcelpace.plans.updates import latest_updates
 from parcelpace.queries import inputs, statistics
 from parcelpace.queries.statements import statement
+from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
-from tests.support import assert_same_rows, duckdb_over, fact_of
+from tests.support import assert_same_rows, duckdb_over, fact_of, largest_share
 
 PLACE = ["customer_lat", "customer_lng"]
 CUTOFF = pd.Timestamp(forecasts.BACKTEST_FROM)
@@ -33,6 +38,13 @@ def frame(fact):
     return fact.toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def promise_model(fact, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("promises")
+    scoring.train_promises(fact, folder)
+    return folder
+
+
 def late_at(spark, **points_by_state):
     records = [
         {"delivery_delay": 1, "customer_state": state, "customer_lat": lat, "customer_lng": lng}
@@ -319,4 +331,104 @@ def test_every_item_with_the_carrier_gets_a_risk(spark, messy_dir):
     expected = duckdb_over(messy_dir).execute(with_carrier).fetchall()
     assert expected
     assert_same_rows([row[:2] for row in scores], expected)
-    assert all(0 < row.late_probability < 1 for row in scores)
+    assert all(0 < row.late_probability <= 1 for row in scores)
+
+
+def test_a_seller_of_only_the_lighter_items_gets_an_effect(spark, tmp_path):
+    items = [
+        {"order_id": f"o{n}", "actual_delivery_days": 5 + 20 * (n % 2), **item}
+        for n in range(40)
+        for item in (
+            {"order_item_id": 1, "seller_id": "heavy", "product_weight_g": 900.0},
+            {"order_item_id": 2, "seller_id": ("quick", "slow")[n % 2], "product_weight_g": 1.0},
+        )
+    ]
+    model = forecasts.train_eta(fact_of(spark, items), tmp_path / "model")
+    effects = dict(model.effects["seller_id"].collect())
+    assert effects["quick"] < -0.2 and effects["slow"] > 0.2
+    assert sum(model.residual_counts) == 40
+
+
+def test_a_longer_wait_never_lowers_a_risk_and_a_broken_promise_is_certain(spark, promise_model):
+    bought = datetime(2018, 1, 1, 12)
+    times = {PURCHASED: bought, HANDED_OVER: datetime(2018, 1, 3), PROMISED: datetime(2018, 1, 21)}
+    items = fact_of(spark, [times | {APPROVED: bought + timedelta(n / 2)} for n in range(60)])
+    model = DurationModel.load(spark, promise_model / "transit")
+    scored = forecasts.with_late_probability(items, model, as_of=F.col(APPROVED))
+    risks = [row.late_probability for row in scored.orderBy(APPROVED).collect()]
+    assert risks == sorted(risks)
+    assert risks[0] < risks[30] < risks[39] < risks[40] == 1
+
+
+def test_risks_of_open_items_agree_with_what_happened(spark, sample_dir, promise_model):
+    sources = Sources(spark, sample_dir)
+    outcomes = timed_orders(with_status(latest_updates(sources["order_updates"])))
+    scores = scoring.score_late_risk(sources, promise_model / "transit")
+    known = outcomes.where("delivery_delay IS NOT NULL").select("order_id", "is_late")
+    judged = scores.join(known, "order_id").toArrow().to_pandas()
+    chance, is_late = judged.late_probability.to_numpy(), judged.is_late.to_numpy()
+    assert len(judged) > 100 and is_late[chance == 1].mean() > 0.9
+    assert ((chance - is_late) ** 2).mean() < 0.6 * is_late.var()
+
+
+def test_a_missing_weight_is_scored_as_the_median(spark, frame, promise_model):
+    items = fact_of(spark, [{}, {"product_weight_g": frame.product_weight_g.median()}])
+    model = DurationModel.load(spark, promise_model / "eta")
+    promised = forecasts.with_predicted_days(items, model)
+    assert promised.select("predicted_days").distinct().count() == 1
+
+
+def test_items_with_equal_features_are_scored_by_many_tasks(
+    spark, promise_model, as_if_large, configure
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(10_000)))
+    items = fact_of(spark, [{"seller_id": "s"}]).withColumn("order_item_id", numbers)
+    model = DurationModel.load(spark, promise_model / "eta")
+    promised = forecasts.with_predicted_days(items, model)
+    assert largest_share(promised) < 0.15
+
+
+def test_every_open_order_gets_a_promise_that_mostly_holds(spark, sample_dir, frame, promise_model):
+    sources = Sources(spark, sample_dir)
+    promises = scoring.score_promises(sources, promise_model)
+    result = scoring.with_outcomes(promises, sources["order_updates"]).toArrow().to_pandas()
+    waiting = f"""
+        SELECT order_id, floor(epoch(max({PURCHASED}) OVER () - {PURCHASED}) / 86400)
+        FROM ({statement("parsed_orders")})
+        QUALIFY order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')
+            AND {DELIVERED} IS NULL AND {PURCHASED} IS NOT NULL"""
+    expected = duckdb_over(sample_dir).execute(waiting).fetchall()
+    assert_same_rows(zip(result.order_id, result.waited_days), expected)
+    assert (result.promised_days >= result.waited_days).all()
+
+    judged = result.dropna()
+
+    def pinball(days):
+        miss = judged.actual_delivery_days - days
+        return np.maximum(0.95 * miss, -0.05 * miss).mean()
+
+    one_for_all = judged.waited_days.clip(lower=frame.actual_delivery_days.quantile(0.95))
+    assert 0.9 <= (judged.actual_delivery_days <= judged.promised_days).mean() <= 0.99
+    assert pinball(judged.promised_days) < 0.7 * pinball(one_for_all)
+
+
+def test_model_queries_agree_before_and_after_the_cleaning_job(spark, sample_dir, fact, tmp_path):
+    (tmp_path / "uncleaned").symlink_to(sample_dir)
+    queries = [
+        statistics.satisfaction_gap_interval,
+        statistics.delay_regressions,
+        statistics.bad_review_model,
+        statistics.seller_adjusted_delay,
+        statistics.state_hub_locations,
+        statistics.late_delivery_clusters,
+        statistics.late_risk_model,
+        statistics.eta_model,
+        statistics.open_order_promises,
+    ]
+
+    def compare(query):
+        assert_same_rows(query(spark, str(tmp_path / "uncleaned")), query(spark, sample_dir))
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(compare, queries))

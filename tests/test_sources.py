@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -14,16 +15,24 @@ from pyspark.sql.types import StructType
 
 from parcelpace.errors import ParcelpaceError, TableError
 from parcelpace.session import small_table
-from parcelpace.sources import location, scratch
+from parcelpace.sources import keyed_table, location, scratch
 from parcelpace.sources.formats import CSV
-from parcelpace.sources.ingest import ingest
+from parcelpace.sources.ingest import ingest, ingest_foreign
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import EXPORT_SCHEMAS
 from parcelpace.sources.warehouse import Warehouse
-from tests.marketplace import AWKWARD_TEXTS, messy_marketplace, order
-from tests.support import as_loaded, assert_same_rows, csv_rows, write_csv_export, write_sources
+from tests.marketplace import AWKWARD_TEXTS, item, messy_marketplace, order, review
+from tests.support import (
+    as_loaded,
+    assert_same_rows,
+    csv_rows,
+    plan_of,
+    rows_scanned,
+    write_csv_export,
+    write_sources,
+)
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 
@@ -67,6 +76,52 @@ def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path, prefix):
         Sources(spark, tmp_path)["sellers"].collect()
 
 
+def test_one_csv_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    tables = {
+        "order_items": [item(f"o{n}", seller_id='the "best", really') for n in range(3000)],
+        "order_reviews": [review("o", f"r{n}", review_comment_title="a\nb") for n in range(3000)],
+    }
+    sources = Sources(spark, write_csv_export(tmp_path / "export", tables))
+    items, reviews = sources.for_one_pass(tables).values()
+    assert items.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(items.groupBy("seller_id").count(), [('the "best", really', 3000)])
+    assert_same_rows(reviews.groupBy("review_comment_title").count(), [("a\nb", 3000)])
+
+
+def test_jobs_parse_a_csv_source_once(spark, tmp_path):
+    sources = Sources(spark, write_csv_export(tmp_path / "export", {"order_items": [item("a")]}))
+    assert "Scan csv" not in plan_of(sources["order_items"])
+    assert sources["order_items"].inputFiles() == sources["order_items"].inputFiles()
+
+
+def test_a_foreign_export_is_stored_with_standard_times(spark, tmp_path):
+    deadlines = ["13/02/2018 10:00:00", "01/02/2018 10:00:00", "02/13/2018 10:00:00", None]
+    deadlines += ["14/02/2018 10:00:00", "30/02/2018 10:00:00", "01/02/0000 10:00:00"]
+    either_way = {"review_answer_timestamp": "01/02/2018 10:00:00"}
+    tables = dict.fromkeys(EXPORT_SCHEMAS, ()) | {
+        "shop_orders": [order("a", order_approved_at="2018-01-01T13:00:00")],
+        "order_items": [item("a", n, shipping_limit_date=t) for n, t in enumerate(deadlines)],
+        "order_reviews": [review("a", "r", "2018-01-07", **either_way), review("a", "s", "soon")],
+    }
+    export, typed = Sources(spark, write_csv_export(tmp_path / "in", tables)), tmp_path / "typed"
+    found = {row[1]: row[2:] for row in ingest_foreign(export, Warehouse(spark, typed)).collect()}
+    extremes = datetime(2018, 2, 1, 10), datetime(2018, 2, 14, 10)
+    assert found["shipping_limit_date"] == ("day_first", 1, 3, 3, *extremes)
+    assert found["order_delivered_carrier_date"] == ("standard", 1, 0, 0, None, None)
+    assert found["review_answer_timestamp"][0] == "month_first"
+
+    ingest_foreign(export, Warehouse(spark, typed), {"review_answer_timestamp": "day_first"})
+    stored = Sources(spark, typed)
+    assert stored["shop_orders"].first().order_approved_at == "2018-01-01 13:00:00"
+    assert_same_rows(
+        stored["order_reviews"].select("review_creation_date", "review_answer_timestamp"),
+        [("2018-01-07 00:00:00", "2018-02-01 10:00:00"), ("soon", None)],
+    )
+    with pytest.raises(TableError, match="none of"):
+        ingest_foreign(export, Warehouse(spark, typed), {"order_approved_at": "roman"})
+
+
 def test_a_source_may_go_by_another_name(spark, tmp_path):
     (tmp_path / "shops_2018.csv").write_text(f"{SELLER_HEADER}\ns1,1,vila,AA\n")
     assert Sources(spark, tmp_path, {"sellers": "shops_2018.csv"})["sellers"].count() == 1
@@ -202,6 +257,32 @@ class TestKeyedTable:
         assert files < set(table.location.data_files())
         assert_same_rows(before, [(1, "a"), (2, "b")])
 
+    def test_an_empty_merge_writes_nothing(self, table, rows):
+        table.replace(rows({1: "a"}))
+        table.merge(rows({}))
+        assert table.location.names() == ["0000000001-snapshot"]
+
+    def test_small_merges_are_folded_without_rewriting_the_snapshot(self, spark, table, rows):
+        table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS x"))
+        for step in range(6):
+            table.merge(rows({0: str(step), step + 1: None}), deleted=F.isnull("x"))
+        names = table.location.names()
+        assert [name for name in names if "snapshot" in name] == ["0000000001-snapshot"]
+        assert len(names) - len(table.superseded()) <= 3
+        assert_same_rows(table.read().where("key <= 6"), [(0, "5")])
+        assert table.read().count() == 20_000 - 6
+
+    def test_a_few_keys_are_found_without_reading_the_table(
+        self, spark, table, rows, configure, monkeypatch
+    ):
+        monkeypatch.setattr(keyed_table, "ROW_GROUP_BYTES", 20_000)
+        table.replace(spark.range(50_000).selectExpr("int(id) AS key", "md5(string(id)) AS x"))
+        table.merge(rows({7: "new"}))
+        configure({"spark.sql.adaptive.enabled": "false"})
+        found = table.around(rows({7: None, 8: None, -1: None}))
+        assert rows_scanned(found) < 5000
+        assert_same_rows(found.where("key < 9").drop("x"), [(7,), (8,)])
+
     def test_a_stopped_write_is_invisible_and_blocks_nothing(self, table, rows):
         table.replace(rows({1: "a"}))
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}

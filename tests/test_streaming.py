@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from parcelpace.errors import TableError
+from parcelpace.operators.joins import join_lookup
 from parcelpace.plans.updates import status_history
 from parcelpace.queries.statements import statement
 from parcelpace.sources import schemas
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.raw import Sources
+from parcelpace.streaming import deliveries
 from parcelpace.streaming.deliveries import DailyLateRate, SellerSla
 from parcelpace.streaming.job import BatchLog
 from parcelpace.streaming.orders import OrderIngest, OrderStatus
 from parcelpace.streaming.reviews import LateBadReviews, LatestReview
-from tests.marketplace import MALFORMED_TIMES, messy_marketplace, order, review, update
+from tests.marketplace import MALFORMED_TIMES, item, messy_marketplace, order, review, update
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     duckdb_over,
+    largest_share,
     table_of,
     then_stop,
     write_parquet,
@@ -90,13 +94,13 @@ def test_quarantines_hold_the_raw_rows(spark, messy_dir, tmp_path, job_class, ta
 
 def test_state_lies_in_rocksdb_and_the_session_is_left_as_it_was(spark, messy_dir, tmp_path):
     settings = dict(spark.conf.getAll)
-    (query,) = DailyLateRate(Sources(spark, messy_dir), tmp_path).start()
+    (query,) = SellerSla(Sources(spark, messy_dir), tmp_path).start()
     query.awaitTermination()
     assert "rocksdbCommitFlushLatency" in query.lastProgress.stateOperators[0].customMetrics
     assert dict(spark.conf.getAll) == settings
 
 
-def test_the_bad_reviews_of_a_hot_order_all_find_it_after_a_restart(spark, tmp_path):
+def test_an_order_that_turns_hot_after_a_restart_is_spread_over_tasks(spark, tmp_path):
     def arrive(table, part, records):
         write_parquet(tmp_path / f"{table}.parquet" / f"part-{part}.parquet", table, records)
 
@@ -105,12 +109,38 @@ def test_the_bad_reviews_of_a_hot_order_all_find_it_after_a_restart(spark, tmp_p
 
     reviews = [review("hot", f"r{n}", review_score=1) for n in range(3000)]
     arrive("shop_orders", 0, [order("punctual")])
-    arrive("order_reviews", 0, reviews[:2000])
+    arrive("order_reviews", 0, reviews[:2])
     assert run().count() == 0
-    assert '"hot": ["hot"]' in (tmp_path / "job" / "_slicing.json").read_text()
     arrive("shop_orders", 1, [order("hot", days=12)])
-    arrive("order_reviews", 1, reviews[1000:])
-    assert_same_rows(run().select("review_id"), [(r["review_id"],) for r in reviews])
+    arrive("order_reviews", 1, reviews[1:])
+    matches = run()
+    assert_same_rows(matches.select("review_id"), [(r["review_id"],) for r in reviews])
+    assert max(n for _, n in matches.groupBy(F.input_file_name()).count().collect()) < 1500
+
+
+def test_a_lookup_is_built_once_and_hot_keys_are_found_in_each_batch(
+    spark, tmp_path, as_if_large, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    times = {schemas.APPROVED: "2018-01-01 13:00:00", schemas.HANDED_OVER: "2018-01-05 08:00:00"}
+    write_parquet(tmp_path / "shop_orders.parquet", "shop_orders", [order("hot", **times)])
+    shares = []
+
+    def measured_join(*arguments):
+        joined = join_lookup(*arguments)
+        shares.append(largest_share(joined))
+        return joined
+
+    def run(part, sellers):
+        lines = [item("hot", n, seller_id=f"s{n}") for n in range(sellers)]
+        write_parquet(tmp_path / "order_items.parquet" / f"{part}.parquet", "order_items", lines)
+        weeks = SellerSla(Sources(spark, tmp_path), tmp_path / "job").run()
+        assert_same_rows(weeks.select("shipments", "breaches"), [(1, 1)] * sellers)
+        return set((tmp_path / "job" / "lookups").rglob("part-*"))
+
+    monkeypatch.setattr(deliveries, "join_lookup", measured_join)
+    assert run(0, sellers=1) == run(1, sellers=3000)
+    assert shares[-1] < 0.5
 
 
 def test_csv_sources_cannot_be_followed(spark, tmp_path):
