@@ -86,7 +86,7 @@ def fit_quality_model(
     label: str = "quality",
     max_examples: int = 8000,
     dimensions: int = 64,
-    neighbours: int = 15,
+    neighbours: int = 7,
 ) -> QualityModel:
     """Learn the latent space from labelled documents and place them in it.
 
