@@ -6,6 +6,7 @@ stage works on all that the one before it kept, and all but the last return the
 
 from __future__ import annotations
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from parcelpace.llm.pieces import encode_pieces
 from parcelpace.llm.quality import keep_good_documents
 from parcelpace.llm.queries import piece_model, quality_model, read_table
 from parcelpace.llm.repeated_lines import drop_repeated_lines
+from parcelpace.session import build_session
 from parcelpace.sources.scratch import materialize, materialized
 
 
@@ -66,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with tables.pop_all():
                 docs = tables.enter_context(materialized(stage(spark, docs, sf_dir), name))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
