@@ -21,7 +21,8 @@ from parcelpace.functions.columns import ColumnOrName, all_of, holds, present, u
 MIN_HOT_ROWS = 1000
 BITMAP_WORDS = 2**21
 _BUCKETS_PER_PARTITION = 16
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_FULL_PARTITION = 32
+_MOST_SLICES_PER_PARTITION = 8
 _SLICE = "_slice"
 
 
@@ -37,7 +38,8 @@ def hot_keys(tables: Sequence[DataFrame], key: str) -> list[list[Any]]:
 
 def slice_count(rows: DataFrame, share: float = 1.0) -> int:
     """Enough slices to even out a key that holds this share of the rows."""
-    return math.ceil(shuffle_partitions(rows) * _SLICES_PER_PARTITION * share)
+    per_partition = min(_SLICES_PER_FULL_PARTITION * share, _MOST_SLICES_PER_PARTITION)
+    return math.ceil(shuffle_partitions(rows) * per_partition)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
