@@ -20,7 +20,7 @@ from parcelpace.functions.columns import any_of, holds, present
 from parcelpace.functions.times import quarter_start
 from parcelpace.operators.changes import DELETE, INSERT, UPDATE, row_changes
 from parcelpace.operators.imputation import fill_with
-from parcelpace.operators.quantiles import exact_quantiles, histogram, trim_above
+from parcelpace.operators.quantiles import histogram, trim_above
 from parcelpace.operators.timestamps import rejected_rows
 from parcelpace.plans import cleaning
 from parcelpace.plans.dashboard import aggregated_summary
@@ -94,17 +94,6 @@ class _Basis:
     medians: dict[str, float | None]
     cutoff: float | None
 
-    @classmethod
-    def of(cls, counts: DataFrame) -> _Basis:
-        """Read the figures off a table of ``_value_counts``."""
-        wanted = {"median": 0.5, "cutoff": cleaning.STANDARD.trim_quantile}
-        rows = exact_quantiles(counts, "value", wanted, ["measure"], "frequency").collect()
-        medians, cutoffs = ({row.measure: row[figure] for row in rows} for figure in wanted)
-        return cls(
-            {name: medians.get(name) for name in schemas.PRODUCT_MEASURES},
-            cutoffs.get(cleaning.TRIMMED_COLUMN),
-        )
-
     def cleaned(self, items: DataFrame) -> DataFrame:
         kept = trim_above(items, cleaning.TRIMMED_COLUMN, self.cutoff).rows
         return cleaning.published(fill_with(kept, self.medians))
@@ -193,12 +182,12 @@ class StoredFact:
     def _exchange_items(self, before: DataFrame, after: DataFrame) -> None:
         self._basis()
         counts = self._lookups.scan(_VALUE_COUNTS, schemas.VALUE_COUNTS)
-        gone = _value_counts(before).withColumn("frequency", -F.col("frequency"))
-        moves = counts.unionByName(gone).unionByName(_value_counts(after))
-        moved = histogram(moves, "value", ["measure"], "frequency").where("frequency > 0")
+        gone = cleaning.value_counts(before).withColumn("frequency", -F.col("frequency"))
+        moves = counts.unionByName(gone).unionByName(cleaning.value_counts(after))
+        moved = histogram(moves, "value", cleaning.HISTOGRAM_KEY, "frequency")
         changes = row_changes(before, after, schemas.ITEM_KEY)
         steps = [
-            lambda: materialize(moved, "counts"),
+            lambda: materialize(moved.where("frequency > 0"), "counts"),
             lambda: self._items.merge(changes, deleted=F.col("change") == DELETE),
         ]
         self._basis(concurrently(after.sparkSession, steps)[0])
@@ -207,8 +196,9 @@ class StoredFact:
         """The basis of the items as they are. They are counted anew only after a load or a stop."""
 
         def store() -> Figures:
-            counts = _value_counts(self._items.read()) if known_counts is None else known_counts
-            return asdict(_Basis.of(self._lookups.write(_VALUE_COUNTS, counts)))
+            counts = known_counts or cleaning.value_counts(self._items.read())
+            figures = cleaning.statistics_of(self._lookups.write(_VALUE_COUNTS, counts))
+            return asdict(_Basis(figures.medians, figures.cutoff))
 
         return _Basis(**self._lookups.run_once([_VALUE_COUNTS], self._items.version(), store))
 
@@ -339,12 +329,3 @@ def apply_feed(sources: Sources, warehouse: Warehouse) -> RefreshReport:
     report = fact.refresh(sources, updates)
     summary.refresh(fact.read())
     return report
-
-
-def _value_counts(items: DataFrame) -> DataFrame:
-    """How often each value occurs: of days per item, of product measures per merged row."""
-    measures = (*schemas.PRODUCT_MEASURES, cleaning.TRIMMED_COLUMN)
-    values = items.unpivot(cleaning.WEIGHT, list(measures), "measure", "value")
-    counts_once = F.col("measure") == cleaning.TRIMMED_COLUMN
-    weight = F.when(counts_once, 1).otherwise(F.col(cleaning.WEIGHT))
-    return histogram(values.withColumn("weight", weight), "value", ["measure"], "weight")

@@ -9,8 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.functions.measures import row_count
-from parcelpace.functions.numbers import sum_or_zero
 from parcelpace.operators.timestamps import rejected_rows, require_well_formed
 from parcelpace.plans import cleaning
 from parcelpace.plans.cleaning import IMPUTED, LENIENT, STANDARD, CleaningRules
@@ -111,8 +109,10 @@ def clean(
     if strict:
         require_well_formed(merged, times)
     rejected = rejected_rows(merged, times).where(F.lit(rules.reject_malformed))
+    # The statistics come from a narrow pass, so the wide rows are shuffled and written only once.
+    wide = cleaning.items_from_merged(merged, rules)
     steps = [
-        lambda: _publish(cleaning.items_from_merged(merged, rules), target, rules),
+        lambda: _publish(wide, cleaning.narrow_items_from_merged(merged, rules), target, rules),
         lambda: target.write(QUARANTINE_TABLE, rejected).count(),
         merged.count,
     ]
@@ -149,7 +149,8 @@ def clean_directly(
     centroids = stored_centroids(sources)
     tables = (sources[name] for name in schemas.ORDER_TABLES)
     items = cleaning.items_from_sources(*tables, rules, sources, centroids)
-    report = _publish(items, target, rules)
+    with materialized(items, "items") as stored:
+        report = _publish(stored, stored, target, rules)
     if rules.reject_malformed:
         rejected = rejected_merged_rows(sources, centroids, rules.times)
         report = replace(report, quarantined=target.write(QUARANTINE_TABLE, rejected).count())
@@ -157,12 +158,10 @@ def clean_directly(
     return report
 
 
-def _publish(items: DataFrame, target: Warehouse, rules: CleaningRules) -> PublishingReport:
-    with materialized(items, "items") as stored:
-        rows, cutoff = cleaning.fill_and_trim(stored, rules)
-        steps = [
-            lambda: CleanedTable(target).write(rows).count(),
-            stored.agg(sum_or_zero(cleaning.WEIGHT), row_count()).first,
-        ]
-        written, (delivered, deduplicated) = concurrently(target.spark, steps)
-    return PublishingReport(written, len(rows.columns), delivered, deduplicated, cutoff)
+def _publish(
+    items: DataFrame, measured: DataFrame, target: Warehouse, rules: CleaningRules
+) -> PublishingReport:
+    known = cleaning.statistics_of(cleaning.value_counts(measured, rules), rules)
+    stored = CleanedTable(target).write(cleaning.fill_and_trim(items, rules, known).rows)
+    size = stored.count(), len(stored.columns)
+    return PublishingReport(*size, known.delivered, known.deduplicated, known.cutoff)

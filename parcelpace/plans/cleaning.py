@@ -9,21 +9,28 @@ or, without ever multiplying items by reviews, straight from the sources.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from parcelpace.functions.columns import one_row_each
 from parcelpace.functions.geo import ROUTE_SEPARATOR, haversine_km, shipping_route
 from parcelpace.functions.labels import is_bad_review
 from parcelpace.functions.measures import row_count
 from parcelpace.functions.times import dashboard_quarter_label
 from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.imputation import fill_by_group, fill_with, group_medians, overall_medians
+from parcelpace.operators.imputation import fill_by_group, fill_with, overall_medians
 from parcelpace.operators.joins import hot_keys, join_children
 from parcelpace.operators.profiling import without_nan
-from parcelpace.operators.quantiles import Trimmed, trim_above, trim_upper_quantile
+from parcelpace.operators.quantiles import (
+    Trimmed,
+    cumulative,
+    histogram,
+    quantile,
+    trim_above,
+    trim_upper_quantile,
+)
 from parcelpace.operators.timestamps import accepted_rows, coerce_times, has_malformed_time
 from parcelpace.plans.lead_times import (
     DELIVERED_STATUS,
@@ -32,12 +39,13 @@ from parcelpace.plans.lead_times import (
     with_status,
 )
 from parcelpace.plans.lookups import ROLES, Lookup, attach_before_fan_out, stored_centroids
-from parcelpace.session import concurrently
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
+from parcelpace.sources.scratch import materialize
 
 WEIGHT = "merged_rows"
 TRIMMED_COLUMN = "actual_delivery_days"
+HISTOGRAM_KEY = ("measure", "state")
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,17 @@ class CleaningRules:
         has_products = any(name in self.schema.names for name in schemas.PRODUCT_ATTRIBUTES)
         return Lookup.ALL if has_products else Lookup.JOURNEY
 
+    @property
+    def filled_measures(self) -> tuple[str, ...]:
+        """The product measures whose gaps this variant fills."""
+        return schemas.PRODUCT_MEASURES if Lookup.MEASURES in self.lookups else ()
+
+    @property
+    def filled_coordinates(self) -> dict[str, str]:
+        """The coordinates whose gaps this variant fills, each with the column of its state."""
+        roles = ROLES if self.fill_coordinates else ()
+        return {f"{role}_{axis}": f"{role}_state" for role in roles for axis in ("lat", "lng")}
+
     @property
     def times(self) -> list[str]:
         """The columns that this variant parses."""
@@ -89,6 +108,25 @@ LENIENT = CleaningRules(
 VARIANTS = {"standard": STANDARD, "imputed": IMPUTED, "lenient": LENIENT}
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What cleaning must know of all delivered items before it can finish any of them.
+
+    Attributes:
+        medians: Of each product measure.
+        cutoff: The days beyond which a delivery is left out.
+        delivered: The merged rows that the items stand for.
+        deduplicated: The items.
+        by_state: Per coordinate that is to be filled, a table of its median in each state.
+    """
+
+    medians: dict[str, float | None]
+    cutoff: float | None
+    delivered: int
+    deduplicated: int
+    by_state: dict[str, DataFrame]
+
+
 def review_recency() -> list[Column]:
     """Which of an order's reviews counts: an undated one, else the latest, then the greatest id."""
     created = F.col("review_creation_date")
@@ -108,6 +146,14 @@ def items_from_merged(merged: DataFrame, rules: CleaningRules = STANDARD) -> Dat
     return with_lead_times(without_nan(items))
 
 
+def narrow_items_from_merged(merged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """As much of ``items_from_merged`` as ``value_counts`` needs, which takes no sort."""
+    rows = with_lead_times(_parsed(with_status(merged, rules.status), rules))
+    places = rules.filled_coordinates
+    measured = [TRIMMED_COLUMN, *rules.filled_measures, *places, *dict.fromkeys(places.values())]
+    return without_nan(rows.groupBy(*schemas.ITEM_KEY, *measured).agg(row_count().alias(WEIGHT)))
+
+
 def items_from_sources(
     orders: DataFrame,
     items: DataFrame,
@@ -147,19 +193,65 @@ def product_medians(items: DataFrame) -> dict[str, float | None]:
     return overall_medians(items, schemas.PRODUCT_MEASURES, WEIGHT)
 
 
-def fill_and_trim(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
-    """The cleaned rows and their cut-off. The items are read several times, so store them first."""
-    roles = ROLES if rules.fill_coordinates else ()
-    passes = [
-        lambda: trim_slowest(items, rules).cutoff,
-        lambda: product_medians(items) if Lookup.MEASURES in rules.lookups else {},
-        *(partial(_typical_coordinates, items, role) for role in roles),
-    ]
-    cutoff, medians, *typical = concurrently(items.sparkSession, passes)
-    rows = fill_with(items, medians)
-    for role, coordinates in zip(roles, typical):
-        rows = fill_by_group(rows, f"{role}_state", coordinates)
-    return trim_above(published(rows, rules), TRIMMED_COLUMN, cutoff)
+def value_counts(items: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """All the histograms behind ``Statistics``, by ``measure`` and ``state``, from one pass."""
+
+    def counted(name: str, weight: Column, state: str | None = None) -> dict[str, Column]:
+        return {
+            "measure": F.lit(name),
+            "state": F.col(state) if state else F.lit(None).cast("string"),
+            "value": F.col(name).cast("double"),
+            "weight": weight.cast("long"),
+        }
+
+    values = one_row_each(
+        *(counted(name, F.lit(1)) for name in (TRIMMED_COLUMN, WEIGHT)),
+        *(counted(name, F.col(WEIGHT)) for name in rules.filled_measures),
+        *(counted(name, F.col(WEIGHT), state) for name, state in rules.filled_coordinates.items()),
+    )
+    return histogram(items.select(values), "value", HISTOGRAM_KEY, "weight")
+
+
+def statistics_of(counts: DataFrame, rules: CleaningRules = STANDARD) -> Statistics:
+    """Read the figures off ``value_counts``."""
+    table = (
+        cumulative(counts, HISTOGRAM_KEY)
+        .groupBy(*HISTOGRAM_KEY)
+        .agg(
+            quantile(0.5).alias("median"),
+            quantile(rules.trim_quantile).alias("cutoff"),
+            F.sum("frequency").alias("rows"),
+            F.sum(F.col("value") * F.col("frequency")).alias("total"),
+        )
+    )
+    if rules.fill_coordinates:
+        table = materialize(table, "statistics")
+    overall = {row.measure: row for row in table.where(F.isnull("state")).collect()}
+
+    def figure(measure: str, name: str) -> float | None:
+        return overall[measure][name] if measure in overall else None
+
+    return Statistics(
+        medians={name: figure(name, "median") for name in rules.filled_measures},
+        cutoff=figure(TRIMMED_COLUMN, "cutoff"),
+        delivered=int(figure(WEIGHT, "total") or 0),
+        deduplicated=int(figure(WEIGHT, "rows") or 0),
+        by_state={
+            name: table.where(F.col("measure") == name).select("state", "median").toDF(state, name)
+            for name, state in rules.filled_coordinates.items()
+        },
+    )
+
+
+def fill_and_trim(
+    items: DataFrame, rules: CleaningRules = STANDARD, known: Statistics | None = None
+) -> Trimmed:
+    """The cleaned rows and their cut-off. Without known statistics, this takes two passes."""
+    known = known or statistics_of(value_counts(items, rules), rules)
+    rows = fill_with(items, known.medians)
+    for name, state in rules.filled_coordinates.items():
+        rows = fill_by_group(rows, state, known.by_state[name])
+    return trim_above(published(rows, rules), TRIMMED_COLUMN, known.cutoff)
 
 
 def trim_slowest(items: DataFrame, rules: CleaningRules = STANDARD) -> Trimmed:
@@ -184,10 +276,6 @@ def with_journey(rows: DataFrame, separator: str = ROUTE_SEPARATOR) -> DataFrame
     return rows
 
 
-def _typical_coordinates(items: DataFrame, role: str) -> DataFrame:
-    return group_medians(items, f"{role}_state", (f"{role}_lat", f"{role}_lng"), WEIGHT)
-
-
 def _parsed(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     parse = accepted_rows if rules.reject_malformed else coerce_times
     return parse(rows, rules.times_in(rows))

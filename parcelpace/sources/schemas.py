@@ -128,7 +128,7 @@ DELIVERED_ITEMS = _schema(
     merged_rows=_LONG,
 )
 ITEMS_WITH_LOOKUPS = _schema(_without(MERGED, REVIEW_COMMENTS), DELIVERED_ITEMS)
-VALUE_COUNTS = _schema(measure=_TEXT, value=_DOUBLE, frequency=_LONG)
+VALUE_COUNTS = _schema(measure=_TEXT, state=_TEXT, value=_DOUBLE, frequency=_LONG)
 FACT_IMPUTED = _schema(_parsed(MERGED, ALL_TIMES), _LEAD_TIMES)
 FACT = _schema(
     _without(FACT_IMPUTED, REVIEW_COMMENTS), haversine_distance_km=_DOUBLE, shipping_route=_TEXT

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from parcelpace.jobs import incremental
 from parcelpace.jobs.incremental import RefreshReport, StoredFact, StoredOrders, StoredSummary
 from parcelpace.plans import cleaning
 from parcelpace.queries import changes, inputs
@@ -113,9 +112,9 @@ def test_a_refresh_counts_only_the_values_of_the_orders_in_its_feed(spark, tmp_p
     source_dir = write_sources(tmp_path / "sources", shop_orders=[order(str(n)) for n in range(50)])
     sources, stored = Sources(spark, source_dir), StoredFact(spark, tmp_path / "stored")
     stored.load(sources)
-    counted, count = [], incremental._value_counts
+    counted, count = [], cleaning.value_counts
     monkeypatch.setattr(
-        incremental, "_value_counts", lambda items: counted.append(items.count()) or count(items)
+        cleaning, "value_counts", lambda items: counted.append(items.count()) or count(items)
     )
     feed = table_of(spark, [update(1, 1, order("7", days=3))], schemas.ORDER_UPDATES)
     assert stored.refresh(sources, feed) == RefreshReport(0, 1, 0)

@@ -7,11 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from parcelpace.analysis import concentration
+from parcelpace.jobs import preparation, reporting
 from parcelpace.plans import cleaning, dashboard
 from parcelpace.plans.lookups import Lookup, attach
 from parcelpace.queries import inputs, timeline
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ORDER_TABLES, PURCHASED
+from parcelpace.sources.scratch import materialize
 from tests.marketplace import order
 from tests.support import plan_of, write_sources
 
@@ -51,6 +54,26 @@ def test_a_report_reads_only_its_columns_and_shuffles_only_sums(spark, tmp_path)
         assert "Join" not in plan
 
 
+def test_the_statistics_of_cleaning_need_no_sort_and_no_text(spark, sample_dir):
+    merged = preparation.read_merged(inputs.merged_stage(spark, sample_dir))
+    items = cleaning.narrow_items_from_merged(merged, cleaning.IMPUTED)
+    plan = plan_of(cleaning.value_counts(items, cleaning.IMPUTED))
+    assert "Sort" not in plan
+    assert not columns_read(plan) & {"review_comment_message", "customer_city", "review_id"}
+
+
+def test_the_impact_report_reads_the_cleaned_table_three_times(spark, sample_dir, monkeypatch):
+    cleaned, plans = inputs.run_cleaning(spark, sample_dir), []
+
+    def noted(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(concentration, "materialize", noted)
+    plans.append(plan_of(reporting.measure_impact(cleaned)))
+    assert len(re.findall(r"ReadSchema: .*is_late", "".join(plans))) == 3
+
+
 def test_the_drilldown_does_not_shuffle_the_rows(spark, sample_dir):
     inputs.run_cleaning(spark, sample_dir)
     assert shuffle_keys(dashboard.drilldown(inputs.fact_rows(spark, sample_dir))) == []
