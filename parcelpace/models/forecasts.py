@@ -77,16 +77,18 @@ def with_fresh_promise(
 ) -> DataFrame:
     """Add ``promised_days`` from purchase, for items that have not arrived by ``as_of``.
 
-    An item with the carrier needs only the rest of its transit. Any other is held to the longer
-    of the rest of a whole delivery and a transit that would begin now.
+    An item with the carrier needs the rest of its transit. One that has not left yet, or has
+    stalled for longer than a whole delivery takes, is given the time for a whole one from now:
+    the cleaned table lacks the slowest deliveries, so it says little about such waits.
     """
     waited = days_between(PURCHASED, as_of)
     is_shipped = F.col(HANDED_OVER) <= as_of
     departure = F.when(is_shipped, F.col(HANDED_OVER)).otherwise(as_of)
-    rows = eta.with_quantile(_with_features(items, eta), quantile, "_whole", waited)
+    rows = eta.with_quantile(_with_features(items, eta), quantile, "_whole")
     rows = transit.with_quantile(rows, quantile, "_transit", days_between(departure, as_of))
     by_transit = days_between(PURCHASED, departure) + F.col("_transit")
-    days = F.when(is_shipped, by_transit).otherwise(F.greatest(by_transit, "_whole"))
+    is_moving = is_shipped & (waited < F.col("_whole"))
+    days = F.when(is_moving, by_transit).otherwise(F.greatest(by_transit, waited + F.col("_whole")))
     return rows.select(*items.columns, F.floor(F.greatest(days, waited)).alias("promised_days"))
 
 
