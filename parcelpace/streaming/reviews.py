@@ -15,7 +15,7 @@ from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.streaming.job import BatchLog, StreamJob, first_arrivals
 
 SLICES_SETTING = "spark.parcelpace.stream.joinSlices"
-DEFAULT_SLICES = 16
+DEFAULT_SLICES = 32
 
 
 class LatestReview(StreamJob):
