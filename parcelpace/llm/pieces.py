@@ -11,7 +11,8 @@ merged otherwise, and one path is left. Either way the ids are those of the mode
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +37,8 @@ from parcelpace.llm.word_cache import WordCache, sparing
 PIECE_MODEL = "piece_bpe_32k.model"
 # Bytes of words whose lattice is held at once.
 _LATTICE_SIZE = 2**18
+# For fewer words than this, array operations cost more than they save.
+_LEAST_BATCH = 8
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -158,32 +161,62 @@ def _lattice(model: PieceModel, characters: np.ndarray, edges: np.ndarray) -> np
 def _best_paths(model: PieceModel, lattice: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Per character, the piece that ends on it in the best path through its word, if one does."""
     lengths = np.diff(edges)
-    longest_first = edges[np.argsort(-lengths, kind="stable")]
+    longest_first = np.argsort(-lengths, kind="stable")
     unfinished = len(lengths) - np.cumsum(np.bincount(lengths))
-    best_score = np.zeros(len(lattice))
-    best_piece = np.zeros(len(lattice), np.int32)
-    backpointer = np.zeros(len(lattice), np.int64)
+    search = _Search(model, lattice)
     for depth, count in enumerate(unfinished[:-1]):
-        here = longest_first[:count] + depth
-        options = lattice[here, : depth + 1]
-        rows, columns = np.nonzero(options != NO_PIECE)
-        pieces = options[rows, columns]
-        scores = model.gains[pieces]
-        inner = np.flatnonzero(columns < depth)
-        before = here[rows[inner]] - columns[inner] - 1
-        scores[inner] += best_score[before]
-        if model.merges:
-            scores[inner[~model.merges.stay_apart(best_piece[before], pieces[inner])]] = -np.inf
-        totals = np.full(options.shape, -np.inf)
-        totals[rows, columns] = scores
-        backpointer[here] = options.shape[1] - totals[:, ::-1].argmax(axis=1)
-        winners = np.arange(count), backpointer[here] - 1
-        best_score[here], best_piece[here] = totals[winners], options[winners]
+        here = edges[longest_first[:count]] + depth
+        if count < _LEAST_BATCH and depth > 8 * model.longest:
+            for start, stop in zip(here, edges[longest_first[:count] + 1]):
+                search.advance_alone(range(start, stop))
+            break
+        search.advance_together(here, depth)
 
     chosen = np.full(len(lattice), NO_PIECE, np.int32)
     starts, here = edges[:-1], edges[1:] - 1
     while len(here):
-        chosen[here] = best_piece[here]
-        here = here - backpointer[here]
+        chosen[here] = search.piece[here]
+        here = here - search.backpointer[here]
         starts, here = starts[here >= starts], here[here >= starts]
     return chosen
+
+
+class _Search:
+    """Per character, the best path that ends on it: its score, last piece and that one's length."""
+
+    def __init__(self, model: PieceModel, lattice: np.ndarray) -> None:
+        self._gains, self._merges, self._lattice = model.gains, model.merges, lattice
+        self.score = np.zeros(len(lattice))
+        self.piece = np.zeros(len(lattice), np.int32)
+        self.backpointer = np.zeros(len(lattice), np.int64)
+
+    def advance_together(self, here: np.ndarray, depth: int) -> None:
+        """Settle one character in each of many words, which all have ``depth`` before it."""
+        options = self._lattice[here, : depth + 1]
+        rows, columns = np.nonzero(options != NO_PIECE)
+        pieces = options[rows, columns]
+        scores = self._gains[pieces]
+        inner = np.flatnonzero(columns < depth)
+        before = here[rows[inner]] - columns[inner] - 1
+        scores[inner] += self.score[before]
+        if self._merges:
+            scores[inner[~self._merges.stay_apart(self.piece[before], pieces[inner])]] = -np.inf
+        totals = np.full(options.shape, -np.inf)
+        totals[rows, columns] = scores
+        self.backpointer[here] = options.shape[1] - totals[:, ::-1].argmax(axis=1)
+        winners = np.arange(len(here)), self.backpointer[here] - 1
+        self.score[here], self.piece[here] = totals[winners], options[winners]
+
+    def advance_alone(self, characters: Iterable[int]) -> None:
+        """The same steps through the rest of one very long word."""
+
+        @cache
+        def may_follow(left: int, right: int) -> bool:
+            return not self._merges or self._merges.stay_apart(*np.array([[left], [right]]))[0]
+
+        for here in characters:
+            self.score[here], self.backpointer[here], self.piece[here] = max(
+                (self._gains.item(piece) + self.score.item(here - length), length, piece)
+                for length, piece in enumerate(self._lattice[here].tolist(), 1)
+                if piece != NO_PIECE and may_follow(self.piece.item(here - length), piece)
+            )

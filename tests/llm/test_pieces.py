@@ -17,7 +17,7 @@ from parcelpace.llm import queries
 from parcelpace.llm.piece_model import PieceModel
 from parcelpace.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from parcelpace.session import small_table
-from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, sample
+from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, sample
 from tests.support import assert_same_rows, plan_of
 
 UNIGRAM, BPE, WORD = 1, 2, 3
@@ -72,6 +72,7 @@ def test_models_with_tied_scores_and_unknown_characters(tmp_path, kind, seed):
     scores = {text: -rng.randint(1, 6) for text in [*"▁ab", *rng.sample(longer, 70)]}
     path = write_model(tmp_path / "tiny.model", kind, scores)
     texts = ["".join(rng.choices("aaabbb  xy", k=rng.randint(0, 30))) for _ in range(500)]
+    texts.append("".join(rng.choices("ab", k=2000)))
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     assert PieceCodec(PieceModel(path)).encode(pa.array(texts)).to_pylist() == expected
 
@@ -93,9 +94,9 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, model, processor)
     assert_clashing_columns_kept(rows)
 
 
-def test_a_very_long_word(codec, processor):
-    text = "ab" * 1500 + "=" * 1001
-    assert codec.encode(pa.array([text])).to_pylist() == [processor.encode(text)]
+def test_very_long_words(codec, processor):
+    texts = ["x" * 100_001, "ab" * 1500 + "=" * 1001, prose(1, 3000).replace(" ", "")]
+    assert codec.encode(pa.array(texts)).to_pylist() == processor.encode(texts)
 
 
 def test_a_text_that_cannot_come_back_is_flagged(spark, model):
