@@ -44,7 +44,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that turn such a name into a remark on the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
-# Names by which an element claims to hold the article, from the weakest claim to the strongest.
+# The weakest claim to hold the article is that of the division with the headline. Stronger ones
+# are made by these names, in rising order.
+HEADLINE_CLAIM = 1
 _CLAIMS = (
     re.compile(r"(article|entry|main|post|story)([-_]?(body|content|text))?|content"),
     re.compile(r"<main>"),
@@ -114,6 +116,15 @@ def _visible_runs(page: str) -> Iterator[tuple[int, str, _Element]]:
             if tag not in _VOID and not _ends_itself(markup["rest"]):
                 stack.append(_child(stack[-1], tag, markup["rest"], block))
                 open_tags[tag] += 1
+                if tag == "h1" and not stack[-1].claim and not stack[-1].is_furniture:
+                    _claim_innermost_division(stack)
+
+
+def _claim_innermost_division(stack: list[_Element]) -> None:
+    for depth in reversed(range(len(stack))):
+        stack[depth] = stack[depth]._replace(claim=HEADLINE_CLAIM)
+        if stack[depth].tag in _CONTAINERS:
+            break
 
 
 def _decoded(text: str) -> str:
@@ -128,7 +139,7 @@ def _ends_itself(attributes: str) -> bool:
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
     is_furniture, is_header, claim = _declared(tag, attributes)
     # An article's own header holds its headline; some sites wrap a whole page in a form.
-    is_furniture |= is_header and not parent.claim
+    is_furniture |= is_header and parent.claim <= HEADLINE_CLAIM
     escapes = tag == "main" or tag == "article" and parent.tag == "form"
     return _Element(
         tag,
@@ -157,5 +168,6 @@ def _declared(tag: str, attributes: str) -> tuple[bool, bool, int]:
         or not words.isdisjoint(_FURNITURE_WORDS)
     )
     claimed = [f"<{tag}>", *names] if tag in _CONTAINERS else []
-    claims = (rank for rank, name in enumerate(_CLAIMS, 1) if any(map(name.fullmatch, claimed)))
+    ranked = enumerate(_CLAIMS, HEADLINE_CLAIM + 1)
+    claims = (rank for rank, name in ranked if any(map(name.fullmatch, claimed)))
     return is_furniture, "header" in {tag, *words}, max(claims, default=0)

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from parcelpace.functions.columns import unused_name
 from parcelpace.llm.documents import let, text_or_empty
-from parcelpace.llm.html_blocks import BLOCK_TYPE, blocks_of
+from parcelpace.llm.html_blocks import BLOCK_TYPE, HEADLINE_CLAIM, blocks_of
 from parcelpace.llm.tasks import array_udf
 
 # The most frequent function words of English, German, French and Spanish.
@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded and white space within a block becomes one space. Where the
     markup names the article, only its blocks compete and its two edges count as good neighbours;
-    on other pages the edges count as bad.
+    on other pages the edges count as bad. There, if most of the text follows the headline within
+    its division, only that competes.
 
     Pages are read whole, each row by itself and without a shuffle. A null or empty page, or one
     without a good block, gives an empty text. Columns of the two names are replaced.
@@ -68,7 +69,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     name = unused_name(pages, "blocks")
     blocks = F.col(name)
     kept = let(
-        F.array_max(blocks["claim"]),
+        _best_claim(blocks),
         lambda claim: let(_first_pass(blocks, claim, rules), _second_pass),
     )
     return (
@@ -79,11 +80,23 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     )
 
 
+def _best_claim(blocks: Column) -> Column:
+    """The strongest claim on the page. The headline's counts only if it covers most of the text."""
+
+    def add(lead: Column, block: Column) -> Column:
+        unlinked = F.length(block.text) - block.link_chars
+        return lead + F.when(block.claim > 0, unlinked).otherwise(-unlinked)
+
+    best = F.array_max(blocks["claim"])
+    holds = (best > HEADLINE_CLAIM) | (F.aggregate(blocks, F.lit(0), add) > 0)
+    return F.when(holds, best).otherwise(0)
+
+
 def _first_pass(blocks: Column, best_claim: Column, rules: BlockRules) -> Column:
     """The competing blocks with their labels, between two textless blocks for the edges."""
-    in_article = best_claim > 0
+    in_article = best_claim > HEADLINE_CLAIM
     labelled = F.transform(
-        F.filter(blocks, lambda block: block.claim == best_claim),
+        F.filter(blocks, lambda block: block.claim >= best_claim),
         lambda block: _entry(block, _label(block, rules)),
     )
     edge = F.array(_entry(F.lit(None).cast(BLOCK_TYPE), F.when(in_article, _GOOD).otherwise(_BAD)))
@@ -150,8 +163,8 @@ def _stays(entry: Column, before: Column, after: Column) -> Column:
     """An open block follows a good neighbour that it belongs with; a short one follows any two."""
 
     def belongs_with(neighbour: Column) -> Column:
-        same_place = (entry.block.claim > 0) | (entry.block.container == neighbour.block.container)
-        return same_place | (entry.label == _NEARLY_GOOD)
+        same_place = entry.block.container == neighbour.block.container
+        return same_place | (entry.block.claim > HEADLINE_CLAIM) | (entry.label == _NEARLY_GOOD)
 
     good_before, good_after = before.label == _GOOD, after.label == _GOOD
     inherits = (

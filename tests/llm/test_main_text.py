@@ -35,6 +35,11 @@ CASES = {
     "few stop words": (f"<p>{ONE}</p><div><p>{KEYWORDS}</div><p>{TWO}", f"{ONE} {TWO}"),
     "few stop words beside good in one place": (f"<p>{KEYWORDS}<p>{ONE}", KEYWORDS + ONE),
     "nothing with stop words": (f"{LINKS}<div><p>{KEYWORDS}<p>Now.</div>Top", f"{KEYWORDS}Now."),
+    "unnamed notice and comments": (
+        f"<div>{MIDDLING}</div><div><h1>T</h1><p>{ONE}<p>{TWO}</div><div><p>{OTHER}</div>",
+        f"T {ONE} {TWO}",
+    ),
+    "headline in a division of its own": (f"<div><h1>T</h1></div><div><p>{ONE}", f"T {ONE}"),
     "named header": (f'<div class="site-header">{OTHER}</div><p>{ONE}', ONE),
     "few stop words in an article": (f"<article>{KEYWORDS}</article>", KEYWORDS.strip()),
     "long link": (f'<p>{ONE}<p><a href="/x">{OTHER}</a>', ONE),
