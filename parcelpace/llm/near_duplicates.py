@@ -6,7 +6,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -73,13 +73,15 @@ def drop_near_duplicates(
         .count()
         .where("NOT finding OR count > 1")
     )
-    return act_on_findings(
-        docs,
-        materialize(findings, "near-duplicates"),
-        lambda rows, is_leader: rows.where(F.isnull(is_leader) | is_leader).dropDuplicates(
-            ["doc_id", "text"]
-        ),
-    )
+    findings = materialize(findings, "near-duplicates")
+
+    def survivors(rows: DataFrame, is_leader: Column) -> DataFrame:
+        bystanders = rows.where(F.isnull(is_leader))
+        if findings.where("finding").isEmpty():
+            return bystanders
+        return bystanders.union(rows.where(is_leader).dropDuplicates(["doc_id", "text"]))
+
+    return act_on_findings(docs, findings, survivors)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
