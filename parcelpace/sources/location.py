@@ -57,8 +57,11 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetching the entries one by one would take several calls into the JVM for each.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def data_files(self) -> Iterator[DataFile]:
         """This file, or the files below this folder that Spark would read."""
