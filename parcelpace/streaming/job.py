@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelpace.errors import TableError
+from parcelpace.session import is_local
 from parcelpace.sources.formats import PARQUET
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
@@ -140,10 +141,14 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Set up the state store while a query starts, which is when it copies the settings.
 
-    RocksDB is chosen unless the session has made a choice.
+    What the session has set always stands. Otherwise state lies in RocksDB, and since each state
+    partition opens a database, a single process gets one per core instead of Spark's two hundred.
     """
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        wanted = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         earlier = {name: spark.conf.get(name, None) for name in wanted}
         try:
             _configure(spark, wanted)
