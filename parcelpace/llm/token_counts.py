@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from parcelpace.errors import TableError
 from parcelpace.functions.columns import one_row_each
-from parcelpace.llm.tasks import bytes_of, map_batches, publishing, read_range
+from parcelpace.llm.documents import text_or_empty
+from parcelpace.llm.tasks import bounded_slices, bytes_of, map_batches, publishing, read_range
+from parcelpace.llm.tokenizing import Vocabulary
 from parcelpace.operators.joins import join_lookup, shuffle_partitions
 from parcelpace.operators.ranking import running_totals
 from parcelpace.sources.location import Location
@@ -60,21 +62,25 @@ def count_tokens(
     return _within_blocks(placed).unionByName(_across_blocks(placed))
 
 
-def write_flat_tokens(tokenized: DataFrame, folder: str) -> DataFrame:
-    """Write packed ``ids``, each ending in the separator, as flat files in a new folder.
+def write_flat_tokens(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, separator: int
+) -> DataFrame:
+    """Tokenize the documents into flat files in a new folder, without a shuffle.
 
-    Nothing is shuffled. Returns each row's ``doc_id`` with the ``doc_index`` under which
-    ``count_tokens`` will find it. Repeated rows are written again, rows whose ids are null are
-    left out, and other columns are ignored.
+    Returns each row's ``doc_id`` with the ``doc_index`` under which ``count_tokens`` will find it.
+    A null text is empty, a repeated row is written again, and other columns are ignored.
     """
-    target = Location(tokenized.sparkSession, folder)
+    target = Location(docs.sparkSession, folder)
     target.create()
-    uri = target.uri()
-    rows = tokenized.select("doc_id", "ids").where(F.isnotnull("ids"))
-    # Every attempt at a task must write the same file.
-    rows = rows.sortWithinPartitions("doc_id", F.xxhash64("ids"))
-    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, part long, place long"
-    written = materialize(map_batches(rows, lambda batches: _write(batches, uri), schema), "places")
+    uri, shared = target.uri(), docs.sparkSession.sparkContext.broadcast(vocabulary)
+    rows = docs.select("doc_id", text_or_empty().alias("text"))
+    places = map_batches(
+        # Every attempt at a task must write the same file.
+        rows.sortWithinPartitions("doc_id", "text"),
+        lambda batches: _write(batches, uri, shared.value, separator),
+        f"doc_id {dict(rows.dtypes)['doc_id']}, part long, place long",
+    )
+    written = materialize(places, "places")
     parts = running_totals(written.groupBy("part").count(), ["part"], {"through": F.col("count")})
     index = F.col("through") - F.col("count") + F.col("place")
     placed = join_lookup(written, materialize(parts, "parts"), "part", ["place"])
@@ -157,11 +163,14 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write(
+    batches: Iterable[pa.RecordBatch], folder: str, vocabulary: Vocabulary, separator: int
+) -> Iterator[pa.RecordBatch]:
     part, count = TaskContext.get().partitionId(), 0
     with publishing(f"{folder}/tokens-{part:09d}.bin") as file:
         for batch in batches:
-            file.write(bytes_of(batch["ids"]))
+            for texts in bounded_slices(batch["text"]):
+                file.write(bytes_of(vocabulary.pack(batch["text"][texts], separator)))
             places = count + np.arange(len(batch))
             count += len(batch)
             yield pa.record_batch(

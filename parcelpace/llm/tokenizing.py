@@ -68,6 +68,13 @@ class Vocabulary:
         """The ids that the tokenizer gives each text, without adding special tokens."""
         return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
+    def pack(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
+        """The ids of each text and then ``end_id``, as the bytes of ``id_type``."""
+        encoded = self.encode(texts)
+        ids, offsets = encoded.flatten().to_numpy().astype(self.id_type), offsets_of(encoded)
+        ended = np.insert(ids, offsets[1:], self.id_type.type(end_id))
+        return binaries_from(ended, offsets + np.arange(len(offsets)))
+
     @cached_property
     def _cache(self) -> WordCache | None:
         """A cache, if the tokenizer drops white space and parts words from punctuation."""
@@ -92,14 +99,6 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     A null or empty text gives the end id alone. Every row is encoded, repeated or not, without a
     shuffle. A column named ``ids`` is replaced.
     """
-    id_type = vocabulary.id_type
-    end = id_type.type(end_id)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pack(texts: pa.Array) -> pa.Array:
-        encoded = shared.value.encode(texts)
-        offsets = offsets_of(encoded)
-        ids = np.insert(encoded.flatten().to_numpy().astype(id_type), offsets[1:], end)
-        return binaries_from(ids, offsets + np.arange(len(offsets)))
-
-    return docs.withColumn("ids", array_udf(docs.sparkSession, pack, "binary")(text_or_empty()))
+    pack = array_udf(docs.sparkSession, lambda texts: shared.value.pack(texts, end_id), "binary")
+    return docs.withColumn("ids", pack(text_or_empty()))

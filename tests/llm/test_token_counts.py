@@ -9,7 +9,6 @@ import pytest
 
 from parcelpace.errors import TableError
 from parcelpace.llm.token_counts import count_tokens, write_flat_tokens
-from parcelpace.llm.tokenizing import tokenize
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows
 
@@ -44,18 +43,18 @@ def test_documents_are_stitched_across_blocks_and_files(
 
 def test_written_documents_are_found_again(spark, tmp_path, vocabulary, ids_of):
     folder, separator = str(tmp_path / "tokens"), 65_535
-    tokenized = tokenize(documents(spark, odd_rows()).repartition(3), vocabulary, separator)
-    names = write_flat_tokens(tokenized, folder)
+    docs = documents(spark, odd_rows()).repartition(3)
+    names = write_flat_tokens(docs, folder, vocabulary, separator)
     found = count_tokens(spark, folder, separator, block_tokens=5000).join(names, "doc_index")
     expected = [(n, len(ids_of(text)), True) for n, text in odd_rows()]
     assert_same_rows(found.select("doc_id", "n_tokens", "is_terminated"), expected)
     with pytest.raises(FileExistsError):
-        write_flat_tokens(tokenized, folder)
+        write_flat_tokens(docs, folder, vocabulary, separator)
 
 
 def test_no_documents_give_no_counts(spark, tmp_path, vocabulary):
     folder = str(tmp_path / "tokens")
-    assert write_flat_tokens(tokenize(documents(spark, []), vocabulary, END), folder).count() == 0
+    assert write_flat_tokens(documents(spark, []), folder, vocabulary, END).count() == 0
     assert count_tokens(spark, folder, END).count() == 0
 
 
