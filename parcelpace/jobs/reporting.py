@@ -65,7 +65,6 @@ EXPLORATION = _by_name(
 )
 FROM_SCORECARD = _by_name(sellers.worst_sellers, sellers.seller_scatter)
 REPORTS = EXPLORATION | _by_name(
-    trends.fact_profile,
     trends.late_rate_trend,
     trends.late_rate_attribution,
     trends.late_rate_alarms,
