@@ -113,7 +113,8 @@ def _in_parts(conversations: DataFrame, size: int) -> tuple[DataFrame, DataFrame
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    turns = conversations.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    # Wrapped in a struct, a null id joins like any other.
+    turns = conversations.select("conv_id", F.struct("conv_id").alias("key"), turn.alias("turn"))
     gathered = F.sort_array(F.collect_list("turn")).alias("turns")
     lengths = turns.groupBy("key").agg(F.count("*").alias("length"))
     long = materialize(lengths.where(F.col("length") > size), "long-conversations")
@@ -121,20 +122,20 @@ def _in_parts(conversations: DataFrame, size: int) -> tuple[DataFrame, DataFrame
     if not long.isEmpty():
         marked = join_lookup(turns, long, "key", even_among_copies(["turn"]))
         turns, others = marked.where(F.isnull("length")), marked.where(F.isnotnull("length"))
-        numbered = running_totals(others, ["turn"], {"place": F.lit(1)}, ["key"])
+        numbered = running_totals(others, ["turn"], {"place": F.lit(1)}, ["conv_id"])
         part = F.floor((F.col("place") - 1) / size).alias("part")
-        split = materialize(numbered.groupBy("key", "length", part).agg(gathered), "parts")
-    whole = turns.groupBy("key").agg(gathered, F.count("*").alias("length"))
+        split = materialize(numbered.groupBy("conv_id", "length", part).agg(gathered), "parts")
+    whole = turns.groupBy("conv_id").agg(gathered, F.count("*").alias("length"))
     return whole.withColumn("part", F.lit(0).cast("long")), split
 
 
 def _earlier_parts(parts: DataFrame, targets: Column, text: Column) -> DataFrame:
     """For every example, the parts before the one that it ends in. Nothing in them is trained."""
-    source = F.struct("key", "part")
+    source = F.struct("conv_id", "part")
     wanted = (
         parts.where("part > 0")
-        .select("key", "length", "part", F.inline(targets))
-        .repartition(shuffle_partitions(parts), "key", "n_turns")
+        .select("conv_id", "length", "part", F.inline(targets))
+        .repartition(shuffle_partitions(parts), "conv_id", "n_turns")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
         .withColumns({"source": source, "trained": F.lit(0)})
     )
@@ -145,7 +146,7 @@ def _earlier_parts(parts: DataFrame, targets: Column, text: Column) -> DataFrame
 def _with_mask(examples: DataFrame) -> DataFrame:
     loss_end = F.length("text") - len(_CLOSE)
     return examples.select(
-        "key.conv_id",
+        "conv_id",
         "n_turns",
         (F.col("n_turns") == F.col("length")).alias("is_last"),
         "part",
