@@ -9,6 +9,7 @@ compared with every one of them.
 from __future__ import annotations
 
 import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.llm.documents import text_or_empty
-from parcelpace.llm.tasks import array_udf, binaries_from, bytes_of, offsets_of
+from parcelpace.llm.tasks import array_udf, bytes_of, offsets_of
 
 ACCEPTED_FROM = 0.5
 
@@ -96,7 +97,7 @@ def fit_quality_model(
     Args:
         labels: ``doc_id`` and the column ``label``, where 1 marks a good document.
         max_examples: How many labelled documents are used at most, picked by the hash of their id.
-            It bounds what is collected, 7 KB each, and the size of the model.
+            It bounds the memory of the fit, at 7 KB each, and the size of the model.
     """
     known = (
         labels.where(F.col(label).isin(0, 1))
@@ -185,13 +186,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _packed_term_counts(texts: pa.Array) -> pa.Array:
-    return binaries_from(term_counts(texts).ravel(), np.arange(len(texts) + 1) * _TERMS)
+    return pa.array([zlib.compress(counts, 1) for counts in term_counts(texts)], pa.binary())
 
 
 def _collected(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = sorted(examples.collect(), key=lambda row: row.doc_id)
-    counts = np.frombuffer(bytearray().join(row.counts for row in rows), np.float32)
-    return counts.reshape(-1, _TERMS), np.array([row.label for row in rows])
+    counts = np.empty((len(rows), _TERMS), np.float32)
+    for place, row in enumerate(rows):
+        counts[place] = np.frombuffer(zlib.decompress(row.counts), np.float32)
+    return counts, np.array([row.label for row in rows])
 
 
 def _weighted(counts: np.ndarray, term_weights: np.ndarray) -> np.ndarray:
