@@ -15,7 +15,8 @@ WITH observations AS (
            breach / nullif(avg(breach) OVER (), 0) AS breach_ratio
     FROM observations
 )
-SELECT region_name, count(*) FILTER (is_inbound) AS inbound_orders,
+SELECT region_name, count(*) FILTER (is_inbound) AS total_orders,
+       count(*) FILTER (late = 1) AS late_orders,
        count(*) FILTER (NOT is_inbound) AS outbound_orders, avg(late) * 100 AS late_rate_pct,
        avg(days_late) AS avg_days_late, avg(bad) * 100 AS bad_review_pct,
        avg(breach) * 100 AS dispatch_breach_pct,
