@@ -15,7 +15,7 @@ from parcelpace.errors import FitError
 from parcelpace.functions.geo import EARTH_RADIUS_KM
 from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import latest_per_key, summarize
-from parcelpace.sources.scratch import materialize
+from parcelpace.sources.scratch import materialize, materialized, successive_tables
 
 # A hub is final once its mean distance is within this share, or these kilometres, of the least.
 TOLERANCE_SHARE = 0.0005
@@ -32,14 +32,16 @@ _WEISZFELD_LENGTHS = (1.0, 2.0, 8.0, 64.0, 512.0)
 def state_hub_locations(fact: DataFrame) -> DataFrame:
     """One hub per destination state, with its late rows and their mean distance from it."""
     keys = {_STATE: _STATE, "lat": "customer_lat", "lng": "customer_lng"}
-    points = materialize(summarize(fact.where("is_late"), keys, weight=row_count()), "points")
-    hubs = materialize(_best_sites(points, _starting_sites(points)), "hubs")
-    for _ in range(MAX_PASSES):
-        unsettled = hubs.where("NOT is_settled")
-        if unsettled.isEmpty():
-            return hubs.select(_STATE, "late_orders", "hub_lat", "hub_lng", "mean_distance_km")
-        improved = _best_sites(points, _next_sites(unsettled))
-        hubs = materialize(hubs.where("is_settled").unionByName(improved), "hubs")
+    weighted = summarize(fact.where("is_late"), keys, weight=row_count())
+    with materialized(weighted, "points") as points, successive_tables("trial-hubs") as store:
+        hubs = store(_best_sites(points, _starting_sites(points)))
+        for _ in range(MAX_PASSES):
+            unsettled = hubs.where("NOT is_settled")
+            if unsettled.isEmpty():
+                final = hubs.select(_STATE, "late_orders", "hub_lat", "hub_lng", "mean_distance_km")
+                return materialize(final, "hubs")
+            improved = _best_sites(points, _next_sites(unsettled))
+            hubs = store(hubs.where("is_settled").unionByName(improved))
     raise FitError(f"The hubs did not settle in {MAX_PASSES} passes")
 
 

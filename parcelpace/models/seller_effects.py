@@ -8,6 +8,8 @@ The system's matrix is the table of (seller, destination) cells and its vectors
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from parcelpace.errors import FitError
 from parcelpace.functions.columns import present
 from parcelpace.functions.measures import mean_delay, row_count
 from parcelpace.operators.grouping import summarize
-from parcelpace.sources.scratch import materialize
+from parcelpace.sources.scratch import materialize, successive_tables
 
 PENALTY = 10.0
 TOLERANCE_DAYS = 0.005
@@ -39,7 +41,9 @@ def seller_adjusted_delay(
     by_seller = cells.repartition(len(cells.inputFiles()) or 1, "seller_id")
     by_seller = by_seller.sortWithinPartitions("seller_id").persist()
     try:
-        destinations = _destination_effects(by_seller, penalty, tolerance_days)
+        with successive_tables("trial-effects") as store:
+            solved = _destination_effects(by_seller, penalty, tolerance_days, store)
+            destinations = materialize(solved, "effects")
     finally:
         by_seller.unpersist()
     unexplained = F.sum(F.col("excess") - F.col("n") * F.col("effect"))
@@ -52,8 +56,10 @@ def seller_adjusted_delay(
     )
 
 
-def _destination_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients, with one pass over the cells per step.
+def _destination_effects(
+    cells: DataFrame, penalty: float, tolerance: float, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Conjugate gradients, with one pass over the cells per step, which ``store`` writes down.
 
     In the normal equations every diagonal entry exceeds the rest of its row by the penalty. No
     effect can thus be further from its optimum than the greatest residual over the penalty.
@@ -73,7 +79,7 @@ def _destination_effects(cells: DataFrame, penalty: float, tolerance: float) ->
         diagonal=F.sum("own") + penalty,
         residual=F.sum("left"),
     ).withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    state = materialize(state, "effects")
+    state = store(state)
 
     for _ in range(MAX_STEPS):
         moved = cells.join(state, _DESTINATION)
@@ -82,7 +88,7 @@ def _destination_effects(cells: DataFrame, penalty: float, tolerance: float) ->
             [_DESTINATION, "diagonal", "residual", "effect", "direction"],
             image=F.sum("left") + penalty * direction,
         )
-        state = materialize(state, "effects")
+        state = store(state)
         sums = summarize(
             state,
             worst=F.max(F.abs(residual)),

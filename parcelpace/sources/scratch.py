@@ -10,8 +10,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,22 @@ def materialized(rows: DataFrame, label: str, **options: str) -> Iterator[DataFr
         yield _written(rows, str(folder / "rows"), **options)
 
 
+@contextmanager
+def successive_tables(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a loop, each of which may read the step before it.
+
+    A step is freed once the next is written, and the last one at the end of the block, so a loop
+    of any length holds at most two.
+    """
+    with ExitStack() as held:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(materialized(rows, label))
+
+        yield store
+
+
 def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
