@@ -5,9 +5,7 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from parcelpace.errors import TableError
+from parcelpace.functions.columns import all_of
 from parcelpace.functions.times import TIME_FORMAT
 from parcelpace.sources.location import Location
 
@@ -33,7 +32,6 @@ WRITE_OPTIONS = {
         "timestampNTZFormat": TIME_FORMAT,
     },
 }
-_HEADER_READERS = 16
 # A line on which every quoted field is closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 _WHOLE_RECORD = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"
@@ -44,7 +42,7 @@ class _Layout(NamedTuple):
 
     header: tuple[str, ...]
     line_end: str
-    spans_lines: bool = True
+    spans_lines: bool
 
 
 def read_table(
@@ -91,32 +89,48 @@ def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> D
     A file is split among tasks unless one of its values holds a line break. What a job wrote
     itself is in one file per task already.
     """
-    found = (Location(location.spark, file.path) for file in location.data_files() if file.size)
-    files = list(islice(found, 1 if from_one_write else None))
-    if not files:
+    first = next((file for file in location.data_files() if file.size), None)
+    if first is None:
         raise TableError(f"There is no CSV file with a header at {location}")
-    if from_one_write:
-        return _scan_csv([location], _layout_of(files[0]), schema)
-    groups, unsplittable = defaultdict(list), _names_with_line_breaks(files)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, layout in zip(files, pool.map(_layout_of, files)):
-            spans_lines = file.path.rpartition("/")[2] in unsplittable
-            groups[layout._replace(spans_lines=spans_lines)].append(file)
+    files = [] if from_one_write else sorted(_headers_and_breaks(location, schema).collect())
+    if not files:
+        header = Location(location.spark, first.path).first_line()
+        return _scan_csv([location], _layout_of(header, spans_lines=True), schema)
+    groups = defaultdict(list)
+    for path, header, spans_lines in files:
+        file = Location(location.spark, unquote(path))
+        layout = _layout_of(header or file.first_line(), spans_lines)
+        _require_columns(file, layout.header, schema)
+        groups[layout].append(file)
     scans = (_scan_csv(group, layout, schema) for layout, group in groups.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
-def _names_with_line_breaks(files: Sequence[Location]) -> set[str]:
-    """The names of the files in which a record runs over lines, from a parallel pass over those."""
-    lines = files[0].spark.read.text([file.path for file in files], lineSep="\n")
-    broken = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD))
-    names = [name for (name,) in broken.select("_metadata.file_name").distinct().collect()]
-    return {*names, *map(unquote, names)}
+def _headers_and_breaks(location: Location, schema: StructType) -> DataFrame:
+    """Per file its path, its header and whether a record runs over lines, from one parallel pass.
+
+    Only lines that spell all required names leave their task. If a file does not begin with such a
+    line, its header is null.
+    """
+    line, at_start = F.col("value"), F.col("_metadata.file_block_start") == 0
+    lines = location.spark.read.text(location.path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.when(all_of(map(line.contains, schema.names)), line).alias("header"),
+        F.when(at_start, F.monotonically_increasing_id()).alias("place"),
+        (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("runs_on"),
+    )
+    return (
+        lines.groupBy("path", "header")
+        .agg(F.min("place").alias("place"), F.bool_or("runs_on").alias("runs_on"))
+        .groupBy("path")
+        .agg(F.min_by("header", "place"), F.bool_or("runs_on"))
+    )
 
 
-def _layout_of(file: Location) -> _Layout:
-    line = file.first_line().removeprefix("\N{BYTE ORDER MARK}")
-    return _Layout(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
+def _layout_of(header: str, spans_lines: bool) -> _Layout:
+    line = header.removeprefix("\N{BYTE ORDER MARK}")
+    line_end = "\r\n" if line.endswith("\r") else "\n"
+    return _Layout(tuple(next(csv.reader([line]))), line_end, spans_lines)
 
 
 def _scan_csv(files: Sequence[Location], layout: _Layout, schema: StructType) -> DataFrame:

@@ -30,6 +30,7 @@ from tests.support import (
     csv_rows,
     plan_of,
     rows_scanned,
+    stop,
     write_csv_export,
     write_sources,
 )
@@ -69,6 +70,26 @@ def test_csv_files_are_matched_by_their_own_headers(spark, tmp_path):
     )
 
 
+def test_csv_headers_are_read_in_tasks_whatever_the_file_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "first_line", stop)
+    names = ["part.csv", "more/part.csv", "100% of é+1.csv"]
+    for number, name in enumerate(names):
+        file = tmp_path / "sellers.csv" / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(f"{SELLER_HEADER}\ns{number},1,vila,AA\n")
+    found = Sources(spark, tmp_path)["sellers"].select("seller_id")
+    assert_same_rows(found, [("s0",), ("s1",), ("s2",)])
+
+
+def test_a_csv_file_that_does_not_begin_with_its_header_is_named(spark, tmp_path):
+    folder = tmp_path / "sellers.csv"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(f"{SELLER_HEADER}\ns1,1,vila,AA\n")
+    (folder / "titled.csv").write_text(f"Our sellers\n{SELLER_HEADER}\ns2,1,vila,AA\n")
+    with pytest.raises(TableError, match="titled.csv lacks the required columns"):
+        Sources(spark, tmp_path)["sellers"]
+
+
 @pytest.mark.parametrize("prefix", ["12.5", "none"])
 def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path, prefix):
     (tmp_path / "sellers.csv").write_text(f"{SELLER_HEADER}\ns1,{prefix},vila,AA\n")
@@ -213,6 +234,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with scratch.successive_tables("numbers") as store:
+        first = store(spark.range(3))
+        earlier = Location(spark, first.inputFiles()[0])
+        second = store(first.selectExpr("id + 1 AS id"))
+        latest = Location(spark, second.inputFiles()[0])
+        assert not earlier.exists()
+        assert_same_rows(second, [(1,), (2,), (3,)])
+    assert not latest.exists()
+
+
 def test_only_a_folder_made_for_the_purpose_is_ever_removed(spark, tmp_path):
     with scratch.materialized(spark.range(3), "numbers") as stored:
         file = Location(spark, stored.inputFiles()[0])
