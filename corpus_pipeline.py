@@ -7,7 +7,6 @@ stage works on all that the one before it kept, and all but the last return the
 from __future__ import annotations
 
 import argparse
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from parcelpace.llm.quality import keep_good_documents
 from parcelpace.llm.queries import piece_model, quality_model, read_table
 from parcelpace.llm.repeated_lines import drop_repeated_lines
 from parcelpace.session import build_session
-from parcelpace.sources.scratch import materialize, materialized
+from parcelpace.sources.scratch import materialize, successive_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with ExitStack() as tables:
-        for name, stage in filters:
-            with tables.pop_all():
-                docs = tables.enter_context(materialized(stage(spark, docs, sf_dir), name))
+    with successive_tables("kept-documents") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.llm.tasks import map_batches
 from parcelpace.operators.joins import join_lookup
-from parcelpace.sources.scratch import materialize, materialized
+from parcelpace.sources.scratch import materialize, materialized, successive_tables
 
 # Links that a task contracts at once.
 CHUNK_LINKS = 2**20
@@ -31,13 +30,12 @@ def component_roots(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFra
         lambda batches: map(_as_stars, _chunks(batches, chunk_links)),
         "node long, peer long",
     )
-    with ExitStack() as tables:
-        current = tables.enter_context(materialized(stars, "links"))
+    with successive_tables("links") as store:
+        current = store(stars)
         while True:
-            with tables.pop_all() as outdated:
-                least = current.groupBy("node").agg(F.min("peer").alias("parent"))
-                parents = outdated.enter_context(materialized(least, "parents"))
-                current = tables.enter_context(materialized(_moved_up(current, parents), "links"))
+            least = current.groupBy("node").agg(F.min("peer").alias("parent"))
+            with materialized(least, "parents") as parents:
+                current = store(_moved_up(current, parents))
             if current.where("moved").isEmpty():
                 return materialize(current.select("node", F.col("peer").alias("root")), "roots")
 
