@@ -112,27 +112,27 @@ def _matches(queries: DataFrame, corpus: DataFrame, radius: int, page_size: int)
         "indexed-fingerprints",
     )
     masks = table_masks(radius, indexed.count(), bucket_size=PAGE_SIZE // 16)
-    bucket = ["table", "key"]
-    entries = in_tables(indexed, masks)
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / page_size).alias("pages"))
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return in_tables(rows, masks).withColumn("bucket", F.struct("table", "key"))
+
+    entries, asked = in_buckets(indexed), in_buckets(queries.select("fingerprint").distinct())
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("pages"))
     crowded = materialize(sizes.where("pages > 1"), "crowded-buckets")
     page_count = F.coalesce("pages", F.lit(1))
     pages = (
-        entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), page_count).alias("page"))
+        join_lookup(entries, crowded, "bucket", ["fingerprint"])
+        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), page_count).alias("page"))
         .agg(F.collect_list(F.struct("fingerprint", "documents", "first_id")).alias("entries"))
     )
-    probes = (
-        in_tables(queries.select("fingerprint").distinct(), masks)
-        .join(crowded, bucket, "left")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), page_count - 1)))
-    )
+    every_page = F.explode(F.sequence(F.lit(0), page_count - 1))
+    probes = join_lookup(asked, crowded, "bucket", ["fingerprint"]).withColumn("page", every_page)
 
     def is_match(entry: Column) -> Column:
         # A pair that shares several buckets belongs to the first of their tables.
         differing = entry.fingerprint.bitwiseXOR(F.col("fingerprint"))
         met_before = any_of(
-            (F.col("table") > table) & (differing.bitwiseAND(mask) == 0)
+            (F.col("bucket.table") > table) & (differing.bitwiseAND(mask) == 0)
             for table, mask in enumerate(masks)
         )
         return (F.bit_count(differing) <= radius) & ~met_before
@@ -146,4 +146,4 @@ def _matches(queries: DataFrame, corpus: DataFrame, radius: int, page_size: int)
             entry.first_id.alias("first_id"),
         ),
     )
-    return probes.join(pages, [*bucket, "page"]).select("fingerprint", matches.alias("matches"))
+    return probes.join(pages, ["bucket", "page"]).select("fingerprint", matches.alias("matches"))

@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "doc_id long, fingerprint long"
 
@@ -84,6 +84,16 @@ def test_counts_cover_a_crowd_of_copies_and_queries_without_a_match(spark, as_if
     )
 
 
+def test_a_bucket_with_all_fingerprints_is_split_and_loses_no_pair(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    codes = [n * 0x9E3779B9 % 2**20 for n in range(3000)]
+    corpus = small_table(spark, enumerate(codes), SCHEMA)
+    found = find_neighbours(corpus.where("doc_id % 20 = 0"), corpus)
+    assert "_slice" in plan_of(found)
+    expected = [(a, b) for a in codes[::20] for b in codes if bits_apart(a, b) <= 3]
+    assert_same_rows(found.select("fingerprint", "neighbour"), expected)
+
+
 def test_an_empty_table(spark):
     none = fingerprint_documents(documents(spark, []))
     assert none.count() == count_neighbours(none, none).count() == 0
