@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
@@ -20,6 +20,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements of HTML by their part in a page.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,11 +38,11 @@ _FURNITURE = frozenset(
 )
 # Words by which a class, id or role names page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog discussion foot"
-    " footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply responses share side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
+    " copyright dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo related replies reply responses share"
+    " side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Words that turn such a name into a remark on the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
@@ -52,6 +54,16 @@ _CLAIMS = (
     re.compile(r"<main>"),
     re.compile(r"<article>"),
 )
+# Headings that announce reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |all |leave a |reader |user )?"
+    r"(comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+# Comments are cut only after a block with this many unlinked characters.
+_LEAST_PROSE = 70
+# The headline's article is the page's own unless another has this many times its text.
+_OUTWEIGHED_BY = 4
 
 
 class Block(NamedTuple):
@@ -65,34 +77,99 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. Elements are numbered by their place in the page, and 0 stands for none.
+
+    ``named`` is the innermost one around it that is named like furniture, and ``article`` the
+    innermost article.
+    """
+
     tag: str = ""
     is_furniture: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: str = ""
     claim: int = 0
     container: int = 0
     container_of_children: int = 0
+    named: int = 0
+    article: int = 0
+
+
+class _Run(NamedTuple):
+    """Text between two tags, with the number of its block and its innermost element."""
+
+    block: int
+    text: str
+    element: _Element
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The page's blocks in order, without those that the markup itself declares to be furniture.
+    """The page's blocks in order, without those that the markup itself sets apart from the text.
 
-    ``container`` numbers the division that a block lies in, and ``claim`` is how strongly the
-    elements around it claim to hold the article, or 0.
+    That is furniture, articles beside or within the one with the headline, and what follows a last
+    heading such as "3 comments". ``container`` numbers the division that a block lies in, and
+    ``claim`` is how strongly the elements around it claim to hold the article, or 0.
     """
     blocks = []
-    for _, group in groupby(_visible_runs(page), key=lambda run: run[0]):
-        runs = [(text, element) for _, text, element in group]
-        text = " ".join("".join(text for text, _ in runs).split())
+    own = _without_other_articles(_without_named_furniture(list(_visible_runs(page))))
+    for _, group in groupby(own, key=lambda run: run.block):
+        runs = list(group)
+        text = " ".join("".join(run.text for run in runs).split())
         if text:
-            linked = sum(len(" ".join(text.split())) for text, element in runs if element.is_link)
-            first = runs[0][1]
-            blocks.append(Block(text, linked, first.container, first.is_heading, first.claim))
-    return blocks
+            linked = sum(len(" ".join(run.text.split())) for run in runs if run.element.is_link)
+            first = runs[0].element
+            blocks.append(Block(text, linked, first.container, bool(first.heading), first.claim))
+    return _before_comments(blocks)
+
+
+def _without_named_furniture(runs: list[_Run]) -> list[_Run]:
+    """A name like "sidebar-layout" is not held against what has the headline and the most text."""
+    with_headline = {run.element.named for run in runs if run.element.heading == "h1"}
+    wrapper = 0
+    if with_headline and 0 not in with_headline:
+        prose = _prose_by(runs, lambda element: element.named)
+        wrapper = max([0, *sorted(with_headline)], key=lambda named: prose[named])
+    return [run for run in runs if run.element.named in (0, wrapper)]
+
+
+def _without_other_articles(runs: list[_Run]) -> list[_Run]:
+    """Articles without a headline are teasers or comments if a substantial one has it."""
+    with_headline = {run.element.article for run in runs if run.element.heading == "h1"} - {0}
+    others = {run.element.article for run in runs} - with_headline - {0}
+    if not with_headline or not others:
+        return runs
+    prose = _prose_by(runs, lambda element: element.article)
+    if max(prose[n] for n in others) >= _OUTWEIGHED_BY * sum(prose[n] for n in with_headline):
+        return runs
+    return [run for run in runs if run.element.article not in others]
+
+
+def _prose_by(runs: list[_Run], owner: Callable[[_Element], int]) -> Counter[int]:
+    """Per owner, the characters outside links and headings."""
+    lengths = Counter()
+    for _, text, element in runs:
+        if not element.is_link and not element.heading:
+            lengths[owner(element)] += len(text.strip())
+    return lengths
+
+
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Cut at a heading that announces comments, if prose precedes and no other heading follows."""
+    end = len(blocks)
+    for place in reversed([place for place, block in enumerate(blocks) if block.is_heading]):
+        if not _COMMENTS_HEADING.fullmatch(blocks[place].text):
+            break
+        end = place
+    best_claim = max((block.claim for block in blocks), default=0)
+    has_prose = any(
+        len(block.text) - block.link_chars >= _LEAST_PROSE
+        for block in blocks[:end]
+        if block.claim == best_claim and not block.is_heading
+    )
+    return blocks[:end] if has_prose else blocks
 
 
-def _visible_runs(page: str) -> Iterator[tuple[int, str, _Element]]:
-    """Each run of text with the number of its block and its innermost element."""
+def _visible_runs(page: str) -> Iterator[_Run]:
+    """The runs outside elements that are hidden or furniture by their very tag."""
     stack, open_tags = [_Element()], Counter()
 
     def close(tag: str) -> None:
@@ -105,7 +182,7 @@ def _visible_runs(page: str) -> Iterator[tuple[int, str, _Element]]:
         tag = (markup["tag"] or "").lower()
         text = page[position : markup.start()] + " " * (tag == "br")
         if text and not stack[-1].is_furniture:
-            yield block, _decoded(text), stack[-1]
+            yield _Run(block, _decoded(text), stack[-1])
         position = markup.end()
         block += tag in _BLOCKS
         if markup["end"] or tag in _ENDED_BY_SIBLING and stack[-1].tag == tag:
@@ -114,9 +191,10 @@ def _visible_runs(page: str) -> Iterator[tuple[int, str, _Element]]:
             if tag in _BLOCKS:
                 close("p")
             if tag not in _VOID and not _ends_itself(markup["rest"]):
-                stack.append(_child(stack[-1], tag, markup["rest"], block))
+                opened = _child(stack[-1], tag, markup["rest"], position)
+                stack.append(opened)
                 open_tags[tag] += 1
-                if tag == "h1" and not stack[-1].claim and not stack[-1].is_furniture:
+                if tag == "h1" and not (opened.claim or opened.is_furniture or opened.named):
                     _claim_innermost_division(stack)
 
 
@@ -137,37 +215,39 @@ def _ends_itself(attributes: str) -> bool:
 
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    is_furniture, is_header, claim = _declared(tag, attributes)
+    is_furniture, is_named, is_header, claim = _declared(tag, attributes)
     # An article's own header holds its headline; some sites wrap a whole page in a form.
     is_furniture |= is_header and parent.claim <= HEADLINE_CLAIM
     escapes = tag == "main" or tag == "article" and parent.tag == "form"
     return _Element(
         tag,
-        is_furniture or parent.is_furniture and not escapes,
-        parent.is_link or tag == "a" and "href" in attributes.lower(),
-        tag in _HEADINGS if tag in _BLOCKS else parent.is_heading,
-        max(parent.claim, claim),
-        parent.container_of_children if tag in _BLOCKS else parent.container,
-        number if tag in _CONTAINERS else parent.container_of_children,
+        is_furniture=is_furniture or parent.is_furniture and not escapes,
+        is_link=parent.is_link or tag == "a" and "href" in attributes.lower(),
+        heading=tag if tag in _HEADINGS else "" if tag in _BLOCKS else parent.heading,
+        claim=max(parent.claim, claim),
+        container=parent.container_of_children if tag in _BLOCKS else parent.container,
+        container_of_children=number if tag in _CONTAINERS else parent.container_of_children,
+        named=number if is_named else 0 if escapes else parent.named,
+        article=number if tag == "article" else parent.article,
     )
 
 
 @lru_cache(maxsize=256)
-def _declared(tag: str, attributes: str) -> tuple[bool, bool, int]:
-    """Whether an element says that it is furniture or a header, and its claim to the article."""
+def _declared(tag: str, attributes: str) -> tuple[bool, bool, bool, int]:
+    """Whether an element is furniture, is named like it or is a header, and its claim."""
     if tag in ("html", "body"):
-        return False, False, 0
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        return False, False, False, 0
+    values = {
+        name.lower(): _CAMEL_HUMP.sub("-", value.strip("\"'")).lower()
+        for name, value in _ATTRIBUTE.findall(attributes)
+    }
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     words_of_names = (set(re.findall("[a-z]+", name)) for name in names)
     words = set().union(*(words for words in words_of_names if not words & _LAYOUT_WORDS))
-    is_furniture = (
-        tag in _FURNITURE
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-        or not words.isdisjoint(_FURNITURE_WORDS)
-    )
+    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    is_named = not words.isdisjoint(_FURNITURE_WORDS)
     claimed = [f"<{tag}>", *names] if tag in _CONTAINERS else []
     ranked = enumerate(_CLAIMS, HEADLINE_CLAIM + 1)
     claims = (rank for rank, name in ranked if any(map(name.fullmatch, claimed)))
-    return is_furniture, "header" in {tag, *words}, max(claims, default=0)
+    is_furniture = tag in _FURNITURE or is_hidden
+    return is_furniture, is_named, "header" in {tag, *words}, max(claims, default=0)

@@ -54,6 +54,48 @@ CASES = {
         f"{ONE} {TWO}",
     ),
     "a remark on the layout": (f'<body class="ads"><div class="has-sidebar"><p>{ONE}', ONE),
+    "a wrapper named like furniture": (
+        f'<div class="sidebar-layout"><h1>T</h1><p>{ONE}<div class="sidebar">{OTHER}</div></div>',
+        f"T {ONE}",
+    ),
+    "an article named like furniture": (
+        f'<article class="post comments-open"><h1>T</h1>{ONE}</article><p>Top',
+        f"T {ONE}",
+    ),
+    "a headline in furniture": (f'<div id="masthead"><h1>Site</h1>Motto</div><p>{ONE}', ONE),
+    "a second headline in long furniture": (
+        f'<div><h1>T</h1><p>{ONE}</div><div id="comments"><h1>Talk</h1><p>{TWO}<p>{OTHER}</div>',
+        f"T {ONE}",
+    ),
+    "names in camel case": (
+        f'<div CLASS="cookieBanner">{OTHER}</div><p>{ONE}<div id="readerComments">{TWO}</div>',
+        ONE,
+    ),
+    "invisible": (f'<p>{ONE}<p style="visibility: hidden">{TWO}<p style="display:none">{TWO}', ONE),
+    "teasers as articles": (
+        f"<article><h2>Also</h2>{OTHER}</article><article>Today<h1>T</h1>{ONE}</article>",
+        f"Today T {ONE}",
+    ),
+    "comments as nested articles": (
+        f"<article><h1>T</h1><p>{ONE}<article>{OTHER}</article><article>{TWO}</article></article>",
+        f"T {ONE}",
+    ),
+    "the text in a nested article": (
+        f"<article><h1>T</h1>By me<article>{ONE}</article></article>",
+        f"T By me {ONE}",
+    ),
+    "comments under a heading": (
+        f"<h1>T</h1><p>{ONE}<h3>2 Comments</h3><p>{TWO}<p>{OTHER}<h3>Leave a Reply</h3>",
+        f"T {ONE}",
+    ),
+    "a section about comments": (
+        f"<article><p>{ONE}<h2>Comments</h2><p>{TWO}<h2>Loops</h2></article>",
+        f"{ONE} Comments {TWO} Loops",
+    ),
+    "a count of comments before the text": (
+        f"<article><h1>T</h1><h4>2 comments</h4><p>{ONE}</article>",
+        f"T 2 comments {ONE}",
+    ),
     "a page in a form": (f"<form><div><main><p>{ONE}</main></div></form>", ONE),
     "scripts and comments": (
         '<article>a<script>x="</p><p>no"</script><!-- <p>no --><style>p{}</style>b</article>',
