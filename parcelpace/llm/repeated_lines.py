@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.llm.documents import act_on_findings, identity, let
-from parcelpace.operators.joins import even_among_copies, join_lookup
+from parcelpace.operators.joins import even_among_copies, keep_matching
 from parcelpace.sources.scratch import materialize, materialized
 
 WINDOW_LINES = 3
@@ -67,7 +67,7 @@ def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
         )
         spread_by = even_among_copies(["document", "span"])
         covered = (
-            join_lookup(windows, materialize(repeated, "repeated-windows"), "hash", spread_by)
+            keep_matching(windows, materialize(repeated, "repeated-windows"), "hash", spread_by)
             .where(place > F.col("earliest"))
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("span")).alias("spans"))
