@@ -2,7 +2,7 @@
 
 The first pass judges each block alone, by its length, its share of stop words and its share of
 link text. The second settles the blocks that this leaves open, mostly short ones, by the nearest
-decided block on either side. Only the cutting into blocks runs in Python.
+decided block on either side. Only reading the markup, in ``html_blocks``, runs in Python.
 """
 
 from __future__ import annotations
