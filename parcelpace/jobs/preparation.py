@@ -110,13 +110,14 @@ def clean(
         require_well_formed(merged, times)
     rejected = rejected_rows(merged, times).where(F.lit(rules.reject_malformed))
     # The statistics come from a narrow pass, so the wide rows are shuffled and written only once.
-    wide = cleaning.items_from_merged(merged, rules)
     steps = [
-        lambda: _publish(wide, cleaning.narrow_items_from_merged(merged, rules), target, rules),
+        lambda: cleaning.items_from_merged(merged, rules),
+        lambda: _statistics(cleaning.narrow_items_from_merged(merged, rules), rules),
         lambda: target.write(QUARANTINE_TABLE, rejected).count(),
         merged.count,
     ]
-    published, quarantined, merged_rows = concurrently(stage.spark, steps)
+    items, known, quarantined, merged_rows = concurrently(stage.spark, steps)
+    published = _publish(items, known, target, rules)
     report = CleaningReport(
         merged=merged_rows,
         well_formed=merged_rows - quarantined,
@@ -150,7 +151,7 @@ def clean_directly(
     tables = (sources[name] for name in schemas.ORDER_TABLES)
     items = cleaning.items_from_sources(*tables, rules, sources, centroids)
     with materialized(items, "items") as stored:
-        report = _publish(stored, stored, target, rules)
+        report = _publish(stored, _statistics(stored, rules), target, rules)
     if rules.reject_malformed:
         rejected = rejected_merged_rows(sources, centroids, rules.times)
         report = replace(report, quarantined=target.write(QUARANTINE_TABLE, rejected).count())
@@ -158,10 +159,13 @@ def clean_directly(
     return report
 
 
+def _statistics(items: DataFrame, rules: CleaningRules) -> cleaning.Statistics:
+    return cleaning.statistics_of(cleaning.value_counts(items, rules), rules)
+
+
 def _publish(
-    items: DataFrame, measured: DataFrame, target: Warehouse, rules: CleaningRules
+    items: DataFrame, known: cleaning.Statistics, target: Warehouse, rules: CleaningRules
 ) -> PublishingReport:
-    known = cleaning.statistics_of(cleaning.value_counts(measured, rules), rules)
     stored = CleanedTable(target).write(cleaning.fill_and_trim(items, rules, known).rows)
     size = stored.count(), len(stored.columns)
     return PublishingReport(*size, known.delivered, known.deduplicated, known.cutoff)

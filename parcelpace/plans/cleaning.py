@@ -140,8 +140,14 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def items_from_merged(merged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Delivered items, with their lookups, from the rows of the merged stage."""
+    """Delivered items, with their lookups, from the rows of the merged stage.
+
+    Few items have several rows, so thinning them before the shuffle, which takes a second sort of
+    the wide rows, is done only if an order is hot.
+    """
     rows = _parsed(with_status(rules.published_part(merged), rules.status), rules)
+    if not any(hot_keys([merged], "order_id")):
+        rows = rows.repartition(*schemas.ITEM_KEY)
     items = latest_per_key(rows, schemas.ITEM_KEY, review_recency(), **{WEIGHT: row_count()})
     return with_lead_times(without_nan(items))
 

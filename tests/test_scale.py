@@ -25,6 +25,11 @@ def shuffle_keys(rows):
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def steps_of(rows, *kinds):
+    """The plan's operators of these kinds, in the order in which rows pass them."""
+    return [step for step in re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(rows)) if step in kinds]
+
+
 def columns_read(plan):
     """The columns of the plan's only scan."""
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -62,6 +67,21 @@ def test_the_statistics_of_cleaning_need_no_sort_and_no_text(spark, sample_dir):
     assert not columns_read(plan) & {"review_comment_message", "customer_city", "review_id"}
 
 
+def test_cleaning_sorts_the_wide_rows_once(spark, sample_dir):
+    merged = preparation.read_merged(inputs.merged_stage(spark, sample_dir))
+    items = cleaning.items_from_merged(merged)
+    assert shuffle_keys(items) == ["order_id, order_item_id"]
+    assert steps_of(items, "Sort", "Exchange") == ["Exchange", "Sort"]
+
+
+def test_cleaning_thins_a_hot_order_before_the_shuffle(spark, sample_dir):
+    merged = preparation.read_merged(inputs.merged_stage(spark, sample_dir))
+    in_hot_third = F.crc32("order_id") % 3 == 0
+    skewed = merged.withColumn("order_id", F.when(in_hot_third, "hot").otherwise(F.col("order_id")))
+    steps = steps_of(cleaning.items_from_merged(skewed), "SortAggregate", "Exchange")
+    assert steps == ["SortAggregate", "Exchange", "SortAggregate"]
+
+
 def test_the_impact_report_reads_the_cleaned_table_three_times(spark, sample_dir, monkeypatch):
     cleaned, plans = inputs.run_cleaning(spark, sample_dir), []
 
