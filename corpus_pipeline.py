@@ -2,6 +2,8 @@
 
 ``sf_dir`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every
 stage works on all that the one before it kept, and all but the last return the columns they got.
+Only ``doc_id`` and ``text`` decide anything: other columns are carried along whatever their names
+and nulls. Texts are read whole however long they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,27 +23,46 @@ from parcelpace.sources.scratch import materialize, successive_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose labelled neighbours are mostly bad."""
+    """Drop the documents whose labelled neighbours are mostly bad.
+
+    A tied vote keeps a document, and repeated rows share their fate. Null and blank texts have no
+    neighbours; they stay unless most labelled documents are bad.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of three lines that came before, and drop documents of which nothing is left."""
+    """Cut runs of three lines that came before, and drop documents of which nothing is left.
+
+    The least id keeps a run, with null last. Repeated rows are cut alike, null texts and those of
+    fewer lines are unchanged, and ``n_chars`` follows the cut.
+    """
     return drop_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group whose four-word SimHashes are linked within four bits."""
+    """Keep the first of each group whose four-word SimHashes are linked within four bits.
+
+    The first has the least id, with null last. Of repeated rows one stays. Null and blank texts
+    share the fingerprint zero, and so are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of the five-word shingles of a benchmark item."""
+    """Drop the documents that hold four fifths of the five-word shingles of a benchmark item.
+
+    Exactly four fifths suffice, and repeated rows share their fate. Null texts and those without
+    words match nothing, in either table.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ids, their count, and whether they decode to its text."""
+    """Add each document's ids, their count, and whether they decode to its text.
+
+    Every row stays, repeated or not. Null and empty texts have no ids.
+    """
     return encode_pieces(docs, piece_model())
 
 
