@@ -9,6 +9,7 @@ import corpus_pipeline
 from parcelpace.session import small_table
 from parcelpace.sources.scratch import materialize
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose
+from tests.support import assert_same_rows
 
 ITEM = prose(300, 30)
 PASSAGE = "\n".join(prose(seed, 20) for seed in (301, 302, 303))
@@ -53,6 +54,63 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, proc
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
 
+@pytest.fixture(scope="module")
+def labelled_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("labelled"), (CLEAN | JUNK).items())
+
+
+@pytest.fixture
+def kept_by(spark, labelled_dir):
+    """Runs one stage by itself, on rows whose further columns are null or named like its own."""
+
+    def run(stage, rows):
+        unknown = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+        kept = stage(spark, documents(spark, rows).withColumns(unknown), labelled_dir).collect()
+        assert_clashing_columns_kept(kept)
+        assert all(row.lang is None for row in kept)
+        return kept
+
+    return run
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_an_empty_table_stays_empty(kept_by, stage):
+    assert kept_by(stage, []) == []
+
+
+def test_the_quality_filter_keeps_blank_texts_and_judges_repeats_alike(kept_by):
+    good = [(1, None), (2, ""), (3, " \n"), (None, CLEAN[0]), (4, CLEAN[1]), (4, CLEAN[1])]
+    junk = [(None, JUNK[60]), (5, JUNK[61]), (5, JUNK[61])]
+    kept = kept_by(corpus_pipeline.filter_by_quality, good + junk)
+    assert_same_rows([row[:2] for row in kept], good)
+
+
+def test_line_dedup_leaves_odd_rows_alone_and_measures_what_it_cuts(kept_by):
+    rows = [*odd_rows(), (1, PASSAGE)]
+    kept = kept_by(corpus_pipeline.deduplicate_lines, [*rows, (None, f"own\n{PASSAGE}")])
+    expected = [(*row, None) for row in rows] + [(None, "own", 3)]
+    assert_same_rows([(*row[:2], row.n_chars) for row in kept], expected)
+
+
+def test_near_dedup_keeps_one_blank_text_and_one_of_repeated_rows(kept_by):
+    first = [(1, None), (4, CLEAN[0]), (None, CLEAN[1]), (5, prose(5, 60_000))]
+    later = [(2, ""), (3, " \n"), (None, None), (4, CLEAN[0]), (None, CLEAN[0])]
+    kept = kept_by(corpus_pipeline.deduplicate_documents, later + first)
+    assert_same_rows([row[:2] for row in kept], first)
+
+
+def test_decontamination_drops_unnamed_and_repeated_leaks_and_no_odd_row(kept_by):
+    leaks = [(None, ITEM), (1, ITEM), (1, ITEM), (2, f"{prose(2, 60_000)} {ITEM}")]
+    kept = kept_by(corpus_pipeline.decontaminate, odd_rows() + leaks)
+    assert_same_rows([row[:2] for row in kept], odd_rows())
+
+
+def test_encoding_keeps_every_odd_row(kept_by, processor):
+    kept = kept_by(corpus_pipeline.encode, odd_rows())
+    assert_same_rows([row[:2] for row in kept], odd_rows())
+    assert all(row.ids == processor.encode(row.text or "") for row in kept)
+
+
 @pytest.mark.parametrize("rows", [[], [*CLEAN.items(), *odd_rows()]], ids=["empty", "odd"])
 def test_a_whole_run(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()
