@@ -15,7 +15,7 @@ from parcelpace.jobs.incremental import apply_feed
 from parcelpace.jobs.preparation import read_fact
 from parcelpace.operators.grouping import stacked, summarize
 from parcelpace.session import concurrently, small_table
-from parcelpace.sources.cleaned_table import FACT_TABLE
+from parcelpace.sources.cleaned_table import FACT_TABLE, CleanedTable
 from parcelpace.sources.formats import CSV
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ORDERS_MASTER, SUMMARY, only
@@ -46,29 +46,30 @@ def publish(warehouse: Warehouse, state_regions: DataFrame) -> DataFrame:
     Returns the rows, items and late items of the main tables as they are now stored, by which an
     operator sees at a glance that all of them tell of the same data.
     """
+    with CleanedTable(warehouse).for_many_readers() as cleaned:
 
-    def store(name: str, job: Callable[[Warehouse], DataFrame]) -> DataFrame:
-        return warehouse.write(name, job(warehouse))
+        def store(name: str, job: Callable[[Warehouse], DataFrame]) -> DataFrame:
+            return warehouse.write(name, job(cleaned))
 
-    regional = [name for name in _TALLIED_REPORTS if name in reporting.REGIONAL]
-    steps = [
-        partial(store, "network_overview", partial(reporting.explore, warehouse)),
-        partial(store, "delay_impact_report", reporting.measure_impact),
-        partial(store, "hypothesis_test_suite", reporting.check_hypotheses),
-        partial(reporting.publish_reports, warehouse, warehouse, regional, state_regions),
-        partial(exports.export_orders_master, warehouse, warehouse),
-        partial(exports.export_summary, warehouse, warehouse),
-    ]
-    concurrently(warehouse.spark, steps)
-    return _tally(warehouse)
+        regional = [name for name in _TALLIED_REPORTS if name in reporting.REGIONAL]
+        steps = [
+            partial(store, "network_overview", partial(reporting.explore, target=warehouse)),
+            partial(store, "delay_impact_report", reporting.measure_impact),
+            partial(store, "hypothesis_test_suite", reporting.check_hypotheses),
+            partial(reporting.publish_reports, cleaned, warehouse, regional, state_regions),
+            partial(exports.export_orders_master, cleaned, warehouse),
+            partial(exports.export_summary, cleaned, warehouse),
+        ]
+        concurrently(warehouse.spark, steps)
+        return _tally(cleaned, warehouse)
 
 
-def _tally(warehouse: Warehouse) -> DataFrame:
+def _tally(cleaned: Warehouse, warehouse: Warehouse) -> DataFrame:
     """Measured now, since the next edition replaces the tables."""
     sums = sum_or_zero("total_orders"), sum_or_zero("late_orders")
     master = warehouse.in_format(CSV).read_from_display(exports.MASTER_EXPORT, ORDERS_MASTER)
     tables = {
-        FACT_TABLE: (read_fact(warehouse), row_count(), late_count()),
+        FACT_TABLE: (read_fact(cleaned), row_count(), late_count()),
         exports.MASTER_EXPORT: (master, F.lit(None).cast("long"), F.lit(None).cast("long")),
         exports.SUMMARY_EXPORT: (exports.read_summary(warehouse), *sums),
         **{name: (warehouse.read(name, _VOLUMES), *sums) for name in _TALLIED_REPORTS},

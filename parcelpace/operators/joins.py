@@ -20,6 +20,7 @@ from parcelpace.functions.columns import ColumnOrName, all_of, holds, present, u
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
 BITMAP_WORDS = 2**21
+_COARSENING = 8
 _BUCKETS_PER_PARTITION = 16
 _SLICES_PER_FULL_PARTITION = 32
 _MOST_SLICES_PER_PARTITION = 8
@@ -92,27 +93,32 @@ def join_lookup(
 
 
 def keep_matching(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[ColumnOrName],
+    coarse: bool = False,
 ) -> DataFrame:
     """``join_lookup`` as an inner join, for a lookup that has only a small part of the keys."""
     marked = lookup.withColumn("_found", F.lit(True))
     if not fits_in_broadcast(marked):
-        rows = likely_matches(rows, lookup, key)
+        rows = likely_matches(rows, lookup, key, coarse)
     return join_lookup(rows, marked, key, spread_by).where("_found").drop("_found")
 
 
-def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str, coarse: bool = False) -> DataFrame:
     """All rows whose key is in the lookup and few others, found without shuffling the rows.
 
     The lookup's keys are hashed into a bitmap. That is broadcast, and has at most ``BITMAP_WORDS``
     words however many keys there are; it stops being selective at some tens of millions.
+    A ``coarse`` one has an eighth of the words, for plans that make the driver build several.
     """
-    return _join_bitmap(rows, lookup, key, "left_semi")
+    return _join_bitmap(rows, lookup, key, "left_semi", coarse)
 
 
-def sure_misses(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def sure_misses(rows: DataFrame, lookup: DataFrame, key: str, coarse: bool = False) -> DataFrame:
     """Exactly the rows that ``likely_matches`` leaves out."""
-    return _join_bitmap(rows, lookup, key, "left_anti")
+    return _join_bitmap(rows, lookup, key, "left_anti", coarse)
 
 
 def join_sliced(
@@ -206,8 +212,9 @@ def _census(tables: Sequence[DataFrame], key: Column) -> list[Row]:
     )
 
 
-def _join_bitmap(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {BITMAP_WORDS})")
+def _join_bitmap(rows: DataFrame, lookup: DataFrame, key: str, how: str, coarse: bool) -> DataFrame:
+    words = BITMAP_WORDS // _COARSENING if coarse else BITMAP_WORDS
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {words})")
     bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
     word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
     bitmap = lookup.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))

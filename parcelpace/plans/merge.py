@@ -38,7 +38,7 @@ def rejected_merged_rows(sources: Sources, centroids: DataFrame, times: Sequence
 def of_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
     """The orders, items or reviews that belong to a few distinct order ids."""
     identity = [name for name in (*ITEM_KEY, "review_id") if name in rows.columns]
-    return keep_matching(rows, order_ids, "order_id", even_among_copies(identity))
+    return keep_matching(rows, order_ids, "order_id", even_among_copies(identity), coarse=True)
 
 
 def preview(merged: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

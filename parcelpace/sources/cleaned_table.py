@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from parcelpace.errors import TableError
 from parcelpace.sources.formats import FORMATS, PARQUET
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.schemas import FACT, ITEM_KEY, PURCHASED
+from parcelpace.sources.scratch import scratch_folder
 from parcelpace.sources.warehouse import Warehouse, is_finished
 
 FACT_TABLE = "delivery_fact"
@@ -52,6 +54,20 @@ class CleanedTable:
             rows = rows.where(year.isin(list(years)))
         return rows.drop(_YEAR) if other_columns else rows.select(*schema.names)
 
+    @contextmanager
+    def for_many_readers(self) -> Iterator[Warehouse]:
+        """A warehouse in which the current rows are a plain scan, until the end of the block.
+
+        Changes are merged in once, into a scratch copy, instead of by every reader at once.
+        """
+        if not (self.follows_updates() and self.updated.has_change_sets()):
+            yield self._warehouse
+            return
+        with scratch_folder(self._warehouse.spark, "current") as folder:
+            current = Warehouse(folder.spark, folder.path)
+            current.write(FACT_TABLE, self.updated.read())
+            yield current
+
     def follows_updates(self) -> bool:
         """Whether the updated table is the current one."""
         plain = self._warehouse.location(FACT_TABLE)

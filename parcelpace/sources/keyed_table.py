@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from parcelpace.operators.grouping import latest_per_key
-from parcelpace.operators.joins import fits_in_broadcast, join_matching_nulls, likely_matches
+from parcelpace.operators.joins import (
+    fits_in_broadcast,
+    join_matching_nulls,
+    likely_matches,
+    sure_misses,
+)
 from parcelpace.sources.location import Location
 from parcelpace.sources.warehouse import is_finished, marked_writer
 
@@ -57,6 +62,10 @@ class KeyedTable:
         """A name that changes with every finished write."""
         return "".join(self._live_commits()[-1:])
 
+    def has_change_sets(self) -> bool:
+        """Whether every read has to merge changes into the snapshot."""
+        return len(self._live_commits()) > 1
+
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write. Later writes do not show."""
         return self._read(self._live_commits(), F.lit(True))
@@ -72,7 +81,7 @@ class KeyedTable:
         buckets = wanted.select(self._bucket()).distinct().limit(limit).collect() if limit else []
         probed = F.expr(f"_bucket IN ({''.join(f'{bucket}L, ' for (bucket,) in buckets)}-1L)")
         rows = self._read(live, probed if len(buckets) < limit else F.lit(True))
-        return rows if fits_in_broadcast(rows) else likely_matches(rows, wanted, key)
+        return rows if fits_in_broadcast(rows) else likely_matches(rows, wanted, key, coarse=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -124,11 +133,24 @@ class KeyedTable:
         rows = self._scan(live[:1]).where(is_wanted).select(*self.schema.names)
         if len(live) < 2:
             return rows
-        changed_keys = self._scan(live[1:]).where(is_wanted).select(self.keys)
-        untouched = join_matching_nulls(rows, changed_keys, self.keys, "left_anti")
+        untouched = self._untouched(rows, self._scan(live[1:]).where(is_wanted))
         changed = self._latest(live[1:], is_wanted).where("NOT _deleted")
         return untouched.unionByName(changed.drop("_deleted"))
 
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows whose key is not among the changes.
+
+        Spark takes the keys of a wide table for far smaller than they are, so the size of the
+        whole changes decides on a broadcast. Beyond it, only a bitmap of them is broadcast, and
+        only the rows that it cannot clear are shuffled.
+        """
+        keys, first = changes.select(self.keys), self.keys[0]
+        if fits_in_broadcast(changes):
+            return join_matching_nulls(rows, keys, self.keys, "left_anti")
+        in_doubt = likely_matches(rows, keys, first, coarse=True)
+        cleared = join_matching_nulls(in_doubt, keys.hint("merge"), self.keys, "left_anti")
+        return sure_misses(rows, keys, first, coarse=True).unionByName(cleared)
+
     def _latest(self, change_sets: Sequence[str], is_wanted: Column) -> DataFrame:
         changes = self._scan(change_sets).where(is_wanted)
         if len(change_sets) > 1:

@@ -59,11 +59,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new folder in the application's own, which is freed at the end of the block."""
+    folder = Location(spark, scratch_path(spark, label))
+    with folder.created_for_a_while():
+        yield folder
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str, **options: str) -> Iterator[DataFrame]:
     """``materialize`` for a large table that is of no use after the block, and is then freed."""
-    folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, label))
-    with folder.created_for_a_while():
+    with scratch_folder(rows.sparkSession, label) as folder:
         yield _written(rows, str(folder / "rows"), **options)
 
 
