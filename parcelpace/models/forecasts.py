@@ -23,6 +23,19 @@ from parcelpace.sources.scratch import materialize
 BACKTEST_FROM = date(2018, 6, 1)
 PROMISE_QUANTILE = 0.95
 
+# The columns of the cleaned table that training and backtests read.
+_COMMON_INPUT = (
+    *ITEM_KEY,
+    PURCHASED,
+    DELIVERED,
+    "customer_state",
+    "seller_state",
+    "haversine_distance_km",
+    "product_weight_g",
+    "freight_value",
+)
+ETA_INPUT = (*_COMMON_INPUT, "seller_id", "actual_delivery_days", "estimated_delivery_days")
+
 _STATES = ("customer_state", "seller_state")
 _AGE = "years_ago"
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.analysis import sellers, significance
 from parcelpace.jobs import scoring
+from parcelpace.jobs.preparation import read_fact_columns
 from parcelpace.jobs.reporting import HYPOTHESIS_INPUT, check_hypotheses
 from parcelpace.models import bootstrap, clusters, forecasts, hubs, regressions, seller_effects
 from parcelpace.plans.lookups import Lookup
@@ -98,7 +101,8 @@ def late_risk_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
 
 def eta_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A promise that 95% of recent items meet, learned from earlier ones."""
-    return forecasts.backtest_eta(_model_rows(spark, source_dir), scratch_path(spark, "model"))
+    fact = _stored_model_rows(spark, source_dir, forecasts.ETA_INPUT)
+    return forecasts.backtest_eta(fact, scratch_path(spark, "model"))
 
 
 def open_item_late_risk(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
@@ -123,3 +127,11 @@ def route_freight_benchmark(spark: SparkSession, source_dir: SourceDir) -> DataF
 
 def _model_rows(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     return fact_rows(spark, source_dir, Lookup.JOURNEY | Lookup.MEASURES)
+
+
+def _stored_model_rows(
+    spark: SparkSession, source_dir: SourceDir, columns: Sequence[str]
+) -> DataFrame:
+    """A fit passes over its rows many times, so their lookups are joined once, beforehand."""
+    cleaned = cleaned_stage(spark, source_dir, Lookup.JOURNEY | Lookup.MEASURES, columns)
+    return read_fact_columns(cleaned, columns)

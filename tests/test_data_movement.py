@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from parcelpace.jobs import publishing
 from parcelpace.jobs.incremental import apply_feed
+from parcelpace.queries import statistics
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, plan_of
+from tests.marketplace import messy_marketplace
+from tests.support import assert_same_rows, plan_of, write_sources
+
+
+@pytest.fixture
+def new_dir(tmp_path_factory):
+    """Sources of which no query has stored anything yet."""
+    return write_sources(tmp_path_factory.mktemp("new"), **messy_marketplace())
 
 
 @pytest.fixture
@@ -62,3 +70,13 @@ def test_publishing_merges_the_changes_once(spark, messy_dir, tmp_path, writes):
     publishing.publish(warehouse, sources["state_regions"])
     (copy,) = [path for path, plan in writes if "_deleted" in plan]
     assert not Path(copy.removeprefix("file:")).exists()
+
+
+def customer_scans(result, writes):
+    """How often the customers are read, for the result and for all that was written on the way."""
+    plans = "".join(plan for _, plan in writes) + plan_of(result)
+    return plans.count("ReadSchema: struct<customer_id:string,customer_zip_code_prefix")
+
+
+def test_the_eta_model_joins_the_customers_once(spark, new_dir, as_if_large, writes):
+    assert customer_scans(statistics.eta_model(spark, new_dir), writes) == 1
