@@ -91,7 +91,7 @@ def extract(sources: Sources, target: Warehouse) -> ExtractionReport:
     """Join the eight sources and store the merged stage."""
     sources.require(schemas.EXPORT_SCHEMAS)
     centroids = stored_centroids(sources)
-    merged = target.write(MERGED_TABLE, merged_orders(sources, centroids))
+    merged = target.write(MERGED_TABLE, merged_orders(sources, centroids), large=True)
     report = ExtractionReport(centroids.count(), merged.count(), len(merged.columns))
     log.info("%s", report)
     return report

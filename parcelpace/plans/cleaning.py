@@ -38,7 +38,13 @@ from parcelpace.plans.lead_times import (
     with_lead_times,
     with_status,
 )
-from parcelpace.plans.lookups import ROLES, Lookup, attach_before_fan_out, stored_centroids
+from parcelpace.plans.lookups import (
+    ROLES,
+    Lookup,
+    attach_after_fan_out,
+    attach_before_fan_out,
+    stored_centroids,
+)
 from parcelpace.sources import schemas
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.scratch import materialize
@@ -189,6 +195,8 @@ def items_from_sources(
 
     rows = _parsed(orders, rules).join(per_order.hint("merge"), "order_id", "left")
     rows = join_children(rows, [lines], "order_id", hot)
+    if lookups_from is not None:
+        rows = attach_after_fan_out(rows, centroids)
     weight = F.coalesce("_item_rows", F.lit(1)) * F.coalesce("_review_rows", F.lit(1))
     rows = rows.withColumn(WEIGHT, weight).where(F.col(WEIGHT) > 0)
     return with_lead_times(rows.drop("_counts", "_item_rows", "_review_rows"))

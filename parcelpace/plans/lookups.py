@@ -17,7 +17,7 @@ from parcelpace.functions.columns import ColumnOrName
 from parcelpace.functions.measures import row_count
 from parcelpace.operators.grouping import summarize
 from parcelpace.operators.imputation import fill_by_group, fill_with, group_medians, overall_medians
-from parcelpace.operators.joins import even_among_copies, join_lookup
+from parcelpace.operators.joins import even_among_copies, fits_in_broadcast, join_lookup
 from parcelpace.operators.profiling import without_nan
 from parcelpace.session import concurrently
 from parcelpace.sources.raw import Sources
@@ -88,12 +88,19 @@ def attach(
 
 
 def attach_before_fan_out(
-    orders: DataFrame, items: DataFrame, sources: Sources, lookups: Lookup, centroids: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    sources: Sources,
+    lookups: Lookup,
+    centroids: DataFrame | None,
 ) -> list[DataFrame]:
     """Raw orders and raw items, each with its share of the lookups.
 
     Joined to each other afterwards, they make the wide rows without these ever being shuffled.
+    Coordinates that can be broadcast skip that join's shuffle: ``attach_after_fan_out`` adds them.
     """
+    if Lookup.COORDINATES in lookups and fits_in_broadcast(centroids):
+        lookups &= ~Lookup.COORDINATES
     sides = (
         (orders, Lookup.DESTINATION, ["order_id"]),
         (without_nan(items), Lookup.ORIGIN | Lookup.PRODUCT, even_among_copies(ITEM_KEY)),
@@ -105,6 +112,14 @@ def attach_before_fan_out(
     return concurrently(sources.spark, joins)
 
 
+def attach_after_fan_out(rows: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add the coordinates that ``attach_before_fan_out`` left out."""
+    for role in ROLES:
+        if f"{role}_zip_code_prefix" in rows.columns and f"{role}_lat" not in rows.columns:
+            rows = attach_coordinates(rows, F.broadcast(centroids), role)
+    return rows
+
+
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """The mean coordinate of every zip prefix. Repeated points count; missing ones do not."""
     return summarize(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from parcelpace.operators.joins import even_among_copies, hot_keys, join_children, keep_matching
 from parcelpace.operators.timestamps import has_malformed_time, rejected_rows
-from parcelpace.plans.lookups import Lookup, attach_before_fan_out
+from parcelpace.plans.lookups import Lookup, attach_after_fan_out, attach_before_fan_out
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.schemas import ITEM_KEY, MERGED, ORDER_TABLES
 from parcelpace.sources.scratch import materialize
@@ -57,5 +57,5 @@ def _merged(
 ) -> DataFrame:
     hot = hot_keys([items, reviews], "order_id")
     orders, items = attach_before_fan_out(orders, items, sources, Lookup.ALL, centroids)
-    rows = join_children(orders, [items, reviews], "order_id", hot)
+    rows = attach_after_fan_out(join_children(orders, [items, reviews], "order_id", hot), centroids)
     return rows.select(*dict.fromkeys(MERGED.names + rows.columns))

@@ -32,6 +32,8 @@ WRITE_OPTIONS = {
         "timestampNTZFormat": TIME_FORMAT,
     },
 }
+# Ids make up most of a table with a row per item, and Snappy, the default, cannot shorten them.
+LARGE_TABLE_OPTIONS = {PARQUET: {"compression": "zstd"}, CSV: {}}
 # A line on which every quoted field is closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 _WHOLE_RECORD = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"

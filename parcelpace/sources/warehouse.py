@@ -11,7 +11,14 @@ from pyspark.sql.types import StructField, StructType
 
 from parcelpace import __version__
 from parcelpace.errors import TableError
-from parcelpace.sources.formats import FORMATS, PARQUET, WRITE_OPTIONS, display_name, read_table
+from parcelpace.sources.formats import (
+    FORMATS,
+    LARGE_TABLE_OPTIONS,
+    PARQUET,
+    WRITE_OPTIONS,
+    display_name,
+    read_table,
+)
 from parcelpace.sources.location import Location, fingerprint
 
 log = logging.getLogger(__name__)
@@ -36,11 +43,18 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.{self.file_format}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store the rows in place of the earlier table of that name, and return them as stored."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, large: bool = False
+    ) -> DataFrame:
+        """Store the rows in place of the earlier table of that name, and return them as stored.
+
+        ``large`` lays the files out for a table that has a row for every item.
+        """
         location = self.location(name)
         require_replaceable(location)
         writer = marked_writer(rows).mode("overwrite").options(**WRITE_OPTIONS[self.file_format])
+        if large:
+            writer = writer.options(**LARGE_TABLE_OPTIONS[self.file_format])
         writer.save(location.path, format=self.file_format, partitionBy=partition_by)
         if partition_by and not any(location.data_files()):
             # Without rows there is no partition, and so no file to tell the columns.

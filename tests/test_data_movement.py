@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from parcelpace.jobs import publishing
+from parcelpace.jobs import preparation, publishing
 from parcelpace.jobs.incremental import apply_feed
 from parcelpace.queries import statistics
 from parcelpace.sources.keyed_table import KeyedTable
@@ -80,3 +81,16 @@ def customer_scans(result, writes):
 
 def test_the_eta_model_joins_the_customers_once(spark, new_dir, as_if_large, writes):
     assert customer_scans(statistics.eta_model(spark, new_dir), writes) == 1
+
+
+def codecs_in(folder):
+    files = map(pq.read_metadata, Path(folder).rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_extraction_shuffles_no_coordinates_and_packs_the_ids(spark, messy_dir, tmp_path, writes):
+    preparation.extract(Sources(spark, messy_dir), Warehouse(spark, tmp_path))
+    shuffled = set().union(*columns_entering("Exchange", writes[-1][1]))
+    assert "order_id" in shuffled
+    assert not shuffled & {"customer_lat", "seller_lat"}
+    assert codecs_in(tmp_path / "merged_orders.parquet") == {"ZSTD"}
