@@ -35,6 +35,8 @@ _COMMON_INPUT = (
     "freight_value",
 )
 ETA_INPUT = (*_COMMON_INPUT, "seller_id", "actual_delivery_days", "estimated_delivery_days")
+LATE_RISK_INPUT = (*_COMMON_INPUT, HANDED_OVER, PROMISED, "is_late")
+PROMISE_INPUT = (*ETA_INPUT, HANDED_OVER)
 
 _STATES = ("customer_state", "seller_state")
 _AGE = "years_ago"

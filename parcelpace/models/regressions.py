@@ -19,6 +19,12 @@ from parcelpace.functions.labels import BAD_SCORE, is_bad_review
 from parcelpace.functions.measures import late_count, row_count
 from parcelpace.operators.grouping import summarize
 from parcelpace.session import small_table
+from parcelpace.sources.schemas import APPROVED, HANDED_OVER
+
+# The columns of the cleaned table that each fit reads.
+_PARCEL_INPUT = ("haversine_distance_km", "product_weight_g")
+DELAY_INPUT = (*_PARCEL_INPUT, "delivery_delay", APPROVED, HANDED_OVER)
+FREIGHT_INPUT = (*_PARCEL_INPUT, "freight_value", "shipping_route", "is_late")
 
 _NESTED_MODELS = ("distance", "distance_dispatch", "distance_dispatch_weight")
 _LINEAR_FITS = (

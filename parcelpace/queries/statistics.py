@@ -70,7 +70,8 @@ def satisfaction_gap_interval(spark: SparkSession, source_dir: SourceDir) -> Dat
 
 def delay_regressions(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """How much of the delay distance, dispatch time and weight explain."""
-    return regressions.delay_regressions(_model_rows(spark, source_dir))
+    fact = _stored_model_rows(spark, source_dir, regressions.DELAY_INPUT)
+    return regressions.delay_regressions(fact)
 
 
 def bad_review_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
@@ -95,8 +96,8 @@ def late_delivery_clusters(spark: SparkSession, source_dir: SourceDir) -> DataFr
 
 def late_risk_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The probability at handover that a recent item arrives late, learned from earlier ones."""
-    model_path = scratch_path(spark, "model")
-    return forecasts.backtest_late_risk(_model_rows(spark, source_dir), model_path)
+    fact = _stored_model_rows(spark, source_dir, forecasts.LATE_RISK_INPUT)
+    return forecasts.backtest_late_risk(fact, scratch_path(spark, "model"))
 
 
 def eta_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
@@ -108,25 +109,24 @@ def eta_model(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
 def open_item_late_risk(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """The chance of arriving late for every item now with the carrier, from a saved model."""
     model_path = scratch_path(spark, "model")
-    forecasts.train_late_risk(_model_rows(spark, source_dir), model_path)
+    fact = _stored_model_rows(spark, source_dir, forecasts.LATE_RISK_INPUT)
+    forecasts.train_late_risk(fact, model_path)
     return scoring.score_late_risk(Sources.of(spark, source_dir), model_path)
 
 
 def open_order_promises(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """A fresh promise for every open order, beside the days it took if that is known by now."""
     sources, model_path = Sources.of(spark, source_dir), scratch_path(spark, "model")
-    scoring.train_promises(_model_rows(spark, source_dir), model_path)
+    fact = _stored_model_rows(spark, source_dir, forecasts.PROMISE_INPUT)
+    scoring.train_promises(fact, model_path)
     promises = scoring.score_promises(sources, model_path)
     return scoring.with_outcomes(promises, sources["order_updates"])
 
 
 def route_freight_benchmark(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Each route's freight charges against what distance and weight explain."""
-    return regressions.route_freight_benchmark(_model_rows(spark, source_dir))
-
-
-def _model_rows(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
-    return fact_rows(spark, source_dir, Lookup.JOURNEY | Lookup.MEASURES)
+    fact = _stored_model_rows(spark, source_dir, regressions.FREIGHT_INPUT)
+    return regressions.route_freight_benchmark(fact)
 
 
 def _stored_model_rows(

@@ -94,3 +94,12 @@ def test_extraction_shuffles_no_coordinates_and_packs_the_ids(spark, messy_dir,
     assert "order_id" in shuffled
     assert not shuffled & {"customer_lat", "seller_lat"}
     assert codecs_in(tmp_path / "merged_orders.parquet") == {"ZSTD"}
+
+
+@pytest.mark.parametrize("query", [statistics.late_risk_model, statistics.route_freight_benchmark])
+def test_fitting_and_scoring_share_one_join_of_the_customers(
+    spark, new_dir, as_if_large, writes, query
+):
+    result = query(spark, new_dir)
+    assert customer_scans(result, []) == 0
+    assert customer_scans(result, writes) == 1
