@@ -173,21 +173,24 @@ def items_from_sources(
     rules: CleaningRules = STANDARD,
     lookups_from: Sources | None = None,
     centroids: DataFrame | None = None,
+    lookups: Lookup = Lookup.ALL,
 ) -> DataFrame:
     """Delivered items from raw orders, items and reviews; with lookups only if given their sources.
 
     Reviews shrink to one row per order, and repeated items to one row, before any join. Rejected
     items and reviews go along with a count of 0: an order that has only such rows must vanish,
-    whereas an order that never had any stays.
+    whereas an order that never had any stays. ``lookups`` narrows down those of the rules.
     """
+    lookups &= Lookup.NONE if lookups_from is None else rules.lookups
     reviews = _parsed_and_discounted(reviews.withColumn("_counts", F.lit(1)), rules, "_counts")
     per_order = latest_per_key(
         reviews, ["order_id"], ["_counts", *review_recency()], _review_rows=F.sum("_counts")
     )
     orders, hot = with_status(orders, rules.status), hot_keys([items], "order_id")
-    if lookups_from is not None:
-        centroids = stored_centroids(lookups_from) if centroids is None else centroids
-        orders, items = attach_before_fan_out(orders, items, lookups_from, rules.lookups, centroids)
+    if Lookup.COORDINATES in lookups and centroids is None:
+        centroids = stored_centroids(lookups_from)
+    if lookups:
+        orders, items = attach_before_fan_out(orders, items, lookups_from, lookups, centroids)
     # Without a hot order, one shuffle of the items serves both finding repeats and the join.
     lines = without_nan(items if any(hot) else items.repartition("order_id"))
     lines = lines.groupBy(*items.columns).agg(row_count().alias("_item_rows"))
@@ -195,7 +198,7 @@ def items_from_sources(
 
     rows = _parsed(orders, rules).join(per_order.hint("merge"), "order_id", "left")
     rows = join_children(rows, [lines], "order_id", hot)
-    if lookups_from is not None:
+    if Lookup.COORDINATES in lookups:
         rows = attach_after_fan_out(rows, centroids)
     weight = F.coalesce("_item_rows", F.lit(1)) * F.coalesce("_review_rows", F.lit(1))
     rows = rows.withColumn(WEIGHT, weight).where(F.col(WEIGHT) > 0)

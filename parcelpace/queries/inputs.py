@@ -4,6 +4,9 @@ In production the cleaning job runs once and reports read its table. Queries on
 same once the application has run that job. Until then they start from the delivered items, and
 join only the lookups that they need. Those items and the merged stage are written once to the
 application's scratch folder. Nothing stored is used after a file of its sources has changed.
+
+A job that needs a stored table gets its columns straight from the sources instead, since joining
+large lookups to the delivered items would shuffle all of these once more for each.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from parcelpace.jobs.preparation import clean
 from parcelpace.jobs.refresh import extract_once
 from parcelpace.operators.grouping import summarize
-from parcelpace.operators.imputation import fill_with
+from parcelpace.operators.imputation import fill_with, overall_medians
 from parcelpace.operators.profiling import without_nan
 from parcelpace.operators.quantiles import trim_above
 from parcelpace.plans import cleaning
@@ -27,7 +30,7 @@ from parcelpace.sources import schemas
 from parcelpace.sources.cleaned_table import FACT_TABLE
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import SourceDir, Sources
-from parcelpace.sources.scratch import application_folder, scratch_path
+from parcelpace.sources.scratch import application_folder, materialized, scratch_path
 from parcelpace.sources.warehouse import Figures, Warehouse
 
 _ITEMS_TABLE = "delivered_items"
@@ -62,11 +65,7 @@ def cleaned_stage(
 ) -> Warehouse:
     """A warehouse whose cleaned table has at least these columns, which these lookups give."""
     sources = Sources.of(spark, source_dir)
-    stage = _already_cleaned(sources)
-    if stage is None:
-        stage = fresh_warehouse(spark)
-        stage.write(FACT_TABLE, _derived_rows(sources, lookups).select(*columns))
-    return stage
+    return _already_cleaned(sources) or _clean_columns(sources, lookups, columns)
 
 
 def fact_rows(
@@ -102,6 +101,24 @@ def _cleaning_note(sources: Sources) -> Location:
     return _stage_of(sources).folder / "_cleaned.json"
 
 
+def _clean_columns(sources: Sources, lookups: Lookup, columns: Sequence[str]) -> Warehouse:
+    sources.require([*schemas.ORDER_TABLES, *lookups.tables])
+    tables = (sources[name] for name in schemas.ORDER_TABLES)
+    rows = cleaning.items_from_sources(*tables, lookups_from=sources, lookups=lookups)
+    needed = dict.fromkeys([*columns, cleaning.TRIMMED_COLUMN, cleaning.WEIGHT])
+    rows = cleaning.with_journey(rows).select(*needed)
+    measures = [name for name in schemas.PRODUCT_MEASURES if name in columns]
+    stage = fresh_warehouse(sources.spark)
+    with materialized(rows, "items") as items:
+        steps = [
+            lambda: cleaning.trim_slowest(items).rows,
+            lambda: overall_medians(items, measures, cleaning.WEIGHT) if measures else {},
+        ]
+        kept, medians = concurrently(sources.spark, steps)
+        stage.write(FACT_TABLE, fill_with(kept, medians).select(*columns))
+    return stage
+
+
 def _derived_rows(sources: Sources, lookups: Lookup) -> DataFrame:
     inputs = [
         lambda: sources.require(lookups.tables),

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from parcelpace.jobs import preparation, publishing
+from parcelpace.jobs import preparation, publishing, reporting
 from parcelpace.jobs.incremental import apply_feed
-from parcelpace.queries import statistics
+from parcelpace.models import forecasts
+from parcelpace.plans.lookups import Lookup
+from parcelpace.queries import inputs, statistics
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
@@ -103,3 +105,22 @@ def test_fitting_and_scoring_share_one_join_of_the_customers(
     result = query(spark, new_dir)
     assert customer_scans(result, []) == 0
     assert customer_scans(result, writes) == 1
+
+
+@pytest.mark.parametrize(
+    ("lookups", "columns"),
+    [
+        (Lookup.JOURNEY, reporting.EXPLORATION_INPUT),
+        (Lookup.SELLER, reporting.IMPACT_INPUT),
+        (Lookup.JOURNEY | Lookup.MEASURES, forecasts.ETA_INPUT),
+    ],
+)
+def test_the_input_of_a_job_is_not_shuffled_once_orders_and_items_are_joined(
+    spark, new_dir, as_if_large, writes, lookups, columns
+):
+    stage = inputs.cleaned_stage(spark, new_dir, lookups, columns)
+    shuffles = [names for _, plan in writes for names in columns_entering("Exchange", plan)]
+    assert shuffles
+    assert not any({"customer_id", "seller_id"} <= names for names in shuffles)
+    expected = inputs.fact_rows(spark, new_dir, lookups).select(*columns)
+    assert_same_rows(preparation.read_fact_columns(stage, columns).select(*columns), expected)
