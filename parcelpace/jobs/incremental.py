@@ -146,12 +146,11 @@ class StoredFact:
             lambda: self._lookups.write("zip_centroids", zip_centroids(sources["geolocation"])),
         ]
         concurrently(sources.spark, first_writes)
-        self._items.replace(
-            self._items_of(sources, orders, sources["order_items"], sources["order_reviews"])
-        )
+        items = self._items_of(sources, orders, sources["order_items"], sources["order_reviews"])
+        self._items.replace(items, balanced=True)
         basis = self._basis()
         with self._moving_to(basis):
-            self._fact.replace(basis.cleaned(self._items.read()))
+            self._fact.replace(basis.cleaned(self._items.read()), clustered=True)
         self._cleaned.follow_updates()
 
     def refresh(self, sources: Sources, updates: DataFrame) -> RefreshReport:

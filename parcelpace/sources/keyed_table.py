@@ -16,6 +16,7 @@ from parcelpace.operators.joins import (
     likely_matches,
     sure_misses,
 )
+from parcelpace.sources.formats import LARGE_TABLE_OPTIONS, PARQUET
 from parcelpace.sources.location import Location
 from parcelpace.sources.warehouse import is_finished, marked_writer
 
@@ -83,9 +84,15 @@ class KeyedTable:
         rows = self._read(live, probed if len(buckets) < limit else F.lit(True))
         return rows if fits_in_broadcast(rows) else likely_matches(rows, wanted, key, coarse=True)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(_SNAPSHOT, rows.select(*self.schema.names))
+    def replace(self, rows: DataFrame, balanced: bool = False, clustered: bool = False) -> None:
+        """Make these rows the whole table. The two claims affect only the layout of its files.
+
+        Args:
+            balanced: The rows lie in partitions of similar size, so they need no shuffle.
+            clustered: They come as stored from a table with the same first key, so they need
+                neither a shuffle nor a sort.
+        """
+        self._commit(_SNAPSHOT, rows.select(*self.schema.names), balanced, clustered)
 
     def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace the rows, at most one per key. Keys where ``deleted`` holds leave.
@@ -171,12 +178,17 @@ class KeyedTable:
                     break
         return live
 
-    def _commit(self, kind: str, rows: DataFrame) -> None:
+    def _commit(
+        self, kind: str, rows: DataFrame, balanced: bool = False, clustered: bool = False
+    ) -> None:
         number = max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
         marked = rows.withColumn("_commit", F.lit(number).cast("long"))
         marked = marked.withColumn("_bucket", self._bucket())
-        clustered = marked.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-        writer = marked_writer(clustered).option("parquet.block.size", ROW_GROUP_BYTES)
+        if not clustered:
+            marked = marked if balanced else marked.hint("rebalance", "_bucket")
+            marked = marked.sortWithinPartitions("_bucket")
+        writer = marked_writer(marked).options(**LARGE_TABLE_OPTIONS[PARQUET])
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.parquet(str(self.location / f"{number:010d}-{kind}"))
 
     def _bucket(self) -> Column:

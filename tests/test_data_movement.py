@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelpace.jobs import preparation, publishing, reporting
-from parcelpace.jobs.incremental import apply_feed
+from parcelpace.jobs.incremental import StoredFact, apply_feed
 from parcelpace.models import forecasts
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries import inputs, statistics
@@ -124,3 +124,13 @@ def test_the_input_of_a_job_is_not_shuffled_once_orders_and_items_are_joined(
     assert not any({"customer_id", "seller_id"} <= names for names in shuffles)
     expected = inputs.fact_rows(spark, new_dir, lookups).select(*columns)
     assert_same_rows(preparation.read_fact_columns(stage, columns).select(*columns), expected)
+
+
+def test_loading_the_updatable_table_never_shuffles_its_wide_rows(
+    spark, messy_dir, tmp_path, as_if_large, writes
+):
+    StoredFact(spark, tmp_path).load(Sources(spark, messy_dir))
+    shuffles = [names for _, plan in writes for names in columns_entering("Exchange", plan)]
+    assert shuffles
+    assert not any({"customer_id", "seller_id"} <= names for names in shuffles)
+    assert codecs_in(tmp_path / "fact") == {"ZSTD"}
