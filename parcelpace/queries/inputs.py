@@ -28,6 +28,7 @@ from parcelpace.plans.lookups import Lookup, attach, stored_centroids
 from parcelpace.session import concurrently
 from parcelpace.sources import schemas
 from parcelpace.sources.cleaned_table import FACT_TABLE
+from parcelpace.sources.formats import LARGE_TABLE_OPTIONS, PARQUET
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import SourceDir, Sources
 from parcelpace.sources.scratch import application_folder, materialized, scratch_path
@@ -109,13 +110,13 @@ def _clean_columns(sources: Sources, lookups: Lookup, columns: Sequence[str]) ->
     rows = cleaning.with_journey(rows).select(*needed)
     measures = [name for name in schemas.PRODUCT_MEASURES if name in columns]
     stage = fresh_warehouse(sources.spark)
-    with materialized(rows, "items") as items:
+    with materialized(rows, "items", **LARGE_TABLE_OPTIONS[PARQUET]) as items:
         steps = [
             lambda: cleaning.trim_slowest(items).rows,
             lambda: overall_medians(items, measures, cleaning.WEIGHT) if measures else {},
         ]
         kept, medians = concurrently(sources.spark, steps)
-        stage.write(FACT_TABLE, fill_with(kept, medians).select(*columns))
+        stage.write(FACT_TABLE, fill_with(kept, medians).select(*columns), large=True)
     return stage
 
 

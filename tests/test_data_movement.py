@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from parcelpace.jobs import preparation, publishing, reporting
+from parcelpace.jobs import exports, preparation, publishing, reporting
 from parcelpace.jobs.incremental import StoredFact, apply_feed
 from parcelpace.models import forecasts
 from parcelpace.plans.lookups import Lookup
@@ -134,3 +134,11 @@ def test_loading_the_updatable_table_never_shuffles_its_wide_rows(
     assert shuffles
     assert not any({"customer_id", "seller_id"} <= names for names in shuffles)
     assert codecs_in(tmp_path / "fact") == {"ZSTD"}
+
+
+def test_the_input_of_the_detail_export_is_the_only_copy_that_stays(spark, new_dir, writes):
+    stage = inputs.cleaned_stage(spark, new_dir, Lookup.JOURNEY, exports.MASTER_INPUT)
+    copies = [Path(path.removeprefix("file:")) for path, plan in writes if "order_id" in plan]
+    (kept,) = filter(Path.exists, copies)
+    assert kept.parent == Path(stage.folder.path.removeprefix("file:"))
+    assert codecs_in(kept) == {"ZSTD"}
