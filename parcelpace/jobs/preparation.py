@@ -109,15 +109,18 @@ def clean(
     if strict:
         require_well_formed(merged, times)
     rejected = rejected_rows(merged, times).where(F.lit(rules.reject_malformed))
-    # The statistics come from a narrow pass, so the wide rows are shuffled and written only once.
-    steps = [
-        lambda: cleaning.items_from_merged(merged, rules),
-        lambda: _statistics(cleaning.narrow_items_from_merged(merged, rules), rules),
-        lambda: target.write(QUARANTINE_TABLE, rejected).count(),
-        merged.count,
-    ]
-    items, known, quarantined, merged_rows = concurrently(stage.spark, steps)
-    published = _publish(items, known, target, rules)
+    with cleaning.split_by_repeats(merged) as (single, others):
+        ready = cleaning.items_from_single_rows(single, rules)
+        # The statistics come from a narrow pass, so the cleaned rows are written only once.
+        narrow = cleaning.narrow_items_from_merged(others, rules)
+        steps = [
+            lambda: ready.unionByName(cleaning.items_from_merged(others, rules)),
+            lambda: _statistics(ready.select(*narrow.columns).unionByName(narrow), rules),
+            lambda: target.write(QUARANTINE_TABLE, rejected).count(),
+            merged.count,
+        ]
+        items, known, quarantined, merged_rows = concurrently(stage.spark, steps)
+        published = _publish(items, known, target, rules)
     report = CleaningReport(
         merged=merged_rows,
         well_formed=merged_rows - quarantined,

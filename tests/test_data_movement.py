@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from parcelpace.jobs import exports, preparation, publishing, reporting
 from parcelpace.jobs.incremental import StoredFact, apply_feed
 from parcelpace.models import forecasts
+from parcelpace.plans import cleaning
 from parcelpace.plans.lookups import Lookup
 from parcelpace.queries import inputs, statistics
 from parcelpace.sources.keyed_table import KeyedTable
 from parcelpace.sources.location import Location
 from parcelpace.sources.raw import Sources
 from parcelpace.sources.warehouse import Warehouse
-from tests.marketplace import messy_marketplace
+from tests.marketplace import messy_marketplace, order
 from tests.support import assert_same_rows, plan_of, write_sources
 
 
@@ -142,3 +143,22 @@ def test_the_input_of_the_detail_export_is_the_only_copy_that_stays(spark, new_d
     (kept,) = filter(Path.exists, copies)
     assert kept.parent == Path(stage.folder.path.removeprefix("file:"))
     assert codecs_in(kept) == {"ZSTD"}
+
+
+def test_cleaning_shuffles_only_the_items_that_have_several_rows(spark, tmp_path, monkeypatch):
+    orders = [order(name) for name in "abc"]
+    reviews = [{"order_id": "a", "review_id": name} for name in ("r1", "r2")]
+    sources = Sources(spark, write_sources(tmp_path, shop_orders=orders, order_reviews=reviews))
+    shuffled, deduplicate = [], cleaning.items_from_merged
+
+    def watched(merged, rules):
+        shuffled.extend(row.order_id for row in merged.collect())
+        return deduplicate(merged, rules)
+
+    monkeypatch.setattr(cleaning, "items_from_merged", watched)
+    target = Warehouse(spark, tmp_path / "warehouse")
+    report = preparation.extract_and_clean(sources, target)
+    cleaned = preparation.read_fact(target, cleaning.IMPUTED).select("order_id", "review_id")
+    assert shuffled == ["a", "a"]
+    assert sorted(cleaned.collect()) == [("a", "r2"), ("b", None), ("c", None)]
+    assert (report.delivered, report.deduplicated) == (4, 3)
