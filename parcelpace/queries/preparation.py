@@ -52,7 +52,7 @@ def stage_csv_roundtrip(spark: SparkSession, source_dir: SourceDir) -> DataFrame
     """The merged stage as the next job reads it after a handover in CSV."""
     handover = fresh_warehouse(spark).in_format(CSV)
     merged = preparation.read_merged(merged_stage(spark, source_dir))
-    handover.write(preparation.MERGED_TABLE, merged)
+    handover.write(preparation.MERGED_TABLE, merged, large=True)
     return preparation.read_merged(handover)
 
 

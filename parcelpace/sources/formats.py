@@ -32,8 +32,12 @@ WRITE_OPTIONS = {
         "timestampNTZFormat": TIME_FORMAT,
     },
 }
-# Ids make up most of a table with a row per item, and Snappy, the default, cannot shorten them.
-LARGE_TABLE_OPTIONS = {PARQUET: {"compression": "zstd"}, CSV: {}}
+LARGE_TABLE_OPTIONS = {
+    # Ids make up most of a table with a row per item, and Snappy, the default, cannot shorten them.
+    PARQUET: {"compression": "zstd"},
+    # A file whose values may hold line breaks is read by one task, so the rows go on in a new one.
+    CSV: {"maxRecordsPerFile": 50_000},
+}
 # A line on which every quoted field is closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 _WHOLE_RECORD = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"
@@ -89,7 +93,7 @@ def _read_csv(location: Location, schema: StructType, from_one_write: bool) -> D
     """Spark matches CSV columns by position, so files are scanned in groups of equal header.
 
     A file is split among tasks unless one of its values holds a line break. What a job wrote
-    itself is in one file per task already.
+    itself is in at least one file per task already.
     """
     first = next((file for file in location.data_files() if file.size), None)
     if first is None:

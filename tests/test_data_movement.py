@@ -162,3 +162,14 @@ def test_cleaning_shuffles_only_the_items_that_have_several_rows(spark, tmp_path
     assert shuffled == ["a", "a"]
     assert sorted(cleaned.collect()) == [("a", "r2"), ("b", None), ("c", None)]
     assert (report.delivered, report.deduplicated) == (4, 3)
+
+
+def test_a_large_csv_table_is_read_by_several_tasks_even_if_one_wrote_it(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = spark.range(120_000, numPartitions=1).withColumn("comment", F.lit("two\nlines"))
+    stored = Warehouse(spark, tmp_path, "csv").write("stage", rows, large=True)
+    sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [20_000, 50_000, 50_000]
+    assert rows.exceptAll(stored).isEmpty()
