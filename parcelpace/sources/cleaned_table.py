@@ -35,9 +35,9 @@ class CleanedTable:
     def write(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table. As Parquet it has a folder per year, sorted by purchase."""
         if self._warehouse.file_format != PARQUET:
-            return self._warehouse.write(FACT_TABLE, rows)
+            return self._warehouse.write(FACT_TABLE, rows, large=True)
         dated = rows.withColumn(_YEAR, F.year(PURCHASED)).sortWithinPartitions(_YEAR, PURCHASED)
-        return self._warehouse.write(FACT_TABLE, dated, partition_by=_YEAR).drop(_YEAR)
+        return self._warehouse.write(FACT_TABLE, dated, partition_by=_YEAR, large=True).drop(_YEAR)
 
     def read(
         self, schema: StructType, other_columns: bool = False, years: Collection[int] = ()
@@ -65,7 +65,7 @@ class CleanedTable:
             return
         with scratch_folder(self._warehouse.spark, "current") as folder:
             current = Warehouse(folder.spark, folder.path)
-            current.write(FACT_TABLE, self.updated.read())
+            current.write(FACT_TABLE, self.updated.read(), large=True)
             yield current
 
     def follows_updates(self) -> bool:

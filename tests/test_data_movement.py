@@ -173,3 +173,8 @@ def test_a_large_csv_table_is_read_by_several_tasks_even_if_one_wrote_it(
     sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
     assert sorted(sizes) == [20_000, 50_000, 50_000]
     assert rows.exceptAll(stored).isEmpty()
+
+
+def test_the_cleaned_table_packs_its_ids(spark, messy_dir, tmp_path):
+    preparation.clean(inputs.merged_stage(spark, messy_dir), Warehouse(spark, tmp_path))
+    assert codecs_in(tmp_path / "delivery_fact.parquet") == {"ZSTD"}
